@@ -80,7 +80,8 @@ def neighbour_counts(shared: DataFrame) -> DataFrame:
         .select("product_id", "anchor", "partner")
         .distinct()
     )
-    in_anchor = as_partners.where(F.col("basket_size") > SMALL_BASKET).select(F.col("order_id").alias("anchor"), "partner")
+    in_large_baskets = as_partners.where(F.col("basket_size") > SMALL_BASKET)
+    in_anchor = in_large_baskets.select(F.col("order_id").alias("anchor"), "partner")
     beyond = lookup_join(partners, in_anchor, ["anchor", "partner"], "anti", spread_by="product_id")
     counted = anchors.select("product_id", (F.col("basket_size") - 1).alias("partners"))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tallyhouse.functions.contacts import placeholder_email
 from tallyhouse.functions.text import non_blank
-from tallyhouse.operators.columns import null_missing, standardize_dates, standardize_phones, trim_text
+from tallyhouse.operators.columns import null_missing, require_parsed, standardize_dates, standardize_phones, trim_text
 from tallyhouse.operators.dedupe import dedupe_exact, keep_first
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.schemas import CUSTOMER_FIELDS
@@ -28,24 +28,23 @@ def fill_emails(customers: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
     return customers.withColumn("email", F.coalesce(non_blank("email"), placeholder))
 
 
-def clean_customers(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Keep the first standardized row per email; case matters.
+def fill_remaining_emails(customers: DataFrame, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Give the rows that have neither email nor code a placeholder from their place in the feed ``raw``.
 
-    A row with neither email nor code gets a placeholder from its place in the feed, which ``raw`` may bring
-    along as ``row_index``. Only such rows are checked for exact copies, as all other copies share an email.
+    Exact copies among them are dropped first, or each would become a customer of its own. The places are
+    counted unless ``raw`` brings them along as ``row_index``.
     """
-    customers = fill_emails(standardize_customers(raw, rules), rules)
-    by_place = placeholder_email(F.concat(F.lit("row"), F.col("row_index")), rules.placeholder_domain)
+    if "row_index" not in raw.columns:
+        raw = number_rows(raw.select("row_no"), ["row_no"], "row_index", start=0)
     anonymous = (
         dedupe_exact(customers.where(F.col("email").isNull()), "row_no")
-        .join(_places(raw), "row_no")
-        .withColumn("email", by_place)
-        .drop("row_index")
+        .join(raw.select("row_no", "row_index"), "row_no")
+        .withColumn("email", placeholder_email(F.concat(F.lit("row"), "row_index"), rules.placeholder_domain))
     )
-    return keep_first(customers.where(F.col("email").isNotNull()).unionByName(anonymous), ["email"], "row_no")
+    return require_parsed(customers, ["email"]).unionByName(anonymous.drop("row_index"))
 
 
-def _places(raw: DataFrame) -> DataFrame:
-    if "row_index" in raw.columns:
-        return raw.select("row_no", "row_index")
-    return number_rows(raw.select("row_no"), ["row_no"], "row_index", start=0)
+def clean_customers(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Keep the first standardized row per email or placeholder; case matters."""
+    customers = fill_emails(standardize_customers(raw, rules), rules)
+    return keep_first(fill_remaining_emails(customers, raw, rules), ["email"], "row_no")

@@ -11,18 +11,20 @@ from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.tables import Feeds
 
 
-def clean_masters(raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> list[DataFrame]:
+def clean_masters(
+    raw_customers: DataFrame, raw_products: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> list[DataFrame]:
     """Clean customers and products side by side, each computed once."""
     return side_by_side(
-        raw.customers.sparkSession,
-        lambda: materialize(clean_customers(raw.customers, rules)),
-        lambda: materialize(clean_products(raw.products)),
+        raw_customers.sparkSession,
+        lambda: materialize(clean_customers(raw_customers, rules)),
+        lambda: materialize(clean_products(raw_products, rules)),
     )
 
 
 def clean_feeds(raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> Feeds:
     """Clean all three feeds, each computed once, for jobs that read them many times."""
-    customers, products = clean_masters(raw, rules)
+    customers, products = clean_masters(raw.customers, raw.products, rules)
     return Feeds(customers, products, materialize(clean_sales(raw.sales, customers, products, rules)))
 
 
@@ -34,6 +36,6 @@ def screen_feeds(raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> Feeds:
     customers, products = side_by_side(
         raw.customers.sparkSession,
         lambda: materialize(clean_customers(raw.customers, rules).select("customer_id")),
-        lambda: materialize(distinct_products(raw.products).select("product_id")),
+        lambda: materialize(distinct_products(raw.products, rules).select("product_id")),
     )
     return Feeds(customers, products, clean_sales(raw.sales, customers, products, rules))

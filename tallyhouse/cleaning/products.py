@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tallyhouse.functions.numbers import or_zero, whole_units
 from tallyhouse.operators.columns import (
     coerce_numbers,
@@ -15,26 +16,27 @@ from tallyhouse.operators.medians import impute_median
 from tallyhouse.schemas import PRODUCT_FIELDS, SHOP_PRODUCTS
 
 
-def standardize_products(raw: DataFrame) -> DataFrame:
+def standardize_products(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Trim the name, standardize the category, and read price and stock as numbers. Every row stays."""
     return (
         null_missing(raw.select("row_no", *PRODUCT_FIELDS), PRODUCT_FIELDS)
         .transform(trim_text, ["product_name"])
         .transform(fill_defaults, {"product_name": ""})
-        .transform(standardize_categories, "category")
+        .transform(standardize_categories, "category", rules.category_aliases)
         .transform(coerce_numbers, ["price", "stock_quantity"])
     )
 
 
-def distinct_products(raw: DataFrame) -> DataFrame:
+def distinct_products(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Keep the first standardized row per name and category, gaps and all. That is enough to check codes."""
-    return keep_first(standardize_products(raw), SHOP_PRODUCTS.key, "row_no")
+    return keep_first(standardize_products(raw, rules), SHOP_PRODUCTS.key, "row_no")
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
+def clean_products(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Fill the gaps of the distinct products: a price with its category's median, and stock with 0.
 
     The medians count every priced row of the feed, repeats included. Stock is cut to whole units.
     """
-    priced = impute_median(distinct_products(raw), "price", "category", "row_no", standardize_products(raw))
+    every_row = standardize_products(raw, rules)
+    priced = impute_median(distinct_products(raw, rules), "price", "category", "row_no", population=every_row)
     return priced.withColumn("stock_quantity", or_zero(whole_units("stock_quantity"))).drop("price_source")

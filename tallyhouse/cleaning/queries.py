@@ -82,9 +82,10 @@ def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The email of every customer row, or the placeholder made from its code."""
-    standardized = customers.standardize_customers(read_table(spark, data_dir, CUSTOMERS_RAW))
-    return customers.fill_emails(standardized).select("row_no", "customer_id", "email")
+    """The email of each customer row, or a placeholder made from its code or its place in the feed."""
+    raw = read_table(spark, data_dir, CUSTOMERS_RAW)
+    by_code = customers.fill_emails(customers.standardize_customers(raw))
+    return customers.fill_remaining_emails(by_code, raw).select("row_no", "customer_id", "email")
 
 
 def dedupe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def dedupe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sales row of every transaction."""
     identified = sales.identify_sales(read_table(spark, data_dir, SALES_RAW))
-    return dedupe.keep_first(columns.require_values(identified, ["transaction_id"]), ["transaction_id"], "row_no")
+    return dedupe.keep_first(columns.require_parsed(identified, ["transaction_id"]), ["transaction_id"], "row_no")
 
 
 def filter_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The settings of feed cleaning."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from tallyhouse.functions.contacts import COUNTRY_CODE, PLACEHOLDER_DOMAIN
 
@@ -10,12 +11,14 @@ class CleaningRules:
     """What differs between shops.
 
     ``free_form_dates`` also accepts dates with month names, times of day or two-digit years, which otherwise
-    count as unreadable.
+    count as unreadable. ``category_aliases`` names the categories that title case would get wrong or that
+    have several names, such as ``{"tv": "TV", "apparel": "Fashion"}``.
     """
 
     country_code: str = COUNTRY_CODE
     placeholder_domain: str = PLACEHOLDER_DOMAIN
     free_form_dates: bool = False
+    category_aliases: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not (self.country_code.isascii() and self.country_code.isdigit()):

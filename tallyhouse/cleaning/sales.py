@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tallyhouse.functions.numbers import line_subtotal
 from tallyhouse.functions.text import missing_as_null, present, trimmed
-from tallyhouse.operators.columns import coerce_numbers, require_values, standardize_dates
+from tallyhouse.operators.columns import coerce_numbers, require_parsed, standardize_dates
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.schemas import SALE_FIELDS
@@ -33,7 +33,7 @@ def type_sales(sales: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
 
 def price_sales(sales: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Type identified sales, keep those that lack nothing but a status, and add their ``subtotal``."""
-    complete = require_values(type_sales(sales, rules), SALE_IDS + SALE_VALUES)
+    complete = require_parsed(type_sales(sales, rules), SALE_IDS + SALE_VALUES)
     return complete.withColumn("subtotal", line_subtotal("quantity", "unit_price"))
 
 
@@ -57,7 +57,7 @@ def clean_sales(
 
     The first row is chosen before it is judged, so an invalid first row hides a valid later one.
     """
-    sales = require_values(identify_sales(raw), ["transaction_id"])
+    sales = require_parsed(identify_sales(raw), ["transaction_id"])
     priced = price_sales(keep_first(sales, ["transaction_id"], "row_no"), rules)
     return filter_foreign_keys(priced, {"customer_id": customers, "product_id": products}, census=sales)
 

@@ -8,30 +8,28 @@ formats, so it is parsed once, and the session's parser policy has no say.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName
-from tallyhouse.functions.text import trimmed
+from tallyhouse.functions import ColumnOrName, as_column
 
-_YEAR = r"((?!0000)[0-9]{4})"
-_YEAR_FIRST = rf"^{_YEAR}-[0-9]{{1,2}}-[0-9]{{1,2}}\z"
+_YEAR = "((?!0000)[0-9]{4})"
+_YEAR_FIRST = rf"(?U)^\s*{_YEAR}-([0-9][0-9]?)-([0-9][0-9]?)\s*\z"
 # A first number up to 12 is always the month: where that gives no real date, the second is no month either.
-_MONTH_FIRST = rf"^(0?[1-9]|1[0-2])([/-])([0-9]{{1,2}})\2{_YEAR}\z"
-_DAY_FIRST = rf"^(1[3-9]|2[0-9]|3[01])([/-])(0?[1-9]|1[0-2])\2{_YEAR}\z"
+_MONTH_FIRST = rf"(?U)^\s*(0?[1-9]|1[0-2])([/-])([0-9][0-9]?)\2{_YEAR}\s*\z"
+_DAY_FIRST = rf"(?U)^\s*(1[3-9]|2[0-9]|3[01])([/-])(0?[1-9]|1[0-2])\2{_YEAR}\s*\z"
+_READY_TO_CAST = r"^[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_date(text: ColumnOrName) -> Column:
-    """Read a date in one of the five shapes. Other text and impossible dates give null."""
-    day = trimmed(text)
-    year_first = (
-        F.when(day.rlike(_YEAR_FIRST), day)
-        .when(day.rlike(_MONTH_FIRST), F.regexp_replace(day, _MONTH_FIRST, "$4-$1-$3"))
-        .when(day.rlike(_DAY_FIRST), F.regexp_replace(day, _DAY_FIRST, "$4-$3-$1"))
-    )
+    """Read a date in one of the five shapes, padded or not. Other text and impossible dates give null."""
+    day = as_column(text)
+    year_first = F.when(day.rlike(_READY_TO_CAST), day)
+    for shape, parts in ((_MONTH_FIRST, "$4-$1-$3"), (_DAY_FIRST, "$4-$3-$1"), (_YEAR_FIRST, "$1-$2-$3")):
+        year_first = year_first.when(day.rlike(shape), F.regexp_replace(day, shape, parts))
     return year_first.try_cast("date")
 
 
 def date_shape(text: ColumnOrName) -> Column:
     """Give the number of the shape, 1 to 5, in which ``parse_date`` tries to read the text."""
-    day = trimmed(text)
+    day = as_column(text)
     dashes = F.when(day.contains("-"), 2).otherwise(0)
     return (
         F.when(day.rlike(_YEAR_FIRST), 1)

@@ -12,13 +12,13 @@ _DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
 def parse_number(text: ColumnOrName) -> Column:
     """Read a plain or scientific number to four places. Junk and sizes from 10^14 on give null."""
+    text = as_column(text)
     number = trimmed(text)
     size = F.abs(number.try_cast("double"))
     # Extreme exponents are settled as doubles, because rescaling 1e-999999999 as a decimal stalls a task.
-    scientific = F.when(size < 1e-6, F.lit(0).cast(NUMBER)).when(size < 1e15, number.try_cast(NUMBER))
-    return F.when(number.rlike(rf"^{_DIGITS}\z"), number.try_cast(NUMBER)).when(
-        number.rlike(rf"^{_DIGITS}[eE][+-]?[0-9]+\z"), scientific
-    )
+    in_range = F.when(size < 1e-6, "0").when(size < 1e15, number)
+    plain, padded_or_scientific = rf"^{_DIGITS}\z", rf"(?U)^\s*{_DIGITS}(?:[eE][+-]?[0-9]+)?\s*\z"
+    return F.when(text.rlike(plain), text).when(text.rlike(padded_or_scientific), in_range).try_cast(NUMBER)
 
 
 def line_subtotal(quantity: ColumnOrName, unit_price: ColumnOrName) -> Column:

@@ -1,7 +1,5 @@
 """Better fills for missing product data than a median or ``Unknown``."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +7,12 @@ from tallyhouse.catalog.collection import documents
 from tallyhouse.cleaning.products import standardize_products
 from tallyhouse.functions.numbers import or_zero, ratio
 from tallyhouse.functions.text import UNKNOWN_CATEGORY, folded, words
-from tallyhouse.models.training import Scorer, cross_fit, encode_terms, fit_ridge
+from tallyhouse.models.training import FOLDS, cross_fit, encode_terms, fit_ridge, fold_of
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.runtime.scratch import materialize
+
+# Each word starts out as if seen in this many names, spread over the categories by their size.
+PRIOR_NAMES = 3
 
 
 def predict_prices(catalog: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def predict_prices(catalog: DataFrame) -> DataFrame:
     product = F.coalesce(F.concat(F.lit("id "), "product_id"), F.col("doc_no").cast("string"))
     rows = documents(catalog).withColumns({"product": product, "label": F.log(F.col("price").cast("double"))})
     encoded = encode_terms(rows, terms).select("doc_no", "price", "product", "label", "features")
-    scored = cross_fit(encoded, F.col("product"), fit_ridge)
+    scored = cross_fit(encoded, "product", fit_ridge)
 
     # With so few products that one fold has all the prices, the mean of the other products stands in.
     sums = (or_zero(F.sum("label")).alias("sum"), F.count("label").alias("count"))
@@ -43,11 +45,40 @@ def predict_prices(catalog: DataFrame) -> DataFrame:
 
 
 def predict_categories(raw_products: DataFrame) -> DataFrame:
-    """Suggest a category for every named feed row, by naive Bayes over the words of the other names."""
+    """Suggest a category for every named feed row, by naive Bayes over the names in the other folds.
+
+    The model is a table of word counts that is joined to the names, so it may have any number of words and
+    categories. A name without any known word gets the most common category.
+    """
     named = standardize_products(raw_products).where(F.col("product_name") != "")
-    rows = named.select("row_no", "category", "product_name", F.nullif("category", F.lit(UNKNOWN_CATEGORY)).alias("label"))
-    scored = cross_fit(encode_terms(rows, _descriptive_words("product_name")), F.lower("product_name"), _fit_category)
-    return scored.select("row_no", "category", F.col("prediction").cast("string").alias("predicted_category"))
+    rows = materialize(named.select("row_no", "category", F.lower("product_name").alias("name")))
+    names = rows.select("name", fold_of("name").alias("fold"), F.col("category").alias("label"))
+    examples = names.where(F.col("label") != UNKNOWN_CATEGORY).distinct()
+    word = F.explode(F.array_distinct(_descriptive_words("name")))
+
+    share = F.col("count") / names.agg(F.count_distinct("name")).scalar()
+    priors = materialize(_counts_in_other_folds(examples, "label").select("fold", "label", share.alias("share")))
+    evidence = lookup_join(
+        _counts_in_other_folds(examples.withColumn("word", word), "word", "label"),
+        priors,
+        ["fold", "label"],
+        spread_by="word",
+    )
+    score = F.log(F.max("share")) + F.sum(F.log1p(F.col("count") / (PRIOR_NAMES * F.col("share"))))
+    worded = names.drop("label").distinct().withColumn("word", word)
+    best = (
+        lookup_join(worded, materialize(evidence), ["fold", "word"], spread_by="name")
+        .groupBy("name", "label")
+        .agg(F.round(score, 9).alias("score"))
+        .groupBy("name")
+        .agg(F.max_by("label", F.struct("score", "label")).alias("best"))
+    )
+    commonest = priors.groupBy("fold").agg(F.max_by("label", F.struct("share", "label")).alias("commonest"))
+    return (
+        lookup_join(rows, materialize(best), ["name"], "left", spread_by="row_no")
+        .join(F.broadcast(commonest), fold_of("name") == F.col("fold"), "left")
+        .select("row_no", "category", F.coalesce("best", "commonest").alias("predicted_category"))
+    )
 
 
 def _descriptive_words(name: str) -> Column:
@@ -55,8 +86,7 @@ def _descriptive_words(name: str) -> Column:
     return F.filter(words(name), lambda word: ~word.rlike(r"\p{L}\d{3}"))
 
 
-def _fit_category(examples: DataFrame) -> Scorer:
-    indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(examples)
-    model = NaiveBayes(labelCol="class", predictionCol="guess", smoothing=0.1).fit(indexer.transform(examples))
-    namer = IndexToString(inputCol="guess", outputCol="prediction", labels=indexer.labels)
-    return lambda rows: namer.transform(model.transform(rows))
+def _counts_in_other_folds(examples: DataFrame, *keys: str) -> DataFrame:
+    others = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
+    own_counts = examples.groupBy("fold", *keys).count()
+    return own_counts.withColumn("fold", others).groupBy("fold", *keys).agg(F.sum("count").alias("count"))

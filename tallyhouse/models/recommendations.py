@@ -22,7 +22,8 @@ REACH = 3
 MIN_LINK_BUYERS, MIN_LINK_SHARE = 2, 0.03
 # Added to a product's buyers, so that a link seen among few of them counts for less.
 PRIOR_BUYERS = 20
-LINK_WEIGHT = 0.04
+# Trades popularity for personal links. A higher weight spreads the suggestions over more of the range.
+LINK_WEIGHT = 0.08
 RANKS_PER_TASK = 10_000
 
 
@@ -58,12 +59,9 @@ def _links(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
     position = F.col("position")
     ahead = purchases.withColumn("position", F.explode(F.sequence(position + 1, position + REACH)))
     related = ahead.join(purchases.withColumnRenamed("product_id", "partner"), ["customer_id", "position"])
-    together = materialize(
-        related.select(F.stack(F.lit(2), "product_id", "partner", "partner", "product_id").alias("product_id", "partner"))
-        .groupBy("product_id", "partner")
-        .count()
-        .where(F.col("count") >= MIN_LINK_BUYERS)
-    )
+    both_ways = F.stack(F.lit(2), "product_id", "partner", "partner", "product_id").alias("product_id", "partner")
+    counts = related.select(both_ways).groupBy("product_id", "partner").count()
+    together = materialize(counts.where(F.col("count") >= MIN_LINK_BUYERS))
     strength = F.col("count") / (F.col("buyers") + PRIOR_BUYERS)
     weighed = lookup_join(together, popularity, ["product_id"], spread_by="partner")
     return weighed.where(strength >= MIN_LINK_SHARE).select("product_id", "partner", strength.alias("strength"))

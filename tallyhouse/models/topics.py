@@ -1,6 +1,6 @@
 """The themes that English reviews praise or complain about, by aspect mining (Hu and Liu, 2004).
 
-No list of themes is given. A theme is a word that reviewers often make the subject of a judgement, as in
+No list of themes is given. A theme is a word that customers often make the subject of a judgement, as in
 "the packing was poor". Every review that uses the word then counts for it, with the stars it gave.
 """
 
@@ -81,10 +81,11 @@ def _commented_reviews(catalog: DataFrame, events: DataFrame) -> DataFrame:
         events.dropDuplicates(["event_id"]), by_product, ["product_id"], "left", spread_by="event_id", census=events
     )
     stars = F.when(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING), F.col("rating"))
+    category = F.coalesce("category", F.lit(UNKNOWN_CATEGORY))
     return (
         embedded.unionByName(incoming, allowMissingColumns=True)
         .where(non_blank("comment_text").isNotNull())
-        .select(F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category"), stars.alias("rating"), "comment_text")
+        .select(category.alias("category"), stars.alias("rating"), "comment_text")
     )
 
 
@@ -110,7 +111,7 @@ def _judgements(reviews: DataFrame) -> DataFrame:
 
 
 def _themes(judgements: DataFrame) -> DataFrame:
-    """Keep the frequent heads, each named ``topic`` after the wording that reviewers use most."""
+    """Keep the frequent heads, each named ``topic`` after the wording that customers use most."""
     wordings = judgements.groupBy("head", "subject").agg(F.sum("count").alias("count"))
     heads = wordings.groupBy("head").agg(
         F.min_by("subject", F.struct(-F.col("count"), "subject")).alias("topic"), F.sum("count").alias("count")

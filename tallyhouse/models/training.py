@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import ColumnOrName
 from tallyhouse.functions.numbers import clamp
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.runtime.scratch import materialize
@@ -38,21 +39,22 @@ def fit_ridge(examples: DataFrame) -> Scorer:
     return lambda rows: model.transform(rows).withColumn("prediction", clamp("prediction", lowest, highest))
 
 
-def cross_fit(rows: DataFrame, group: Column, fit: Callable[[DataFrame], Scorer]) -> DataFrame:
+def fold_of(group: ColumnOrName) -> Column:
+    """Assign all rows of a group to the same one of ``FOLDS`` folds."""
+    return F.pmod(F.xxhash64(group), F.lit(FOLDS)).cast("int")
+
+
+def cross_fit(rows: DataFrame, group: str, fit: Callable[[DataFrame], Scorer]) -> DataFrame:
     """Add to each row the ``prediction`` of a model that saw no ``label`` of the row's group.
 
     Groups are hashed into folds, and each fold is scored by a model fitted on the labelled rows of all the
-    others. The prediction is null where the other folds have no label at all.
+    others.
     """
-    folded = materialize(rows.withColumn("fold", F.pmod(F.xxhash64(group), F.lit(FOLDS))))
-    labelled = folded.where(F.col("label").isNotNull())
-    labelled_folds = {row.fold for row in labelled.select("fold").distinct().collect()}
+    folded = materialize(rows.withColumn("fold", fold_of(group)))
 
     def score(fold: int) -> DataFrame:
         own = F.col("fold") == fold
-        if not labelled_folds - {fold}:
-            return folded.where(own).select(*rows.columns, F.lit(None).alias("prediction"))
-        return fit(labelled.where(~own))(folded.where(own)).select(*rows.columns, "prediction")
+        return fit(folded.where(~own & F.col("label").isNotNull()))(folded.where(own))
 
     scored = side_by_side(rows.sparkSession, *(partial(score, fold) for fold in range(FOLDS)))
     return reduce(DataFrame.unionByName, scored)

@@ -40,9 +40,11 @@ def standardize_dates(rows: DataFrame, column: str, free_form: bool = False) ->
     return rows.withColumn(column, parse_date(column))
 
 
-def standardize_categories(rows: DataFrame, column: str) -> DataFrame:
-    """Give every category its standard spelling, and ``Unknown`` to rows without one."""
-    return rows.withColumn(column, standard_category(column))
+def standardize_categories(rows: DataFrame, column: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Spell each category as ``aliases`` says, ignoring case, or else in title case. None becomes ``Unknown``."""
+    spelling = F.lower(trimmed(column))
+    renamed = (F.when(spelling == alias.lower(), name) for alias, name in (aliases or {}).items())
+    return rows.withColumn(column, F.coalesce(*renamed, standard_category(column)))
 
 
 def fill_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
@@ -57,6 +59,15 @@ def require_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.where(all_present(columns))
 
 
+def require_parsed(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Do what ``require_values`` does, for columns that were costly to compute.
+
+    The optimizer copies a column's whole expression into a filter on it, which parses every field twice.
+    Exploding a list of one entry or none drops the same rows, and is left where it stands.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(all_present(columns), F.array(F.lit(True))))).drop("_kept")
+
+
 def all_present(columns: Iterable[str]) -> Column:
     """Tell whether none of the columns is null."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

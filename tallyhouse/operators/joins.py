@@ -58,7 +58,7 @@ def lookup_join(
     spread_by: str,
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many rows per key to a ``table`` with one row per key; ``how`` is inner, left, semi or anti.
+    """Join many rows per key to a ``table`` with one or a few; ``how`` is inner, left, semi or anti.
 
     The table is broadcast if it passes the size check. Otherwise hot keys are salted, see ``SaltedRows``.
     """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.schemas import Table
+from tallyhouse.sources.store import Load
 
 INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
 
@@ -55,6 +56,6 @@ def merge(
     return numbered.withColumns(kept).withColumn("action", action).drop("_old")
 
 
-def changed_rows(merged: DataFrame) -> DataFrame:
-    """Keep the rows of a ``merge`` that have to be written."""
-    return merged.where(F.col("action") != UNCHANGED)
+def store_merge(load: Load, table: Table, merged: DataFrame) -> None:
+    """Write the rows of a ``merge`` that are new or changed."""
+    load.upsert(table, merged.where(F.col("action") != UNCHANGED), is_new=F.col("action") == INSERT)

@@ -1,18 +1,29 @@
 """From JSON documents to the stored catalog, its updates and its reports."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import collection, reports
 from tallyhouse.catalog.collection import Review
 from tallyhouse.schemas import CATALOG_PAGES
 from tallyhouse.sources.documents import read_catalog
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Snapshot, Store
+
+_REPORTS = {
+    "catalog_find": reports.find_products,
+    "catalog_top_rated": reports.top_rated,
+    "catalog_category_prices": reports.category_prices,
+}
+_LAST_EVENT = "last review event"
 
 
 def import_catalog(store: Store, json_path: str, json_lines: bool = False) -> DataFrame:
     """Replace the stored catalog with the documents in the JSON files, and return it."""
     with store.load() as load:
         load.replace(CATALOG_PAGES, collection.paged(read_catalog(store.spark, json_path, json_lines)))
+        load.marks.pop(_LAST_EVENT, None)
     return load.read(CATALOG_PAGES)
 
 
@@ -23,6 +34,24 @@ def store_review(store: Store, product_id: str, review: Review) -> DataFrame:
     return load.read(CATALOG_PAGES)
 
 
+def store_review_events(store: Store, events: DataFrame) -> DataFrame:
+    """Append the review events above the highest ``event_id`` appended so far, and return the catalog."""
+    with store.load() as load:
+        if _LAST_EVENT in load.marks:
+            events = events.where(F.col("event_id") > load.marks[_LAST_EVENT])
+        last_event = events.agg(F.max("event_id")).first()[0]
+        if last_event is not None:
+            load.upsert(CATALOG_PAGES, collection.pages_with_new_reviews(load.read(CATALOG_PAGES), events))
+            load.marks[_LAST_EVENT] = last_event
+    return load.read(CATALOG_PAGES)
+
+
+def publish_catalog_reports(stored: Snapshot, report_store: Store, names: Iterable[str] = tuple(_REPORTS)) -> Snapshot:
+    """Publish the named reports, by default all three, from the same load of the catalog."""
+    catalog = stored.read(CATALOG_PAGES)
+    return report_store.publish({name: _REPORTS[name](catalog) for name in names})
+
+
 def run_catalog_job(
     spark: SparkSession, json_path: str, store_dir: str, report_dir: str, product_id: str, review: Review
 ) -> DataFrame:
@@ -31,10 +60,8 @@ def run_catalog_job(
     Return an overview per category, in which only the review figures include the new review.
     """
     store, report_store = Store(spark, store_dir), Store(spark, report_dir)
-    imported = import_catalog(store, json_path)
-    published = report_store.publish(
-        {"catalog_find": reports.find_products(imported), "catalog_top_rated": reports.top_rated(imported)}
-    )
+    import_catalog(store, json_path)
+    publish_catalog_reports(store.snapshot(), report_store, ["catalog_find", "catalog_top_rated"])
     updated = store_review(store, product_id, review)
-    report_store.publish({"catalog_category_prices": reports.category_prices(updated)})
+    published = publish_catalog_reports(store.snapshot(), report_store, ["catalog_category_prices"])
     return reports.category_overview(updated, published.read("catalog_top_rated"))

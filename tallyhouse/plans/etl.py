@@ -30,16 +30,18 @@ def run_etl(
     report_dir: str,
     rules: CleaningRules = DEFAULT_RULES,
     keep_rejects: bool = False,
+    multi_line: bool = True,
     on_progress: Callable[[str], None] = log.info,
 ) -> DataFrame:
     """Clean the feeds, merge them into the store, and publish and return the quality report.
 
     The store may be empty or filled. If a feed is absent or a rule is broken, nothing is published. With
-    ``keep_rejects``, the dropped sales rows are published next to the report.
+    ``keep_rejects``, the dropped sales rows are published next to the report. For ``multi_line``, see
+    ``read_feed``.
     """
     report_store = Store(spark, report_dir)
     with scratch_scope(spark):
-        raw = read_csv_feeds(spark, feed_dir)
+        raw = read_csv_feeds(spark, feed_dir, multi_line)
         clean = clean_feeds(raw, rules)
         _, counters = side_by_side(
             spark,

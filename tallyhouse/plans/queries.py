@@ -25,6 +25,11 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(wide_facts(rebuilt, attributes))
 
 
+def rebuild_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each table, the quarantine included, of a freshly rebuilt warehouse."""
+    return warehouse.rebuild_warehouse(spark, data_dir, new_folder(spark, "warehouse")).row_counts()
+
+
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log of a warehouse after a backfill and a catch-up refresh."""
     warehouse_dir = new_folder(spark, "warehouse")

@@ -12,6 +12,14 @@ SELECT sale_id, {warehouse.FACT_VALUES},
        full_name, city, category, price::DOUBLE AS price, currency, active
 FROM facts LEFT JOIN customers USING (customer_id) LEFT JOIN products USING (product_id)"""
 
+REBUILD_TABLES = f"""
+WITH {warehouse.STAR_STEPS}
+SELECT 'dim_customer' AS table_name, count(*) AS total_rows FROM customers
+UNION ALL SELECT 'dim_product', count(*) FROM products
+UNION ALL SELECT 'dim_date', count(DISTINCT date_id) FROM day_versions
+UNION ALL SELECT 'fact_sales', count(*) FROM facts
+UNION ALL SELECT 'quarantined_sales', count(sale_id) FROM staged_sales WHERE {warehouse.INCOMPLETE}"""
+
 
 def _log_entry(load_no: int, table: str, versions: str, key: str, revenue: str) -> str:
     return f"""

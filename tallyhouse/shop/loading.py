@@ -8,13 +8,12 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import whole_units
 from tallyhouse.operators.columns import fill_defaults, require_values
 from tallyhouse.operators.dedupe import keep_first, keep_last
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.upsert import assign_keys, changed_rows, merge
+from tallyhouse.operators.upsert import assign_keys, merge, store_merge
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.schemas import SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS, Table
 from tallyhouse.sources.store import Load
@@ -45,14 +44,14 @@ def merge_products(stored: DataFrame, products: DataFrame) -> DataFrame:
 def upsert_customers(load: Load, customers: DataFrame) -> DataFrame:
     """Insert new customers and update the contact details of known ones. Return them with their ids."""
     merged = merge_customers(load.read(SHOP_CUSTOMERS), customers)
-    load.upsert(SHOP_CUSTOMERS, changed_rows(merged))
+    store_merge(load, SHOP_CUSTOMERS, merged)
     return merged
 
 
 def upsert_products(load: Load, products: DataFrame) -> DataFrame:
     """Insert new products and update price and stock of known ones. Return them with their ids."""
     merged = merge_products(load.read(SHOP_PRODUCTS), products)
-    load.upsert(SHOP_PRODUCTS, changed_rows(merged))
+    store_merge(load, SHOP_PRODUCTS, merged)
     return merged
 
 

@@ -1,7 +1,8 @@
 """Headered UTF-8 CSV feeds, read as text and in order.
 
-Quoted fields may hold line breaks, so a file can't be split between tasks. Deliver a large feed as a folder
-of many files.
+Where quoted fields may hold line breaks, a file can't be split between tasks, and a large feed should come as
+a folder of many files. A feed that is known to have none can be read with ``multi_line=False``, which splits
+even a single huge file.
 """
 
 from collections.abc import Sequence
@@ -9,36 +10,41 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.operators.columns import null_missing
 from tallyhouse.runtime import files
 from tallyhouse.runtime.parallel import side_by_side
-from tallyhouse.schemas import Table
+from tallyhouse.schemas import Table, text_columns
 from tallyhouse.sources.file_order import number_in_file_order
 from tallyhouse.sources.tables import RAW_TABLES, Feeds
 
-CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "encoding": "UTF-8"}
+CSV_OPTIONS = {"escape": '"', "encoding": "UTF-8"}
 
 
-def read_feed(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, fields: Sequence[str], multi_line: bool = True) -> DataFrame:
     """Read the ``fields`` of a CSV file or folder, plus each record's place in the feed as ``row_index``.
 
-    Fields are found by name and missing-value tokens become null; all other text stays as it is. It is an
-    error if the feed is absent, if its header lacks a field, or if its files have different headers.
+    Fields are found by name. Missing-value tokens and the end of a short record become null, and all other
+    text stays as it is. It is an error if the feed is absent, if its header lacks a field, if its files have
+    different headers, or if a record has more values than the header has names.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The feed {path} is absent.")
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    reader = spark.read.options(**CSV_OPTIONS, header=True, multiLine=multi_line)
+    header = reader.csv(path).columns
     lacking = [name for name in fields if name not in header]
     if lacking:
         raise ValueError(f"The header of {path} lacks {', '.join(lacking)}.")
-    schema = StructType([StructField(name, StringType()) for name in header])
-    records = spark.read.options(**CSV_OPTIONS, enforceSchema=False).schema(schema).csv(path)
-    return null_missing(number_in_file_order(records.select(*fields), "row_index"), fields)
+    schema = Table(path, text_columns(*header, "_irregular")).ddl
+    records = reader.options(enforceSchema=False, columnNameOfCorruptRecord="_irregular").schema(schema).csv(path)
+    # Parsed again under the same schema, an irregular record fills the last column only if it is too long.
+    surplus = F.from_csv("_irregular", schema, CSV_OPTIONS)["_irregular"]
+    complaint = F.concat(F.lit(f"A record of {path} has too many fields: "), "_irregular")
+    checked = records.where(F.assert_true(surplus.isNull(), complaint).isNull())
+    return null_missing(number_in_file_order(checked.select(*fields), "row_index"), fields)
 
 
-def read_csv_feeds(spark: SparkSession, feed_dir: str) -> Feeds:
+def read_csv_feeds(spark: SparkSession, feed_dir: str, multi_line: bool = True) -> Feeds:
     """Read ``customers_raw.csv``, ``products_raw.csv`` and ``sales_raw.csv``, each a file or a folder.
 
     Nothing is read unless all three are there.
@@ -50,6 +56,6 @@ def read_csv_feeds(spark: SparkSession, feed_dir: str) -> Feeds:
 
     def read(table: Table) -> DataFrame:
         fields = [name for name in table.columns if name != "row_no"]
-        return read_feed(spark, paths[table.name], fields).withColumn("row_no", F.col("row_index"))
+        return read_feed(spark, paths[table.name], fields, multi_line).withColumn("row_no", F.col("row_index"))
 
     return Feeds(*side_by_side(spark, *(partial(read, table) for table in RAW_TABLES)))

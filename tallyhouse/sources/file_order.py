@@ -1,10 +1,9 @@
 """The order of records in text files, which Spark forgets and "keep the first row" depends on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.ordering import scan, sum_so_far
 from tallyhouse.runtime.scratch import materialize
 
 
@@ -19,7 +18,8 @@ def number_in_file_order(records: DataFrame, name: str) -> DataFrame:
     split = {"_file": path, "_offset": F.col("_metadata.file_block_start")}
     located = materialize(records.withColumns({**split, "_record": F.monotonically_increasing_id()}))
     sizes = located.groupBy(*split).agg(F.min("_record").alias("first"), F.count("*").alias("size"))
-    shift = F.col("through") - F.col("size") - F.col("first")
-    shifts = scan(sizes, [], list(split), through=sum_so_far("size")).select(*split, shift.alias("_shift"))
-    shifted = lookup_join(located, materialize(shifts), list(split), spread_by="_record")
+    # One row per file split, so this window is no longer than the list of splits that Spark itself plans with.
+    through = F.sum("size").over(Window.orderBy(*split))
+    shifts = materialize(sizes.select(*split, (through - F.col("size") - F.col("first")).alias("_shift")))
+    shifted = lookup_join(located, shifts, list(split), spread_by="_record")
     return shifted.select((F.col("_record") + F.col("_shift")).alias(name), *records.columns)

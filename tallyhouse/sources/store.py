@@ -3,6 +3,9 @@
 Nothing is overwritten. A load writes its rows to new folders, ``<root>/<table>/<random name>``, checks them,
 and then creates the next numbered manifest under ``<root>/_loads``, which lists the folders of every table.
 Readers follow the highest manifest, so a load that fails or is killed leaves the previous tables readable.
+
+An upsert does not rewrite its table. New rows are added, and updated ones are listed as changes, which
+readers lay over the older rows until the table is compacted.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from tallyhouse.schemas import Table
 # A table that has spread over more folders than this is rewritten into one.
 MAX_FOLDERS = 48
 
+_CHANGE_COLUMNS = {"_change_no": "int", "_deleted": "boolean"}
 _ROW_COUNTS = Table("row_counts", {"table_name": "string", "total_rows": "bigint"})
 
 
@@ -59,11 +63,16 @@ class Snapshot:
         rows = self._scan(declared, entry["rows"])
         if not entry["changes"]:
             return rows
-        changes = self._scan(_change_log(declared), entry["changes"])
+        changes = self._scan(Table(table, {**entry["columns"], **_CHANGE_COLUMNS}), entry["changes"])
         latest = keep_last(changes, entry["key"], "_change_no") if len(entry["changes"]) > 1 else changes
         untouched = rows.join(changes.select(*entry["key"]), entry["key"], "anti")
         return declared.conform(untouched).union(declared.conform(latest.where(~F.col("_deleted"))))
 
+    def create_views(self) -> None:
+        """Offer every table to ``spark.sql`` as a temporary view under its name."""
+        for name in self.table_names:
+            self.read(name).createOrReplaceTempView(name)
+
     def row_counts(self) -> DataFrame:
         """Count the rows of every table, as ``table_name`` and ``total_rows``."""
         counts = (
@@ -92,55 +101,70 @@ class Load(Snapshot):
         """Make ``rows`` the whole content of the table."""
         folder = self._write(table, rows)
         enforce(table, self._scan(table, [folder]))
-        self._record(table, [folder], [])
+        self._start_over(table, folder)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table, leaving the stored ones where they are."""
+        """Add rows with keys that the table never had, leaving the stored rows where they are."""
         if table.name not in self._tables:
             self.replace(table, rows)
             return
-        if self._tables[table.name]["changes"]:
-            self.compact(table)
         folder = self._write(table, rows)
         enforce(table, self._scan(table, [folder]), self.read(table))
-        self._record(table, [*self._tables[table.name]["rows"], folder], [])
+        self._extend(table, [folder], [])
 
-    def upsert(self, table: Table, rows: DataFrame, delete_when: Column | None = None) -> None:
+    def upsert(
+        self, table: Table, rows: DataFrame, is_new: Column | None = None, is_deleted: Column | None = None
+    ) -> None:
         """Store one row per key in place of any stored one, writing only these rows.
 
-        A row for which ``delete_when`` is true takes its key out of the table instead.
+        ``is_new`` marks keys that the table never had, which cost readers nothing. ``is_deleted`` marks rows
+        that take their key out of the table.
         """
-        deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
+        new, deleted = (F.lit(False) if flag is None else flag.eqNullSafe(True) for flag in (is_new, is_deleted))
         if table.name not in self._tables:
             self.replace(table, rows.where(~deleted))
             return
-        entry, log = self._tables[table.name], _change_log(table)
-        marked = rows.withColumns({"_change_no": F.lit(len(entry["changes"])), "_deleted": deleted})
-        folder = self._write(log, marked)
+        log = Table(table.name, {**table.columns, **_CHANGE_COLUMNS, "_new": "boolean"})
+        change_no = len(self._tables[table.name]["changes"])
+        marked = rows.withColumns({"_change_no": F.lit(change_no), "_deleted": deleted, "_new": new})
+        folder = self._write(log, marked, partition_by="_new")
         written = self._scan(log, [folder])
-        # The natural key replaces its stored row, so only a surrogate key can clash with the rest.
-        others = self.read(table).join(written, list(table.key), "anti") if table.surrogate else None
-        enforce(table, written, others)
-        self._record(table, entry["rows"], [*entry["changes"], folder])
-
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder of plain Parquet, with all upserts applied."""
-        self.replace(table, self.read(table))
+        if is_new is not None or table.surrogate:
+            enforce(table, written, self.read(table).join(written.where(~F.col("_new")), list(table.key), "anti"))
+        else:
+            enforce(table, written)
+        added, changed = (f"{folder}/_new={value}" for value in ("true", "false"))
+        self._extend(table, self._if_written(added), self._if_written(changed))
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one folder of plain Parquet, with all changes applied, unless it is that already."""
+        entry = self._tables[name]
+        if len(entry["rows"]) + len(entry["changes"]) > 1:
+            table = Table(name, entry["columns"], tuple(entry["key"]))
+            self._start_over(table, self._write(table, self.read(name)))
 
     def manifest(self) -> dict:
         """Describe the tables and bookmarks as they now stand."""
         return {"tables": self._tables, "marks": self.marks}
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        table.conform(rows).write.parquet(f"{self._root}/{folder}")
+        table.conform(rows).write.parquet(f"{self._root}/{folder}", partitionBy=partition_by)
         return folder
 
-    def _record(self, table: Table, rows: list[str], changes: list[str]) -> None:
-        entry = {"columns": dict(table.columns), "key": list(table.key), "rows": rows, "changes": changes}
-        self._tables[table.name] = entry
-        if len(rows) + len(changes) > MAX_FOLDERS:
-            self.compact(table)
+    def _if_written(self, folder: str) -> list[str]:
+        return [folder] if files.exists(self.spark, f"{self._root}/{folder}") else []
+
+    def _start_over(self, table: Table, folder: str) -> None:
+        declaration = {"columns": dict(table.columns), "key": list(table.key)}
+        self._tables[table.name] = {**declaration, "rows": [folder], "changes": []}
+
+    def _extend(self, table: Table, rows: list[str], changes: list[str]) -> None:
+        entry = self._tables[table.name]
+        entry["rows"] += rows
+        entry["changes"] += changes
+        if len(entry["rows"]) + len(entry["changes"]) > MAX_FOLDERS:
+            self.compact(table.name)
 
 
 class Store:
@@ -199,7 +223,3 @@ class Store:
         while not absent(bound):
             bound *= 2
         return bisect_left(range(1, bound), True, lo=bound // 2, key=absent)
-
-
-def _change_log(table: Table) -> Table:
-    return Table(table.name, {**table.columns, "_change_no": "int", "_deleted": "boolean"})

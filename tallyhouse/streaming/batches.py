@@ -12,8 +12,13 @@ from tallyhouse.runtime.scratch import materialize, scratch_scope
 from tallyhouse.schemas import Table
 from tallyhouse.sources.store import Load, Store
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keys are remembered for good, so the state belongs on disk, and a batch should upload only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -88,12 +93,12 @@ def earliest(rows: DataFrame, time: str) -> Column:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state unless the session has chosen, since keys are kept for good."""
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    """Apply the state settings that the session leaves open, just long enough for a query to copy them."""
+    left_open = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for name in left_open:
+            spark.conf.unset(name)

@@ -38,7 +38,7 @@ SEEN_REVIEWS = Table(
     "seen_reviews",
     {"event_id": "bigint", **text_columns(*_BUYER_AND_PRODUCT), "rating": "int", "review_ts": "timestamp_ntz"},
 )
-VERIFIED_REVIEWS = Table("verified_reviews", {**SEEN_REVIEWS.columns, "purchase_ts": "timestamp_ntz"}, key=("event_id",))
+VERIFIED_REVIEWS = Table("verified_reviews", {**SEEN_REVIEWS.columns, **SEEN_PURCHASES.columns}, key=("event_id",))
 
 
 def stream_ratings(inbox: str, store: Store, catalog: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -79,7 +79,8 @@ def stream_verified_reviews(
         new_purchases = SEEN_PURCHASES.conform(require_values(arrivals, ["purchase_ts"])).distinct()
         earlier_reviews = load.read(SEEN_REVIEWS).where(F.col("review_ts") >= earliest(arrivals, "purchase_ts"))
         reviews = materialize(_concerning(earlier_reviews, new_purchases).unionByName(new_reviews).distinct())
-        earlier_purchases = load.read(SEEN_PURCHASES).where(F.col("purchase_ts") >= earliest(reviews, "review_ts") - period)
+        horizon = earliest(reviews, "review_ts") - period
+        earlier_purchases = load.read(SEEN_PURCHASES).where(F.col("purchase_ts") >= horizon)
         purchases = _concerning(earlier_purchases.unionByName(new_purchases), reviews).distinct()
 
         def verify() -> None:

@@ -35,11 +35,11 @@ def stream_sessions(inbox: str, store: Store, gap: timedelta = SESSION_GAP, pace
 
     def apply(load: Load, sales: DataFrame) -> None:
         changes = session_changes(load.read(SHOPPING_SESSIONS), sales, gap)
-        load.upsert(SHOPPING_SESSIONS, changes, delete_when=F.col("absorbed"))
+        load.upsert(SHOPPING_SESSIONS, changes, is_deleted=F.col("absorbed"))
 
     usable = sale_versions(read_arrivals(store.spark, inbox, STAGED_SALES, pace))
-    sales = first_arrivals(usable.select("sale_id", "load_seq", "customer_id", "sale_ts", "amount"), "sale_id", "load_seq")
-    return start_loading(sales, store, "sessions", apply, pace)
+    sales = usable.select("sale_id", "load_seq", "customer_id", "sale_ts", "amount")
+    return start_loading(first_arrivals(sales, "sale_id", "load_seq"), store, "sessions", apply, pace)
 
 
 def session_changes(stored: DataFrame, sales: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:

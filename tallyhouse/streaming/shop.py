@@ -1,17 +1,17 @@
 """Orders and customers loaded as the feeds arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.cleaning.customers import fill_emails, standardize_customers
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tallyhouse.cleaning.sales import identify_sales, price_sales
 from tallyhouse.functions.text import present
-from tallyhouse.operators.columns import require_values
+from tallyhouse.operators.columns import require_parsed
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.upsert import collapse_batch
 from tallyhouse.runtime.parallel import side_by_side
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import CUSTOMERS_RAW, LINE_AMOUNT, SALES_RAW, SHOP_CUSTOMERS, Table, text_columns
 from tallyhouse.shop import loading
 from tallyhouse.sources.store import Load, Store
@@ -39,8 +39,10 @@ def stream_orders(
 ) -> StreamingQuery:
     """Append each transaction's first raw row as an order, if it is valid against the cleaned masters."""
     masters = {
-        "customer_id": loading.customer_by_code(customers, "customer_id").select("customer_id", "email"),
-        "product_id": loading.product_by_code(products, "product_id").select("product_id", "product_name", "category"),
+        "customer_id": materialize(loading.customer_by_code(customers, "customer_id").select("customer_id", "email")),
+        "product_id": materialize(
+            loading.product_by_code(products, "product_id").select("product_id", "product_name", "category")
+        ),
     }
 
     def apply(load: Load, sales: DataFrame) -> None:
@@ -49,7 +51,7 @@ def stream_orders(
             valid = lookup_join(valid, master, [code], spread_by="row_no", census=sales)
         load.append(STREAMED_ORDERS, loading.as_orders(valid))
 
-    arrivals = require_values(identify_sales(read_arrivals(store.spark, inbox, SALES_RAW, pace)), ["transaction_id"])
+    arrivals = require_parsed(identify_sales(read_arrivals(store.spark, inbox, SALES_RAW, pace)), ["transaction_id"])
     return start_loading(first_arrivals(arrivals, "transaction_id", "row_no"), store, "orders", apply, pace)
 
 
@@ -62,7 +64,7 @@ def stream_customers(
     """
 
     def apply(load: Load, raw: DataFrame) -> None:
-        identified = require_values(fill_emails(standardize_customers(raw, rules), rules), ["email"])
+        identified = require_parsed(fill_emails(standardize_customers(raw, rules), rules), ["email"])
         batch = collapse_batch(identified, SHOP_CUSTOMERS.key, loading.CONTACT_COLUMNS, "row_no")
         anonymous = raw.where(present("email").isNull() & present("customer_id").isNull())
         side_by_side(

@@ -25,20 +25,20 @@ LENGTH_LIMITS = {
 
 
 def load_gate(staged: Feeds) -> DataFrame:
-    """Judge each nightly batch of each staging table.
+    """Assess each nightly batch of each staging table.
 
     Rows without their own key are ``skipped``. A batch is ``accepted`` unless one of its other rows is
     ``incomplete`` or has a value that is ``too_long``.
     """
-    verdicts = (
-        _judge(STAGED_CUSTOMERS.name, with_full_name(staged.customers), "customer_id", F.lit(False)),
-        _judge(STAGED_PRODUCTS.name, staged.products, "product_id", F.lit(False)),
-        _judge(STAGED_SALES.name, staged.sales, "sale_id", is_incomplete()),
+    assessments = (
+        _assess(STAGED_CUSTOMERS.name, with_full_name(staged.customers), "customer_id", F.lit(False)),
+        _assess(STAGED_PRODUCTS.name, staged.products, "product_id", F.lit(False)),
+        _assess(STAGED_SALES.name, staged.sales, "sale_id", is_incomplete()),
     )
-    return reduce(DataFrame.union, verdicts)
+    return reduce(DataFrame.union, assessments)
 
 
-def _judge(table_name: str, rows: DataFrame, key: str, incomplete: Column) -> DataFrame:
+def _assess(table_name: str, rows: DataFrame, key: str, incomplete: Column) -> DataFrame:
     checked = F.col(key).isNotNull()
     overruns = (F.length(name) > limit for name, limit in LENGTH_LIMITS.items() if name in rows.columns)
     counts = rows.groupBy("batch_date").agg(

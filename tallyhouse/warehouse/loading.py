@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.upsert import changed_rows, merge
+from tallyhouse.operators.upsert import merge, store_merge
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, QUARANTINED_SALES, Table
 from tallyhouse.sources.store import Load
@@ -58,5 +58,5 @@ def load_star(load: Load, staged: Feeds) -> dict[str, DataFrame]:
 def _upsert(load: Load, table: Table, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     batch = rows.select(*(name for name in table.columns if name != table.surrogate))
     merged = merge(table, load.read(table), batch, order_by)
-    load.upsert(table, changed_rows(merged))
+    store_merge(load, table, merged)
     return merged
