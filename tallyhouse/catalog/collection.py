@@ -16,6 +16,7 @@ from tallyhouse.operators.columns import require_values
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import scan, sum_so_far
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import CATALOG_PAGES, REVIEW_COLUMNS, REVIEW_EVENTS
 
 PAGE_SIZE = 20_000
@@ -71,7 +72,7 @@ def list_sum(values: Column) -> Column:
 
 def add_reviews(catalog: DataFrame, events: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Return the whole catalog with the events appended, see ``pages_with_new_reviews``."""
-    return _append(catalog, events, page_size, "full")
+    return _append(catalog, events, page_size, "left")
 
 
 def pages_with_new_reviews(catalog: DataFrame, events: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -80,7 +81,7 @@ def pages_with_new_reviews(catalog: DataFrame, events: DataFrame, page_size: int
     Each ``event_id`` is appended once, in that order, to the first document of its product. Events for an
     unknown product change nothing.
     """
-    return _append(catalog, events, page_size, "right")
+    return _append(catalog, events, page_size, "inner")
 
 
 def page_with_new_review(catalog: DataFrame, product_id: str, review: Review) -> DataFrame:
@@ -91,12 +92,12 @@ def page_with_new_review(catalog: DataFrame, product_id: str, review: Review) ->
 
 
 def _append(catalog: DataFrame, events: DataFrame, page_size: int, how: str) -> DataFrame:
-    additions = _additions(paged(catalog), events, page_size)
-    extended = {
-        "product_id": F.coalesce("product_id", "_product_id"),
-        "reviews": F.coalesce(F.concat("reviews", "_added"), "reviews", "_added"),
-    }
-    return CATALOG_PAGES.conform(paged(catalog).join(additions, list(CATALOG_PAGES.key), how).withColumns(extended))
+    # Written first, so that the catalog need not be shuffled if the additions turn out small enough to broadcast.
+    additions = materialize(_additions(paged(catalog), events, page_size))
+    continued = additions.where(~F.col("new_page")).select(*CATALOG_PAGES.key, F.col("reviews").alias("added"))
+    reviews = F.coalesce(F.concat("reviews", "added"), "reviews", "added")
+    extended = paged(catalog).join(continued, list(CATALOG_PAGES.key), how).withColumn("reviews", reviews)
+    return CATALOG_PAGES.conform(extended.unionByName(additions.where("new_page"), allowMissingColumns=True))
 
 
 def _additions(pages: DataFrame, events: DataFrame, page_size: int) -> DataFrame:
@@ -115,6 +116,5 @@ def _additions(pages: DataFrame, events: DataFrame, page_size: int) -> DataFrame
     page_offset = F.when(overflow < 0, F.col("review_offset")).otherwise(position - overflow % page_size)
     # A group is one page, so it holds at most page_size reviews.
     in_order = F.sort_array(F.collect_list(F.struct("event_id", F.struct(*REVIEW_COLUMNS).alias("review"))))
-    return numbered.groupBy("doc_no", page_offset.alias("review_offset")).agg(
-        F.min("product_id").alias("_product_id"), in_order["review"].alias("_added")
-    )
+    page = "doc_no", "product_id", page_offset.alias("review_offset"), (overflow >= 0).alias("new_page")
+    return numbered.groupBy(*page).agg(in_order["review"].alias("reviews"))

@@ -2,7 +2,8 @@
 
 A stored customer is a candidate for a feed row if they share a fingerprint that no other stored customer has.
 A filler phone or a common name thus identifies nobody by itself, but does in combination with other fields.
-Candidates are then weighed field by field, in the manner of Fellegi and Sunter (1969).
+Candidates are then weighed field by field, in the manner of Fellegi and Sunter (1969). A row that finds no
+match, yet has a telling fingerprint in common with several stored customers, is left for review.
 """
 
 from typing import NamedTuple
@@ -68,7 +69,7 @@ def match_customers(
 ) -> DataFrame:
     """Give each feed row its stored ``customer_id``, if any, and the record to keep for that person.
 
-    ``decision`` is ``match``, ``new``, or ``review`` where two stored customers fit equally well.
+    ``decision`` is ``match``, ``new``, or ``review`` where several stored customers fit equally well.
     ``match_score`` and ``agreeing_fields`` explain a match. All rows that match one customer propose the
     same record: the stored names where there are any, and the latest known contact details.
     """
@@ -102,22 +103,26 @@ def _fingerprints(customers: DataFrame, row_id: str) -> DataFrame:
     parts["mailbox"] = F.substring_index(parts["email"], "@", 1)
     for name in NAME_COLUMNS:
         parts[f"{name}_start"], parts[f"{name}_end"] = F.left(parts[name], F.lit(2)), F.right(parts[name], F.lit(2))
-    prints = (
-        F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(number), *values))
-        for number, values in enumerate([parts[name] for name in names] for names in _FINGERPRINTS)
-    )
-    return require_values(customers.select(row_id, F.explode(F.array(*prints)).alias("print")), ["print"])
+    prints = []
+    for number, names in enumerate(_FINGERPRINTS):
+        values = [parts[name] for name in names]
+        telling = sum(EVIDENCE[name].equal for name in names if name in EVIDENCE) >= MATCH_SCORE
+        hashed = F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(number), *values))
+        prints.append(F.struct(hashed.alias("print"), F.lit(telling).alias("telling")))
+    return require_values(customers.select(row_id, F.inline(F.array(*prints))), ["print"])
+
+
+def _candidates(feed: DataFrame, known: DataFrame) -> DataFrame:
+    """Pair feed rows with the owners of their fingerprints; null stands for the many owners of a telling one."""
+    sole_owner = F.when(F.count("*") == 1, F.min("customer_id")).alias("customer_id")
+    owners = _fingerprints(known, "customer_id").groupBy("print", "telling").agg(sole_owner)
+    usable = materialize(owners.where(F.col("customer_id").isNotNull() | F.col("telling")).drop("telling"))
+    found = lookup_join(_fingerprints(feed, "row_no"), usable, ["print"], spread_by="row_no")
+    return found.select("row_no", "customer_id").distinct()
 
 
 def _best_matches(feed: DataFrame, known: DataFrame) -> DataFrame:
-    owners = (
-        _fingerprints(known, "customer_id")
-        .groupBy("print")
-        .agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("owners"))
-        .where(F.col("owners") == 1)
-    )
-    found = lookup_join(_fingerprints(feed, "row_no"), owners, ["print"], spread_by="row_no")
-    candidates = materialize(found.select("row_no", "customer_id").distinct())
+    candidates = materialize(_candidates(feed, known))
     pairs = lookup_join(
         candidates.join(feed.select("row_no", F.col("loose").alias("ours")), "row_no"),
         known.select("customer_id", F.col("loose").alias("theirs")),
@@ -139,7 +144,8 @@ def _best_matches(feed: DataFrame, known: DataFrame) -> DataFrame:
         )
     )
     clear = F.col("best.customer_id") == F.col("rival")
-    return best.select(
+    undecidable = candidates.where(F.col("customer_id").isNull()).select("row_no")
+    return best.join(undecidable, "row_no", "full").select(
         "row_no",
         F.when(clear, "match").otherwise("review").alias("decision"),
         F.when(clear, F.col("rival")).alias("customer_id"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
+from tallyhouse.operators.joins import narrow_to
 from tallyhouse.schemas import Table
 
 
@@ -52,18 +53,22 @@ def audit(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]])
     return reduce(DataFrame.unionByName, findings)
 
 
-def enforce(table: Table, written: DataFrame, others: DataFrame | None = None) -> None:
+def enforce(
+    table: Table, written: DataFrame, stored: DataFrame | None = None, replaced: DataFrame | None = None
+) -> None:
     """Raise ``ConstraintViolation`` if ``written`` breaks a not-null or uniqueness rule of ``table``.
 
-    ``others`` are the rows that stay in the table. They are only probed for the written keys.
+    The ``stored`` rows are only probed for the written keys. Those whose key is in ``replaced`` can't clash.
     """
     required = dict.fromkeys([*(name for columns in table.unique for name in columns), *table.required])
     rules = [*map(not_null, required), *(unique(*columns) for columns in table.unique)]
     if not rules:
         return
     findings = _check_columns(table.name, written, rules)
-    for columns in table.unique if others is not None else ():
-        taken = others.select(*columns).join(written.select(*columns), list(columns), "semi")
+    for columns in table.unique if stored is not None else ():
+        taken = narrow_to(stored, written, columns).join(written, list(columns), "semi")
+        if replaced is not None:
+            taken = taken.join(replaced, list(table.key), "anti")
         clash = _finding(table.name, unique(*columns), F.count("*"), F.count("*"))
         findings = findings.unionByName(taken.agg(clash.alias("finding")).select("finding.*"))
     broken = findings.where(F.col("violations") > 0).collect()

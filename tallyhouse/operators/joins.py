@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ MAX_SALTS = 4096
 # A key that is not among this many most frequent ones holds less than 1/200 of the rows and joins unsalted.
 SALTED_KEYS = 200
 TILE_SIDE = 1000
+# The most rows, of 16 bytes each, that a key filter has. It stays selective up to some tens of millions of keys.
+FILTER_WORDS = 1 << 21
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -31,7 +34,7 @@ class SaltedRows:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str, census: DataFrame | None = None):
         self._rows, self._keys, self._spread_by = rows, list(keys), spread_by
-        counts = (rows if census is None else census).groupBy(self._fingerprint()).count()
+        counts = (rows if census is None else census).groupBy(_fingerprint(self._keys, self._rows)).count()
         hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).take(SALTED_KEYS)
         self._salts = {key: min(math.ceil(count / ROWS_PER_SALT), MAX_SALTS) for key, count in hottest}
 
@@ -40,14 +43,12 @@ class SaltedRows:
         if not self._salts:
             return self._rows.join(table, self._keys, how)
         entries = ", ".join(f"{key}L, {salts}L" for key, salts in self._salts.items())
-        salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self._fingerprint()), F.lit(1))
+        if_hot = F.try_element_at(F.expr(f"map({entries})"), _fingerprint(self._keys, self._rows))
+        salts = F.coalesce(if_hot, F.lit(1))
         split = self._rows.withColumn("_salt", F.pmod(F.xxhash64(self._spread_by), salts))
         repeated = table.withColumn("_salt", _each_below(salts))
         return split.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
-    def _fingerprint(self) -> Column:
-        return F.xxhash64(*(F.col(key).cast(self._rows.schema[key].dataType) for key in self._keys))
-
 
 def lookup_join(
     rows: DataFrame,
@@ -95,6 +96,24 @@ def tiled_join(
     return left_tiles.join(right_tiles, [*keys, "_rows", "_cols"]).drop("_rows", "_cols")
 
 
+def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop nearly all rows of a large table whose key is not in ``batch``, and none whose key is.
+
+    Joining a batch to the result no longer shuffles the whole table. The batch's keys are folded into a
+    blocked Bloom filter, which is safe to broadcast because its size is fixed. A small table is left as it is.
+    """
+    if fits_broadcast(stored):
+        return stored
+    hashed = _fingerprint(keys, stored)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(FILTER_WORDS))
+    one = F.lit(1).cast("bigint")
+    bits = (F.call_function("shiftleft", one, F.shiftright(hashed, low).bitwiseAND(63)) for low in (0, 6, 12))
+    mask = reduce(Column.bitwiseOR, bits)
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return stored.join(F.broadcast(words), may_occur, "semi")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join with null matching null, keeping the left side's key columns; ``how`` is not right or full."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -102,5 +121,10 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def _fingerprint(keys: Sequence[str], like: DataFrame) -> Column:
+    # Equal numbers of different widths hash differently, so both sides of a join use the types of one.
+    return F.xxhash64(*(F.col(key).try_cast(like.schema[key].dataType) for key in keys))
+
+
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
+from tallyhouse.operators.joins import narrow_to
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.schemas import Table
 from tallyhouse.sources.store import Load
@@ -43,7 +44,8 @@ def merge(
     takes everything else from the batch, nulls included. New rows are numbered in ``order_by`` order.
     """
     attributes = [name for name in table.columns if name not in table.key]
-    old = table.conform(stored).select(*table.key, F.struct(*attributes).alias("_old"))
+    relevant = narrow_to(table.conform(stored), batch, table.key)
+    old = relevant.select(*table.key, F.struct(*attributes).alias("_old"))
     matched = F.col("_old").isNotNull()
     # New rows sort first and so take the numbers that follow the stored ones; matches discard theirs.
     joined = batch.join(old, list(table.key), "left")

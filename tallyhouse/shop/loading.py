@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.numbers import whole_units
 from tallyhouse.operators.columns import fill_defaults, require_values
 from tallyhouse.operators.dedupe import keep_first, keep_last
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, narrow_to
 from tallyhouse.operators.upsert import assign_keys, merge, store_merge
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.schemas import SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS, Table
@@ -77,7 +77,8 @@ def resolve_products(sales: DataFrame, merged_products: DataFrame) -> DataFrame:
 
 def number_new_sales(sales: DataFrame, stored_orders: DataFrame) -> DataFrame:
     """Keep the cleaned sales that are not stored yet, and give each its ``order_id``, by transaction id."""
-    unseen = sales.join(stored_orders.select("transaction_id").distinct(), "transaction_id", "anti")
+    seen = narrow_to(stored_orders.select("transaction_id"), sales, ["transaction_id"]).distinct()
+    unseen = sales.join(seen, "transaction_id", "anti")
     return assign_keys(unseen, stored_orders, "order_id", ["transaction_id"])
 
 

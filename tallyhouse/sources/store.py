@@ -130,7 +130,7 @@ class Load(Snapshot):
         folder = self._write(log, marked, partition_by="_new")
         written = self._scan(log, [folder])
         if is_new is not None or table.surrogate:
-            enforce(table, written, self.read(table).join(written.where(~F.col("_new")), list(table.key), "anti"))
+            enforce(table, written, self.read(table), replaced=written.where(~F.col("_new")))
         else:
             enforce(table, written)
         added, changed = (f"{folder}/_new={value}" for value in ("true", "false"))

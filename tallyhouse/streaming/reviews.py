@@ -1,15 +1,16 @@
 """Product ratings and verified purchases kept current as reviews arrive."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.catalog.reports import TOP_RATING, rating_totals
 from tallyhouse.functions.numbers import ratio, total
 from tallyhouse.operators.columns import require_values
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, narrow_to
 from tallyhouse.operators.ordering import as_of_join
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.runtime.scratch import materialize
@@ -53,7 +54,8 @@ def stream_ratings(inbox: str, store: Store, catalog: DataFrame, pace: Pace = CA
             load.replace(PRODUCT_RATINGS, _rated(load.read(EMBEDDED_RATINGS).withColumns(nothing_new)))
 
     def apply(load: Load, totals: DataFrame) -> None:
-        load.upsert(PRODUCT_RATINGS, _rated(totals.join(load.read(EMBEDDED_RATINGS), "product_id")))
+        embedded = narrow_to(load.read(EMBEDDED_RATINGS), totals, ["product_id"])
+        load.upsert(PRODUCT_RATINGS, _rated(totals.join(embedded, "product_id")))
 
     events = read_arrivals(store.spark, inbox, REVIEW_EVENTS, pace).select("event_id", "product_id", "rating")
     totals = (
@@ -73,32 +75,11 @@ def stream_verified_reviews(
     Either side may arrive first. A join of the two streams would pair every review by a walk-in account with
     every one of its purchases, so each batch looks up only the latest purchase before each affected review.
     """
-
-    def apply(load: Load, arrivals: DataFrame) -> None:
-        new_reviews = SEEN_REVIEWS.conform(require_values(arrivals, ["review_ts"])).distinct()
-        new_purchases = SEEN_PURCHASES.conform(require_values(arrivals, ["purchase_ts"])).distinct()
-        earlier_reviews = load.read(SEEN_REVIEWS).where(F.col("review_ts") >= earliest(arrivals, "purchase_ts"))
-        reviews = materialize(_concerning(earlier_reviews, new_purchases).unionByName(new_reviews).distinct())
-        horizon = earliest(reviews, "review_ts") - period
-        earlier_purchases = load.read(SEEN_PURCHASES).where(F.col("purchase_ts") >= horizon)
-        purchases = _concerning(earlier_purchases.unionByName(new_purchases), reviews).distinct()
-
-        def verify() -> None:
-            matched = as_of_join(reviews, purchases, _BUYER_AND_PRODUCT, "review_ts", "purchase_ts", "event_id")
-            load.upsert(VERIFIED_REVIEWS, matched.where(F.col("review_ts") <= F.col("purchase_ts") + period))
-
-        side_by_side(
-            store.spark,
-            verify,
-            lambda: load.append(SEEN_REVIEWS, new_reviews),
-            lambda: load.append(SEEN_PURCHASES, new_purchases),
-        )
-
     events = SEEN_REVIEWS.conform(read_arrivals(store.spark, review_inbox, REVIEW_EVENTS, pace))
     sales = read_arrivals(store.spark, sales_inbox, STAGED_SALES, pace)
     bought = SEEN_PURCHASES.conform(sales.withColumnsRenamed({"customer_id": "reviewer", "sale_ts": "purchase_ts"}))
     both = require_values(events.unionByName(bought, allowMissingColumns=True), _BUYER_AND_PRODUCT)
-    return start_loading(both, store, "verified_reviews", apply, pace)
+    return start_loading(both, store, "verified_reviews", partial(_verify, period=period), pace)
 
 
 def _rated(totals: DataFrame) -> DataFrame:
@@ -108,7 +89,29 @@ def _rated(totals: DataFrame) -> DataFrame:
     return totals.withColumns({"rating_count": rating_count, "avg_rating": mean, "top_rated": top_rated})
 
 
-def _concerning(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """Keep the rows whose buyer and product also occur in ``others``."""
+def _verify(load: Load, arrivals: DataFrame, period: timedelta) -> None:
+    new_reviews = SEEN_REVIEWS.conform(require_values(arrivals, ["review_ts"])).distinct()
+    new_purchases = SEEN_PURCHASES.conform(require_values(arrivals, ["purchase_ts"])).distinct()
+    seen_reviews, seen_purchases = load.read(SEEN_REVIEWS), load.read(SEEN_PURCHASES)
+
+    def store_matches() -> None:
+        affected = _concerning(seen_reviews, new_purchases, "review_ts", earliest(arrivals, "purchase_ts"))
+        reviews = materialize(affected.unionByName(new_reviews).distinct())
+        horizon = earliest(reviews, "review_ts") - period
+        purchases = _concerning(seen_purchases.unionByName(new_purchases), reviews, "purchase_ts", horizon)
+        matched = as_of_join(reviews, purchases.distinct(), _BUYER_AND_PRODUCT, "review_ts", "purchase_ts", "event_id")
+        load.upsert(VERIFIED_REVIEWS, matched.where(F.col("review_ts") <= F.col("purchase_ts") + period))
+
+    side_by_side(
+        load.spark,
+        store_matches,
+        lambda: load.append(SEEN_REVIEWS, new_reviews),
+        lambda: load.append(SEEN_PURCHASES, new_purchases),
+    )
+
+
+def _concerning(rows: DataFrame, others: DataFrame, time: str, since: Column) -> DataFrame:
+    """Keep the rows from ``since`` on whose buyer and product also occur in ``others``."""
     pairs = others.select(*_BUYER_AND_PRODUCT).distinct()
-    return lookup_join(rows, pairs, _BUYER_AND_PRODUCT, "semi", spread_by=rows.columns[-1])
+    recent = narrow_to(rows.where(F.col(time) >= since), pairs, _BUYER_AND_PRODUCT)
+    return lookup_join(recent, pairs, _BUYER_AND_PRODUCT, "semi", spread_by=time)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.joins import narrow_to
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import STAGED_SALES, Table
 from tallyhouse.sources.store import Load, Store
@@ -54,7 +55,7 @@ def session_changes(stored: DataFrame, sales: DataFrame, gap: timedelta = SESSIO
         F.sum("amount").alias("revenue"),
     )
     recent = stored.where(F.col("session_end") >= earliest(sales, "sale_ts") - gap)
-    nearby = recent.join(sales.select("customer_id").distinct(), "customer_id", "semi")
+    nearby = narrow_to(recent, sales, ["customer_id"])
     pieces = nearby.withColumn("new", F.lit(False)).unionByName(slots.drop("window").withColumn("new", F.lit(True)))
 
     in_time = Window.partitionBy("customer_id").orderBy("session_start", "new")

@@ -8,7 +8,7 @@ from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tallyhouse.cleaning.sales import identify_sales, price_sales
 from tallyhouse.functions.text import present
 from tallyhouse.operators.columns import require_parsed
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, narrow_to
 from tallyhouse.operators.upsert import collapse_batch
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.runtime.scratch import materialize
@@ -48,7 +48,7 @@ def stream_orders(
     def apply(load: Load, sales: DataFrame) -> None:
         valid = price_sales(sales, rules)
         for code, master in masters.items():
-            valid = lookup_join(valid, master, [code], spread_by="row_no", census=sales)
+            valid = lookup_join(valid, narrow_to(master, sales, [code]), [code], spread_by="row_no", census=sales)
         load.append(STREAMED_ORDERS, loading.as_orders(valid))
 
     arrivals = require_parsed(identify_sales(read_arrivals(store.spark, inbox, SALES_RAW, pace)), ["transaction_id"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.columns import require_values
+from tallyhouse.operators.joins import narrow_to
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import FACT_COLUMNS, FACT_SALES, QUARANTINED_SALES, STAGED_SALES, Table
@@ -71,8 +72,9 @@ def stream_daily_revenue(inbox: str, store: Store, dim_product: DataFrame, pace:
     """Keep sales, quantity and revenue per day and category, taking back what a corrected sale had added."""
 
     def apply(load: Load, staged: DataFrame) -> None:
-        arrived = materialize(REVENUE_CONTRIBUTIONS.conform(with_category(current_facts(staged), dim_product)))
-        stored = load.read(REVENUE_CONTRIBUTIONS).join(arrived.select("sale_id"), "sale_id", "semi")
+        products = narrow_to(dim_product, staged, ["product_id"])
+        arrived = materialize(REVENUE_CONTRIBUTIONS.conform(with_category(current_facts(staged), products)))
+        stored = narrow_to(load.read(REVENUE_CONTRIBUTIONS), arrived, ["sale_id"])
         compared = arrived.select("sale_id", F.struct("*").alias("new")).join(
             stored.select("sale_id", F.struct("*").alias("old")), "sale_id", "left"
         )
