@@ -1,11 +1,17 @@
 """Comparing a Spark result with a DuckDB statement over the same Parquet tables."""
 
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from tallyhouse.runtime.scratch import scratch_scope
+from tests.helpers import plan_of
+
+_SLOW_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -33,6 +39,35 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert all(map(_same, ours, theirs)), f"{ours} instead of {theirs}"
 
 
+def compare_all(request, spark, data_dir: str, statements: dict) -> dict[object, Future]:
+    """Compare the queries that the selected tests ask for, several at a time since each leaves most cores idle.
+
+    The plan of every table written on the way is also checked for steps that would not scale.
+    """
+    asked = {item.callspec.params.get("query") for item in request.session.items if hasattr(item, "callspec")}
+    write_parquet = DataFrameWriter.parquet
+
+    def checked_write(writer, *args, **kwargs):
+        assert_scalable(writer._df)
+        write_parquet(writer, *args, **kwargs)
+
+    def compare(query):
+        with scratch_scope(spark):
+            result = query(spark, data_dir)
+            assert_scalable(result)
+            assert_matches_sql(result, statements[query], data_dir)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        return {query: pool.submit(compare, query) for query in statements if query in asked}
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """Check that a plan has no cross join and sends no row through Python."""
+    plan = plan_of(rows)
+    assert not [step for step in _SLOW_STEPS if step in plan], plan
+
+
 def _same(ours: object, theirs: object) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-11)
