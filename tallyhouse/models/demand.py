@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.revenue import RETAIL_YEAR_DAYS
-from tallyhouse.functions.numbers import or_zero, total
+from tallyhouse.functions.numbers import clamp, or_zero, total
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.warehouse.views import with_category
@@ -16,6 +16,8 @@ LEVEL_DAYS = 84
 WEEKDAY_PRIOR_SALES = 100
 SEASON_PRIOR_SALES = 20
 CATEGORY_PRIOR_SALES = 2000
+# A greater swing than this is a launch or a closure rather than a season.
+MAX_SEASON = 5.0
 
 
 def forecast_demand(facts: DataFrame, dim_product: DataFrame, start: date, days: int = 56) -> DataFrame:
@@ -75,4 +77,5 @@ def _with_season(grid: DataFrame, history: DataFrame, observed_days: int) -> Dat
     compared = materialize(compared.fillna(0, ["usual", "seen"]))
     overall = (F.sum("seen") + SEASON_PRIOR_SALES) / (F.sum("usual") + SEASON_PRIOR_SALES)
     own = (F.col("seen") + CATEGORY_PRIOR_SALES * F.col("overall")) / (F.col("usual") + CATEGORY_PRIOR_SALES)
-    return compared.join(compared.groupBy("day").agg(overall.alias("overall")), "day").withColumn("season", own)
+    pooled = compared.groupBy("day").agg(overall.alias("overall"))
+    return compared.join(pooled, "day").withColumn("season", clamp(own, 1 / MAX_SEASON, MAX_SEASON))

@@ -58,6 +58,7 @@ def merge(
     return numbered.withColumns(kept).withColumn("action", action).drop("_old")
 
 
-def store_merge(load: Load, table: Table, merged: DataFrame) -> None:
-    """Write the rows of a ``merge`` that are new or changed."""
+def store_merge(load: Load, table: Table, merged: DataFrame) -> DataFrame:
+    """Write the rows of a ``merge`` that are new or changed, and hand all of them on."""
     load.upsert(table, merged.where(F.col("action") != UNCHANGED), is_new=F.col("action") == INSERT)
+    return merged

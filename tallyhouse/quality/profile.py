@@ -1,5 +1,6 @@
 """What a feed looks like before it is loaded."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,10 @@ from tallyhouse.functions.contacts import standard_phone
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.numbers import parse_number, total
 from tallyhouse.functions.text import missing_as_null, non_blank, present
+from tallyhouse.runtime.scratch import materialize
+
+# The tasks' sketches are merged into this many rather than one, so that no task receives them all.
+SKETCHES = 512
 
 _READERS = (
     (parse_number, ("price", "stock_quantity", "quantity", "unit_price")),
@@ -58,14 +63,21 @@ def heavy_keys(raw: DataFrame, columns: Sequence[str], share: float = 0.005) ->
     """
     if not 0.0001 <= share <= 1:
         raise ValueError("The share must lie between 0.0001 and 1.")
-    reported, tracked = F.lit(int(2 / share)), F.lit(int(50 / share))
-    sketches = raw.agg(
-        F.count("*").alias("feed_rows"),
-        *(F.call_function("approx_top_k", present(name), reported, tracked).alias(name) for name in columns),
+    # Each sketch overcounts, and by reporting only its top undercounts, by less than a twentieth of the share.
+    reported, tracked = F.lit(math.ceil(20 / share)), F.lit(math.ceil(70 / share))
+    sketches = materialize(
+        raw.select(*columns, (F.spark_partition_id() % SKETCHES).alias("sketch_no"))
+        .groupBy("sketch_no")
+        .agg(
+            F.count("*").alias("feed_rows"),
+            *(F.call_function("approx_top_k", present(name), reported, tracked).alias(name) for name in columns),
+        )
     )
+    limit = sketches.agg(F.sum("feed_rows") * share * 0.95).scalar()
     return (
-        sketches.unpivot(["feed_rows"], list(columns), "column_name", "codes")
-        .select("feed_rows", "column_name", F.inline("codes"))
-        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("feed_rows") * share * 0.99))
-        .select("column_name", F.col("item").alias("code"), F.col("count").alias("estimated_rows"))
+        sketches.unpivot([], list(columns), "column_name", "codes")
+        .select("column_name", F.inline("codes"))
+        .groupBy("column_name", F.col("item").alias("code"))
+        .agg(F.sum("count").alias("estimated_rows"))
+        .where(F.col("code").isNotNull() & (F.col("estimated_rows") >= limit))
     )

@@ -1,6 +1,8 @@
 """The Spark session that the command line uses. Library functions work with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = RLock()
+
 
 def build_session(
     name: str = "tallyhouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -23,3 +27,17 @@ def build_session(
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session has not chosen itself."""
+    with _settings_lock:
+        left_open = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in left_open:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in left_open:
+                spark.conf.unset(name)

@@ -43,16 +43,12 @@ def merge_products(stored: DataFrame, products: DataFrame) -> DataFrame:
 
 def upsert_customers(load: Load, customers: DataFrame) -> DataFrame:
     """Insert new customers and update the contact details of known ones. Return them with their ids."""
-    merged = merge_customers(load.read(SHOP_CUSTOMERS), customers)
-    store_merge(load, SHOP_CUSTOMERS, merged)
-    return merged
+    return store_merge(load, SHOP_CUSTOMERS, merge_customers(load.read(SHOP_CUSTOMERS), customers))
 
 
 def upsert_products(load: Load, products: DataFrame) -> DataFrame:
     """Insert new products and update price and stock of known ones. Return them with their ids."""
-    merged = merge_products(load.read(SHOP_PRODUCTS), products)
-    store_merge(load, SHOP_PRODUCTS, merged)
-    return merged
+    return store_merge(load, SHOP_PRODUCTS, merge_products(load.read(SHOP_PRODUCTS), products))
 
 
 def customer_by_code(customers: DataFrame, code: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Reading arriving files, remembering keys, and applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.runtime.scratch import materialize, scratch_scope
+from tallyhouse.runtime.session import temporary_defaults
 from tallyhouse.schemas import Table
 from tallyhouse.sources.store import Load, Store
 
@@ -76,7 +76,7 @@ def start_loading(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with temporary_defaults(stream.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
 
 
@@ -89,16 +89,3 @@ def add_to_totals(stored: DataFrame, increments: DataFrame, keys: Sequence[str])
 def earliest(rows: DataFrame, time: str) -> Column:
     """Give the earliest time as a literal, which lets Parquet skip the files that lie wholly before it."""
     return F.lit(rows.agg(F.min(time).cast("string")).first()[0]).cast("timestamp_ntz")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, just long enough for a query to copy them."""
-    left_open = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)

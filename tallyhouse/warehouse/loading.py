@@ -18,45 +18,54 @@ from tallyhouse.warehouse import staging
 
 def load_dim_customer(load: Load, staged_customers: DataFrame) -> DataFrame:
     """Upsert the last version of each staged customer."""
-    return _upsert(load, DIM_CUSTOMER, staging.current_customers(staged_customers), DIM_CUSTOMER.key)
+    return _load_dimension(load, DIM_CUSTOMER, staging.current_customers(staged_customers))
 
 
 def load_dim_product(load: Load, staged_products: DataFrame) -> DataFrame:
     """Upsert the last version of each staged product."""
-    return _upsert(load, DIM_PRODUCT, staging.current_products(staged_products), DIM_PRODUCT.key)
+    return _load_dimension(load, DIM_PRODUCT, staging.current_products(staged_products))
 
 
 def load_dim_date(load: Load, staged_sales: DataFrame) -> DataFrame:
     """Add the days of the staged sales. Days without a sale stay absent."""
-    return _upsert(load, DIM_DATE, staging.sale_days(staged_sales), DIM_DATE.key)
+    return _load_dimension(load, DIM_DATE, staging.sale_days(staged_sales))
 
 
 def load_fact_sales(load: Load, staged_sales: DataFrame) -> DataFrame:
-    """Upsert the last usable version of each staged sale, and quarantine the incomplete rows.
+    """Upsert the last usable version of each staged sale, and quarantine the incomplete rows."""
+    return store_merge(load, FACT_SALES, _sort_out_sales(load, staged_sales))
+
+
+def load_star(load: Load, staged: Feeds) -> dict[str, DataFrame]:
+    """Write the three dimensions and then, if they pass their checks, the much larger facts."""
+    customers, products, days, facts = side_by_side(
+        load.spark,
+        lambda: load_dim_customer(load, staged.customers),
+        lambda: load_dim_product(load, staged.products),
+        lambda: load_dim_date(load, staged.sales),
+        lambda: _sort_out_sales(load, staged.sales),
+    )
+    store_merge(load, FACT_SALES, facts)
+    return {DIM_CUSTOMER.name: customers, DIM_PRODUCT.name: products, DIM_DATE.name: days, FACT_SALES.name: facts}
+
+
+def _load_dimension(load: Load, table: Table, rows: DataFrame) -> DataFrame:
+    return store_merge(load, table, _merge(load, table, rows, table.key))
+
+
+def _sort_out_sales(load: Load, staged_sales: DataFrame) -> DataFrame:
+    """Write the quarantine, and return the facts to write.
 
     New facts are numbered by day, which also lays the files out by day and lets date filters skip them.
     """
-    merged, _ = side_by_side(
+    facts, _ = side_by_side(
         load.spark,
-        lambda: _upsert(load, FACT_SALES, staging.current_facts(staged_sales), ["date_id", "sale_id"]),
+        lambda: _merge(load, FACT_SALES, staging.current_facts(staged_sales), ["date_id", "sale_id"]),
         lambda: load.upsert(QUARANTINED_SALES, staging.quarantined_sales(staged_sales)),
     )
-    return merged
-
-
-def load_star(load: Load, staged: Feeds) -> dict[str, DataFrame]:
-    """Load all four tables. They are published together, so no fact is seen before its dimension rows."""
-    steps = {
-        DIM_CUSTOMER.name: lambda: load_dim_customer(load, staged.customers),
-        DIM_PRODUCT.name: lambda: load_dim_product(load, staged.products),
-        DIM_DATE.name: lambda: load_dim_date(load, staged.sales),
-        FACT_SALES.name: lambda: load_fact_sales(load, staged.sales),
-    }
-    return dict(zip(steps, side_by_side(load.spark, *steps.values())))
+    return facts
 
 
-def _upsert(load: Load, table: Table, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def _merge(load: Load, table: Table, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     batch = rows.select(*(name for name in table.columns if name != table.surrogate))
-    merged = merge(table, load.read(table), batch, order_by)
-    store_merge(load, table, merged)
-    return merged
+    return merge(table, load.read(table), batch, order_by)
