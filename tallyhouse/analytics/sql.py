@@ -99,13 +99,14 @@ FROM changes
 WINDOW in_order AS (PARTITION BY product_id ORDER BY load_seq)"""
 
 SALES_AT_LIST_PRICE = f"""
-WITH {STAR_STEPS}
+WITH {STAR_STEPS},
+prices AS (
+    SELECT product_id, batch_date AS priced_since, arg_max(price, load_seq) AS price
+    FROM staged_products WHERE price IS NOT NULL GROUP BY ALL)
 SELECT sale_id, f.product_id, date_id, f.quantity::DOUBLE AS quantity, f.amount::DOUBLE AS amount,
-       price::DOUBLE AS list_price, p.batch_date AS priced_since,
+       price::DOUBLE AS list_price, priced_since,
        ({exact_product("f.quantity", "price")} - f.amount)::DOUBLE AS discount
-FROM facts f
-LEFT JOIN staged_products p ON p.product_id = f.product_id AND price IS NOT NULL AND p.batch_date <= date_id
-QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY p.batch_date DESC, p.load_seq DESC) = 1"""
+FROM facts f ASOF LEFT JOIN prices p ON p.product_id = f.product_id AND priced_since <= date_id"""
 
 TOP_PRODUCTS_PER_CATEGORY = f"""
 WITH {STAR_STEPS},

@@ -58,17 +58,17 @@ def enforce(
 ) -> None:
     """Raise ``ConstraintViolation`` if ``written`` breaks a not-null or uniqueness rule of ``table``.
 
-    The ``stored`` rows are only probed for the written keys. Those whose key is in ``replaced`` can't clash.
+    The ``stored`` rows are only probed for the written keys. Those that have a new version, with the same
+    natural and surrogate key, in ``replaced`` can't clash.
     """
-    required = dict.fromkeys([*(name for columns in table.unique for name in columns), *table.required])
-    rules = [*map(not_null, required), *(unique(*columns) for columns in table.unique)]
+    rules = [*map(not_null, (*table.identity, *table.required)), *(unique(*columns) for columns in table.unique)]
     if not rules:
         return
     findings = _check_columns(table.name, written, rules)
     for columns in table.unique if stored is not None else ():
         taken = narrow_to(stored, written, columns).join(written, list(columns), "semi")
         if replaced is not None:
-            taken = taken.join(replaced, list(table.key), "anti")
+            taken = taken.join(replaced, table.identity, "anti")
         clash = _finding(table.name, unique(*columns), F.count("*"), F.count("*"))
         findings = findings.unionByName(taken.agg(clash.alias("finding")).select("finding.*"))
     broken = findings.where(F.col("violations") > 0).collect()

@@ -36,7 +36,7 @@ class Table:
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers take."""
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+        return ddl(self.columns)
 
     @property
     def unique(self) -> list[tuple[str, ...]]:
@@ -44,6 +44,11 @@ class Table:
         candidates = (self.key, (self.surrogate,) if self.surrogate else ())
         return [columns for columns in dict.fromkeys(candidates) if columns]
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns that stay the same through all versions of a row."""
+        return list(dict.fromkeys(name for columns in self.unique for name in columns))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select this table's columns from ``rows``, in its order and with its types."""
         return rows.selectExpr(*(f"cast(`{name}` AS {kind}) `{name}`" for name, kind in self.columns.items()))
@@ -54,6 +59,11 @@ class Table:
         return spark.range(0).select(*nulls).limit(0)
 
 
+def ddl(columns: Mapping[str, str]) -> str:
+    """Write named types as a schema string."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
 def text_columns(*names: str) -> dict[str, str]:
     """Declare several string columns."""
     return dict.fromkeys(names, "string")
@@ -194,7 +204,6 @@ QUARANTINED_SALES = Table("quarantined_sales", STAGED_SALES.columns, key=("load_
 # Catalog: nested product documents and the reviews that arrive for them.
 
 REVIEW_COLUMNS = {"reviewer": "string", "rating": "int", "comment_text": "string", "review_ts": "timestamp_ntz"}
-REVIEW = "struct<" + ",".join(f"{name}:{kind}" for name, kind in REVIEW_COLUMNS.items()) + ">"
 
 PRODUCT_CATALOG = Table(
     "product_catalog",
@@ -204,7 +213,7 @@ PRODUCT_CATALOG = Table(
         "price": NUMBER,
         "stock": "int",
         "specs": "map<string,string>",
-        "reviews": f"array<{REVIEW}>",
+        "reviews": f"array<struct<{ddl(REVIEW_COLUMNS)}>>",
     },
 )
 CATALOG_PAGES = Table(

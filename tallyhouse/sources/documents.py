@@ -4,18 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime import files
-from tallyhouse.schemas import PRODUCT_CATALOG, REVIEW_COLUMNS, Table
+from tallyhouse.schemas import PRODUCT_CATALOG, REVIEW_COLUMNS, ddl
 from tallyhouse.sources.file_order import number_in_file_order
 
 # The shorter names under which exports of a document database deliver the fields of a review.
 REVIEW_ALIASES = {"reviewer": "user", "comment_text": "comment", "review_ts": "date"}
 
-_DELIVERED_REVIEW = Table(
-    "review", {**REVIEW_COLUMNS, **{alias: REVIEW_COLUMNS[name] for name, alias in REVIEW_ALIASES.items()}}
-)
-_DELIVERED_DOCUMENT = Table(
-    "document", {**PRODUCT_CATALOG.columns, "reviews": f"array<struct<{_DELIVERED_REVIEW.ddl}>>"}
-)
+_DELIVERED_REVIEW = {**REVIEW_COLUMNS, **{alias: REVIEW_COLUMNS[name] for name, alias in REVIEW_ALIASES.items()}}
+_DELIVERED_DOCUMENT = {**PRODUCT_CATALOG.columns, "reviews": f"array<struct<{ddl(_DELIVERED_REVIEW)}>>"}
 
 
 def read_catalog(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
@@ -26,7 +22,7 @@ def read_catalog(spark: SparkSession, path: str, json_lines: bool = False) -> Da
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The catalog {path} is absent.")
-    reader = spark.read.schema(_DELIVERED_DOCUMENT.ddl).options(multiLine=not json_lines, mode="FAILFAST")
+    reader = spark.read.schema(ddl(_DELIVERED_DOCUMENT)).options(multiLine=not json_lines, mode="FAILFAST")
     documents = number_in_file_order(reader.json(path), "_index")
     highest = documents.agg(F.max("doc_no")).first()[0] or 0
     completed = {

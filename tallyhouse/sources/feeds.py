@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.columns import null_missing
 from tallyhouse.runtime import files
 from tallyhouse.runtime.parallel import side_by_side
-from tallyhouse.schemas import Table, text_columns
+from tallyhouse.schemas import Table, ddl, text_columns
 from tallyhouse.sources.file_order import number_in_file_order
 from tallyhouse.sources.tables import RAW_TABLES, Feeds
 
@@ -35,7 +35,7 @@ def read_feed(spark: SparkSession, path: str, fields: Sequence[str], multi_line:
     lacking = [name for name in fields if name not in header]
     if lacking:
         raise ValueError(f"The header of {path} lacks {', '.join(lacking)}.")
-    schema = Table(path, text_columns(*header, "_irregular")).ddl
+    schema = ddl(text_columns(*header, "_irregular"))
     records = reader.options(enforceSchema=False, columnNameOfCorruptRecord="_irregular").schema(schema).csv(path)
     # Parsed again under the same schema, an irregular record fills the last column only if it is too long.
     surplus = F.from_csv("_irregular", schema, CSV_OPTIONS)["_irregular"]

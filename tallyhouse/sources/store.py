@@ -15,6 +15,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,18 +23,33 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import enforce
 from tallyhouse.operators.dedupe import keep_last
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.runtime import files
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.runtime.scratch import new_folder, scratch_scope
-from tallyhouse.schemas import Table
+from tallyhouse.schemas import Table, ddl
 
-# A table that has spread over more folders than this is rewritten into one.
-MAX_FOLDERS = 48
+# This many folders added to a table are joined into one, and as many of those again, so that a table fed by a
+# stream has few folders while each row is rewritten only a few times.
+FOLDERS_PER_MERGE = 16
 
 _CHANGE_COLUMNS = {"_change_no": "int", "_deleted": "boolean"}
 _ROW_COUNTS = Table("row_counts", {"table_name": "string", "total_rows": "bigint"})
 
 
+@dataclass
+class _Entry:
+    """A table in the manifest: its folders of rows and of changes, and how often each list was added to."""
+
+    columns: dict[str, str]
+    identity: list[str]
+    rows: list[str]
+    changes: list[str] = field(default_factory=list)
+    row_writes: int = 0
+    change_writes: int = 0
+    has_deletions: bool = False
+
+
 class Snapshot:
     """The tables of a store as one load left them. Later loads do not affect it.
 
@@ -45,7 +61,7 @@ class Snapshot:
         self.version = version
         self.marks = dict(manifest.get("marks", {}))
         self._root = store.root
-        self._tables = dict(manifest.get("tables", {}))
+        self._tables = {name: _Entry(**entry) for name, entry in manifest.get("tables", {}).items()}
 
     @property
     def table_names(self) -> list[str]:
@@ -59,14 +75,18 @@ class Snapshot:
         if table not in self._tables:
             raise KeyError(f"{self._root} has no table {table}.")
         entry = self._tables[table]
-        declared = Table(table, entry["columns"])
-        rows = self._scan(declared, entry["rows"])
-        if not entry["changes"]:
+        rows = self._scan(entry.columns, entry.rows)
+        if not entry.changes:
             return rows
-        changes = self._scan(Table(table, {**entry["columns"], **_CHANGE_COLUMNS}), entry["changes"])
-        latest = keep_last(changes, entry["key"], "_change_no") if len(entry["changes"]) > 1 else changes
-        untouched = rows.join(changes.select(*entry["key"]), entry["key"], "anti")
-        return declared.conform(untouched).union(declared.conform(latest.where(~F.col("_deleted"))))
+        changes = self._scan({**entry.columns, **_CHANGE_COLUMNS}, entry.changes)
+        older, changed = rows.withColumn("_change_no", F.lit(-1)), changes.select(*entry.identity)
+        if fits_broadcast(changed):
+            untouched = older.join(F.broadcast(changed), entry.identity, "anti")
+            latest = untouched.unionByName(keep_last(changes, entry.identity, "_change_no"), allowMissingColumns=True)
+        else:
+            # In this form the optimizer applies a reader's filter on the keys before the shuffle.
+            latest = keep_last(older.unionByName(changes, allowMissingColumns=True), entry.identity, "_change_no")
+        return (latest.where("_deleted IS NOT TRUE") if entry.has_deletions else latest).select(*entry.columns)
 
     def create_views(self) -> None:
         """Offer every table to ``spark.sql`` as a temporary view under its name."""
@@ -81,8 +101,9 @@ class Snapshot:
         )
         return reduce(DataFrame.union, counts, _ROW_COUNTS.empty(self.spark))
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(*(f"{self._root}/{folder}" for folder in folders))
+    def _scan(self, columns: Mapping[str, str], folders: list[str]) -> DataFrame:
+        paths = (f"{self._root}/{folder}" for folder in folders)
+        return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
 
 class Load(Snapshot):
@@ -99,72 +120,76 @@ class Load(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        folder = self._write(table, rows)
-        enforce(table, self._scan(table, [folder]))
-        self._start_over(table, folder)
+        folder = self._write(table.name, table.conform(rows))
+        enforce(table, self._scan(table.columns, [folder]))
+        self._tables[table.name] = _Entry(dict(table.columns), table.identity, [folder])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows with keys that the table never had, leaving the stored rows where they are."""
         if table.name not in self._tables:
             self.replace(table, rows)
             return
-        folder = self._write(table, rows)
-        enforce(table, self._scan(table, [folder]), self.read(table))
-        self._extend(table, [folder], [])
+        folder = self._write(table.name, table.conform(rows))
+        enforce(table, self._scan(table.columns, [folder]), self.read(table))
+        self._add_rows(table.name, folder)
 
     def upsert(
         self, table: Table, rows: DataFrame, is_new: Column | None = None, is_deleted: Column | None = None
     ) -> None:
-        """Store one row per key in place of any stored one, writing only these rows.
+        """Store one row per key in place of any stored one, whose surrogate key it must keep.
 
-        ``is_new`` marks keys that the table never had, which cost readers nothing. ``is_deleted`` marks rows
-        that take their key out of the table.
+        Only these rows are written. ``is_new`` marks keys that the table never had, which cost readers
+        nothing. ``is_deleted`` marks rows that take their key out of the table.
         """
         new, deleted = (F.lit(False) if flag is None else flag.eqNullSafe(True) for flag in (is_new, is_deleted))
         if table.name not in self._tables:
             self.replace(table, rows.where(~deleted))
             return
-        log = Table(table.name, {**table.columns, **_CHANGE_COLUMNS, "_new": "boolean"})
-        change_no = len(self._tables[table.name]["changes"])
-        marked = rows.withColumns({"_change_no": F.lit(change_no), "_deleted": deleted, "_new": new})
-        folder = self._write(log, marked, partition_by="_new")
-        written = self._scan(log, [folder])
-        if is_new is not None or table.surrogate:
-            enforce(table, written, self.read(table), replaced=written.where(~F.col("_new")))
-        else:
-            enforce(table, written)
-        added, changed = (f"{folder}/_new={value}" for value in ("true", "false"))
-        self._extend(table, self._if_written(added), self._if_written(changed))
+        entry = self._tables[table.name]
+        marked = rows.withColumns({"_change_no": F.lit(entry.change_writes), "_deleted": deleted, "_new": new})
+        layout = Table(table.name, {**table.columns, **_CHANGE_COLUMNS, "_new": "boolean"})
+        folder = self._write(table.name, layout.conform(marked), partition_by="_new")
+        written = self._scan(layout.columns, [folder])
+        stored = self.read(table) if table.surrogate else None
+        enforce(table, written, stored, replaced=written.where(~F.col("_new")))
+
+        entry.has_deletions |= is_deleted is not None
+        for part, add in ((f"{folder}/_new=true", self._add_rows), (f"{folder}/_new=false", self._add_changes)):
+            if files.exists(self.spark, f"{self._root}/{part}"):
+                add(table.name, part)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one folder of plain Parquet, with all changes applied, unless it is that already."""
         entry = self._tables[name]
-        if len(entry["rows"]) + len(entry["changes"]) > 1:
-            table = Table(name, entry["columns"], tuple(entry["key"]))
-            self._start_over(table, self._write(table, self.read(name)))
+        if len(entry.rows) + len(entry.changes) > 1:
+            self._tables[name] = _Entry(entry.columns, entry.identity, [self._write(name, self.read(name))])
 
     def manifest(self) -> dict:
         """Describe the tables and bookmarks as they now stand."""
-        return {"tables": self._tables, "marks": self.marks}
+        return {"tables": {name: asdict(entry) for name, entry in self._tables.items()}, "marks": self.marks}
 
-    def _write(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        table.conform(rows).write.parquet(f"{self._root}/{folder}", partitionBy=partition_by)
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        folder = f"{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._root}/{folder}", partitionBy=partition_by)
         return folder
 
-    def _if_written(self, folder: str) -> list[str]:
-        return [folder] if files.exists(self.spark, f"{self._root}/{folder}") else []
-
-    def _start_over(self, table: Table, folder: str) -> None:
-        declaration = {"columns": dict(table.columns), "key": list(table.key)}
-        self._tables[table.name] = {**declaration, "rows": [folder], "changes": []}
+    def _add_rows(self, name: str, folder: str) -> None:
+        entry = self._tables[name]
+        entry.row_writes += 1
+        entry.rows = self._merged(name, entry.columns, [*entry.rows, folder], entry.row_writes)
 
-    def _extend(self, table: Table, rows: list[str], changes: list[str]) -> None:
-        entry = self._tables[table.name]
-        entry["rows"] += rows
-        entry["changes"] += changes
-        if len(entry["rows"]) + len(entry["changes"]) > MAX_FOLDERS:
-            self.compact(table.name)
+    def _add_changes(self, name: str, folder: str) -> None:
+        entry = self._tables[name]
+        entry.change_writes += 1
+        columns = {**entry.columns, **_CHANGE_COLUMNS}
+        entry.changes = self._merged(name, columns, [*entry.changes, folder], entry.change_writes)
+
+    def _merged(self, name: str, columns: Mapping[str, str], folders: list[str], writes: int) -> list[str]:
+        while writes % FOLDERS_PER_MERGE == 0:
+            kept, latest = folders[:-FOLDERS_PER_MERGE], folders[-FOLDERS_PER_MERGE:]
+            folders = [*kept, self._write(name, self._scan(columns, latest))]
+            writes //= FOLDERS_PER_MERGE
+        return folders
 
 
 class Store:

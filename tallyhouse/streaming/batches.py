@@ -1,4 +1,4 @@
-"""Reading arriving files, remembering keys, and applying each micro-batch to a store exactly once."""
+"""Reading arriving files, and applying each micro-batch to a store exactly once."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,13 +12,7 @@ from tallyhouse.runtime.session import temporary_defaults
 from tallyhouse.schemas import Table
 from tallyhouse.sources.store import Load, Store
 
-# Keys are remembered for good, so the state belongs on disk, and a batch should upload only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
 
 
 @dataclass(frozen=True)
@@ -31,6 +25,22 @@ class Pace:
     interval: str | None = None
     files_per_batch: int | None = None
 
+    def trigger(self) -> dict[str, str | bool]:
+        """The arguments of ``DataStreamWriter.trigger``."""
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
+    def state_settings(self) -> dict[str, str]:
+        """Keys are remembered for good, so they belong on disk.
+
+        A stream that keeps running uploads only what each batch changed. One that stops uploads RocksDB's
+        files instead, so that its next start has no changes to replay.
+        """
+        return {
+            f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true" if self.interval else "false",
+            f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        }
+
 
 CATCH_UP = Pace()
 
@@ -43,18 +53,6 @@ def read_arrivals(spark: SparkSession, inbox: str, table: Table, pace: Pace) ->
     return reader.parquet(str(inbox))
 
 
-def first_arrivals(stream: DataFrame, key: str, order_by: str) -> DataFrame:
-    """Emit each key once: its row with the lowest ``order_by`` in the first batch that brings it.
-
-    ``dropDuplicates`` would take any row of that batch. Here the state keeps the chosen row with the time of
-    its batch, which Spark fixes per batch and keeps on a retry, and only the current batch's rows pass.
-    """
-    others = [name for name in stream.columns if name not in (key, order_by)]
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    firsts = stamped.groupBy(key).agg(F.min(F.struct("_batch_time", order_by, *others)).alias("first"))
-    return firsts.select(key, "first.*").where(F.col("_batch_time") == F.current_timestamp()).select(*stream.columns)
-
-
 def start_loading(
     stream: DataFrame, store: Store, name: str, apply: Callable[[Load, DataFrame], None], pace: Pace
 ) -> StreamingQuery:
@@ -74,9 +72,8 @@ def start_loading(
                     apply(load, rows)
                     load.marks[mark] = batch_no
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    with temporary_defaults(stream.sparkSession, _STATE_SETTINGS):
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**pace.trigger())
+    with temporary_defaults(stream.sparkSession, pace.state_settings()):
         return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
 
 

@@ -17,19 +17,14 @@ from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import REVIEW_EVENTS, STAGED_SALES, Table, text_columns
 from tallyhouse.sources.store import Load, Store
 from tallyhouse.streaming.batches import CATCH_UP, Pace, earliest, read_arrivals, start_loading
+from tallyhouse.streaming.keys import first_arrivals, with_key_history
 
 REVIEW_PERIOD = timedelta(days=60)
 
-EMBEDDED_RATINGS = Table("embedded_ratings", {"product_id": "string", "rating_sum": "bigint", "rating_count": "bigint"})
+_RATING_TOTALS = ("new_reviews", "rating_count", "rating_sum")
 PRODUCT_RATINGS = Table(
     "product_ratings",
-    {
-        "product_id": "string",
-        "new_reviews": "bigint",
-        "rating_count": "bigint",
-        "avg_rating": "double",
-        "top_rated": "boolean",
-    },
+    {"product_id": "string", **dict.fromkeys(_RATING_TOTALS, "bigint"), "avg_rating": "double", "top_rated": "boolean"},
     key=("product_id",),
 )
 
@@ -49,22 +44,11 @@ def stream_ratings(inbox: str, store: Store, catalog: DataFrame, pace: Pace = CA
     """
     if PRODUCT_RATINGS.name not in store.snapshot().table_names:
         with store.load() as load:
-            load.replace(EMBEDDED_RATINGS, require_values(rating_totals(catalog), ["product_id"]))
-            nothing_new = dict.fromkeys(("new_reviews", "new_sum", "new_count"), F.lit(0))
-            load.replace(PRODUCT_RATINGS, _rated(load.read(EMBEDDED_RATINGS).withColumns(nothing_new)))
-
-    def apply(load: Load, totals: DataFrame) -> None:
-        embedded = narrow_to(load.read(EMBEDDED_RATINGS), totals, ["product_id"])
-        load.upsert(PRODUCT_RATINGS, _rated(totals.join(embedded, "product_id")))
+            embedded = require_values(rating_totals(catalog), ["product_id"])
+            load.replace(PRODUCT_RATINGS, _rated(embedded.withColumn("new_reviews", F.lit(0))))
 
     events = read_arrivals(store.spark, inbox, REVIEW_EVENTS, pace).select("event_id", "product_id", "rating")
-    totals = (
-        require_values(events, ["product_id"])
-        .dropDuplicates(["event_id"])
-        .groupBy("product_id")
-        .agg(F.count("*").alias("new_reviews"), total("rating").alias("new_sum"), F.count("rating").alias("new_count"))
-    )
-    return start_loading(totals, store, "ratings", apply, pace)
+    return start_loading(with_key_history(events, "event_id", "event_id"), store, "ratings", _add_ratings, pace)
 
 
 def stream_verified_reviews(
@@ -82,11 +66,18 @@ def stream_verified_reviews(
     return start_loading(both, store, "verified_reviews", partial(_verify, period=period), pace)
 
 
+def _add_ratings(load: Load, batch: DataFrame) -> None:
+    increments = (F.count("*"), F.count("rating"), total("rating"))
+    added = F.struct(*(increment.alias(name) for name, increment in zip(_RATING_TOTALS, increments)))
+    arrived = first_arrivals(batch, "event_id", "event_id").groupBy("product_id").agg(added.alias("added"))
+    stored = narrow_to(load.read(PRODUCT_RATINGS), batch, ["product_id"])
+    sums = {name: F.col(name) + F.col("added")[name] for name in _RATING_TOTALS}
+    load.upsert(PRODUCT_RATINGS, _rated(stored.join(arrived, "product_id").withColumns(sums)))
+
+
 def _rated(totals: DataFrame) -> DataFrame:
-    rating_count = F.col("rating_count") + F.col("new_count")
-    mean = ratio(F.col("rating_sum") + F.col("new_sum"), rating_count)
-    top_rated = (mean >= TOP_RATING).eqNullSafe(True)
-    return totals.withColumns({"rating_count": rating_count, "avg_rating": mean, "top_rated": top_rated})
+    mean = ratio("rating_sum", "rating_count")
+    return totals.withColumns({"avg_rating": mean, "top_rated": (mean >= TOP_RATING).eqNullSafe(True)})
 
 
 def _verify(load: Load, arrivals: DataFrame, period: timedelta) -> None:

@@ -14,7 +14,8 @@ from tallyhouse.operators.joins import narrow_to
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import STAGED_SALES, Table
 from tallyhouse.sources.store import Load, Store
-from tallyhouse.streaming.batches import CATCH_UP, Pace, earliest, first_arrivals, read_arrivals, start_loading
+from tallyhouse.streaming.batches import CATCH_UP, Pace, earliest, read_arrivals, start_loading
+from tallyhouse.streaming.keys import first_arrivals, with_key_history
 from tallyhouse.warehouse.staging import sale_versions
 
 SESSION_GAP = timedelta(minutes=30)
@@ -34,13 +35,13 @@ SHOPPING_SESSIONS = Table(
 def stream_sessions(inbox: str, store: Store, gap: timedelta = SESSION_GAP, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep each customer's visits, which end after a pause longer than ``gap``. A sale counts as first sent."""
 
-    def apply(load: Load, sales: DataFrame) -> None:
-        changes = session_changes(load.read(SHOPPING_SESSIONS), sales, gap)
+    def apply(load: Load, batch: DataFrame) -> None:
+        changes = session_changes(load.read(SHOPPING_SESSIONS), first_arrivals(batch, "sale_id", "load_seq"), gap)
         load.upsert(SHOPPING_SESSIONS, changes, is_deleted=F.col("absorbed"))
 
     usable = sale_versions(read_arrivals(store.spark, inbox, STAGED_SALES, pace))
     sales = usable.select("sale_id", "load_seq", "customer_id", "sale_ts", "amount")
-    return start_loading(first_arrivals(sales, "sale_id", "load_seq"), store, "sessions", apply, pace)
+    return start_loading(with_key_history(sales, "sale_id", "load_seq"), store, "sessions", apply, pace)
 
 
 def session_changes(stored: DataFrame, sales: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -54,9 +55,9 @@ def session_changes(stored: DataFrame, sales: DataFrame, gap: timedelta = SESSIO
         F.count("*").alias("sale_count"),
         F.sum("amount").alias("revenue"),
     )
-    recent = stored.where(F.col("session_end") >= earliest(sales, "sale_ts") - gap)
-    nearby = narrow_to(recent, sales, ["customer_id"])
-    pieces = nearby.withColumn("new", F.lit(False)).unionByName(slots.drop("window").withColumn("new", F.lit(True)))
+    arrived = materialize(slots.drop("window").withColumn("new", F.lit(True)))
+    recent = stored.where(F.col("session_end") >= earliest(arrived, "session_start") - gap)
+    pieces = narrow_to(recent, arrived, ["customer_id"]).withColumn("new", F.lit(False)).unionByName(arrived)
 
     in_time = Window.partitionBy("customer_id").orderBy("session_start", "new")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

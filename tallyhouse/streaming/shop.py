@@ -15,7 +15,8 @@ from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import CUSTOMERS_RAW, LINE_AMOUNT, SALES_RAW, SHOP_CUSTOMERS, Table, text_columns
 from tallyhouse.shop import loading
 from tallyhouse.sources.store import Load, Store
-from tallyhouse.streaming.batches import CATCH_UP, Pace, first_arrivals, read_arrivals, start_loading
+from tallyhouse.streaming.batches import CATCH_UP, Pace, read_arrivals, start_loading
+from tallyhouse.streaming.keys import first_arrivals, with_key_history
 
 STREAMED_ORDERS = Table(
     "streamed_orders",
@@ -46,13 +47,13 @@ def stream_orders(
     }
 
     def apply(load: Load, sales: DataFrame) -> None:
-        valid = price_sales(sales, rules)
+        valid = price_sales(first_arrivals(sales, "transaction_id", "row_no"), rules)
         for code, master in masters.items():
             valid = lookup_join(valid, narrow_to(master, sales, [code]), [code], spread_by="row_no", census=sales)
         load.append(STREAMED_ORDERS, loading.as_orders(valid))
 
     arrivals = require_parsed(identify_sales(read_arrivals(store.spark, inbox, SALES_RAW, pace)), ["transaction_id"])
-    return start_loading(first_arrivals(arrivals, "transaction_id", "row_no"), store, "orders", apply, pace)
+    return start_loading(with_key_history(arrivals, "transaction_id", "row_no"), store, "orders", apply, pace)
 
 
 def stream_customers(

@@ -10,15 +10,9 @@ from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import FACT_COLUMNS, FACT_SALES, QUARANTINED_SALES, STAGED_SALES, Table
 from tallyhouse.sources.store import Load, Store
-from tallyhouse.streaming.batches import (
-    CATCH_UP,
-    Pace,
-    add_to_totals,
-    first_arrivals,
-    read_arrivals,
-    start_loading,
-)
-from tallyhouse.warehouse.staging import current_facts, is_incomplete, quarantined_sales
+from tallyhouse.streaming.batches import CATCH_UP, Pace, add_to_totals, read_arrivals, start_loading
+from tallyhouse.streaming.keys import arrived_rows, first_arrivals, newest_versions, with_key_history
+from tallyhouse.warehouse.staging import current_facts, is_incomplete, quarantined_sales, sale_versions
 from tallyhouse.warehouse.views import with_category
 
 STREAMED_FACTS = Table(
@@ -57,15 +51,18 @@ def stream_facts(inbox: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQu
     """
     staged = read_arrivals(store.spark, inbox, STAGED_SALES, pace)
 
-    def apply(load: Load, rows: DataFrame) -> None:
+    def apply(load: Load, batch: DataFrame) -> None:
+        set_aside = F.col("quarantined").isNotNull()
+        facts = newest_versions(batch.where(~set_aside), "sale_id", "load_seq")
         side_by_side(
             store.spark,
-            lambda: load.upsert(STREAMED_FACTS, rows.where(~is_incomplete())),
-            lambda: load.upsert(QUARANTINED_SALES, rows.where(is_incomplete()).distinct()),
+            lambda: load.upsert(STREAMED_FACTS, facts, is_new=F.col("is_new")),
+            lambda: load.upsert(QUARANTINED_SALES, batch.where(set_aside).distinct()),
         )
 
-    updates = current_facts(staged).unionByName(quarantined_sales(staged), allowMissingColumns=True)
-    return start_loading(updates, store, "facts", apply, pace)
+    usable = with_key_history(sale_versions(staged), "sale_id", "load_seq")
+    unusable = quarantined_sales(staged).withColumn("quarantined", F.lit(True))
+    return start_loading(usable.unionByName(unusable, allowMissingColumns=True), store, "facts", apply, pace)
 
 
 def stream_daily_revenue(inbox: str, store: Store, dim_product: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -83,7 +80,7 @@ def stream_daily_revenue(inbox: str, store: Store, dim_product: DataFrame, pace:
         summary = add_to_totals(load.read(DAILY_REVENUE), increments, ["date_id", "category"])
         side_by_side(
             store.spark,
-            lambda: load.upsert(REVENUE_CONTRIBUTIONS, newer.select("new.*")),
+            lambda: load.upsert(REVENUE_CONTRIBUTIONS, newer.select("new.*", "old"), is_new=F.col("old").isNull()),
             lambda: load.replace(DAILY_REVENUE, summary.where(F.col("sale_count") > 0)),
         )
 
@@ -102,16 +99,17 @@ def stream_staging_quality(inbox: str, store: Store, pace: Pace = CATCH_UP) -> S
         "late": F.datediff("batch_date", F.col("sale_ts").cast("date")) > 1,
         "repeated": F.col("sale_id").isNotNull(),
     }
-    counted = staged.select("batch_date", *(F.when(flag, 1).otherwise(0).alias(name) for name, flag in flags.items()))
-    # Every row with an id counts as repeated at first, and each id's first row then takes that back.
-    identified = require_values(staged.select("sale_id", "load_seq", "batch_date"), ["sale_id"])
-    firsts = first_arrivals(identified, "sale_id", "load_seq").select("batch_date", F.lit(-1).alias("repeated"))
-
-    def apply(load: Load, increments: DataFrame) -> None:
+    flagged = staged.select("sale_id", "load_seq", "batch_date", *(flag.alias(name) for name, flag in flags.items()))
+
+    def apply(load: Load, batch: DataFrame) -> None:
+        counts = arrived_rows(batch).groupBy("batch_date").agg(*(F.count_if(name).alias(name) for name in flags))
+        # Every row with an id has counted as repeated, and each id's first row now takes that back.
+        firsts = first_arrivals(require_values(batch, ["sale_id"]), "sale_id", "load_seq")
+        taken_back = firsts.select("batch_date", F.lit(-1).alias("repeated"))
+        increments = counts.unionByName(taken_back, allowMissingColumns=True)
         load.replace(STAGING_QUALITY, add_to_totals(load.read(STAGING_QUALITY), increments, ["batch_date"]))
 
-    increments = counted.unionByName(firsts, allowMissingColumns=True)
-    return start_loading(increments, store, "staging_quality", apply, pace)
+    return start_loading(with_key_history(flagged, "sale_id", "load_seq"), store, "staging_quality", apply, pace)
 
 
 def _contribution(versions: DataFrame, version: str, sign: int) -> DataFrame:

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import ConstraintViolation
+from tallyhouse.operators.joins import narrow_to
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.runtime.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.schemas import Table
 from tallyhouse.sources import store as store_module
 from tallyhouse.sources.store import Store
-from tests.helpers import frame, tuples
+from tests.helpers import frame, plan_of, tuples
 
 ITEMS = Table("items", {"id": "bigint", "key": "string", "note": "string"}, ("key",), "id", required=("note",))
 FIRST_ROWS = [(1, "a", "first"), (2, "b", "first")]
@@ -53,6 +54,7 @@ def test_a_failed_load_publishes_none_of_its_tables(spark, store):
         ("append", [(3, "a", "")], "unique.key"),
         ("append", [(2, "c", "")], "unique.id"),
         ("upsert", [(2, "a", "")], "unique.id"),
+        ("upsert", [(3, "a", "")], "unique.key"),
         ("upsert", [(3, None, "")], "not_null.key"),
     ],
 )
@@ -62,9 +64,11 @@ def test_a_broken_rule_stops_the_load(spark, store, write, rows, rule):
     assert store.snapshot().version == 1
 
 
-@pytest.mark.parametrize("max_folders", [2, 48])
-def test_upserts_apply_in_order_with_or_without_compaction(spark, store, monkeypatch, max_folders):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", max_folders)
+@pytest.mark.parametrize("large", [False, True])
+def test_upserts_apply_in_order(request, spark, store, monkeypatch, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
     before = store.snapshot()
     batches = [(1, "a", "second"), (3, "c", "new")], [(1, "a", "gone"), (2, "b", "gone")], [(2, "b", "back")]
     for rows in (*batches, []):
@@ -82,6 +86,28 @@ def test_an_upsert_leaves_the_stored_files_in_place(spark, store):
     assert stored_files < set(store.read(ITEMS).inputFiles())
 
 
+def test_small_additions_are_merged_without_touching_the_first_rows(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
+    first_files, added = set(store.read(ITEMS).inputFiles()), [(key, str(key), "") for key in range(3, 8)]
+    with store.load() as load:
+        for row in added:
+            load.append(ITEMS, frame(spark, ITEMS, [row]))
+    stored_files = set(store.read(ITEMS).inputFiles())
+    assert first_files < stored_files and len({Path(file).parent for file in stored_files}) == 3
+    assert tuples(store.read(ITEMS)) == FIRST_ROWS + added
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_probing_a_table_with_many_changes_does_not_shuffle_all_of_it(spark, store):
+    batch = frame(spark, ITEMS, [(1, "a", "second")])
+    with store.load() as load:
+        load.upsert(ITEMS, batch)
+    assert "hashpartitioning(key" not in plan_of(store.read(ITEMS).agg(F.max("id")))
+    for column in ("key", "id"):
+        plan = plan_of(narrow_to(store.read(ITEMS), batch, [column]))
+        assert plan.index("hashpartitioning(key") < plan.index("LeftSemi")
+
+
 def test_the_slower_of_two_loads_fails(spark, store):
     with pytest.raises(FileExistsError), store.load() as slower:
         slower.replace(ITEMS, frame(spark, ITEMS, []))

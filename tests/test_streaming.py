@@ -164,7 +164,7 @@ def test_a_redelivered_review_counts_once(spark, inbox, store):
     arriving = [(1, "P1", 5), (1, "P1", 5), (2, "P1", None), (3, "P9", 5), (4, None, 5)]
     events = frame(spark, REVIEW_EVENTS, [(event, code, None, rating, None, None) for event, code, rating in arriving])
     deliver(inbox, lambda: reviews.stream_ratings(inbox, store, catalog), events, "event_id = 1", "true")
-    assert tuples(store.read(reviews.PRODUCT_RATINGS)) == [("P1", 2, 3, 4.0, True), ("P2", 0, 0, None, False)]
+    assert tuples(store.read(reviews.PRODUCT_RATINGS)) == [("P1", 2, 3, 12, 4.0, True), ("P2", 0, 0, 0, None, False)]
 
 
 def test_reviews_are_verified_whichever_side_comes_first(spark, tmp_path, inbox, store):
