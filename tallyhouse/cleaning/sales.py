@@ -58,7 +58,7 @@ def clean_sales(
     The first row is chosen before it is judged, so an invalid first row hides a valid later one.
     """
     sales = require_parsed(identify_sales(raw), ["transaction_id"])
-    priced = price_sales(keep_first(sales, ["transaction_id"], "row_no"), rules)
+    priced = price_sales(keep_first(sales, ["transaction_id"], "row_no", packed=True), rules)
     return filter_foreign_keys(priced, {"customer_id": customers, "product_id": products}, census=sales)
 
 

@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """Keep, per key, the row with the lowest value of the unique column ``order_by``. Null is a key too."""
-    return _one_per_key(rows, keys, order_by, F.min_by)
+def keep_first(rows: DataFrame, keys: Sequence[str], order_by: str, packed: bool = False) -> DataFrame:
+    """Keep, per key, the row with the lowest value of the unique column ``order_by``. Null is a key too.
+
+    ``packed`` moves each row as one struct, which is faster if all columns are used but lets none be pruned.
+    """
+    if not packed:
+        return _one_per_key(rows, keys, order_by, F.min_by)
+    first = F.min_by(F.struct(*(name for name in rows.columns if name not in keys)), order_by)
+    return rows.groupBy(*keys).agg(first.alias("_row")).select(*keys, "_row.*").select(*rows.columns)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:

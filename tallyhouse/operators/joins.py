@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.runtime.scratch import materialize
 
-ROWS_PER_SALT = 200_000
-MAX_SALTS = 4096
+# A hot key is split into parts of about this many rows, up to a number of parts that fills a large cluster.
+ROWS_PER_SALT, MAX_SALTS = 50_000, 8192
 # A key that is not among this many most frequent ones holds less than 1/200 of the rows and joins unsalted.
 SALTED_KEYS = 200
+# A tile pairs about this many rows of each side.
 TILE_SIDE = 1000
 # The most rows, of 16 bytes each, that a key filter has. It stays selective up to some tens of millions of keys.
 FILTER_WORDS = 1 << 21
@@ -21,7 +22,7 @@ FILTER_WORDS = 1 << 21
 def fits_broadcast(table: DataFrame) -> bool:
     """Check the optimizer's size estimate of ``table`` against ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(table) <= limit
 
 
 class SaltedRows:
@@ -100,9 +101,10 @@ def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     """Drop nearly all rows of a large table whose key is not in ``batch``, and none whose key is.
 
     Joining a batch to the result no longer shuffles the whole table. The batch's keys are folded into a
-    blocked Bloom filter, which is safe to broadcast because its size is fixed. A small table is left as it is.
+    blocked Bloom filter, which is safe to broadcast because its size is fixed. A table that is small, or not
+    even twice the size of the batch, is left as it is.
     """
-    if fits_broadcast(stored):
+    if fits_broadcast(stored) or _estimated_bytes(stored) < 2 * _estimated_bytes(batch):
         return stored
     hashed = _fingerprint(keys, stored)
     word = F.pmod(F.shiftright(hashed, 18), F.lit(FILTER_WORDS))
@@ -121,6 +123,10 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _fingerprint(keys: Sequence[str], like: DataFrame) -> Column:
     # Equal numbers of different widths hash differently, so both sides of a join use the types of one.
     return F.xxhash64(*(F.col(key).try_cast(like.schema[key].dataType) for key in keys))

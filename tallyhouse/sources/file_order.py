@@ -16,10 +16,12 @@ def number_in_file_order(records: DataFrame, name: str) -> DataFrame:
     # The path is a URI. It is decoded so that files sort by their real names; a plus sign in it is no space.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     split = {"_file": path, "_offset": F.col("_metadata.file_block_start")}
-    located = materialize(records.withColumns({**split, "_record": F.monotonically_increasing_id()}))
-    sizes = located.groupBy(*split).agg(F.min("_record").alias("first"), F.count("*").alias("size"))
+    place = {"_source": F.lit(name), **split, "_record": F.monotonically_increasing_id()}
+    located = materialize(records.withColumns(place))
+    sizes = located.groupBy("_source", *split).agg(F.min("_record").alias("first"), F.count("*").alias("size"))
     # One row per file split, so this window is no longer than the list of splits that Spark itself plans with.
-    through = F.sum("size").over(Window.orderBy(*split))
+    # It is one group on purpose; the constant key only spares the log Spark's warning about that.
+    through = F.sum("size").over(Window.partitionBy("_source").orderBy(*split))
     shifts = materialize(sizes.select(*split, (through - F.col("size") - F.col("first")).alias("_shift")))
     shifted = lookup_join(located, shifts, list(split), spread_by="_record")
     return shifted.select((F.col("_record") + F.col("_shift")).alias(name), *records.columns)

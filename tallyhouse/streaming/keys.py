@@ -33,10 +33,12 @@ def newest_versions(batch: DataFrame, key: str, order_by: str) -> DataFrame:
     return _one_per_key(batch, key, order_by, F.max_by).where("is_newest").drop("is_newest")
 
 
-def _one_per_key(batch: DataFrame, key: str, order_by: str, pick: Callable[[str, Column], Column]) -> DataFrame:
+def _one_per_key(batch: DataFrame, key: str, order_by: str, pick: Callable[[Column, Column], Column]) -> DataFrame:
     order = F.when(F.col("_times_seen").isNull(), F.col(order_by))
-    return batch.groupBy(key).agg(
-        *(pick(name, order).alias(name) for name in batch.columns if name not in (key, *_HISTORY)),
+    row = F.struct(*(name for name in batch.columns if name not in (key, *_HISTORY)))
+    picked = batch.groupBy(key).agg(
+        pick(row, order).alias("row"),
         (F.count(order) == F.max("_times_seen")).alias("is_new"),
         (F.max(order) == F.max("_highest")).alias("is_newest"),
     )
+    return picked.select(key, "row.*", "is_new", "is_newest")
