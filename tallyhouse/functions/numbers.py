@@ -51,6 +51,11 @@ def quotient(dividend: ColumnOrName, divisor: int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
+def one_bit(hashed: Column) -> Column:
+    """Give a 64-bit word with the single bit set that the lowest six bits of a hash point to."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63))
+
+
 def clamp(value: ColumnOrName, lowest: float, highest: float) -> Column:
     """Move a value that lies outside a range to its nearer end."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

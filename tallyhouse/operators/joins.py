@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import one_bit
 from tallyhouse.runtime.scratch import materialize
 
 # A hot key is split into parts of about this many rows, up to a number of parts that fills a large cluster.
@@ -108,9 +109,7 @@ def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
         return stored
     hashed = _fingerprint(keys, stored)
     word = F.pmod(F.shiftright(hashed, 18), F.lit(FILTER_WORDS))
-    one = F.lit(1).cast("bigint")
-    bits = (F.call_function("shiftleft", one, F.shiftright(hashed, low).bitwiseAND(63)) for low in (0, 6, 12))
-    mask = reduce(Column.bitwiseOR, bits)
+    mask = reduce(Column.bitwiseOR, (one_bit(F.shiftright(hashed, low)) for low in (0, 6, 12)))
     words = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
     return stored.join(F.broadcast(words), may_occur, "semi")

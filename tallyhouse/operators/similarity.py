@@ -1,22 +1,25 @@
-"""An exact Jaccard self-join that compares only sets with two rare tokens in common.
+"""An exact Jaccard self-join that compares only sets with several rare tokens in common.
 
-With tokens ordered from rare to common, two similar sets must share several of their first few (prefix
-filtering). Hashing the tokens into g classes and taking enough of them for g + 1 to be shared puts two shared
-tokens in one class (Wang et al., 2016). Such a pair of rare tokens is a far more selective key than one token,
+With tokens ordered from rare to common, two similar sets must share some of their first few (prefix filtering).
+If the tokens are hashed into g classes and enough are taken for (k - 1) * g + 1 to be shared, then k shared
+tokens fall in one class (Wang et al., 2016). Such a combination is a far more selective key than one token,
 while a set's number of keys stays linear in its size. No similar pair is missed.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import quotient
+from tallyhouse.functions.numbers import one_bit, quotient
 from tallyhouse.operators.joins import lookup_join, tiled_join
 from tallyhouse.runtime.scratch import materialize
 
 # A set of up to this many tokens uses one class, and each doubling of the size doubles the classes.
 TOKENS_PER_CLASS = 64
+# A key has two tokens for up to this many items, and one more for each tenfold, which keeps its matches few.
+ITEMS_FOR_TWO_TOKENS = 2_000_000
 
 
 def similar_sets(items: DataFrame, name: str, tokens: str, threshold: Fraction) -> DataFrame:
@@ -24,11 +27,11 @@ def similar_sets(items: DataFrame, name: str, tokens: str, threshold: Fraction)
 
     ``name`` is unique, and each pair appears once, with ``<name>_a`` before ``<name>_b``.
     """
-    if not Fraction(1, 10) <= threshold <= 1:
-        raise ValueError("The threshold must lie between 0.1 and 1.")
+    if not Fraction(1, 4) <= threshold <= 1:
+        raise ValueError("The threshold must lie between 0.25 and 1.")
     items = materialize(items.select(F.monotonically_increasing_id().alias("item"), name, tokens))
-    candidates = materialize(_candidates(_rarest_first(items, tokens), threshold))
-    pairs = candidates
+    key_length = 2 + math.ceil(math.log10(max(items.count() / ITEMS_FOR_TWO_TOKENS, 1)))
+    pairs = candidates = materialize(_candidates(_rarest_first(items, tokens), threshold, key_length))
     for side, other in (("a", "b"), ("b", "a")):
         details = items.toDF(side, f"name_of_{side}", f"tokens_of_{side}")
         pairs = lookup_join(pairs, details, [side], spread_by=other, census=candidates)
@@ -48,45 +51,53 @@ def similar_sets(items: DataFrame, name: str, tokens: str, threshold: Fraction)
 def _rarest_first(items: DataFrame, tokens: str) -> DataFrame:
     uses = items.select("item", F.explode(tokens).alias("token"))
     frequencies = materialize(uses.groupBy("token").count())
-    in_order = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("token").alias("token"))))["token"]
-    ordered = lookup_join(uses, frequencies, ["token"], spread_by="item").groupBy("item").agg(in_order.alias("tokens"))
-    return materialize(ordered.withColumn("size", F.size("tokens")))
+    hashed = F.xxhash64("token")
+    sets = lookup_join(uses, frequencies, ["token"], spread_by="item").groupBy("item").agg(
+        F.sort_array(F.collect_list(F.struct("count", hashed.alias("token"))))["token"].alias("tokens"),
+        F.count("*").alias("size"),
+        # Every token flips one of 64 bits, so two sets differ in at least as many tokens as bits.
+        F.bit_xor(one_bit(hashed)).alias("bits"),
+    )
+    return materialize(sets)
 
 
-def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(sets: DataFrame, threshold: Fraction, key_length: int) -> DataFrame:
     """Pair each set ``a`` with the sets ``b`` that are no larger and may be similar to it."""
-    size = F.col("size")
+    size, of_both_sizes = F.col("size"), threshold / (1 + threshold)
     least_partner = _at_least(size, threshold)
     # The smaller set of a pair decides the number of classes, so the larger offers keys for each possible one.
-    larger = ordered.withColumn("tier", F.explode(F.sequence(_tier(least_partner), _tier(size))))
-    smaller = ordered.withColumn("tier", _tier(size))
-    of_both_sizes = threshold / (1 + threshold)
-    larger_keys = _keys(larger, least_partner).toDF("key", "a", "size_a", "rest_a")
-    smaller_keys = _keys(smaller, _at_least(2 * size, of_both_sizes)).toDF("key", "b", "size_b", "rest_b")
-    matches = tiled_join(materialize(larger_keys), materialize(smaller_keys), ["key"], "a", "b")
-    needed = _at_least(F.col("size_a") + F.col("size_b"), of_both_sizes)
-    in_order = (F.col("size_b") < F.col("size_a")) | ((F.col("size_b") == F.col("size_a")) & (F.col("b") < F.col("a")))
-    return matches.where(in_order & (F.least("size_b", "rest_a", "rest_b") >= needed)).select("a", "b").distinct()
-
-
-def _keys(sets: DataFrame, least_shared: Column) -> DataFrame:
+    larger = sets.withColumn("tier", F.explode(F.sequence(_tier(least_partner), _tier(size))))
+    smaller = sets.withColumn("tier", _tier(size))
+    sides = {"a": (larger, least_partner), "b": (smaller, _at_least(2 * size, of_both_sizes))}
+    keys = (
+        materialize(_keys(*given, key_length).toDF("key", side, f"size_{side}", f"bits_{side}", f"most_{side}"))
+        for side, given in sides.items()
+    )
+    both_sizes = F.col("size_a") + F.col("size_b")
+    by_bits = (both_sizes - F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))) / 2
+    may_qualify = F.least("size_b", "most_a", "most_b", by_bits) >= _at_least(both_sizes, of_both_sizes)
+    in_order = F.struct("size_b", "b") < F.struct("size_a", "a")
+    return tiled_join(*keys, ["key"], "a", "b").where(may_qualify & in_order).select("a", "b").distinct()
+
+
+def _keys(sets: DataFrame, least_shared: Column, key_length: int) -> DataFrame:
     """Give a set's keys, each with the most tokens it can share if that key is the first that it shares."""
-    classes = F.pow(2, "tier").cast("int")
-    # All sets end in the same extra token, which completes a key where a single shared token is enough.
-    rare = F.slice(F.array_append("tokens", F.lit(0)), 1, (F.col("size") - least_shared + classes + 1).cast("int"))
-    same_class = F.pmod("earlier", "classes") == F.pmod("later", "classes")
-    return (
-        sets.select("item", "size", classes.alias("classes"), rare.alias("rare"))
-        .select("*", F.posexplode("rare").alias("position", "later"))
-        .withColumn("earlier", F.explode(F.slice("rare", 1, F.col("position"))))
-        .where(same_class)
-        .select(
-            F.xxhash64("classes", "earlier", "later"),
-            "item",
-            "size",
-            F.col("size") - F.col("position") + F.col("classes"),
-        )
+    size, classes, position = F.col("size"), F.col("classes"), F.col("position")
+    spare = (key_length - 1) * classes
+    # All sets end in the same extra tokens, which complete a key where fewer shared ones are enough.
+    padded = F.concat("tokens", F.lit(list(range(key_length - 1))))
+    keys = (
+        sets.withColumn("classes", F.pow(2, "tier").cast("int"))
+        .withColumn("choices", F.slice(padded, 1, (size - least_shared + spare + 1).cast("int")))
+        .select("*", F.posexplode("choices").alias("position", "last"))
     )
+    earlier = F.slice("choices", 1, position)
+    in_class = F.filter(earlier, lambda token: F.pmod(token, classes) == F.pmod("last", classes))
+    keys = keys.withColumns({"key": F.xxhash64(classes, "last"), "most": size - position + spare, "choices": in_class})
+    for _ in range(key_length - 1):
+        chosen = keys.drop("position", "token").select("*", F.posexplode("choices").alias("position", "token"))
+        keys = chosen.withColumns({"key": F.xxhash64("key", "token"), "choices": earlier})
+    return keys.select("key", "item", size, "bits", "most")
 
 
 def _tier(size: Column) -> Column:

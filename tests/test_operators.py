@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins
+from tallyhouse.operators import joins, similarity
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.constraints import audit, foreign_key, not_null, unique
 from tallyhouse.operators.dedupe import dedupe_exact, keep_first, keep_last, top_per_group
@@ -24,7 +24,6 @@ from tallyhouse.operators.ordering import (
     sum_so_far,
     sum_to_come,
 )
-from tallyhouse.operators.similarity import similar_sets
 from tallyhouse.operators.upsert import collapse_batch, merge
 from tallyhouse.schemas import Table
 from tests.helpers import frame, groups_of, plan_of, tuples
@@ -144,8 +143,10 @@ def test_components_of_a_long_chain_a_hub_and_small_pieces(spark):
     assert set(map(frozenset, found.values())) == groups_of(edges) - {frozenset({-7})}
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)], ids=str)
-def test_similarity_join_misses_no_pair(spark, threshold):
+@pytest.mark.parametrize(("threshold", "few_items"), [("1/2", 100), ("4/5", 100), ("4/5", 1), ("1", 10)])
+def test_similarity_join_misses_no_pair_with_short_or_long_keys(spark, monkeypatch, threshold, few_items):
+    monkeypatch.setattr(similarity, "ITEMS_FOR_TWO_TOKENS", few_items)
+    threshold = Fraction(threshold)
     draw, sets = random.Random(3), {}
     for size in (1, 2, 3, 5, 10, 30, 60, 66, 125, 140):
         base = draw.sample(range(300), size)
@@ -155,7 +156,7 @@ def test_similarity_join_misses_no_pair(spark, threshold):
     similarities = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)}
     expected = sorted((*sorted(pair), float(value)) for pair, value in similarities.items() if value >= threshold)
     items = frame(spark, "name string, tokens array<int>", [(name, list(tokens)) for name, tokens in sets.items()])
-    assert expected and tuples(similar_sets(items, "name", "tokens", threshold)) == expected
+    assert expected and tuples(similarity.similar_sets(items, "name", "tokens", threshold)) == expected
 
 
 def test_merging_a_collapsed_batch_equals_applying_its_rows_in_turn(spark):
