@@ -48,6 +48,7 @@ def daily_revenue_trend(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
     series = null_safe_join(
         every_day.select("category", F.explode("days").alias("date_id")), daily, ["category", "date_id"], "left"
     )
+    # One row per day, so even the largest category's window is no longer than the calendar.
     by_day = Window.partitionBy("category").orderBy("date_id")
     week = by_day.rowsBetween(-6, Window.currentRow)
     return series.withColumn("revenue", or_zero("revenue")).withColumns(

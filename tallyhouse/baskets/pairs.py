@@ -52,6 +52,8 @@ def products_bought_together(contents: DataFrame, min_baskets: int = 3) -> DataF
 
 
 def _add_set_aside(candidates: DataFrame, set_aside: DataFrame, contents: DataFrame, min_baskets: int) -> DataFrame:
+    """Complete each candidate's count: a basket set aside by one product counts if it holds the other."""
+    # Each list has MAX_SET_ASIDE entries at most.
     lists = set_aside.groupBy("product_id").agg(F.collect_list("order_id"))
     listed = candidates
     for side, other in (PAIR, reversed(PAIR)):
@@ -60,12 +62,11 @@ def _add_set_aside(candidates: DataFrame, set_aside: DataFrame, contents: DataFr
         listed = listed.withColumn(own, F.coalesce(own, F.array()))
     of_a, of_b = (F.col(f"set_aside_by_{side}") for side in PAIR)
     unsearched = F.array_union(of_a, of_b)
+    sought = F.when(F.array_contains(of_a, F.col("order_id")), F.col("product_b")).otherwise(F.col("product_a"))
     probes = materialize(
         listed.where(F.col("baskets") + F.size(unsearched) >= min_baskets)
         .withColumn("order_id", F.explode_outer(unsearched))
-        .withColumn("product_id", F.when(F.array_contains(of_a, F.col("order_id")), F.col("product_b")))
-        .select(*PAIR, "baskets", "order_id", F.coalesce("product_id", "product_a").alias("product_id"))
-        .withColumn("pair", F.xxhash64(*PAIR))
+        .select(*PAIR, "baskets", "order_id", sought.alias("product_id"), F.xxhash64(*PAIR).alias("pair"))
     )
     large = contents.where(F.col("basket_size") > SMALL_BASKET)
     answered = lookup_join(probes, large, MEMBERSHIP, "left", spread_by="pair")

@@ -12,6 +12,7 @@ from tallyhouse.functions.numbers import ratio, total
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.warehouse.reports import sales_by_product
 
+# The standard search, and the mean rating from which a product counts as top rated.
 SEARCH_CATEGORY = "Electronics"
 SEARCH_PRICE_LIMIT = 50000
 TOP_RATING = 4.0

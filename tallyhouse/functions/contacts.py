@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 
+# India's calling code, and the two ends of the address given to a customer without an email.
 COUNTRY_CODE = "91"
 PLACEHOLDER_PREFIX = "unknown+"
 PLACEHOLDER_DOMAIN = "example.com"

@@ -73,6 +73,7 @@ def predict_categories(raw_products: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(F.max_by("label", F.struct("score", "label")).alias("best"))
     )
+    # One row per fold.
     commonest = priors.groupBy("fold").agg(F.max_by("label", F.struct("share", "label")).alias("commonest"))
     return (
         lookup_join(rows, materialize(best), ["name"], "left", spread_by="row_no")

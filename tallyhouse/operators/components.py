@@ -1,12 +1,11 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node moves to the member of its neighbourhood that has the lowest hash. That removes a
-constant share of the nodes whatever the shape of the graph, so long chains take a logarithmic number of
-passes, each over fewer edges than the last.
+In each pass every node moves to the lowest member of its neighbourhood. Going by the ids themselves folds a
+whole star into its lowest node at once, but barely shortens a chain. So as soon as a pass fails to halve the
+edges, the later ones go by a fresh hash, which removes a constant share of the nodes whatever the shape of
+the graph. The number of passes is logarithmic, and each has fewer edges than the last.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,31 +16,34 @@ from tallyhouse.runtime.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that the two columns of ``edges`` link to another with one member of its ``component``."""
     edges = materialize(edges.toDF("a", "b").where("a != b"))
-    passes = []
-    for seed in count():
-        passes.append(materialize(_moves(edges, seed)))
-        moved = edges.withColumn("edge", F.xxhash64("a", "b"))
-        for end in ("a", "b"):
-            moved = _follow(moved, end, passes[-1], "edge", edges)
-        ends = moved.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(ends.distinct())
-        if edges.isEmpty():
-            break
+    passes, sizes, by_hash = [], [edges.count()], False
+    while sizes[-1] or not passes:
+        passes.append(materialize(_moves(edges, seed=len(passes) if by_hash else None)))
+        edges = materialize(_after_moves(edges, passes[-1]))
+        sizes.append(edges.count())
+        by_hash |= 2 * sizes[-1] > sizes[-2]
     labels = passes.pop()
     for moves in reversed(passes):
         labels = _follow(moves, "component", labels, "node", moves)
     return labels
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
+def _moves(edges: DataFrame, seed: int | None) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
+        return F.col(node) if seed is None else F.xxhash64(node, F.lit(seed))
 
     lower_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
 
 
+def _after_moves(edges: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = edges.withColumn("edge", F.xxhash64("a", "b"))
+    for end in ("a", "b"):
+        moved = _follow(moved, end, moves, "edge", edges)
+    return moved.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _follow(rows: DataFrame, column: str, moves: DataFrame, spread_by: str, census: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by where they moved, if they did."""
     joined = lookup_join(rows, moves.toDF(column, "_moved"), [column], "left", spread_by=spread_by, census=census)

@@ -78,6 +78,7 @@ def scan(
     summaries = ranged.groupBy(*piece).agg(
         *(each.summarize(each.value, each.along("_place")).alias(name) for name, each in columns.items())
     )
+    # These windows see one summary per range, even when ``by`` is empty.
     carried = {
         f"_carried_{name}": each.accumulate(F.col(name)).over(_up_to(by, each.along("_range"), False))
         for name, each in columns.items()

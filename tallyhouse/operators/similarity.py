@@ -49,6 +49,7 @@ def similar_sets(items: DataFrame, name: str, tokens: str, threshold: Fraction)
 
 
 def _rarest_first(items: DataFrame, tokens: str) -> DataFrame:
+    """Put each item's own tokens in order; a group here is never more than one item."""
     uses = items.select("item", F.explode(tokens).alias("token"))
     frequencies = materialize(uses.groupBy("token").count())
     hashed = F.xxhash64("token")

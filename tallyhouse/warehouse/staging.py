@@ -15,8 +15,10 @@ from tallyhouse.operators.dedupe import keep_last
 from tallyhouse.schemas import STAGED_PRODUCTS, STAGED_SALES
 from tallyhouse.sources.tables import STAGED_TABLES, Feeds, read_table
 
+# What the warehouse stores where staging has no value.
 PRODUCT_DEFAULTS = {"price": 0, "currency": "INR", "active": True}
 SALE_DEFAULTS = {"quantity": 1, "amount": 0}
+# A sale that lacks one of these has no place in the star schema.
 SALE_COORDINATES = ("customer_id", "product_id", "sale_ts")
 
 
