@@ -1,4 +1,4 @@
-"""Customer, product and revenue analyses over a folder of Parquet tables."""
+"""Customer, product and revenue analyses over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.warehouse.staging import read_facts, read_products
+from tallyhouse.warehouse.star import read_facts, read_products
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Basket analyses over a folder of Parquet tables."""
+"""Basket analyses over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,4 @@
-"""Catalog searches, summaries and updates over a folder of Parquet tables."""
+"""Catalog searches, summaries and updates over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +7,7 @@ from tallyhouse.operators.columns import decimals_as_doubles
 from tallyhouse.schemas import CATALOG_PAGES, PRODUCT_CATALOG, REVIEW_EVENTS
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table
-from tallyhouse.warehouse.staging import read_facts, read_products
+from tallyhouse.warehouse.star import read_facts, read_products
 
 
 def catalog_find(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Feed cleaning, whole and step by step, over a folder of Parquet tables."""
+"""Feed cleaning, whole and step by step, over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

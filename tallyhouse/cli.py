@@ -15,6 +15,22 @@ from tallyhouse.runtime.session import build_session
 
 SHOWN_ROWS, SHOWN_WIDTH = 40, 60
 
+OPTION_HELP = {
+    "feeds": "folder with customers_raw.csv, products_raw.csv and sales_raw.csv, each a file or a folder",
+    "staging": "data folder with staged_customers, staged_products and staged_sales",
+    "documents": "JSON file or folder; each file holds one array of documents",
+    "data": "data folder: a store, or Parquet tables named <table>.parquet",
+    "inbox": "folder into which Parquet files arrive",
+    "store": "folder of the store",
+    "reports": "folder of the store that the reports go to",
+    "free_form_dates": "also read dates with month names, times of day or two-digit years",
+    "keep_rejects": "publish the dropped sales rows next to the report",
+    "one_record_per_line": "promise that no field holds a line break, so that large files can be split",
+    "json_lines": "each line holds one document, so that large files can be split",
+    "strict": "refuse incomplete sales and over-long texts instead of loading around them",
+    "before": "hold back the batches from this day on, given as YYYY-MM-DD",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Its result is written whole to ``--output``, or else its first rows are shown."""
@@ -55,18 +71,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, option = parameter.annotation, f"--{_dashed(parameter.name)}"
+    kind, option, text = parameter.annotation, f"--{_dashed(parameter.name)}", OPTION_HELP.get(parameter.name)
     if parameter.kind is not parameter.KEYWORD_ONLY:
         parser.add_argument(parameter.name, choices=get_args(kind) if get_origin(kind) is Literal else None)
     elif kind is bool:
-        parser.add_argument(option, action="store_true")
+        parser.add_argument(option, action="store_true", help=text)
     else:
         value_type, *_ = get_args(kind) or (kind,)
         convert = date.fromisoformat if value_type is date else value_type
         if parameter.default is parameter.empty:
-            parser.add_argument(option, type=convert, required=True)
+            parser.add_argument(option, type=convert, required=True, help=text)
         else:
-            parser.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
+            parser.add_argument(option, type=convert, default=parameter.default, help=text or "default: %(default)s")
 
 
 def _dashed(name: str) -> str:

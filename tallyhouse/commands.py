@@ -23,7 +23,7 @@ from tallyhouse.streaming.reviews import stream_ratings, stream_verified_reviews
 from tallyhouse.streaming.sessions import stream_sessions
 from tallyhouse.streaming.shop import stream_customers, stream_orders
 from tallyhouse.streaming.warehouse import stream_daily_revenue, stream_facts, stream_staging_quality
-from tallyhouse.warehouse.staging import read_products
+from tallyhouse.warehouse.star import read_products
 
 QUERY_PACKAGES = "plans cleaning shop warehouse catalog quality analytics baskets matching models".split()
 
@@ -157,7 +157,7 @@ def sql(spark: SparkSession, statement: str, *, store: str) -> DataFrame:
 
 
 def query(spark: SparkSession, name: str, *, data: str) -> DataFrame:
-    """Run a named query over a folder of Parquet tables. The command list-queries shows the names."""
+    """Run a named query over a data folder. The command list-queries shows the names."""
     queries = named_queries()
     if name not in queries:
         raise ValueError(f"There is no query named {name}.")

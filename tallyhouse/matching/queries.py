@@ -1,4 +1,4 @@
-"""Duplicate detection over a folder of Parquet tables."""
+"""Duplicate detection over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

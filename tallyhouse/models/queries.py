@@ -1,4 +1,4 @@
-"""Models over a folder of Parquet tables. Cutoff days lie in the past, so each estimate can be judged."""
+"""Models over a data folder. Cutoff days lie in the past, so each estimate can be judged."""
 
 from datetime import date
 
@@ -16,7 +16,7 @@ from tallyhouse.schemas import (
     SHOP_ORDERS,
 )
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.warehouse.staging import read_facts, read_products
+from tallyhouse.warehouse.star import read_facts, read_products
 
 MID_YEAR = date(2024, 7, 1)
 FESTIVE_SEASON = date(2024, 10, 1)

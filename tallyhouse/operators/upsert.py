@@ -9,7 +9,6 @@ from tallyhouse.functions import ColumnOrName
 from tallyhouse.operators.joins import narrow_to
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.schemas import Table
-from tallyhouse.sources.store import Load
 
 INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
 
@@ -56,9 +55,3 @@ def merge(
     same = F.struct(*(F.col(name).cast(table.columns[name]) for name in attributes)) == F.col("_old")
     action = F.when(~matched, INSERT).when(same, UNCHANGED).otherwise(UPDATE)
     return numbered.withColumns(kept).withColumn("action", action).drop("_old")
-
-
-def store_merge(load: Load, table: Table, merged: DataFrame) -> DataFrame:
-    """Write the rows of a ``merge`` that are new or changed, and hand all of them on."""
-    load.upsert(table, merged.where(F.col("action") != UNCHANGED), is_new=F.col("action") == INSERT)
-    return merged

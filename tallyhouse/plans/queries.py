@@ -1,4 +1,4 @@
-"""Trial runs of whole jobs: from a folder of Parquet tables into scratch stores, and read back."""
+"""Trial runs of whole jobs: from a data folder into scratch stores, and read back."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce

@@ -1,4 +1,4 @@
-"""Quality reports and audits over a folder of Parquet tables."""
+"""Quality reports and audits over a data folder."""
 
 from functools import reduce
 
@@ -12,16 +12,8 @@ from tallyhouse.operators.constraints import audit
 from tallyhouse.quality import profile, reconciliation, report, sales
 from tallyhouse.schemas import CUSTOMERS_RAW, SALES_RAW, SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import (
-    RAW_TABLES,
-    SHOP_TABLES,
-    STAGED_TABLES,
-    read_raw_feeds,
-    read_staging,
-    read_table,
-    read_tables,
-)
-from tallyhouse.warehouse.staging import current_customers, current_facts, current_products
+from tallyhouse.sources.tables import RAW_TABLES, SHOP_TABLES, STAGED_TABLES, read_raw_feeds, read_table, read_tables
+from tallyhouse.warehouse.star import read_customers, read_facts, read_products
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +80,5 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and products that sales name but the dimensions lack."""
-    staged = read_staging(spark, data_dir)
-    orphans = reconciliation.orphan_facts(
-        current_facts(staged.sales), current_customers(staged.customers), current_products(staged.products)
-    )
-    return decimals_as_doubles(orphans)
+    star = (read(spark, data_dir) for read in (read_facts, read_customers, read_products))
+    return decimals_as_doubles(reconciliation.orphan_facts(*star))

@@ -217,6 +217,6 @@ PRODUCT_CATALOG = Table(
     },
 )
 CATALOG_PAGES = Table(
-    "catalog", {**PRODUCT_CATALOG.columns, "review_offset": "bigint"}, key=("doc_no", "review_offset")
+    PRODUCT_CATALOG.name, {**PRODUCT_CATALOG.columns, "review_offset": "bigint"}, key=("doc_no", "review_offset")
 )
 REVIEW_EVENTS = Table("review_events", {"event_id": "bigint", "product_id": "string", **REVIEW_COLUMNS})

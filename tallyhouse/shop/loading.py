@@ -13,7 +13,7 @@ from tallyhouse.functions.numbers import whole_units
 from tallyhouse.operators.columns import fill_defaults, require_values
 from tallyhouse.operators.dedupe import keep_first, keep_last
 from tallyhouse.operators.joins import lookup_join, narrow_to
-from tallyhouse.operators.upsert import assign_keys, merge, store_merge
+from tallyhouse.operators.upsert import assign_keys, merge
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.schemas import SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS, Table
 from tallyhouse.sources.store import Load
@@ -43,12 +43,12 @@ def merge_products(stored: DataFrame, products: DataFrame) -> DataFrame:
 
 def upsert_customers(load: Load, customers: DataFrame) -> DataFrame:
     """Insert new customers and update the contact details of known ones. Return them with their ids."""
-    return store_merge(load, SHOP_CUSTOMERS, merge_customers(load.read(SHOP_CUSTOMERS), customers))
+    return load.write_merge(SHOP_CUSTOMERS, merge_customers(load.read(SHOP_CUSTOMERS), customers))
 
 
 def upsert_products(load: Load, products: DataFrame) -> DataFrame:
     """Insert new products and update price and stock of known ones. Return them with their ids."""
-    return store_merge(load, SHOP_PRODUCTS, merge_products(load.read(SHOP_PRODUCTS), products))
+    return load.write_merge(SHOP_PRODUCTS, merge_products(load.read(SHOP_PRODUCTS), products))
 
 
 def customer_by_code(customers: DataFrame, code: str) -> DataFrame:

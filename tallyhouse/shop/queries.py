@@ -1,4 +1,4 @@
-"""Shop reports and single load steps over a folder of Parquet tables. Loads work on a scratch copy."""
+"""Shop reports and single load steps over a data folder. Loads work on a scratch copy."""
 
 from pyspark.sql import DataFrame, SparkSession
 

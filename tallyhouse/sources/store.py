@@ -11,6 +11,7 @@ readers lay over the older rows until the table is compacted.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
@@ -24,11 +25,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.constraints import enforce
 from tallyhouse.operators.dedupe import keep_last
 from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.operators.upsert import INSERT, UNCHANGED
 from tallyhouse.runtime import files
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.runtime.scratch import new_folder, scratch_scope
 from tallyhouse.schemas import Table, ddl
 
+log = logging.getLogger(__name__)
+
 # This many folders added to a table are joined into one, and as many of those again, so that a table fed by a
 # stream has few folders while each row is rewritten only a few times.
 FOLDERS_PER_MERGE = 16
@@ -158,6 +162,11 @@ class Load(Snapshot):
             if files.exists(self.spark, f"{self._root}/{part}"):
                 add(table.name, part)
 
+    def write_merge(self, table: Table, merged: DataFrame) -> DataFrame:
+        """Upsert those rows of a ``merge`` that are new or changed, and hand all of them on."""
+        self.upsert(table, merged.where(F.col("action") != UNCHANGED), is_new=F.col("action") == INSERT)
+        return merged
+
     def compact(self, name: str) -> None:
         """Rewrite a table as one folder of plain Parquet, with all changes applied, unless it is that already."""
         entry = self._tables[name]
@@ -225,6 +234,7 @@ class Store:
         with scratch_scope(self.spark):
             yield load
             files.create_text(self.spark, self._manifest_path(load.version), json.dumps(load.manifest()))
+        log.info("published load %d of %s", load.version, self.root)
 
     def publish(self, results: Mapping[str, DataFrame]) -> Snapshot:
         """Replace the named tables, each in its own folder, in one load."""

@@ -1,4 +1,4 @@
-"""Parquet tables that lie side by side in one folder, each as ``<table name>.parquet``."""
+"""Data folders: either a store, or Parquet tables that lie side by side as ``<table name>.parquet``."""
 
 from typing import NamedTuple
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.schemas import Table
+from tallyhouse.sources.store import Store
 
 
 class Feeds(NamedTuple):
@@ -21,17 +22,24 @@ STAGED_TABLES = (schemas.STAGED_CUSTOMERS, schemas.STAGED_PRODUCTS, schemas.STAG
 SHOP_TABLES = (schemas.SHOP_CUSTOMERS, schemas.SHOP_PRODUCTS, schemas.SHOP_ORDERS, schemas.SHOP_ORDER_ITEMS)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read the declared columns of a table; an absent column is an error.
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Read several tables, all from the same load if the folder is a store. An absent column is an error.
 
-    Numbers keep the width they have in the files, since narrow decimals add up faster than wide ones.
+    Numbers in plain files keep the width they have there, since narrow decimals add up faster than wide ones.
     """
-    return spark.read.parquet(f"{data_dir}/{table.name}.parquet").select(*table.columns)
+    stored = Store(spark, data_dir).snapshot()
 
+    def read(table: Table) -> DataFrame:
+        if table.name in stored.table_names:
+            return stored.read(table)
+        return spark.read.parquet(f"{data_dir}/{table.name}.parquet").select(*table.columns)
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Read several tables of one folder."""
-    return [read_table(spark, data_dir, table) for table in tables]
+    return [read(table) for table in tables]
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read one table of a data folder."""
+    return read_tables(spark, data_dir, table)[0]
 
 
 def read_raw_feeds(spark: SparkSession, data_dir: str) -> Feeds:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.upsert import merge, store_merge
+from tallyhouse.operators.upsert import merge
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, QUARANTINED_SALES, Table
 from tallyhouse.sources.store import Load
@@ -33,7 +33,7 @@ def load_dim_date(load: Load, staged_sales: DataFrame) -> DataFrame:
 
 def load_fact_sales(load: Load, staged_sales: DataFrame) -> DataFrame:
     """Upsert the last usable version of each staged sale, and quarantine the incomplete rows."""
-    return store_merge(load, FACT_SALES, _sort_out_sales(load, staged_sales))
+    return load.write_merge(FACT_SALES, _sort_out_sales(load, staged_sales))
 
 
 def load_star(load: Load, staged: Feeds) -> dict[str, DataFrame]:
@@ -45,12 +45,12 @@ def load_star(load: Load, staged: Feeds) -> dict[str, DataFrame]:
         lambda: load_dim_date(load, staged.sales),
         lambda: _sort_out_sales(load, staged.sales),
     )
-    store_merge(load, FACT_SALES, facts)
+    load.write_merge(FACT_SALES, facts)
     return {DIM_CUSTOMER.name: customers, DIM_PRODUCT.name: products, DIM_DATE.name: days, FACT_SALES.name: facts}
 
 
 def _load_dimension(load: Load, table: Table, rows: DataFrame) -> DataFrame:
-    return store_merge(load, table, _merge(load, table, rows, table.key))
+    return load.write_merge(table, _merge(load, table, rows, table.key))
 
 
 def _sort_out_sales(load: Load, staged_sales: DataFrame) -> DataFrame:

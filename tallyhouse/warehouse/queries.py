@@ -1,4 +1,4 @@
-"""Warehouse reports and single load steps over a folder of staging tables. Loads go to a scratch store."""
+"""Warehouse reports and single load steps over a data folder. Loads go to a scratch store."""
 
 from collections.abc import Callable
 from datetime import date
@@ -22,7 +22,7 @@ from tallyhouse.schemas import (
 from tallyhouse.sources.store import Load, Store
 from tallyhouse.sources.tables import read_raw_feeds, read_staging, read_table
 from tallyhouse.warehouse import gate, loading, reports, staging
-from tallyhouse.warehouse.staging import read_facts, read_products
+from tallyhouse.warehouse.star import read_customers, read_days, read_facts, read_products
 
 # Batches before this day are loaded as a backfill, and the later ones are upserted on top of it.
 BACKFILL_END = date(2024, 10, 1)
@@ -35,8 +35,7 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest spenders."""
-    customers = staging.current_customers(read_table(spark, data_dir, STAGED_CUSTOMERS))
-    return decimals_as_doubles(reports.top_customers(read_facts(spark, data_dir), customers))
+    return decimals_as_doubles(reports.top_customers(read_facts(spark, data_dir), read_customers(spark, data_dir)))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +46,7 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_to_date_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue with a running total per year."""
-    days = staging.sale_days(read_table(spark, data_dir, STAGED_SALES))
-    return decimals_as_doubles(reports.year_to_date_revenue(read_facts(spark, data_dir), days))
+    return decimals_as_doubles(reports.year_to_date_revenue(read_facts(spark, data_dir), read_days(spark, data_dir)))
 
 
 def price_band_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,14 @@ Staging may hold a key many times. Its highest ``load_seq`` is the current versi
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.contacts import full_name
 from tallyhouse.functions.dates import month_name
 from tallyhouse.operators.columns import all_present, fill_defaults, require_values
 from tallyhouse.operators.dedupe import keep_last
-from tallyhouse.schemas import STAGED_PRODUCTS, STAGED_SALES
-from tallyhouse.sources.tables import STAGED_TABLES, Feeds, read_table
+from tallyhouse.sources.tables import STAGED_TABLES, Feeds
 
 # What the warehouse stores where staging has no value.
 PRODUCT_DEFAULTS = {"price": 0, "currency": "INR", "active": True}
@@ -87,13 +86,3 @@ def with_calendar(rows: DataFrame) -> DataFrame:
     """Add the day, month, year, quarter and month name of ``date_id``."""
     parts = {"day": F.dayofmonth, "month": F.month, "year": F.year, "quarter": F.quarter, "month_name": month_name}
     return rows.withColumns({name: part("date_id") for name, part in parts.items()})
-
-
-def read_facts(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Derive the current facts straight from a staging folder, without loading a warehouse."""
-    return current_facts(read_table(spark, staging_dir, STAGED_SALES))
-
-
-def read_products(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Derive the current product dimension straight from a staging folder."""
-    return current_products(read_table(spark, staging_dir, STAGED_PRODUCTS))

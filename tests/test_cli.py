@@ -25,6 +25,7 @@ def test_feeds_to_reports_to_own_sql(spark, run, tmp_path):
     assert "monthly_sales_trend" in run("report-shop", store=store, reports=reports)
     run("sql", "SELECT email, total_spent FROM customer_purchase_history", store=reports, output=tmp_path / "out")
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [("asha@example.com", 17995)]
+    assert "days_of_cover" in run("query", "stock_cover", data=store)
 
 
 def test_refresh_compact_and_report_a_warehouse(spark, run, small_dir, tmp_path):
@@ -34,6 +35,8 @@ def test_refresh_compact_and_report_a_warehouse(spark, run, small_dir, tmp_path)
     facts = tuples(store.read("fact_sales"))
     run("compact", store=store.root)
     assert tuples(spark.read.parquet(*store.read("fact_sales").inputFiles())) == facts
+    for query in ("category_revenue", "year_to_date_revenue"):
+        assert run("query", query, data=store.root) == run("query", query, data=small_dir)
     assert "top_customers" in run("report-warehouse", store=store.root, reports=tmp_path / "reports")
 
 
@@ -44,6 +47,7 @@ def test_import_review_and_report_a_catalog(run, tmp_path):
     run("add-review", store=store, product="P1", reviewer="C1", rating=5, comment="Boils fast")
     run("report-catalog", store=store, reports=reports)
     assert "Kettle" in run("sql", "SELECT name FROM catalog_top_rated", store=reports)
+    assert "Boils fast" in run("query", "catalog_reviews", data=store)
 
 
 def test_a_stream_works_off_its_inbox(spark, run, small_dir, tmp_path):

@@ -17,7 +17,7 @@ from tallyhouse.schemas import (
     SHOP_ORDERS,
 )
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.warehouse.staging import read_facts, read_products
+from tallyhouse.warehouse.star import read_facts, read_products
 from tallyhouse.warehouse.views import with_category
 from tests.helpers import frame, tuples
 

@@ -22,7 +22,8 @@ from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import reviews, sessions, shop, warehouse
 from tallyhouse.streaming.batches import Pace
-from tallyhouse.warehouse.staging import current_facts, quarantined_sales, read_products, sale_versions
+from tallyhouse.warehouse.staging import current_facts, quarantined_sales, sale_versions
+from tallyhouse.warehouse.star import read_products
 from tallyhouse.warehouse.views import with_category
 from tests.helpers import feed, frame, tuples
 from tests.sample_feeds import raw_feeds
