@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.functions import ColumnOrName
 
 # What spreadsheets and exporters write for a missing value: the default list of pandas.
 MISSING_TOKENS = (
@@ -37,10 +37,10 @@ WHITE_SPACE = (
 UNKNOWN_CATEGORY = "Unknown"
 
 
-def missing_as_null(text: ColumnOrName) -> Column:
+def missing_as_null(field: str) -> Column:
     """Give null for a missing-value token. Apply it before trimming: a padded token is ordinary text."""
-    text = as_column(text)
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    # As SQL text, since ``isin`` takes several calls to the JVM per token, for every field of every feed.
+    return F.expr(f"CASE WHEN `{field}` NOT IN {MISSING_TOKENS} THEN `{field}` END")
 
 
 def trimmed(text: ColumnOrName) -> Column:
@@ -53,9 +53,9 @@ def non_blank(text: ColumnOrName) -> Column:
     return F.nullif(trimmed(text), F.lit(""))
 
 
-def present(raw: ColumnOrName) -> Column:
+def present(field: str) -> Column:
     """Trim a raw feed field, and give null if it is missing or blank."""
-    return non_blank(missing_as_null(raw))
+    return non_blank(missing_as_null(field))
 
 
 def folded(text: ColumnOrName) -> Column:
