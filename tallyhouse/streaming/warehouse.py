@@ -67,9 +67,10 @@ def stream_facts(inbox: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQu
 
 def stream_daily_revenue(inbox: str, store: Store, dim_product: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep sales, quantity and revenue per day and category, taking back what a corrected sale had added."""
+    categories = materialize(dim_product.select("product_id", "category"))
 
     def apply(load: Load, staged: DataFrame) -> None:
-        products = narrow_to(dim_product, staged, ["product_id"])
+        products = narrow_to(categories, staged, ["product_id"])
         arrived = materialize(REVENUE_CONTRIBUTIONS.conform(with_category(current_facts(staged), products)))
         stored = narrow_to(load.read(REVENUE_CONTRIBUTIONS), arrived, ["sale_id"])
         compared = arrived.select("sale_id", F.struct("*").alias("new")).join(

@@ -75,6 +75,14 @@ def test_later_loads_keep_ids_survive_a_stop_and_never_double(tmp_path, store, r
     assert contents(store) == after
 
 
+def test_the_largest_readable_numbers_load_exactly(tmp_path, store, run):
+    largest = "99999999999999.9999"
+    run(write_feeds(tmp_path / "feeds", sales=[("T1", "C1", "P1", largest, largest, "0001-01-01", "")]))
+    assert tuples(views.order_lines(store.snapshot()), "order_date", "quantity", "total_amount") == [
+        (date(1, 1, 1), 10**14 - 1, 10**28 - 2 * 10**10)
+    ]
+
+
 def test_an_absent_feed_fails_before_anything_is_written(tmp_path, run):
     write_csv(tmp_path / "feeds" / "customers_raw.csv", ["customer_id"], [])
     with pytest.raises(FileNotFoundError, match="products_raw.csv.*sales_raw.csv"):
