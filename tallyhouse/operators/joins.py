@@ -1,5 +1,6 @@
 """Joins that spread hot keys over many tasks and return every match."""
 
+import json
 import math
 from collections.abc import Sequence
 from functools import reduce
@@ -12,8 +13,8 @@ from tallyhouse.runtime.scratch import materialize
 
 # A hot key is split into parts of about this many rows, up to a number of parts that fills a large cluster.
 ROWS_PER_SALT, MAX_SALTS = 50_000, 8192
-# A key that is not among this many most frequent ones holds less than 1/200 of the rows and joins unsalted.
-SALTED_KEYS = 200
+# The list of hot keys is broadcast, and so bounded. A key that misses it holds less than 1/100,000 of the rows.
+SALTED_KEYS = 100_000
 # A tile pairs about this many rows of each side.
 TILE_SIDE = 1000
 # The most rows, of 16 bytes each, that a key filter has. It stays selective up to some tens of millions of keys.
@@ -31,25 +32,34 @@ class SaltedRows:
 
     Each hot key is split into parts by a hash of ``spread_by``, a column that varies within a key. A hash,
     unlike a random salt, sends a row to the same task when a lost partition is computed again. The keys are
-    counted in ``census`` if given: any cheaper table in which they are at least as frequent as in ``rows``.
+    counted in ``census`` if given: any cheaper table in which they are at least as frequent as in ``rows``, or one
+    that has them counted already, in the column ``weight``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str, census: DataFrame | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        spread_by: str,
+        census: DataFrame | None = None,
+        weight: str | None = None,
+    ):
         self._rows, self._keys, self._spread_by = rows, list(keys), spread_by
-        counts = (rows if census is None else census).groupBy(_fingerprint(self._keys, self._rows)).count()
+        by_key = (rows if census is None else census).groupBy(_fingerprint(self._keys, self._rows))
+        counts = by_key.agg(F.sum(weight or F.lit(1)).alias("count"))
         hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).take(SALTED_KEYS)
-        self._salts = {key: min(math.ceil(count / ROWS_PER_SALT), MAX_SALTS) for key, count in hottest}
+        self._hot = [{"_hot": key, "_salts": min(math.ceil(n / ROWS_PER_SALT), MAX_SALTS)} for key, n in hottest]
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join to ``table``, whose row for a hot key is repeated once for each part of that key."""
-        if not self._salts:
+        if not self._hot:
             return self._rows.join(table, self._keys, how)
-        entries = ", ".join(f"{key}L, {salts}L" for key, salts in self._salts.items())
-        if_hot = F.try_element_at(F.expr(f"map({entries})"), _fingerprint(self._keys, self._rows))
-        salts = F.coalesce(if_hot, F.lit(1))
-        split = self._rows.withColumn("_salt", F.pmod(F.xxhash64(self._spread_by), salts))
-        repeated = table.withColumn("_salt", _each_below(salts))
-        return split.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
+        listed = F.from_json(F.lit(json.dumps(self._hot)), "array<struct<_hot: bigint, _salts: bigint>>")
+        hot = F.broadcast(table.sparkSession.range(1).select(F.inline(listed)))
+        is_hot, salts = _fingerprint(self._keys, self._rows) == F.col("_hot"), F.coalesce("_salts", F.lit(1))
+        split = self._rows.join(hot, is_hot, "left").withColumn("_salt", F.pmod(F.xxhash64(self._spread_by), salts))
+        repeated = table.join(hot, is_hot, "left").withColumn("_salt", each_below(salts))
+        return split.join(repeated, [*self._keys, "_salt"], how).drop("_salt", "_hot", "_salts")
 
 
 def lookup_join(
@@ -60,6 +70,7 @@ def lookup_join(
     *,
     spread_by: str,
     census: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Join many rows per key to a ``table`` with one or a few; ``how`` is inner, left, semi or anti.
 
@@ -67,7 +78,7 @@ def lookup_join(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return SaltedRows(rows, keys, spread_by, census).join(table, how)
+    return SaltedRows(rows, keys, spread_by, census, weight).join(table, how)
 
 
 def tiled_join(
@@ -90,7 +101,7 @@ def tiled_join(
         return (
             gridded.where(F.least("_rows", "_cols") > 0)
             .withColumn(own_axis, F.pmod(F.xxhash64(row_id), F.col(own_axis)))
-            .withColumn(other_axis, _each_below(F.col(other_axis)))
+            .withColumn(other_axis, each_below(F.col(other_axis)))
         )
 
     left_tiles = placed(left, left_id, "_rows", "_cols")
@@ -107,12 +118,32 @@ def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     """
     if fits_broadcast(stored) or _estimated_bytes(stored) < 2 * _estimated_bytes(batch):
         return stored
-    hashed = _fingerprint(keys, stored)
+    return split_by_keys(stored, batch, keys)[0]
+
+
+def split_by_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without a shuffle, into those whose key may be in ``batch`` and those whose key is not."""
+    hashed = _fingerprint(keys, rows)
     word = F.pmod(F.shiftright(hashed, 18), F.lit(FILTER_WORDS))
     mask = reduce(Column.bitwiseOR, (one_bit(F.shiftright(hashed, low)) for low in (0, 6, 12)))
-    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    words = F.broadcast(batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return stored.join(F.broadcast(words), may_occur, "semi")
+    return rows.join(words, may_occur, "semi"), rows.join(words, may_occur, "anti")
+
+
+def sparse_left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str | None = None) -> DataFrame:
+    """Left-join wide rows to a ``table`` that few of them match, keeping the others out of the shuffle.
+
+    Give ``spread_by`` if a key may be hot, see ``SaltedRows``.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    touched, untouched = split_by_keys(rows, table, keys)
+    if spread_by:
+        joined = SaltedRows(touched, keys, spread_by).join(table, "left")
+    else:
+        joined = touched.join(table, list(keys), "left")
+    return joined.unionByName(untouched, allowMissingColumns=True)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -122,14 +153,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def each_below(count: Column) -> Column:
+    """Repeat a row ``count`` times, giving the copies the numbers from 0."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _fingerprint(keys: Sequence[str], like: DataFrame) -> Column:
     # Equal numbers of different widths hash differently, so both sides of a join use the types of one.
-    return F.xxhash64(*(F.col(key).try_cast(like.schema[key].dataType) for key in keys))
-
-
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
+    return F.xxhash64(*(F.col(key).try_cast(like.schema[key].dataType.toNullable()) for key in keys))

@@ -18,23 +18,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears complete or not at all. Raise ``FileExistsError`` if it is taken."""
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears complete or not at all. Raise ``FileExistsError`` if it is taken.
+
+    Of two writers at the very same moment, one is refused only where renaming never overwrites, as on HDFS.
+    """
     file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):

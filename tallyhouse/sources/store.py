@@ -233,7 +233,7 @@ class Store:
         load = Load(self, version + 1, {} if from_scratch else self._manifest(version))
         with scratch_scope(self.spark):
             yield load
-            files.create_text(self.spark, self._manifest_path(load.version), json.dumps(load.manifest()))
+            files.create_bytes(self.spark, self._manifest_path(load.version), json.dumps(load.manifest()).encode())
         log.info("published load %d of %s", load.version, self.root)
 
     def publish(self, results: Mapping[str, DataFrame]) -> Snapshot:
@@ -247,7 +247,7 @@ class Store:
         return f"{self.root}/_loads/{version:012d}.json"
 
     def _manifest(self, version: int) -> dict:
-        return json.loads(files.read_text(self.spark, self._manifest_path(version))) if version else {}
+        return json.loads(files.read_bytes(self.spark, self._manifest_path(version))) if version else {}
 
     def _latest_version(self) -> int:
         # Versions have no gaps, so a few probes find the last even after a million stream batches.

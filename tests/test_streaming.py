@@ -106,11 +106,11 @@ def test_daily_revenue_equals_the_batch_result_in_any_order(spark, odd_dir, inbo
 
 @pytest.mark.parametrize("published", [False, True], ids=["before_publishing", "after_publishing"])
 def test_a_crash_neither_loses_nor_doubles_a_batch(spark, inbox, store, monkeypatch, published):
-    create_text = files.create_text
+    create_bytes = files.create_bytes
 
     def crash(*arguments):
         if published:
-            create_text(*arguments)
+            create_bytes(*arguments)
         raise InterruptedError
 
     def start():
@@ -120,7 +120,7 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(spark, inbox, store, monkeypa
     staged = frame(spark, STAGED_SALES, [*rows, sale(5, "S2", NOON), sale(6, "S2", NOON, customer=None)])
     deliver(inbox, start, staged, "load_seq <= 2")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(files, "create_text", crash)
+        patch.setattr(files, "create_bytes", crash)
         deliver(inbox, start, staged, "load_seq BETWEEN 3 AND 5")
     deliver(inbox, start, staged, "load_seq = 6")
     assert tuples(store.read(warehouse.STAGING_QUALITY)) == [(date(2024, 3, 2), 6, 1, 2, 6, 0, 1, 3)]
