@@ -164,4 +164,5 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 def _fingerprint(keys: Sequence[str], like: DataFrame) -> Column:
     # Equal numbers of different widths hash differently, so both sides of a join use the types of one.
-    return F.xxhash64(*(F.col(key).try_cast(like.schema[key].dataType.toNullable()) for key in keys))
+    fields = like.schema.toNullable()
+    return F.xxhash64(*(F.col(key).try_cast(fields[key].dataType) for key in keys))
