@@ -33,7 +33,7 @@ class SaltedRows:
     Each hot key is split into parts by a hash of ``spread_by``, a column that varies within a key. A hash,
     unlike a random salt, sends a row to the same task when a lost partition is computed again. The keys are
     counted in ``census`` if given: any cheaper table in which they are at least as frequent as in ``rows``, or one
-    that has them counted already, in the column ``weight``.
+    with a row per key that has its count in the column ``weight``.
     """
 
     def __init__(
@@ -45,8 +45,8 @@ class SaltedRows:
         weight: str | None = None,
     ):
         self._rows, self._keys, self._spread_by = rows, list(keys), spread_by
-        by_key = (rows if census is None else census).groupBy(_fingerprint(self._keys, self._rows))
-        counts = by_key.agg(F.sum(weight or F.lit(1)).alias("count"))
+        key, census = _fingerprint(self._keys, rows), rows if census is None else census
+        counts = census.select(key, F.col(weight).alias("count")) if weight else census.groupBy(key).count()
         hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).take(SALTED_KEYS)
         self._hot = [{"_hot": key, "_salts": min(math.ceil(n / ROWS_PER_SALT), MAX_SALTS)} for key, n in hottest]
 
