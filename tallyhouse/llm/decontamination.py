@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import one_bit, total
-from tallyhouse.llm.documents import keyed_texts, settle, unpacked, utf8, with_findings
+from tallyhouse.llm.documents import keyed_texts, packed, settle, unpacked, utf8, with_findings
 from tallyhouse.llm.hashing import window_hashes
 from tallyhouse.llm.templates import KIND_MASK, LITERAL, to_template, tokens_of
 from tallyhouse.llm.workers import row_function
@@ -55,8 +55,8 @@ def flag_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
     """Return, unchanged, the rows in which ``flag_contamination`` with these settings finds nothing."""
-    carried = docs.select("doc_id", "text", F.struct("*").alias("original"))
-    return flag_contamination(carried, benchmark, **settings).where("NOT contaminated").select("original.*")
+    flagged = flag_contamination(packed(docs, "doc_id", "text"), benchmark, **settings)
+    return unpacked(flagged.where("NOT contaminated"))
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:

@@ -12,12 +12,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import ColumnOrName
 from tallyhouse.operators.joins import sparse_left_join
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.session import temporary_defaults
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_CARRIED = "_carried_"
 _LAST_ID = (1 << 63) - 1
 _STEP_SETTINGS = {
     # The written table replaces the shuffles that led to it, so their files need not wait for a garbage collection.
@@ -56,15 +58,23 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), utf8(F.col("text")).alias("text"))
 
 
-def packed(rows: DataFrame, *beside: Column) -> DataFrame:
-    """Move all columns into the struct ``row``, where they can't clash with working columns."""
-    return rows.select(F.struct("*").alias("row"), *beside)
+def packed(rows: DataFrame, *beside: ColumnOrName) -> DataFrame:
+    """Hide all columns under names that can't clash with working columns, such as those given ``beside`` them."""
+    hidden = (F.col(f"`{name.replace('`', '``')}`").alias(carried(name)) for name in rows.columns)
+    return rows.select(*hidden, *beside)
+
+
+def carried(name: str) -> str:
+    """Give the name under which ``packed`` hides a column."""
+    return _CARRIED + name.encode().hex()
 
 
 def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
-    """Undo ``packed``, adding or replacing the given columns."""
-    own = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
-    return rows.select(*(own | {name: value.alias(name) for name, value in added.items()}).values())
+    """Undo ``packed``, dropping the working columns and adding or replacing the given ones."""
+    hidden = (name.removeprefix(_CARRIED) for name in rows.columns if name.startswith(_CARRIED))
+    names = [bytes.fromhex(code).decode() for code in hidden]
+    own = {name.lower() if name.lower() in added else name: F.col(carried(name)) for name in names}
+    return rows.select(*(value.alias(name) for name, value in (own | added).items()))
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallyhouse.llm.documents import document_key, fields_of, keyed_texts, settle, utf8, with_findings
+from tallyhouse.llm.documents import document_key, fields_of, keyed_texts, settle, unpacked, utf8, with_findings
 from tallyhouse.llm.similarity_sketch import band_keys, bands_needed, shingle_set, sketch
 from tallyhouse.llm.workers import row_function
 from tallyhouse.operators.components import connected_components
@@ -67,8 +67,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Return, unchanged, the rows that ``group_near_duplicates`` keeps, and of repeated ones only one."""
     verdicts = _groups(docs, similarity).groupBy("doc", "kept").count()
     marked = with_findings(docs, verdicts.where("NOT kept OR count > 1"))
-    one_of_each = marked.where("kept").groupBy("doc").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return marked.where("kept IS NULL").select("row.*").union(one_of_each.select("row.*"))
+    whole = F.struct("*")
+    one_of_each = marked.where("kept").groupBy("doc").agg(F.min_by(whole, F.xxhash64(F.to_json(whole))).alias("row"))
+    return unpacked(marked.where("kept IS NULL").union(one_of_each.select("row.*")))
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:

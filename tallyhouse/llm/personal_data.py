@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import document_key, fields_of, settle, unpacked, with_findings
+from tallyhouse.llm.documents import carried, document_key, fields_of, packed, settle, unpacked, with_findings
 from tallyhouse.llm.entities import find_mentions
 from tallyhouse.llm.surrogates import propose, render
 from tallyhouse.llm.workers import batch_function, row_function
@@ -45,10 +45,10 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     edits = assigned.groupBy("doc").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
 
     rewrite = row_function(spark, _rewrite, f"struct<rewritten: string, spans: array<struct<{_SPAN}>>>")
-    if_affected = F.when(F.col("edits").isNotNull(), F.make_valid_utf8("row.text"))
+    if_affected = F.when(F.col("edits").isNotNull(), F.make_valid_utf8(carried("text")))
     return unpacked(
-        with_findings(docs, edits).select("row", fields_of(rewrite(if_affected, "edits"))),
-        text=F.coalesce("rewritten", "row.text"),
+        with_findings(docs, edits).select("*", fields_of(rewrite(if_affected, "edits"))),
+        text=F.coalesce("rewritten", carried("text")),
         n_replaced=F.size("spans").cast("bigint"),
         replacements=F.col("spans"),
     )
@@ -56,11 +56,11 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
 
 def anonymize(docs: DataFrame, secret: str) -> DataFrame:
     """Apply ``replace_personal_data`` but keep the input's columns. An ``n_chars`` follows a text that changed."""
-    replaced = replace_personal_data(docs.select("doc_id", "text", F.struct("*").alias("row")), secret)
+    replaced = replace_personal_data(packed(docs, "doc_id", "text"), secret)
     updates = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        updates["n_chars"] = F.when(F.col("n_replaced") > 0, length).otherwise(F.col("row.n_chars"))
+        updates["n_chars"] = F.when(F.col("n_replaced") > 0, length).otherwise(F.col(carried("n_chars")))
     return unpacked(replaced, **updates)
 
 

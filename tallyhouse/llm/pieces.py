@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from tallyhouse.llm.documents import document_key, fields_of, packed, settle, unpacked, utf8
+from tallyhouse.llm.documents import carried, document_key, fields_of, packed, settle, unpacked, utf8
 from tallyhouse.llm.piece_lattice import PieceLattice
 from tallyhouse.llm.vocabularies import broadcast_vocabulary
 from tallyhouse.llm.workers import resident, row_function
@@ -44,13 +44,13 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 1 << 14)
         lattice = _lattice(model)
         return (np.frombuffer(lattice.encode(lattice.normalize(text.decode(errors="replace"))), np.int32),)
 
-    rows = packed(docs, document_key(), "text").withColumn("row", F.col("row").dropFields("text"))
+    rows = packed(docs, document_key(), "text").drop(carried("text"))
     is_giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     encode = row_function(spark, sweep, "struct<ids: array<int>>")
-    swept = rows.where(~is_giant).select("row", fields_of(encode(F.col("text").cast("binary"))))
+    swept = rows.where(~is_giant).select("*", fields_of(encode(F.col("text").cast("binary"))))
     giants = rows.where(is_giant)
-    scanned = giants.join(_scan(giants, model, chunk_chars), "doc").select("row", "ids")
-    return unpacked(swept.union(scanned), ids=F.col("ids"), n_tokens=F.array_size("ids").cast("bigint"))
+    scanned = giants.join(_scan(giants, model, chunk_chars), "doc")
+    return unpacked(swept.unionByName(scanned), ids=F.col("ids"), n_tokens=F.array_size("ids").cast("bigint"))
 
 
 def decode_pieces(spark: SparkSession, ids: Column, model_path: str) -> Column:

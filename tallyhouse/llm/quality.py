@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import text_counts
-from tallyhouse.llm.documents import fields_of, let, packed, settle, unpacked, words_of
+from tallyhouse.llm.documents import carried, fields_of, let, packed, settle, unpacked, words_of
 from tallyhouse.llm.text_counts import CHARACTER_CLASSES
 from tallyhouse.operators.dedupe import top_per_group
 from tallyhouse.operators.joins import lookup_join
@@ -77,7 +77,7 @@ def judge_quality(
     reliable = references.where(F.col("total_words") >= rules.min_reference_words)
     rows = packed(docs, _language(), F.xxhash64("doc_id").alias("spread"))
     joined = lookup_join(rows, reliable, ["lang"], "left", spread_by="spread")
-    text = _text("row.text")
+    text = _text(carried("text"))
     counted = joined.select("*", fields_of(let(words_of(text), lambda words: _counts(text, words))))
     measured = counted.select("*", fields_of(_distances(rules)))
 
@@ -111,8 +111,7 @@ def keep_good_documents(
     docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """Return, unchanged, the rows that ``judge_quality`` keeps."""
-    carried = docs.select("doc_id", "text", "lang", F.struct("*").alias("original"))
-    return judge_quality(carried, references, rules).where("kept").select("original.*")
+    return unpacked(judge_quality(packed(docs, "doc_id", "text", "lang"), references, rules).where("kept"))
 
 
 def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:

@@ -26,7 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import fields_of, keyed_texts, settle, unpacked, utf8, with_findings
+from tallyhouse.llm.documents import carried, fields_of, keyed_texts, settle, unpacked, utf8, with_findings
 from tallyhouse.llm.hashing import window_hashes, word_hashes
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
 from tallyhouse.llm.workers import row_function
@@ -60,10 +60,10 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
     spans = _stream(passages, routes, _automata(passages, routes), min_words)
 
     cut = row_function(docs.sparkSession, _cut, f"struct<rest: binary, merged: {_SPANS}, n_removed: bigint>")
-    if_affected = F.when(F.col("spans").isNotNull(), utf8(F.col("row.text")))
+    if_affected = F.when(F.col("spans").isNotNull(), utf8(F.col(carried("text"))))
     return unpacked(
-        with_findings(docs, spans).select("row", fields_of(cut(if_affected, "spans"))),
-        text=F.coalesce(F.col("rest").cast("string"), "row.text"),
+        with_findings(docs, spans).select("*", fields_of(cut(if_affected, "spans"))),
+        text=F.coalesce(F.col("rest").cast("string"), carried("text")),
         removed_spans=F.col("merged"),
         n_removed=F.col("n_removed"),
     )
