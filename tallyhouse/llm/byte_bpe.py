@@ -1,12 +1,14 @@
 """Encoding with the tokenizers library, which is asked only once about each distinct word."""
 
 from array import array
+from codecs import charmap_decode
+from collections.abc import Sequence
 
 import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.workers import Memo, cut_at
+from tallyhouse.llm.workers import MEMO_ENTRIES, Memo
 
 # What a byte can be. Bytes above 127 are unknown, since some of them spell white space.
 _UNKNOWN, _ALPHANUMERIC, _MARK, _SPACE, _BREAK = range(5)
@@ -21,6 +23,9 @@ def _kind(byte: int) -> int:
 _KINDS = bytes(map(_kind, range(256)))
 # Whether a byte starts a character that is surely no white space. Those four lead the Unicode spaces.
 _VISIBLE = bytes(byte > 32 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
+# A byte-level vocabulary spells a printable byte as itself, and the others as the characters from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 class Encoder:
@@ -31,16 +36,25 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        self._merge = tokenizer.model.tokenize
         self.vocabulary_size = tokenizer.get_vocab_size()
         self.typecode = "H" if self.vocabulary_size <= 1 << 16 else "I"
         splitter = tokenizer.pre_tokenizer
         standard = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         all_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        self._words = Memo(self._encode) if standard and all_special and tokenizer.normalizer is None else None
+        by_words = standard and all_special and tokenizer.normalizer is None
+        self._words = Memo(self._encode_word, 2 * MEMO_ENTRIES) if by_words else None
 
-    def encode(self, text: bytes) -> bytes:
-        """Encode a whole text: word by word if the tokenizer's own splitting allows that, else in one piece."""
-        return self._encode(text) if self._words is None else self._words.join(cut_at(text, _sure_cuts(text)))
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """Encode whole texts: word by word if the tokenizer's own splitting allows that, else each in one piece."""
+        return list(map(self._encode, texts)) if self._words is None else self._words.join_cut(texts, _sure_cuts)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        # A run of letters is split no further, so it can go straight to the merges.
+        if not word.decode(errors="replace").removeprefix(" ").isalpha():
+            return self._encode(word)
+        tokens = self._merge(charmap_decode(word, "strict", _SPELLING)[0])
+        return array(self.typecode, [token.id for token in tokens]).tobytes()
 
     def _encode(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)

@@ -26,7 +26,7 @@ from tallyhouse.llm import rans, task_files
 from tallyhouse.llm.byte_bpe import Encoder
 from tallyhouse.llm.documents import document_key, settle, utf8
 from tallyhouse.llm.vocabularies import broadcast_vocabulary
-from tallyhouse.llm.workers import bunches, map_partitions, resident
+from tallyhouse.llm.workers import BATCH_BYTES, bunches, map_partitions, resident
 from tallyhouse.runtime import files
 
 TOKENS_PER_READER = 1 << 26
@@ -58,8 +58,11 @@ def write_token_files(
 
     def tokenize(rows: Iterator[tuple]) -> Iterator[tuple]:
         part, offset, end = TaskContext.get().partitionId(), 0, array(typecode, [end_id]).tobytes()
-        for row_no, (doc_id, text) in enumerate(rows):
-            ids = resident(Encoder, definition.value).encode(text) + end
+        encode = resident(Encoder, definition.value).encode
+        batches = (zip(*bunch) for bunch in bunches(rows, lambda row: len(row[1]) + 64, BATCH_BYTES))
+        encoded = chain.from_iterable(zip(doc_ids, encode(texts)) for doc_ids, texts in batches)
+        for row_no, (doc_id, ids) in enumerate(encoded):
+            ids += end
             yield part, row_no, offset, doc_id, len(ids) // len(end), ids
             offset += len(ids) // len(end)
 

@@ -3,12 +3,14 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -19,7 +21,7 @@ from tallyhouse.runtime import files
 from tallyhouse.runtime.scratch import shared_folder
 
 BATCH_BYTES = 1 << 22
-# A memo holds about 100 MB when it is full. Longer keys than this rarely come twice.
+# A memo of this many entries takes about 100 MB. Longer keys than this rarely come twice.
 MEMO_ENTRIES, MEMO_KEY_BYTES = 690_000, 32
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -77,17 +79,21 @@ def resident[Model](build: Callable[..., Model], *arguments: Hashable) -> Model:
 
 
 class Memo(dict):
-    """Remembers what a costly function makes of short stretches of text, and starts afresh when it is full."""
+    """Remembers what a costly function makes of short stretches of text.
 
-    def __init__(self, compute: Callable[[bytes], bytes]):
+    When it is full it forgets its newer half, since the frequent words are those that came early.
+    """
+
+    def __init__(self, compute: Callable[[bytes], bytes], capacity: int = MEMO_ENTRIES):
         super().__init__()
-        self._compute = compute
+        self._compute, self._capacity = compute, capacity
 
     def __missing__(self, key: bytes) -> bytes:
         value = self._compute(key)
         if len(key) <= MEMO_KEY_BYTES:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
+            if len(self) >= self._capacity:
+                for _ in range(self._capacity // 2):
+                    self.popitem()
             self[key] = value
         return value
 
@@ -95,12 +101,21 @@ class Memo(dict):
         """Concatenate the results for all keys."""
         return b"".join(map(self.__getitem__, keys))
 
-
-def cut_at(text: bytes, places: np.ndarray) -> np.ndarray:
-    """Cut bytes at ascending offsets, many times faster than slicing in a loop."""
-    bounds = np.concatenate(([0], places, [len(text)]), dtype=np.int64)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(text)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).to_numpy(zero_copy_only=False)
+    def join_cut(self, texts: Sequence[bytes], find_cuts: Callable[[bytes], np.ndarray]) -> list[bytes]:
+        """Cut each text at ascending offsets and join the results. Only distinct stretches become Python objects."""
+        starts = accumulate(map(len, texts), initial=0)
+        ends = [np.append(find_cuts(text), len(text)) + start for text, start in zip(texts, starts)]
+        bounds = np.concatenate(([0], *ends), dtype=np.int64)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(b"".join(texts))]
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
+        results = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary()).take(stretches.indices)
+        return concatenate(results, list(accumulate(map(len, ends), initial=0)))
+
+
+def concatenate(parts: pa.LargeBinaryArray, bounds: list[int]) -> list[bytes]:
+    """Join the parts between each two neighbouring bounds."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, parts), pa.scalar(b"", parts.type)).to_pylist()
 
 
 def _values(column: pa.Array) -> Iterable:
