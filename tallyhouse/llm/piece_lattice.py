@@ -8,14 +8,17 @@ only between such neighbours, and the single path that is left is the one the li
 
 import math
 from array import array
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
+from ahocorasick import Automaton
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from tallyhouse.llm.workers import Memo, cut_at
+from tallyhouse.llm.workers import Memo
 
 State = tuple[int, int]
 
@@ -34,8 +37,11 @@ class PieceLattice:
         self._is_bpe = model.trainer_spec.model_type == TrainerSpec.BPE
         scores = {piece: -1.0 if self._is_bpe else model.pieces[ids[0]].score for piece, ids in self._ids.items()}
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        # A mere beginning of a piece has no score.
-        self._scores = {piece[:size]: None for piece in scores for size in range(2, len(piece))} | scores
+        self._alphabet = {piece for piece in scores if len(piece) == 1}
+        self._finder = Automaton()
+        for piece, score in scores.items():
+            self._finder.add_word(piece, (piece, len(piece), score))
+        self._finder.make_automaton()
         self.longest = max(map(len, scores))
 
         # Two bytes that are neighbours within no piece and no character are a sure cut, which every path has.
@@ -48,17 +54,18 @@ class PieceLattice:
         model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.remove_extra_whitespaces = False
         self._plain = SentencePieceProcessor(model_proto=model.SerializeToString())
         self._may_follow = lru_cache(1 << 18)(self._are_neighbours)
-        self._words = Memo(lambda word: self._whole(word.decode()))
+        self._words = Memo(self._whole)
 
-    def encode(self, text: str) -> bytes:
-        """Give the packed 32-bit ids of normalized text. The lattice falls apart at sure cuts, mostly into words."""
-        data = text.encode()
-        return self._words.join(cut_at(data, self._sure_cuts(data)))
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """Give the packed 32-bit ids of normalized texts. The lattice falls apart at sure cuts, mostly into words."""
+        return self._words.join_cut([text.encode() for text in texts], self._sure_cuts)
 
     def states_at(self, text: str, boundary: int) -> list[State]:
-        """List the pieces that can hold the character before a boundary, in an order that both sides agree on."""
-        starts = range(max(boundary - self.longest, 0), boundary)
-        return [(start, end) for start in starts for end, _ in self._pieces(text, start) if end >= boundary] or [(0, 0)]
+        """List, in order, the pieces that can hold the character before a boundary."""
+        origin = max(boundary - self.longest, 0)
+        near = self._pieces(text[origin : boundary + self.longest])
+        spans = ((origin + last + 1 - size, origin + last + 1) for last, (_, size, _) in near)
+        return sorted((start, end) for start, end in spans if start < boundary <= end) or [(0, 0)]
 
     def transfer_matrix(self, text: str, begin: int, stop: int) -> list[list[float]]:
         """Give the best score, up to a constant, from each state at ``begin`` to each state at ``stop``."""
@@ -81,37 +88,32 @@ class PieceLattice:
         if head == stop:
             return self._spell(_path_to(paths, last))
         closing = _path_to(self._sweep(text, (tail, tail), stop), last)
-        return self._spell(_best(paths[head])) + self.encode(text[head:tail]) + self._spell(closing)
+        return self._spell(_best(paths[head])) + self.encode([text[head:tail]])[0] + self._spell(closing)
 
-    def _whole(self, text: str) -> bytes:
+    def _whole(self, word: bytes) -> bytes:
+        text = word.decode()
         return self._spell(_best(self._sweep(text, (0, 0), len(text))[len(text)]))
 
     def _sweep(self, text: str, entry: State, stop: int) -> dict[int, list[tuple]]:
-        """Find the best path to each state at ``stop``, by its end, as ``(score, piece, path before it)``."""
-        paths = {entry[1]: [(0.0, text[entry[0] : entry[1]], None)]}
-        may_follow = self._may_follow if self._is_bpe else None
-        for start in range(entry[1], stop):
-            arrived = paths.pop(start, None)
-            if arrived:
-                for end, score in self._pieces(text, start):
-                    piece, best = text[start:end], None
-                    for path in arrived:
-                        if (best is None or path[0] > best[0]) and (not may_follow or may_follow(path[1], piece)):
-                            best = path
-                    if best:
-                        paths.setdefault(end, []).append((best[0] + score, piece, best))
+        """Find the best path to each piece that starts before ``stop``, by its end: ``(score, piece, path before)``."""
+        paths, first_end = {entry[1]: [(0.0, text[entry[0] : entry[1]], None)]}, entry[1] + 1
+        is_bpe, may_follow = self._is_bpe, self._may_follow
+        for last, (piece, size, score) in self._pieces(text[entry[1] : stop + self.longest]):
+            end = first_end + last
+            # A text has one BPE encoding, so no second path can end in the same place.
+            if is_bpe and end in paths or end - size >= stop or end - size not in paths:
+                continue
+            before = paths[end - size][0] if is_bpe else _best(paths[end - size])
+            if not is_bpe or may_follow(before[1], piece):
+                paths.setdefault(end, []).append((before[0] + score, piece, before))
         return paths
 
-    def _pieces(self, text: str, start: int) -> list[tuple[int, float]]:
-        scores = self._scores
-        found = [(start + 1, scores.get(text[start], self._unknown_score))]
-        for end in range(start + 2, len(text) + 1):
-            score = scores.get(text[start:end], False)
-            if score is False:
-                break
-            if score is not None:
-                found.append((end, score))
-        return found
+    def _pieces(self, text: str) -> Iterable[tuple[int, tuple[str, int, float]]]:
+        """Find all pieces in order of their last character, as its place and the piece, its size and its score."""
+        if self._alphabet.issuperset(text):
+            return self._finder.iter(text)
+        unknown = [(last, (one, 1, self._unknown_score)) for last, one in enumerate(text) if one not in self._alphabet]
+        return sorted([*self._finder.iter(text), *unknown], key=itemgetter(0))
 
     def _are_neighbours(self, before: str, piece: str) -> bool:
         if piece not in self._ids:
@@ -140,7 +142,7 @@ class PieceLattice:
 
 
 def _best(paths: list[tuple]) -> tuple:
-    return max(paths, key=lambda path: path[0])
+    return max(paths, key=itemgetter(0))
 
 
 def _path_to(paths: dict[int, list[tuple]], state: State) -> tuple:

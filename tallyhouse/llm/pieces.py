@@ -15,7 +15,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tallyhouse.llm.documents import carried, document_key, fields_of, packed, settle, unpacked, utf8
 from tallyhouse.llm.piece_lattice import PieceLattice
 from tallyhouse.llm.vocabularies import broadcast_vocabulary
-from tallyhouse.llm.workers import resident, row_function
+from tallyhouse.llm.workers import batch_function, concatenate, resident, row_function
 
 _SPACE = "▁"
 
@@ -38,15 +37,14 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 1 << 14)
     spark = docs.sparkSession
     model = broadcast_vocabulary(spark, model_path)
 
-    def sweep(text: bytes | None) -> tuple:
-        if text is None:
-            return (None,)
-        lattice = _lattice(model)
-        return (np.frombuffer(lattice.encode(lattice.normalize(text.decode(errors="replace"))), np.int32),)
+    def sweep(column: pa.Array) -> list[tuple]:
+        lattice, texts = _lattice(model), column.to_pylist()
+        encoded = lattice.encode([lattice.normalize((text or b"").decode(errors="replace")) for text in texts])
+        return [(None if text is None else np.frombuffer(ids, np.int32),) for text, ids in zip(texts, encoded)]
 
     rows = packed(docs, document_key(), "text").drop(carried("text"))
     is_giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
-    encode = row_function(spark, sweep, "struct<ids: array<int>>")
+    encode = batch_function(spark, sweep, "struct<ids: array<int>>")
     swept = rows.where(~is_giant).select("*", fields_of(encode(F.col("text").cast("binary"))))
     giants = rows.where(is_giant)
     scanned = giants.join(_scan(giants, model, chunk_chars), "doc")
@@ -137,7 +135,6 @@ class _Decoder:
         self._opens_with_prefix = np.array([has_prefix and piece.piece[0] == _SPACE for piece in model.pieces])
 
     def decode(self, ids: np.ndarray) -> str:
-        surfaces = pa.LargeListArray.from_arrays([0, len(ids)], self._surfaces.take(ids))
-        data = pc.binary_join(surfaces, pa.scalar(b"", pa.large_binary()))[0].as_py()
+        (data,) = concatenate(self._surfaces.take(ids), [0, len(ids)])
         skipped = len(ids) and int(self._opens_with_prefix[ids[self._is_visible[ids].argmax()]])
         return data[skipped:].decode(errors="replace")
