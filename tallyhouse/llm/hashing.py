@@ -1,10 +1,39 @@
 """64-bit fingerprints of words and of runs of words, the same on every machine."""
 
+from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
+# Words of up to this many bytes are hashed all at once, eight bytes at a time.
+_SHORT_WORD = 32
+
+
+def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Give the offsets at which the words between ASCII white space start, and those at which they end."""
+    is_space = np.frombuffer((b" " + text + b" ").translate(_IS_SPACE), bool)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    return edges[::2], edges[1::2]
+
+
+def hash_words(texts: Sequence[bytes]) -> list[np.ndarray]:
+    """Hash each word of each text."""
+    joined = b" ".join([*texts, b" " * 8])
+    starts, ends = word_spans(joined)
+    eight_bytes = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    hashes, unfinished = (ends - starts).astype(np.uint64) * seeds(1), np.arange(len(starts))
+    for done in range(0, _SHORT_WORD, 8):
+        places = starts[unfinished] + done
+        left = ends[unfinished] - places
+        own_bytes = eight_bytes[places] << (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+        hashes[unfinished] = scramble(hashes[unfinished] ^ own_bytes)
+        unfinished = unfinished[left > 8]
+    for word in unfinished.tolist():
+        hashes[word] = xxh3_64_intdigest(joined[starts[word] : ends[word]])
+    return np.split(hashes, np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts])))[:-1]
+
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """Hash each word."""

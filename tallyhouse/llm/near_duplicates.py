@@ -12,17 +12,19 @@ is never expanded into its pairs:
 Every link is confirmed on the full sets of 64-bit shingle hashes. No bucket is capped.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyhouse.llm.documents import document_key, fields_of, keyed_texts, settle, unpacked, utf8, with_findings
-from tallyhouse.llm.similarity_sketch import band_keys, bands_needed, shingle_set, sketch
-from tallyhouse.llm.workers import row_function
+from tallyhouse.llm.similarity_sketch import band_keys, bands_needed, shingle_sets, sketch
+from tallyhouse.llm.workers import batch_function
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join, narrow_to, split_by_keys, tiled_join
 
@@ -74,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     layout = "struct<digest: binary, n_shingles: bigint, buckets: array<bigint>>"
-    summarize = row_function(docs.sparkSession, partial(_summary, similarity=similarity), layout)
+    summarize = batch_function(docs.sparkSession, partial(_summaries, similarity=similarity), layout)
     sketches = settle(docs.select("doc_id", document_key(), fields_of(summarize(utf8(F.col("text"))))))
     equal_sets = sketches.where("n_shingles > 0").groupBy("digest")
     folded = equal_sets.agg(F.min(F.struct("doc", "doc_id")).alias("first"), F.first("buckets").alias("buckets"))
@@ -111,7 +113,7 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     wanted = settle(nodes.select("first.doc", "node"))
     texts = split_by_keys(keyed_texts(docs), wanted, ["doc"])[0].dropDuplicates(["doc"]).join(wanted, "doc")
     layout = "struct<shingles: array<bigint>, bitmap: array<bigint>>"
-    expand = row_function(docs.sparkSession, partial(_set_and_bitmap, width=width), layout)
+    expand = batch_function(docs.sparkSession, partial(_sets_and_bitmaps, width=width), layout)
     return settle(texts.select("node", fields_of(expand("text"))))
 
 
@@ -188,16 +190,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     return measured.where(similarity.reached(*map(F.col, measured.columns[-3:]))).select(*pairs.columns)
 
 
-def _summary(text: bytes, similarity: Similarity) -> tuple:
-    shingles = shingle_set(text, similarity.shingle_words)
-    if not len(shingles):
-        return b"", 0, None
-    bands = bands_needed(similarity.percent / 100, similarity.band_rows, similarity.miss_chance)
-    keys = band_keys(sketch(shingles, bands * similarity.band_rows), similarity.band_rows)
-    return xxh3_128_digest(shingles.tobytes()), len(shingles), keys.view(np.int64)
+def _summaries(texts: pa.Array, similarity: Similarity) -> Iterator[tuple]:
+    bins = similarity.band_rows * bands_needed(similarity.percent / 100, similarity.band_rows, similarity.miss_chance)
+    for shingles in shingle_sets(texts.to_pylist(), similarity.shingle_words):
+        keys = band_keys(sketch(shingles, bins), similarity.band_rows).view(np.int64) if len(shingles) else None
+        yield xxh3_128_digest(shingles.tobytes()), len(shingles), keys
 
 
-def _set_and_bitmap(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
-    shingles = shingle_set(text, width).view(np.int64)
-    parities = np.bincount((shingles >> 32) % (64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS) & 1
-    return shingles, np.packbits(parities).view(np.int64)
+def _sets_and_bitmaps(texts: pa.Array, width: int) -> Iterator[tuple]:
+    for hashes in shingle_sets(texts.to_pylist(), width):
+        shingles = hashes.view(np.int64)
+        parities = np.bincount((shingles >> 32) % (64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS) & 1
+        yield shingles, np.packbits(parities).view(np.int64)

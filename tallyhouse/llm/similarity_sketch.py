@@ -10,20 +10,21 @@ obeys the same Chernoff bounds as with ``t`` independent MinHash values.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
-from tallyhouse.llm.hashing import scramble, seeds, window_hashes, word_hashes
+from tallyhouse.llm.hashing import hash_words, scramble, seeds, window_hashes
 
 _VALUE_BITS = 48
 _EMPTY = np.iinfo(np.uint64).max
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """Give the sorted hashes of the distinct runs of ``width`` words, A-Z in lower case. Fewer words are one run."""
-    words = text.lower().split()
-    hashes = np.sort(window_hashes(word_hashes(words), min(width, len(words))))
-    return np.concatenate((hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]))
+def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
+    """Give each text's distinct runs of ``width`` words as sorted hashes, A-Z in lower case. Fewer are one run."""
+    for words in hash_words([text.lower() for text in texts]):
+        hashes = np.sort(window_hashes(words, min(width, len(words))))
+        yield np.concatenate((hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]))
 
 
 def sketch(elements: np.ndarray, bins: int) -> np.ndarray:
