@@ -17,13 +17,14 @@ _DELIVERED_DOCUMENT = {**PRODUCT_CATALOG.columns, "reviews": f"array<struct<{ddl
 def read_catalog(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
     """Read files that each hold one JSON array of documents or, with ``json_lines``, one document per line.
 
-    Malformed JSON is an error, so no document is lost unnoticed. Documents without a ``doc_no`` are
-    numbered in file order, after the highest one given.
+    Malformed JSON is an error, and so is anything after the array or the line's document, so none is lost
+    unnoticed. Documents without a ``doc_no`` are numbered in file order, after the highest one given.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The catalog {path} is absent.")
-    reader = spark.read.schema(ddl(_DELIVERED_DOCUMENT)).options(multiLine=not json_lines, mode="FAILFAST")
-    documents = number_in_file_order(reader.json(path), "_index")
+    texts = spark.read.text(path, wholetext=not json_lines).select("value", "_metadata")
+    parsed = texts.select(F.inline(_all_documents(F.col("value"), json_lines)), "_metadata")
+    documents = number_in_file_order(parsed, "_index")
     highest = documents.agg(F.max("doc_no")).first()[0] or 0
     completed = {
         "doc_no": F.coalesce("doc_no", F.col("_index") + highest + 1),
@@ -32,6 +33,29 @@ def read_catalog(spark: SparkSession, path: str, json_lines: bool = False) -> Da
     return PRODUCT_CATALOG.conform(documents.withColumns(completed))
 
 
+def write_catalog(documents: DataFrame, path: str, documents_per_file: int = 1000) -> None:
+    """Export documents to a new folder as JSON arrays, in ``doc_no`` order, that ``read_catalog`` restores exactly."""
+    text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    in_order = F.sort_array(F.collect_list(F.struct("doc_no", text.alias("text"))))["text"]
+    array = F.concat(F.lit("[\n"), F.array_join(in_order, ",\n"), F.lit("\n]"))
+    arrays = documents.groupBy(F.floor(F.col("doc_no") / documents_per_file)).agg(array.alias("value"))
+    arrays.select("value").write.option("maxRecordsPerFile", 1).text(path)
+
+
+def _all_documents(text: Column, is_line: bool) -> Column:
+    # The parser stops after one value. Put inside an object, the text is known to be read if the last field is.
+    opening, closing = ('{"documents": [', '], "end": 1}') if is_line else ('{"documents": ', ', "end": 1}')
+    wrapped = F.concat(F.lit(opening), F.ltrim(text, F.lit("\ufeff")), F.lit(closing))
+    layout = f"documents array<struct<{ddl(_DELIVERED_DOCUMENT)}>>, end int"
+    complaint = F.concat("_metadata.file_path", F.lit(" is malformed: it holds more than documents."))
+
+    def checked(whole: Column) -> Column:
+        is_complete = whole["end"].isNotNull() & F.forall(whole["documents"], lambda document: document.isNotNull())
+        return F.when(is_complete, whole["documents"]).otherwise(F.raise_error(complaint))
+
+    return F.transform(F.array(F.from_json(wrapped, layout, {"mode": "FAILFAST"})), checked)[0]
+
+
 def _standard_review(review: Column) -> Column:
     fields = (
         F.coalesce(review[name], review[REVIEW_ALIASES.get(name, name)]).alias(name) for name in REVIEW_COLUMNS

@@ -5,8 +5,10 @@ a folder of many files. A feed that is known to have none can be read with ``mul
 even a single huge file.
 """
 
+import re
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,10 @@ from tallyhouse.schemas import Table, ddl, text_columns
 from tallyhouse.sources.file_order import number_in_file_order
 from tallyhouse.sources.tables import RAW_TABLES, Feeds
 
-CSV_OPTIONS = {"escape": '"', "encoding": "UTF-8"}
+CSV_OPTIONS = {"escape": '"', "encoding": "UTF-8", "unescapedQuoteHandling": "RAISE_ERROR"}
+
+# An odd number of quotes in a row opens or closes a field, or is a stray inside an unquoted one.
+_ODD_QUOTES = r'(?<!")(?:"")*+"(?!")'
 
 
 def read_feed(spark: SparkSession, path: str, fields: Sequence[str], multi_line: bool = True) -> DataFrame:
@@ -26,22 +31,28 @@ def read_feed(spark: SparkSession, path: str, fields: Sequence[str], multi_line:
 
     Fields are found by name. Missing-value tokens and the end of a short record become null, and all other
     text stays as it is. It is an error if the feed is absent, if its header lacks a field, if its files have
-    different headers, or if a record has more values than the header has names.
+    different headers, if a record has more values than the header has names, or if a quote is left open.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The feed {path} is absent.")
     reader = spark.read.options(**CSV_OPTIONS, header=True, multiLine=multi_line)
-    header = reader.csv(path).columns
+    header, by_line_end = side_by_side(spark, lambda: reader.csv(path).columns, lambda: _inspect_files(spark, path))
     lacking = [name for name in fields if name not in header]
     if lacking:
         raise ValueError(f"The header of {path} lacks {', '.join(lacking)}.")
     schema = ddl(text_columns(*header, "_irregular"))
-    records = reader.options(enforceSchema=False, columnNameOfCorruptRecord="_irregular").schema(schema).csv(path)
+    reader = reader.options(enforceSchema=False, columnNameOfCorruptRecord="_irregular").schema(schema)
+    # Left to detect the line end, the parser would also rewrite it inside quoted fields.
+    parts = [
+        reader.option("lineSep", line_end).csv(paths if len(by_line_end) > 1 else path).select("*", "_metadata")
+        for line_end, paths in by_line_end.items()
+    ]
+    records = reduce(DataFrame.union, parts)
     # Parsed again under the same schema, an irregular record fills the last column only if it is too long.
     surplus = F.from_csv("_irregular", schema, CSV_OPTIONS)["_irregular"]
     complaint = F.concat(F.lit(f"A record of {path} has too many fields: "), "_irregular")
     checked = records.where(F.assert_true(surplus.isNull(), complaint).isNull())
-    return null_missing(number_in_file_order(checked.select(*fields), "row_index"), fields)
+    return null_missing(number_in_file_order(checked.select(*fields, "_metadata"), "row_index"), fields)
 
 
 def read_csv_feeds(spark: SparkSession, feed_dir: str, multi_line: bool = True) -> Feeds:
@@ -59,3 +70,28 @@ def read_csv_feeds(spark: SparkSession, feed_dir: str, multi_line: bool = True)
         return read_feed(spark, paths[table.name], fields, multi_line).withColumn("row_no", F.col("row_index"))
 
     return Feeds(*side_by_side(spark, *(partial(read, table) for table in RAW_TABLES)))
+
+
+def _inspect_files(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """List the files by the line end of their header, and fail if one ends inside a quoted field.
+
+    That is so if its last odd run of quotes starts a field and either has text after it or lacks a partner.
+    """
+    line, place = F.col("value"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", line, place.alias("place"))
+    per_file = lines.groupBy("file_path").agg(
+        F.min_by(line, "place").alias("header"),
+        F.max_by(line, F.when(line.rlike(_ODD_QUOTES), F.col("place"))).alias("last"),
+        F.sum(F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
+    )
+    before, after = (F.regexp_extract("last", f"(?s)^(.*){_ODD_QUOTES}(.*)", group) for group in (1, 2))
+    is_open = before.rlike(r"(?:^|[,\r])\z") & (after.rlike(r"^[ \t]*+[^,\r]") | (F.col("quotes") % 2 == 1))
+    header = F.col("header")
+    line_end = F.when(header.rlike(r"\r(?!\z)"), "\r").when(header.endswith("\r"), "\r\n").otherwise("\n")
+    by_line_end = {}
+    # One row per file, like the listing that Spark holds to plan the scan.
+    for file, ends_open, ending in per_file.select("file_path", is_open, line_end).collect():
+        if ends_open:
+            raise ValueError(f"A quote in {file} is never closed.")
+        by_line_end.setdefault(ending, []).append(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(file)))
+    return by_line_end

@@ -3,25 +3,24 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.runtime.scratch import materialize
 
 
 def number_in_file_order(records: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name``: each record's place from 0, by file name and then within its file.
+    """Replace the column ``_metadata`` by ``name``: each record's place from 0, by file name and then in its file.
 
-    ``records`` comes straight from a file reader. The text is parsed once, and only one count per file split
+    ``records`` come straight from file readers. The text is parsed once, and only one count per file split
     is sorted; the records themselves stay where they are.
     """
     # The path is a URI. It is decoded so that files sort by their real names; a plus sign in it is no space.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     split = {"_file": path, "_offset": F.col("_metadata.file_block_start")}
     place = {"_source": F.lit(name), **split, "_record": F.monotonically_increasing_id()}
-    located = materialize(records.withColumns(place))
+    located = materialize(records.withColumns(place).drop("_metadata"))
     sizes = located.groupBy("_source", *split).agg(F.min("_record").alias("first"), F.count("*").alias("size"))
-    # One row per file split, so this window is no longer than the list of splits that Spark itself plans with.
-    # It is one group on purpose; the constant key only spares the log Spark's warning about that.
+    # One row per file split, so the window and the broadcast are no longer than the list that Spark plans with.
+    # The window is one group on purpose; the constant key only spares the log Spark's warning about that.
     through = F.sum("size").over(Window.partitionBy("_source").orderBy(*split))
-    shifts = materialize(sizes.select(*split, (through - F.col("size") - F.col("first")).alias("_shift")))
-    shifted = lookup_join(located, shifts, list(split), spread_by="_record")
-    return shifted.select((F.col("_record") + F.col("_shift")).alias(name), *records.columns)
+    shifts = sizes.select(*split, (through - F.col("size") - F.col("first")).alias("_shift"))
+    shifted = located.join(F.broadcast(shifts), list(split))
+    return shifted.select((F.col("_record") + F.col("_shift")).alias(name), *records.drop("_metadata").columns)

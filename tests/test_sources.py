@@ -37,6 +37,21 @@ def test_fields_are_found_by_name_in_a_spreadsheet_export(spark, tmp_path):
     assert tuples(read_feed(spark, str(tmp_path), ["a", "b"])) == [(0, "2", "1"), (1, None, "3")]
 
 
+def test_quoted_line_breaks_survive_whatever_ends_the_lines_of_each_file(spark, tmp_path):
+    endings = {"1 dos.csv": b"\r\n", "2.csv": b"\n", "3.csv": b"\r\n"}
+    for name, ending in endings.items():
+        (tmp_path / name).write_bytes(ending.join([b"a,b", b'"x\r\ny","p\nq\r"', b'5" nail,"ends,"', b""]))
+    expected = [("x\r\ny", "p\nq\r"), ('5" nail', "ends,")] * 3
+    assert tuples(read_feed(spark, str(tmp_path), ["a", "b"])) == [(index, *row) for index, row in enumerate(expected)]
+
+
+@pytest.mark.parametrize("records", [b'1,"x\n2,y\n3,z\n', b'1,"\n2,y\n', b'1,"x\n2,"y"\n', b'"1","cut sh'])
+def test_an_unclosed_quote_is_an_error(spark, tmp_path, records):
+    (tmp_path / "feed.csv").write_bytes(b"a,b\n" + records)
+    with pytest.raises(Exception, match="never closed|Unescaped quote"):
+        read_feed(spark, str(tmp_path), ["a", "b"])
+
+
 def test_an_absent_feed_or_column_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_feed(spark, str(tmp_path / "absent.csv"), ["a"])
@@ -84,3 +99,9 @@ def test_malformed_json_is_an_error(spark, tmp_path, text):
     (tmp_path / "catalog.json").write_text(text)
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_catalog(spark, str(tmp_path))
+
+
+def test_a_line_with_two_documents_is_an_error(spark, tmp_path):
+    (tmp_path / "catalog.json").write_text('{"name": "a"} {"name": "b"}\n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_catalog(spark, str(tmp_path), json_lines=True)
