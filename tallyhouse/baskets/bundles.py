@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.baskets.contents import MEMBERSHIP, product_support
 from tallyhouse.baskets.pairs import PAIR, frequent_pairs
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, tiled_join
 from tallyhouse.runtime.scratch import materialize
 
 
@@ -25,7 +25,7 @@ def frequent_sets(
     """List the sets of two to ``max_size`` products that reach both a number and a share of the baskets."""
     all_baskets = contents.select("order_id").distinct().count()
     threshold = max(min_baskets, math.ceil(min_share * all_baskets))
-    pairs = materialize(_rarer_first(frequent_pairs(contents, threshold), product_support(contents)))
+    pairs = materialize(_rarer_first(materialize(frequent_pairs(contents, threshold)), product_support(contents)))
     levels = [pairs]
     occurrences = None
     for size in range(3, max_size + 1):
@@ -49,8 +49,9 @@ def frequent_sets(
 
 
 def _rarer_first(pairs: DataFrame, support: DataFrame) -> DataFrame:
-    for side in PAIR:
-        pairs = pairs.join(support.toDF(side, f"with_{side}"), side)
+    census = pairs
+    for side, other in (PAIR, reversed(PAIR)):
+        pairs = lookup_join(pairs, support.toDF(side, f"with_{side}"), [side], spread_by=other, census=census)
     in_order = F.col("with_product_a") <= F.col("with_product_b")
     items = F.when(in_order, F.array(*PAIR)).otherwise(F.array(*reversed(PAIR)))
     return pairs.select(items.alias("items"), "baskets")
@@ -58,7 +59,7 @@ def _rarer_first(pairs: DataFrame, support: DataFrame) -> DataFrame:
 
 def _candidates(frequent: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     steps = pairs.select(F.col("items")[0].alias("last"), F.col("items")[1].alias("next"))
-    grown = frequent.withColumn("last", F.element_at("items", -1)).join(steps, "last")
+    grown = tiled_join(frequent.withColumn("last", F.element_at("items", -1)), steps, ["last"], "items", "next")
     candidates = grown.select(F.array_append("items", F.col("next")).alias("items"))
     known = frequent.select(F.col("items").alias("subset"))
     for left_out in range(size - 1):

@@ -5,15 +5,19 @@ what all members of its baskets give, less what it gave itself. An iteration sen
 back, and costs as much as the order lines, where the links would grow with the square of a basket's size.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.baskets.contents import MEMBERSHIP, SMALL_BASKET, largest_baskets
+from tallyhouse.baskets.contents import SMALL_BASKET
 from tallyhouse.operators.joins import SaltedRows, lookup_join, tiled_join
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.runtime.scratch import materialize
 
 ITERATIONS_PER_CHECKPOINT = 4
+# Neighbours are counted in three classes of baskets: those larger than each of these sizes.
+SIZE_CLASSES = {"huge": 400, "large": SMALL_BASKET, "small": 1}
 
 
 def copurchase_rank(contents: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -58,34 +62,31 @@ def page_rank(shared: DataFrame, iterations: int, damping: float) -> DataFrame:
 def neighbour_counts(shared: DataFrame) -> DataFrame:
     """Count exactly the distinct products that each product shares a basket with.
 
-    A product's largest basket is counted by its size. Only the partners from its other baskets are listed,
-    and count if that largest basket does not hold them too.
+    Products that lie in exactly the same huge baskets have the same partners there, so they are counted as one
+    group, and only groups are paired. The same is done for each smaller class of baskets with finer groups, leaving
+    out the pairs that a larger class has counted. Two overlapping wholesale orders thus make three groups.
     """
-    anchors = materialize(largest_baskets(shared, 1))
-    as_partners = shared.withColumnRenamed("product_id", "partner")
-    others = shared.join(anchors, MEMBERSHIP, "anti").select(*MEMBERSHIP)
-    anchored = materialize(
-        lookup_join(
-            others,
-            anchors.select("product_id", F.col("order_id").alias("anchor")),
-            ["product_id"],
-            "left",
-            spread_by="order_id",
-            census=shared,
-        )
-    )
-    partners = materialize(
-        tiled_join(anchored, as_partners.select("order_id", "partner"), ["order_id"], "product_id", "partner")
-        .where("product_id != partner")
-        .select("product_id", "anchor", "partner")
-        .distinct()
-    )
-    in_large_baskets = as_partners.where(F.col("basket_size") > SMALL_BASKET)
-    in_anchor = in_large_baskets.select(F.col("order_id").alias("anchor"), "partner")
-    beyond = lookup_join(partners, in_anchor, ["anchor", "partner"], "anti", spread_by="product_id")
-    counted = anchors.select("product_id", (F.col("basket_size") - 1).alias("partners"))
-    return (
-        counted.union(beyond.select("product_id", F.lit(1)))
-        .groupBy("product_id")
-        .agg(F.sum("partners").alias("neighbours"))
-    )
+    size = F.col("basket_size")
+
+    def signature(floor: int) -> Column:
+        return F.struct(*(F.bit_xor(F.when(size > floor, F.xxhash64(F.lit(seed), "order_id"))) for seed in (1, 2)))
+
+    signatures = (signature(floor).alias(name) for name, floor in SIZE_CLASSES.items())
+    products = materialize(shared.groupBy("product_id").agg(*signatures))
+    members = lookup_join(shared, products, ["product_id"], spread_by="order_id")
+    size_class = F.coalesce(*(F.when(size > floor, name) for name, floor in SIZE_CLASSES.items()))
+    counted, totals = {}, []
+    for name in SIZE_CLASSES:
+        groups, others = [*counted, name], [f"other_{group}" for group in (*counted, name)]
+        present = materialize(members.where(size_class == name).select("order_id", *groups).distinct())
+        met = tiled_join(present, present.toDF("order_id", *others), ["order_id"], name, others[-1])
+        pairs = fresh = materialize(met.drop("order_id").distinct())
+        for larger, earlier in counted.items():
+            fresh = lookup_join(fresh, earlier, [larger, f"other_{larger}"], "anti", spread_by=name, census=pairs)
+        counted[name] = pairs
+        sizes = products.groupBy(F.col(name).alias(others[-1])).count()
+        partners = lookup_join(fresh, sizes, others[-1:], spread_by=name, census=pairs).groupBy(name)
+        per_group = partners.agg(F.sum("count").alias("count"))
+        totals.append(lookup_join(products, per_group, [name], spread_by="product_id").select("product_id", "count"))
+    # Every product was counted once as its own partner.
+    return reduce(DataFrame.union, totals).groupBy("product_id").agg((F.sum("count") - 1).alias("neighbours"))

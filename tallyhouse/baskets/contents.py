@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedupe import top_per_group
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.runtime.scratch import materialize
 
@@ -22,9 +21,3 @@ def basket_contents(order_items: DataFrame) -> DataFrame:
 def product_support(contents: DataFrame) -> DataFrame:
     """Count the baskets that hold each product, as ``support``."""
     return contents.groupBy("product_id").agg(F.count("*").alias("support"))
-
-
-def largest_baskets(contents: DataFrame, count: int) -> DataFrame:
-    """Keep, for each product, up to ``count`` of its largest baskets that are not small."""
-    large = contents.where(F.col("basket_size") > SMALL_BASKET)
-    return top_per_group(large, ["product_id"], [F.desc("basket_size"), "order_id"], count).drop("place")

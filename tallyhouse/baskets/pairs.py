@@ -1,37 +1,45 @@
 """Pairs of products that share several baskets, counted exactly without pairing up huge baskets.
 
 Two products that share n baskets share one that is not among the n - 1 largest baskets of either. So each
-product's largest baskets are set aside while candidates are found, and are then only probed for those
-candidates. A wholesale order that holds the entire range yields no pairs of its own.
+product's largest baskets are set aside while candidates are found, and large baskets are then only probed for
+those candidates. Wholesale orders yield no pairs of their own unless they alone reach the threshold.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.baskets.contents import MEMBERSHIP, SMALL_BASKET, largest_baskets, product_support
+from tallyhouse.baskets.contents import MEMBERSHIP, SMALL_BASKET, product_support
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.joins import lookup_join, tiled_join
+from tallyhouse.operators.ordering import scan, sum_so_far
 from tallyhouse.runtime.scratch import materialize
 
 PAIR = ["product_a", "product_b"]
-# The most baskets set aside per product. Its other baskets take part in finding candidates, so none is lost.
-MAX_SET_ASIDE = 16
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     """List the pairs, with ``product_a`` the smaller id, that share at least ``min_baskets`` ``baskets``."""
-    frequent = product_support(contents).where(F.col("support") >= min_baskets).select("product_id")
+    is_large = F.col("basket_size") > SMALL_BASKET
+    support = contents.groupBy("product_id").agg(F.count("*").alias("support"), F.count_if(is_large).alias("large"))
+    frequent = materialize(support.where(F.col("support") >= min_baskets).drop("support"))
     members = lookup_join(contents.where("basket_size > 1"), frequent, ["product_id"], "semi", spread_by="order_id")
-    set_aside = materialize(largest_baskets(members, min(min_baskets - 1, MAX_SET_ASIDE)))
-    searched = materialize(members.join(set_aside, MEMBERSHIP, "anti").select(*MEMBERSHIP))
-    sides = (searched.withColumnRenamed("product_id", side) for side in PAIR)
-    candidates = materialize(
-        tiled_join(*sides, ["order_id"], *PAIR)
+    by_size = [F.desc("basket_size"), "order_id"]
+    large = materialize(scan(members.where(is_large), ["product_id"], by_size, place=sum_so_far(F.lit(1))))
+    beyond_largest = large.where(F.col("place") >= min_baskets).drop("place")
+    searched = materialize(members.where(~is_large).unionByName(beyond_largest))
+    one, other = (searched.withColumnRenamed("product_id", side) for side in PAIR)
+    candidates = (
+        tiled_join(one, other.drop("basket_size"), ["order_id"], *PAIR)
         .where("product_a < product_b")
         .groupBy(*PAIR)
-        .agg(F.count("*").alias("baskets"))
+        .agg(F.count_if(~is_large).alias("baskets"))
     )
-    return _add_set_aside(candidates, set_aside, contents, min_baskets).where(F.col("baskets") >= min_baskets)
+    for side, partner in (PAIR, reversed(PAIR)):
+        census = searched.withColumnRenamed("product_id", side)
+        candidates = lookup_join(candidates, frequent.toDF(side, f"large_{side}"), [side], spread_by=partner, census=census)
+    hopeful = materialize(candidates.where(f"baskets + least(large_product_a, large_product_b) >= {min_baskets}"))
+    counted = hopeful.select(*PAIR, "baskets").union(_shared_large_baskets(hopeful, large.select(*MEMBERSHIP)))
+    return counted.groupBy(*PAIR).agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
 
 def products_bought_together(contents: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -51,23 +59,10 @@ def products_bought_together(contents: DataFrame, min_baskets: int = 3) -> DataF
     )
 
 
-def _add_set_aside(candidates: DataFrame, set_aside: DataFrame, contents: DataFrame, min_baskets: int) -> DataFrame:
-    """Complete each candidate's count: a basket set aside by one product counts if it holds the other."""
-    # Each list has MAX_SET_ASIDE entries at most.
-    lists = set_aside.groupBy("product_id").agg(F.collect_list("order_id"))
-    listed = candidates
-    for side, other in (PAIR, reversed(PAIR)):
-        own = f"set_aside_by_{side}"
-        listed = lookup_join(listed, lists.toDF(side, own), [side], "left", spread_by=other, census=candidates)
-        listed = listed.withColumn(own, F.coalesce(own, F.array()))
-    of_a, of_b = (F.col(f"set_aside_by_{side}") for side in PAIR)
-    unsearched = F.array_union(of_a, of_b)
-    sought = F.when(F.array_contains(of_a, F.col("order_id")), F.col("product_b")).otherwise(F.col("product_a"))
-    probes = materialize(
-        listed.where(F.col("baskets") + F.size(unsearched) >= min_baskets)
-        .withColumn("order_id", F.explode_outer(unsearched))
-        .select(*PAIR, "baskets", "order_id", sought.alias("product_id"), F.xxhash64(*PAIR).alias("pair"))
-    )
-    large = contents.where(F.col("basket_size") > SMALL_BASKET)
-    answered = lookup_join(probes, large, MEMBERSHIP, "left", spread_by="pair")
-    return answered.groupBy(*PAIR).agg((F.max("baskets") + F.count("basket_size")).alias("baskets"))
+def _shared_large_baskets(candidates: DataFrame, large: DataFrame) -> DataFrame:
+    """Give a row per candidate and large basket that holds it, going through those of the product that has fewer."""
+    rarer = F.when(F.col("large_product_a") <= F.col("large_product_b"), F.array(*PAIR)).otherwise(F.array(*PAIR[::-1]))
+    sought = candidates.select(*PAIR, rarer[0].alias("product_id"), rarer[1].alias("partner"))
+    probes = materialize(tiled_join(sought, large, ["product_id"], "partner", "order_id"))
+    found = lookup_join(probes, large.toDF("order_id", "partner"), ["order_id", "partner"], "semi", spread_by="product_id")
+    return found.select(*PAIR, F.lit(1))

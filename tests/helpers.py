@@ -1,6 +1,7 @@
 """Short ways to build small tables and to look at results."""
 
 import csv
+import uuid
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -43,6 +44,20 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark, action):
+    """Run ``action`` and count the rows that its shuffles wrote."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

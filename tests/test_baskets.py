@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.baskets.bundles import frequent_sets
-from tallyhouse.baskets.centrality import copurchase_rank
+from tallyhouse.baskets.centrality import copurchase_rank, neighbour_counts
 from tallyhouse.baskets.contents import basket_contents
 from tallyhouse.baskets.pairs import products_bought_together
-from tests.helpers import frame, tuples
+from tests.helpers import frame, shuffled_rows, tuples
 
 RANGE = 50_000
 
@@ -33,3 +33,19 @@ def test_the_huge_basket_links_all_its_products(contents):
     assert [ranks[product].neighbours for product in (0, 1, RANGE)] == [RANGE - 1, RANGE, 3]
     assert -1 not in ranks and ranks[1].score > ranks[0].score > ranks[RANGE].score
     assert sum(row.score for row in ranks.values()) == pytest.approx(1)
+
+
+def test_overlapping_huge_baskets_cost_linear_work(spark):
+    lines = spark.range(2 * RANGE).selectExpr(f"id div {RANGE} AS order_id", f"id % {RANGE} + 1000 * order_id product_id")
+    contents, found = basket_contents(lines), []
+    moved = shuffled_rows(spark, lambda: found.extend(tuples(neighbour_counts(contents).groupBy("neighbours").count())))
+    assert found == [(RANGE - 1, 2000), (RANGE + 999, RANGE - 1000)] and moved < 10 * RANGE
+
+
+def test_many_huge_baskets_below_the_threshold_cost_linear_work(spark):
+    wholesale = spark.range(20 * RANGE).selectExpr(f"id div {RANGE} AS order_id", f"id % {RANGE} AS product_id")
+    alone = spark.range(RANGE).selectExpr("id + 100", "id")
+    contents = basket_contents(wholesale.union(alone).union(frame(spark, "a long, b long", [(99, 1), (99, 2)])))
+    found = []
+    moved = shuffled_rows(spark, lambda: found.extend(tuples(frequent_sets(contents, 21, 0), "products", "baskets")))
+    assert found == [("1,2", 21)] and moved < 5 * 20 * RANGE
