@@ -1,9 +1,9 @@
 """Matching feed customers to stored ones despite typos and changed emails or phones.
 
-A stored customer is a candidate for a feed row if they share a fingerprint that no other stored customer has.
-A filler phone or a common name thus identifies nobody by itself, but does in combination with other fields.
-Candidates are then weighed field by field, in the manner of Fellegi and Sunter (1969). A row that finds no
-match, yet has a telling fingerprint in common with several stored customers, is left for review.
+The stored customers who share a fingerprint with a feed row form a block, and all of them are weighed field by
+field, in the manner of Fellegi and Sunter (1969). The block of a filler phone or a common name is too large for
+that, and is reached through the finer fingerprints that add other fields or their typo-free ends. A row that
+finds no match, yet lies in a block that is too large although its fields suffice for one, is left for review.
 """
 
 from typing import NamedTuple
@@ -43,8 +43,12 @@ EVIDENCE = {
     "city": Weights(1.0, 0.5, -0.5, typos=1),
 }
 MATCH_SCORE = 7.5
+LARGEST_BLOCK = 32
 
-# The combinations of fields that serve as fingerprints. A single typo spares one of a name's two ends.
+# How many characters make an end of each field. A single typo spares one of the two ends.
+_END_LENGTHS = {"first_name": 2, "last_name": 2, "email": 4, "phone": 5}
+_ENDS = ("start", "end")
+# The combinations of fields, and of their ends, that serve as fingerprints.
 _FINGERPRINTS = (
     ("email",),
     ("email", "first_name", "last_name"),
@@ -61,6 +65,11 @@ _FINGERPRINTS = (
     ("first_name_start", "last_name", "registration_date"),
     ("first_name_end", "last_name", "registration_date"),
     ("last_name", "city", "registration_date"),
+    ("first_name", "city", "registration_date"),
+    ("phone", "registration_date"),
+    *(("phone", f"{field}_{end}") for field in ("email", *NAME_COLUMNS) for end in _ENDS),
+    *(("first_name", "last_name", f"{field}_{end}") for field in ("email", "phone") for end in _ENDS),
+    *((name, f"phone_{end}", f"email_{other}") for name in NAME_COLUMNS for end in _ENDS for other in _ENDS),
 )
 
 
@@ -101,23 +110,28 @@ def _comparable(customers: DataFrame, row_id: str) -> DataFrame:
 def _fingerprints(customers: DataFrame, row_id: str) -> DataFrame:
     parts = {name: F.col("loose")[name] for name in FIELDS}
     parts["mailbox"] = F.substring_index(parts["email"], "@", 1)
-    for name in NAME_COLUMNS:
-        parts[f"{name}_start"], parts[f"{name}_end"] = F.left(parts[name], F.lit(2)), F.right(parts[name], F.lit(2))
+    worth = {name: weights.equal for name, weights in EVIDENCE.items()}
+    cores = parts | {"email": parts["mailbox"], "phone": F.substring_index(parts["phone"], "-", -1)}
+    for name, length in _END_LENGTHS.items():
+        for end, take in zip(_ENDS, (F.left, F.right)):
+            parts[f"{name}_{end}"], worth[f"{name}_{end}"] = take(cores[name], F.lit(length)), EVIDENCE[name].close
     prints = []
     for number, names in enumerate(_FINGERPRINTS):
         values = [parts[name] for name in names]
-        telling = sum(EVIDENCE[name].equal for name in names if name in EVIDENCE) >= MATCH_SCORE
+        telling = sum(worth.get(name, 0) for name in names) >= MATCH_SCORE
         hashed = F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(number), *values))
         prints.append(F.struct(hashed.alias("print"), F.lit(telling).alias("telling")))
     return require_values(customers.select(row_id, F.inline(F.array(*prints))), ["print"])
 
 
 def _candidates(feed: DataFrame, known: DataFrame) -> DataFrame:
-    """Pair feed rows with the owners of their fingerprints; null stands for the many owners of a telling one."""
-    sole_owner = F.when(F.count("*") == 1, F.min("customer_id")).alias("customer_id")
-    owners = _fingerprints(known, "customer_id").groupBy("print", "telling").agg(sole_owner)
-    usable = materialize(owners.where(F.col("customer_id").isNotNull() | F.col("telling")).drop("telling"))
-    found = lookup_join(_fingerprints(feed, "row_no"), usable, ["print"], spread_by="row_no")
+    """Pair feed rows with all members of their blocks; null stands for those of a telling one that is too large."""
+    members = _fingerprints(known, "customer_id")
+    crowded = materialize(members.groupBy("print", "telling").count().where(F.col("count") > LARGEST_BLOCK))
+    listed = lookup_join(members, crowded, ["print"], "anti", spread_by="customer_id", census=crowded, weight="count")
+    unlisted = crowded.where("telling").select("print", F.lit(None))
+    blocks = materialize(listed.select("print", "customer_id").union(unlisted))
+    found = lookup_join(_fingerprints(feed, "row_no"), blocks, ["print"], spread_by="row_no")
     return found.select("row_no", "customer_id").distinct()
 
 

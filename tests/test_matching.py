@@ -81,6 +81,15 @@ def test_two_equally_good_customers_are_left_for_review(spark):
     assert tuples(matched, "decision", "customer_id") == [("review", None)]
 
 
+@pytest.mark.parametrize("namesakes", [1, 200])
+def test_namesakes_do_not_hide_a_match_with_typos_in_email_and_phone(spark, namesakes):
+    stored = [(n, "Tara", "Menon", f"other{n}@example.com", f"+91-8{n:09d}", "Pune", None) for n in range(namesakes)]
+    stored.append((999, "Tara", "Menon", "tara.menon@example.com", "+91-9000012345", "Pune", None))
+    arriving = feed(spark, CUSTOMERS_RAW, [("A", "Tara", "Menon", "tra.menon@example.com", "9000012845", "Pune", None)])
+    matched = match_customers(arriving, frame(spark, SHOP_CUSTOMERS, stored))
+    assert tuples(matched, "decision", "customer_id", "match_score") == [("match", 999, 12)]
+
+
 def test_garbled_customers_are_found_and_held_out_ones_are_not(spark, medium_dir):
     stored = read_table(spark, medium_dir, SHOP_CUSTOMERS)
     people, draw, garbled = stored.orderBy("customer_id").collect(), random.Random(5), []
