@@ -1,10 +1,12 @@
 """Products to suggest to each customer, without scoring every product for every customer.
 
-A product's score is its share of all purchases plus the strength of its links to what the customer has
-bought. Among products without such a link the most popular score highest, so the linked products and the head
-of the popularity ranking are sure to contain the exact best.
+Implicit alternating least squares (Hu, Koren and Volinsky, 2008) learns from every purchase, in linear work, how
+much each customer and each product has of a few tastes. A product's score is how well the two agree. It is worked
+out for the leading products of the customer's strongest tastes, and for enough best sellers that every customer
+gets a full list.
 """
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,56 +17,68 @@ from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.runtime.scratch import materialize
 
 OWNERSHIP = ["customer_id", "product_id"]
-# Purchases of one customer are related if they are at most this many purchases apart.
-REACH = 3
-# Two products are linked if this many buyers, and this share of the first one's, bought them in relation.
-# A purchase has 2 * REACH relations, so no product has more than 2 * REACH / MIN_LINK_SHARE links.
-MIN_LINK_BUYERS, MIN_LINK_SHARE = 2, 0.03
-# Added to a product's buyers, so that a link seen among few of them counts for less.
-PRIOR_BUYERS = 20
-# Trades popularity for personal links. A higher weight spreads the suggestions over more of the range.
-LINK_WEIGHT = 0.08
-RANKS_PER_TASK = 10_000
+# How much more a purchase says than its absence, and how firmly tastes are pulled toward none.
+CONFIDENCE, REGULARIZATION = 5.0, 0.3
+ITERATIONS = 8
+# Candidates come from this many of a customer's tastes, each offering this many times the products asked for.
+STRONGEST_TASTES, OFFERS_PER_PLACE = 3, 3
+PURCHASES_PER_BLOCK, RANKS_PER_TASK = 2_000_000, 10_000
 
 
-def recommend_products(history: DataFrame, count: int = 10) -> DataFrame:
-    """Rank, for each customer in the facts, the ``count`` best products that they have not bought."""
-    first_purchases = history.groupBy(*OWNERSHIP).agg(F.min("date_id").alias("first_day"))
-    purchases = number_rows(first_purchases, ["customer_id", "first_day", "product_id"], "position")
-    popularity, all_purchases = side_by_side(
+def recommend_products(history: DataFrame, count: int = 10, tastes: int = 12) -> DataFrame:
+    """Rank, for each customer in the facts, ``count`` products that they have not bought, or all that are left."""
+    purchases = materialize(history.select(*OWNERSHIP).distinct())
+    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    popularity, numbers = side_by_side(
         history.sparkSession,
-        lambda: number_rows(
-            purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), [F.desc("buyers"), "product_id"], "rank"
-        ),
-        purchases.count,
+        lambda: number_rows(buyers, [F.desc("buyers"), "product_id"], "rank"),
+        lambda: number_rows(purchases.select("customer_id").distinct(), ["customer_id"], "number"),
     )
-    links = materialize(_links(purchases, popularity))
-    linked = lookup_join(purchases, links, ["product_id"], spread_by="customer_id").select(
-        "customer_id", F.col("partner").alias("product_id"), "strength"
+    customers, products = _learn_tastes(purchases, numbers, popularity, tastes)
+    candidates = _to_taste(customers, products, count).union(_popular_enough(purchases, popularity, count))
+    unbought = materialize(candidates.distinct().join(purchases, OWNERSHIP, "anti"))
+    liking = lookup_join(unbought, customers, ["customer_id"], spread_by="product_id")
+    both = lookup_join(liking, products, ["product_id"], spread_by="customer_id", census=unbought)
+    score = sum(F.col("likes")[taste].cast("double") * F.col("appeals")[taste] for taste in range(tastes))
+    scored = both.select(*OWNERSHIP, "rank", score.alias("score"))
+    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "rank"], count)
+    return best.select("customer_id", "place", "product_id", "score")
+
+
+def _learn_tastes(purchases: DataFrame, numbers: DataFrame, popularity: DataFrame, tastes: int) -> list[DataFrame]:
+    """Give the customers with the tastes that each ``likes``, and the products with those to which each ``appeals``."""
+    size = purchases.count()
+    if not size:
+        nothing = F.lit(None).cast("array<float>")
+        return [numbers.withColumn("likes", nothing), popularity.withColumn("appeals", nothing)]
+    numbered = lookup_join(purchases, numbers, ["customer_id"], spread_by="product_id")
+    ratings = lookup_join(numbered, popularity, ["product_id"], spread_by="customer_id", census=purchases)
+    learner = ALS(
+        rank=tastes,
+        maxIter=ITERATIONS,
+        regParam=REGULARIZATION,
+        alpha=CONFIDENCE,
+        implicitPrefs=True,
+        nonnegative=True,
+        userCol="number",
+        itemCol="rank",
+        seed=0,
     )
-    popular = _popular_enough(purchases, popularity, count).withColumn("strength", F.lit(0.0))
-    candidates = materialize(
-        linked.unionByName(popular)
-        .groupBy(*OWNERSHIP)
-        .agg(F.sum("strength").alias("strength"))
-        .join(purchases, OWNERSHIP, "anti")
+    model = learner.setNumBlocks(size // PURCHASES_PER_BLOCK + 2).fit(ratings.withColumn("rating", F.lit(1.0)))
+    return side_by_side(
+        purchases.sparkSession,
+        lambda: materialize(numbers.join(model.userFactors.toDF("number", "likes"), "number")),
+        lambda: materialize(popularity.join(model.itemFactors.toDF("rank", "appeals"), "rank")),
     )
-    score = F.round(F.col("buyers") / max(all_purchases, 1) + LINK_WEIGHT * F.col("strength"), 15)
-    scored = lookup_join(candidates, popularity, ["product_id"], spread_by="customer_id").withColumn("score", score)
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count)
-    return best.select("customer_id", "place", "product_id", "score")
 
 
-def _links(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
-    position = F.col("position")
-    ahead = purchases.withColumn("position", F.explode(F.sequence(position + 1, position + REACH)))
-    related = ahead.join(purchases.withColumnRenamed("product_id", "partner"), ["customer_id", "position"])
-    both_ways = F.stack(F.lit(2), "product_id", "partner", "partner", "product_id").alias("product_id", "partner")
-    counts = related.select(both_ways).groupBy("product_id", "partner").count()
-    together = materialize(counts.where(F.col("count") >= MIN_LINK_BUYERS))
-    strength = F.col("count") / (F.col("buyers") + PRIOR_BUYERS)
-    weighed = lookup_join(together, popularity, ["product_id"], spread_by="partner")
-    return weighed.where(strength >= MIN_LINK_SHARE).select("product_id", "partner", strength.alias("strength"))
+def _to_taste(customers: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    appeals = products.select("product_id", "rank", F.posexplode("appeals").alias("taste", "appeal"))
+    # A fixed number of products for each of a fixed number of tastes.
+    leaders = F.broadcast(top_per_group(appeals, ["taste"], [F.desc("appeal"), "rank"], OFFERS_PER_PLACE * count))
+    weighed = F.transform("likes", lambda weight, taste: F.struct(weight.alias("weight"), taste.alias("taste")))
+    strongest = customers.select("customer_id", F.inline(F.slice(F.sort_array(weighed, False), 1, STRONGEST_TASTES)))
+    return strongest.where("weight > 0").join(leaders, "taste").select(*OWNERSHIP)
 
 
 def _popular_enough(purchases: DataFrame, popularity: DataFrame, count: int) -> DataFrame:

@@ -17,15 +17,16 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.runtime.scratch import materialize
 
 PRAISE_FROM, COMPLAINT_UP_TO = 4, 2
-# A subject becomes a theme if it is judged this often, and in this share of all judgements.
+# A subject is a theme of a category if it has this share of that category's judgements, and this many in all.
 MIN_JUDGEMENTS, MIN_JUDGEMENT_SHARE = 3, 0.002
 
 _LINKING_VERBS = "is|are|was|were|seems?|seemed|feels?|felt|looks?|looked|turned out|came|arrived"
 _WORD = r"[\p{L}'’-]++"
-# A subject of one word, or of up to three after an article, then a linking verb and up to four words more.
+_CLAUSE_END = rf" (?:and|but|though|so|because|{_LINKING_VERBS})(?![\p{{L}}'’-])| ?(?:[^\p{{L}}\p{{N}}'’ -]|\z)"
+# A subject of one word, or of up to three after an article, then a linking verb and the rest of the clause.
 _JUDGEMENT = (
     rf"(?<![\p{{L}}'’-])(?:(?:the|this|its|my|their) ((?:{_WORD} ){{0,2}}{_WORD})|({_WORD}(?: it {_WORD})?))"
-    rf" (?:{_LINKING_VERBS})(?= ((?:{_WORD} ){{0,3}}{_WORD}))"
+    rf" (?:{_LINKING_VERBS})(?= (\p{{L}}[\p{{L}}\p{{N}}'’ -]*?)(?:{_CLAUSE_END}))"
 )
 _SENTENCE_START = r"(?<=\p{Ll}) (?=\p{Lu}\p{Ll})|\R"
 
@@ -39,14 +40,13 @@ def review_topics(catalog: DataFrame, events: DataFrame, quotes: int = 3) -> Dat
     """
     reviews = materialize(_commented_reviews(catalog, events))
     judgements = materialize(_judgements(reviews))
-    # The share that a theme needs allows no more than 1 / MIN_JUDGEMENT_SHARE of them.
-    themes = F.broadcast(materialize(_themes(judgements)))
+    themes = materialize(_themes(judgements))
+    themed = lookup_join(judgements, themes, ["category", "head"], spread_by="opinion")
 
     rating = F.col("rating")
     mentions = (
         reviews.select("category", rating, F.explode(F.array_distinct(words("comment_text"))).alias("head"))
-        .join(themes, "head")
-        .groupBy("category", "topic")
+        .groupBy("category", "head")
         .agg(
             F.count("*").alias("mentions"),
             F.count_if(rating >= PRAISE_FROM).alias("praised"),
@@ -56,8 +56,9 @@ def review_topics(catalog: DataFrame, events: DataFrame, quotes: int = 3) -> Dat
     )
     overall = reviews.groupBy("category").agg(F.count("*").alias("reviews"), F.avg(rating).alias("category_rating"))
     return (
-        mentions.join(overall, "category")
-        .join(_typical_judgements(judgements.join(themes, "head"), quotes), ["category", "topic"], "left")
+        mentions.join(themes, ["category", "head"])
+        .join(overall, "category")
+        .join(_typical_judgements(themed, quotes), ["category", "topic"], "left")
         .select(
             "category",
             "topic",
@@ -111,13 +112,15 @@ def _judgements(reviews: DataFrame) -> DataFrame:
 
 
 def _themes(judgements: DataFrame) -> DataFrame:
-    """Keep the frequent heads, each named ``topic`` after the wording that customers use most."""
+    """Keep each category's frequent heads, named ``topic`` after the wording that customers use most."""
     wordings = judgements.groupBy("head", "subject").agg(F.sum("count").alias("count"))
     heads = wordings.groupBy("head").agg(
-        F.min_by("subject", F.struct(-F.col("count"), "subject")).alias("topic"), F.sum("count").alias("count")
+        F.min_by("subject", F.struct(-F.col("count"), "subject")).alias("topic"), F.sum("count").alias("anywhere")
     )
-    needed = F.greatest(judgements.agg(F.sum("count")).scalar() * MIN_JUDGEMENT_SHARE, F.lit(MIN_JUDGEMENTS))
-    return heads.where(F.col("count") >= needed).select("head", "topic")
+    judged = judgements.groupBy("category", "head").agg(F.sum("count").alias("count"))
+    needed = judgements.groupBy("category").agg((F.sum("count") * MIN_JUDGEMENT_SHARE).alias("needed"))
+    frequent = lookup_join(judged, needed, ["category"], spread_by="head").where("count >= needed")
+    return frequent.join(heads.where(F.col("anywhere") >= MIN_JUDGEMENTS), "head").select("category", "head", "topic")
 
 
 def _typical_judgements(judgements: DataFrame, quotes: int) -> DataFrame:

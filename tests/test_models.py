@@ -135,6 +135,14 @@ def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark, monkeypatch)
     assert [row[3] for row in rows[2:]] == sorted((row[3] for row in rows[2:]), reverse=True)
 
 
+def test_all_products_of_a_common_basket_are_related_alike(spark):
+    bought = {f"A{n}": range(6) for n in range(50)} | {f"B{n}": range(10, 20) for n in range(80)} | {"new": [0]}
+    sales = [(name, f"P{product}") for name, products in bought.items() for product in products]
+    suggested = recommendations.recommend_products(frame(spark, "customer_id string, product_id string", sales))
+    best = tuples(suggested.where("customer_id = 'new' AND place <= 5"), "product_id", "score")
+    assert best == [(f"P{product}", pytest.approx(best[0][1])) for product in range(1, 6)]
+
+
 def test_price_estimates_beat_the_category_median(spark, medium_dir):
     catalog = read_table(spark, medium_dir, PRODUCT_CATALOG).select("doc_no", "category")
     priced = table(queries.predict_missing_prices(spark, medium_dir).join(catalog, "doc_no").where("price > 0"))
@@ -213,6 +221,16 @@ def test_planted_themes_are_found_with_their_tone(spark):
     ]
 
 
+def test_a_small_category_keeps_its_theme_and_the_whole_clause_is_quoted(spark):
+    complaint = (1, "The binding was far too weak for daily use but the story is fine")
+    catalog = reviewed_catalog(spark, {"Books": [complaint] * 10, "Electronics": [(5, "The screen is sharp")] * 20_000})
+    assert tuples(topics.review_topics(catalog, frame(spark, REVIEW_EVENTS, [])), "topic", "typical_complaints") == [
+        ("binding", "far too weak for daily use"),
+        ("screen", None),
+        ("story", "fine"),
+    ]
+
+
 @pytest.mark.parametrize(
     "query",
     [
