@@ -47,8 +47,9 @@ CATCH_UP = Pace()
 
 def read_arrivals(spark: SparkSession, inbox: str, table: Table, pace: Pace) -> DataFrame:
     """Stream the Parquet files of a folder, oldest first, with the table's declared schema."""
-    # By default Spark would silently skip a file that is a week older than the newest it has seen.
-    reader = spark.readStream.schema(table.ddl).option("maxFileAge", "3650d")
+    # By default Spark would silently skip a file that is a week older than the newest it has seen. Unpacked
+    # archives can be dated 1970, so the age allowed is a thousand years.
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", "365000d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.parquet(str(inbox))

@@ -88,10 +88,14 @@ def _verify(load: Load, arrivals: DataFrame, period: timedelta) -> None:
     def store_matches() -> None:
         affected = _concerning(seen_reviews, new_purchases, "review_ts", earliest(arrivals, "purchase_ts"))
         reviews = materialize(affected.unionByName(new_reviews).distinct())
-        horizon = earliest(reviews, "review_ts") - period
-        purchases = _concerning(seen_purchases.unionByName(new_purchases), reviews, "purchase_ts", horizon)
+        oldest = earliest(reviews, "review_ts")
+        purchases = _concerning(seen_purchases.unionByName(new_purchases), reviews, "purchase_ts", oldest - period)
         matched = as_of_join(reviews, purchases.distinct(), _BUYER_AND_PRODUCT, "review_ts", "purchase_ts", "event_id")
-        load.upsert(VERIFIED_REVIEWS, matched.where(F.col("review_ts") <= F.col("purchase_ts") + period))
+        verified = matched.where(F.col("review_ts") <= F.col("purchase_ts") + period)
+        stored = narrow_to(load.read(VERIFIED_REVIEWS).where(F.col("review_ts") >= oldest), reviews, ["event_id"])
+        compared = verified.join(stored.select("event_id", F.col("purchase_ts").alias("stored")), "event_id", "left")
+        changed = compared.where(~F.col("purchase_ts").eqNullSafe(F.col("stored")))
+        load.upsert(VERIFIED_REVIEWS, changed, is_new=F.col("stored").isNull())
 
     side_by_side(
         load.spark,

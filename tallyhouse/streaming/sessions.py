@@ -37,7 +37,7 @@ def stream_sessions(inbox: str, store: Store, gap: timedelta = SESSION_GAP, pace
 
     def apply(load: Load, batch: DataFrame) -> None:
         changes = session_changes(load.read(SHOPPING_SESSIONS), first_arrivals(batch, "sale_id", "load_seq"), gap)
-        load.upsert(SHOPPING_SESSIONS, changes, is_deleted=F.col("absorbed"))
+        load.upsert(SHOPPING_SESSIONS, changes, is_new=F.col("is_new"), is_deleted=F.col("absorbed"))
 
     usable = sale_versions(read_arrivals(store.spark, inbox, STAGED_SALES, pace))
     sales = usable.select("sale_id", "load_seq", "customer_id", "sale_ts", "amount")
@@ -45,7 +45,10 @@ def stream_sessions(inbox: str, store: Store, gap: timedelta = SESSION_GAP, pace
 
 
 def session_changes(stored: DataFrame, sales: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Give the sessions that new sales start or alter, and the stored ones that these have ``absorbed``."""
+    """Give the sessions that new sales start or alter, and the stored ones that these have ``absorbed``.
+
+    A session ``is_new`` unless one was stored with the same start. An absorbed start never opens a session again.
+    """
     # Sales within one slot of the gap's length always share a session. Totalling them first leaves even a
     # walk-in account no more rows than the calendar has slots.
     slot = F.window("sale_ts", f"{int(gap.total_seconds())} seconds")
@@ -69,6 +72,8 @@ def session_changes(stored: DataFrame, sales: DataFrame, gap: timedelta = SESSIO
         F.sum("sale_count").alias("sale_count"),
         F.sum("revenue").alias("revenue"),
         F.max("new").alias("new"),
+        F.bool_and(F.col("new") | (F.col("session_start") != F.col("start"))).alias("is_new"),
     )
     absorbed = grouped.where(~F.col("new") & (F.col("session_start") != F.col("start"))).drop("opening", "start")
-    return merged.where("new").unionByName(absorbed).withColumn("absorbed", ~F.col("new")).drop("new")
+    changes = merged.where("new").unionByName(absorbed, allowMissingColumns=True)
+    return changes.withColumn("absorbed", ~F.col("new")).drop("new")

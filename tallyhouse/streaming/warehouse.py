@@ -12,7 +12,7 @@ from tallyhouse.schemas import FACT_COLUMNS, FACT_SALES, QUARANTINED_SALES, STAG
 from tallyhouse.sources.store import Load, Store
 from tallyhouse.streaming.batches import CATCH_UP, Pace, add_to_totals, read_arrivals, start_loading
 from tallyhouse.streaming.keys import arrived_rows, first_arrivals, newest_versions, with_key_history
-from tallyhouse.warehouse.staging import current_facts, is_incomplete, quarantined_sales, sale_versions
+from tallyhouse.warehouse.staging import is_incomplete, quarantined_sales, sale_versions
 from tallyhouse.warehouse.views import with_category
 
 STREAMED_FACTS = Table(
@@ -66,14 +66,18 @@ def stream_facts(inbox: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQu
 
 
 def stream_daily_revenue(inbox: str, store: Store, dim_product: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep sales, quantity and revenue per day and category, taking back what a corrected sale had added."""
+    """Keep sales, quantity and revenue per day and category, taking back what a corrected sale had added.
+
+    The stream's state knows which sales are new, so stored contributions are read only for corrections, and only
+    from the files whose range of sale ids can hold one.
+    """
     categories = materialize(dim_product.select("product_id", "category"))
 
-    def apply(load: Load, staged: DataFrame) -> None:
-        products = narrow_to(categories, staged, ["product_id"])
-        arrived = materialize(REVENUE_CONTRIBUTIONS.conform(with_category(current_facts(staged), products)))
-        stored = narrow_to(load.read(REVENUE_CONTRIBUTIONS), arrived, ["sale_id"])
-        compared = arrived.select("sale_id", F.struct("*").alias("new")).join(
+    def apply(load: Load, batch: DataFrame) -> None:
+        products = narrow_to(categories, batch, ["product_id"])
+        arrived = materialize(with_category(newest_versions(batch, "sale_id", "load_seq"), products))
+        stored = _stored_contributions(load, arrived.where(~F.col("is_new")).select("sale_id"))
+        compared = REVENUE_CONTRIBUTIONS.conform(arrived).select("sale_id", F.struct("*").alias("new")).join(
             stored.select("sale_id", F.struct("*").alias("old")), "sale_id", "left"
         )
         newer = materialize(compared.where(F.col("old").isNull() | (F.col("new.load_seq") > F.col("old.load_seq"))))
@@ -85,7 +89,8 @@ def stream_daily_revenue(inbox: str, store: Store, dim_product: DataFrame, pace:
             lambda: load.replace(DAILY_REVENUE, summary.where(F.col("sale_count") > 0)),
         )
 
-    return start_loading(read_arrivals(store.spark, inbox, STAGED_SALES, pace), store, "daily_revenue", apply, pace)
+    versions = sale_versions(read_arrivals(store.spark, inbox, STAGED_SALES, pace))
+    return start_loading(with_key_history(versions, "sale_id", "load_seq"), store, "daily_revenue", apply, pace)
 
 
 def stream_staging_quality(inbox: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -113,6 +118,14 @@ def stream_staging_quality(inbox: str, store: Store, pace: Pace = CATCH_UP) -> S
     return start_loading(with_key_history(flagged, "sale_id", "load_seq"), store, "staging_quality", apply, pace)
 
 
+def _stored_contributions(load: Load, corrected: DataFrame) -> DataFrame:
+    lowest, highest = corrected.agg(F.min("sale_id"), F.max("sale_id")).first()
+    if lowest is None:
+        return REVENUE_CONTRIBUTIONS.empty(load.spark)
+    in_range = load.read(REVENUE_CONTRIBUTIONS).where(F.col("sale_id").between(lowest, highest))
+    return narrow_to(in_range, corrected, ["sale_id"])
+
+
 def _contribution(versions: DataFrame, version: str, sign: int) -> DataFrame:
     return (
         require_values(versions, [version])

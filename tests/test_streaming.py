@@ -1,8 +1,10 @@
 """Streams that are stopped after every delivery. All people and reviews are made up for the tests."""
 
+import os
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,14 +20,14 @@ from tallyhouse.schemas import (
     SHOP_CUSTOMERS,
     STAGED_SALES,
 )
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Load, Store
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import reviews, sessions, shop, warehouse
 from tallyhouse.streaming.batches import Pace
 from tallyhouse.warehouse.staging import current_facts, quarantined_sales, sale_versions
 from tallyhouse.warehouse.star import read_products
 from tallyhouse.warehouse.views import with_category
-from tests.helpers import feed, frame, tuples
+from tests.helpers import feed, frame, settings, tuples
 from tests.sample_feeds import raw_feeds
 
 NOON = datetime(2024, 3, 1, 12)
@@ -158,6 +160,41 @@ def test_a_late_sale_joins_two_sessions_while_the_stream_runs(spark, inbox, stor
     assert counts == [[1, 1], [3, 1]]
 
 
+def test_a_file_dated_1970_is_loaded(spark, inbox, store):
+    staged = frame(spark, STAGED_SALES, [sale(1, "S1", NOON)])
+    deliver(inbox, lambda: warehouse.stream_staging_quality(inbox, store), staged, "true")
+    staged.write.parquet(inbox, "append")
+    for file in Path(inbox).glob("*.parquet"):
+        os.utime(file, (0, 0))
+    warehouse.stream_staging_quality(inbox, store).awaitTermination()
+    assert tuples(store.read(warehouse.STAGING_QUALITY), "processed") == [(2,)]
+
+
+def test_twenty_batches_keep_new_sessions_out_of_the_change_log_and_fold_the_rest(spark, inbox, store):
+    moments = [NOON + timedelta(minutes=n) for n in range(20)]
+    sales = [sale(2 * n + m, f"S{n}-{m}", at, f"C{n * m + m}") for n, at in enumerate(moments) for m in (0, 1)]
+    frame(spark, STAGED_SALES, sales).coalesce(1).write.option("maxRecordsPerFile", 2).parquet(inbox, "append")
+    for second, file in enumerate(sorted(Path(inbox).glob("*.parquet"))):
+        os.utime(file, (second, second))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        sessions.stream_sessions(inbox, store, pace=Pace(files_per_batch=1)).awaitTermination()
+    stored = store.read(sessions.SHOPPING_SESSIONS)
+    assert store.snapshot().version == 20 and tuples(stored, "sale_count") == [(1,)] * 20 + [(20,)]
+    changes = spark.read.parquet(*(file for file in stored.inputFiles() if "_new=false" in file))
+    assert tuples(changes, "customer_id", "sale_count") == [("C0", count) for count in (18, 19, 20)]
+    on_disk = spark.read.schema(sessions.SHOPPING_SESSIONS.ddl).parquet(*stored.inputFiles())
+    assert tuples(on_disk.where("customer_id = 'C0'"), "sale_count") == [(1,), (17,), (18,), (19,), (20,)]
+
+
+def test_a_batch_of_new_sales_reads_no_stored_contributions(spark, odd_dir, inbox, store, monkeypatch):
+    read, tables_read = Load.read, []
+    monkeypatch.setattr(Load, "read", lambda load, table: tables_read.append(table) or read(load, table))
+    staged, products = frame(spark, STAGED_SALES, [sale(n, f"S{n}", NOON) for n in (1, 2)]), read_products(spark, odd_dir)
+    deliver(inbox, lambda: warehouse.stream_daily_revenue(inbox, store, products), staged, "load_seq = 1", "load_seq = 2")
+    assert tuples(store.read(warehouse.DAILY_REVENUE), "sale_count") == [(2,)]
+    assert warehouse.DAILY_REVENUE in tables_read and warehouse.REVENUE_CONTRIBUTIONS not in tables_read
+
+
 def test_a_redelivered_review_counts_once(spark, inbox, store):
     embedded = {1: ("P1", [(None, 3, None, None), None]), 2: ("P1", [(None, 4, None, None)]), 3: ("P2", None)}
     documents = [(doc_no, code, None, None, None, None, None, listed) for doc_no, (code, listed) in embedded.items()]
@@ -180,5 +217,6 @@ def test_reviews_are_verified_whichever_side_comes_first(spark, tmp_path, inbox,
 
     assert verified_after([sale(1, None, NOON), sale(2, "S2", NOON - period, customer="C2")], "event_id = 0") == []
     assert verified_after([], "true") == [(1, NOON), (2, NOON)]
+    assert not any("_new=false" in file for file in store.read(reviews.VERIFIED_REVIEWS).inputFiles())
     late = [sale(3, "S3", NOON + tick), sale(4, "S4", NOON - period), sale(5, None, NOON)]
     assert verified_after(late, "false") == [(0, NOON - period), (1, NOON), (2, NOON + tick), (3, NOON + tick)]
