@@ -14,7 +14,7 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.warehouse.star import read_facts, read_products
+from tallyhouse.warehouse.star import read_facts, read_facts_and_products
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +35,12 @@ def order_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drill-down summary by year, quarter, month and category."""
-    return decimals_as_doubles(revenue.revenue_rollup(*_facts_and_products(spark, data_dir)))
+    return decimals_as_doubles(revenue.revenue_rollup(*read_facts_and_products(spark, data_dir)))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per category without gaps, with a weekly mean and last year's figure."""
-    return decimals_as_doubles(revenue.daily_revenue_trend(*_facts_and_products(spark, data_dir)))
+    return decimals_as_doubles(revenue.daily_revenue_trend(*read_facts_and_products(spark, data_dir)))
 
 
 def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,11 @@ def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(revenue.monthly_restatement(read_table(spark, data_dir, STAGED_SALES)))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in revenue from year to year, split into volume, price, and products gained and lost."""
+    return decimals_as_doubles(revenue.revenue_bridge(*read_facts_and_products(spark, data_dir)))
+
+
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every product, with the days it was valid."""
     return decimals_as_doubles(products.product_history(read_table(spark, data_dir, STAGED_PRODUCTS)))
@@ -61,7 +66,7 @@ def sales_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-earning products of each month and category."""
-    return decimals_as_doubles(products.top_products_per_category(*_facts_and_products(spark, data_dir)))
+    return decimals_as_doubles(products.top_products_per_category(*read_facts_and_products(spark, data_dir)))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +89,4 @@ def approx_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and upper percentiles of the sale amount per category."""
-    return decimals_as_doubles(sketches.amount_quantiles(*_facts_and_products(spark, data_dir)))
-
-
-def _facts_and_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_facts(spark, data_dir), read_products(spark, data_dir)
+    return decimals_as_doubles(sketches.amount_quantiles(*read_facts_and_products(spark, data_dir)))

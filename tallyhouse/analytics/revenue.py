@@ -59,6 +59,39 @@ def daily_revenue_trend(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Split each category's change in revenue between two consecutive years with sales into five effects.
+
+    For a product with a positive quantity in both years, the change in quantity at the old mean price is the
+    ``volume_effect``, and the rest the ``price_effect``. The whole change of any other product is ``gained_effect``,
+    ``lost_effect`` or, if its quantity is positive in neither year, ``other_effect``.
+    """
+    sold = F.struct(F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
+    yearly = materialize(facts.groupBy("product_id", F.year("date_id").alias("year")).agg(sold.alias("sold")))
+    years = {year for (year,) in yearly.select("year").distinct().collect()}
+    as_previous = yearly.select("product_id", (F.col("year") + 1).alias("year"), F.col("sold").alias("previous"))
+    products = (
+        yearly.join(as_previous, ["product_id", "year"], "full")
+        .where(F.col("year").isin([year for year in years if year - 1 in years]))
+        .join(dim_product.select("product_id", "category"), "product_id", "left")
+    )
+    old_units, old, new_units, new = (or_zero(f"{at}.{of}") for at in ("previous", "sold") for of in ("quantity", "amount"))
+    was_sold, is_sold = old_units > 0, new_units > 0
+    volume = ratio(new_units - old_units, old_units) * old
+    effects = {
+        "volume_effect": (was_sold & is_sold, volume),
+        "price_effect": (was_sold & is_sold, new - old - volume),
+        "gained_effect": (~was_sold & is_sold, new - old),
+        "lost_effect": (was_sold & ~is_sold, new - old),
+        "other_effect": (~was_sold & ~is_sold, new - old),
+    }
+    return products.groupBy("year", "category").agg(
+        F.sum(old).alias("previous_revenue"),
+        F.sum(new).alias("revenue"),
+        *(total(F.when(*effect)).alias(name) for name, effect in effects.items()),
+    )
+
+
 def monthly_restatement(staged_sales: DataFrame) -> DataFrame:
     """Compare each month's sales as they stood when it closed with what later deliveries made of them.
 

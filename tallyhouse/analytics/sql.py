@@ -142,3 +142,19 @@ SELECT product_id, stock AS stock_quantity, coalesce(units, 0)::BIGINT AS units_
        CASE WHEN units > 0 THEN stock::DOUBLE * 90 / units END AS days_of_cover,
        {exact_product("stock", "price")}::DOUBLE AS stock_value, last_sold
 FROM stocked LEFT JOIN sold USING (product_id)"""
+
+REVENUE_BRIDGE = f"""
+WITH {STAR_STEPS},
+years AS (SELECT year(date_id)::INT AS year FROM facts INTERSECT SELECT year(date_id)::INT + 1 FROM facts),
+compared AS (
+    SELECT year, category, product_id,
+           sum(if(year(date_id) < year, quantity, 0)) AS q0, sum(if(year(date_id) < year, amount, 0)) AS r0,
+           sum(if(year(date_id) = year, quantity, 0)) AS q1, sum(if(year(date_id) = year, amount, 0)) AS r1
+    FROM categorized JOIN years ON year(date_id) IN (year - 1, year) GROUP BY 1, 2, 3)
+SELECT year, category, sum(r0)::DOUBLE AS previous_revenue, sum(r1)::DOUBLE AS revenue,
+       sum(if(q0 > 0 AND q1 > 0, (q1 - q0) / q0 * r0, 0)) AS volume_effect,
+       sum(if(q0 > 0 AND q1 > 0, r1 - q1 / q0 * r0, 0)) AS price_effect,
+       sum(if(q0 <= 0 AND q1 > 0, r1 - r0, 0))::DOUBLE AS gained_effect,
+       sum(if(q0 > 0 AND q1 <= 0, r1 - r0, 0))::DOUBLE AS lost_effect,
+       sum(if(q0 <= 0 AND q1 <= 0, r1 - r0, 0))::DOUBLE AS other_effect
+FROM compared GROUP BY ALL"""

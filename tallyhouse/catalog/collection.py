@@ -1,8 +1,9 @@
 """Reading and extending the review lists of the catalog.
 
-A document is one row with its reviews nested inside. No row could hold all the reviews of a best seller, so
-a list that appends fill up to ``PAGE_SIZE`` goes on in further rows of the same ``doc_no``. In each row,
-``review_offset`` is the number of reviews in the rows before it; it is 0 for the document itself.
+A document is one row with its reviews nested inside. A best seller's list has no bound, so a store keeps every
+document as pages, in the table ``catalog_pages``: appends fill a page up to ``PAGE_SIZE`` and then start the
+next. ``review_offset`` is the number of reviews on the pages before, and the page with 0 has the other fields.
+The reports work on pages and on documents alike, and ``whole_documents`` turns pages back into documents.
 """
 
 from datetime import datetime
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.columns import require_values
 from tallyhouse.operators.dedupe import keep_first
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, narrow_to, sparse_left_join
 from tallyhouse.operators.ordering import scan, sum_so_far
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.schemas import CATALOG_PAGES, REVIEW_COLUMNS, REVIEW_EVENTS
+from tallyhouse.schemas import CATALOG_PAGES, PRODUCT_CATALOG, REVIEW_COLUMNS, REVIEW_EVENTS
 
 PAGE_SIZE = 20_000
 
@@ -43,6 +44,14 @@ def documents(catalog: DataFrame) -> DataFrame:
     return paged(catalog).where(F.col("review_offset") == 0)
 
 
+def whole_documents(pages: DataFrame) -> DataFrame:
+    """Give one row per ``doc_no`` with its entire review list. Only documents of several pages are shuffled."""
+    in_order = F.sort_array(F.collect_list(F.struct("review_offset", "reviews")))["reviews"]
+    further = pages.where(F.col("review_offset") > 0).groupBy("doc_no").agg(F.flatten(in_order).alias("more"))
+    joined = sparse_left_join(documents(pages), further, ["doc_no"])
+    return PRODUCT_CATALOG.conform(joined.withColumn("reviews", F.coalesce(F.concat("reviews", "more"), "reviews")))
+
+
 def first_documents(catalog: DataFrame) -> DataFrame:
     """Keep the document that stands for each product id: the first one."""
     return keep_first(require_values(documents(catalog), ["product_id"]), ["product_id"], "doc_no")
@@ -103,7 +112,8 @@ def _append(catalog: DataFrame, events: DataFrame, page_size: int, how: str) ->
 def _additions(pages: DataFrame, events: DataFrame, page_size: int) -> DataFrame:
     last_page = F.struct("doc_no", "review_offset", (F.col("review_offset") + review_count()).alias("length"))
     targets = (
-        pages.groupBy("product_id")
+        narrow_to(pages, events.select("product_id"), ["product_id"])
+        .groupBy("product_id")
         .agg(F.min_by(last_page, F.struct("doc_no", -F.col("review_offset"))).alias("page"))
         .select("product_id", "page.*")
     )

@@ -25,6 +25,11 @@ def catalog_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_rated(_catalog(spark, data_dir))
 
 
+def catalog_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every sold-out product, three well-rated ones of its category that are in stock and a little cheaper."""
+    return decimals_as_doubles(reports.substitutes(_catalog(spark, data_dir)))
+
+
 def catalog_category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean price and number of documents per category."""
     return reports.category_prices(_catalog(spark, data_dir))

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog.collection import documents, first_documents, list_sum, paged, rating_count, review_count
-from tallyhouse.functions.numbers import ratio, total
+from tallyhouse.functions.numbers import or_zero, ratio, total
+from tallyhouse.operators.columns import require_values
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.ordering import scan, sum_so_far
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.warehouse.reports import sales_by_product
 
 # The standard search, and the mean rating from which a product counts as top rated.
@@ -50,6 +53,27 @@ def top_rated(catalog: DataFrame, min_rating: float = TOP_RATING) -> DataFrame:
     return rating_totals(catalog).select("product_id", "name", mean).where(F.col("avg_rating") >= min_rating)
 
 
+def substitutes(catalog: DataFrame, count: int = 3, min_rating: float = TOP_RATING) -> DataFrame:
+    """Offer for each sold-out product the top-rated ones of its category that are in stock and next below in price.
+
+    Both kinds are lined up by falling price. A product's substitutes are then the next few candidates after it, which
+    it finds by their number in the line, so no product is compared with its whole category.
+    """
+    products = require_values(first_documents(catalog), ["category", "price"])
+    rated = products.join(top_rated(catalog, min_rating).select("product_id", "avg_rating"), "product_id", "left")
+    sold_out = (or_zero("stock") <= 0).alias("sold_out")
+    line = rated.select("product_id", "category", "price", "avg_rating", sold_out)
+    passed = sum_so_far((~F.col("sold_out")).cast("int"))
+    in_order = [F.desc("price"), "sold_out", "product_id"]
+    lined = materialize(scan(line.where("sold_out OR avg_rating IS NOT NULL"), ["category"], in_order, number=passed))
+    wishes = lined.where("sold_out").withColumn("place", F.explode(F.lit(list(range(1, count + 1)))))
+    offer = F.struct(F.col("product_id").alias("substitute_id"), F.col("price").alias("substitute_price"), "avg_rating")
+    offers = lined.where("NOT sold_out").select("category", "number", offer.alias("offer"))
+    sought = wishes.withColumn("number", F.col("number") + F.col("place"))
+    found = lookup_join(sought, offers, ["category", "number"], spread_by="product_id")
+    return found.select("product_id", "place", "price", "offer.*")
+
+
 def category_prices(catalog: DataFrame) -> DataFrame:
     """Show the mean price and the number of documents, priced or not, per category, dearest first."""
     return (

@@ -65,3 +65,16 @@ SELECT category, stars, count(DISTINCT product_id) AS products,
        coalesce(sum(quantity), 0)::DOUBLE AS quantity, coalesce(sum(amount), 0)::DOUBLE AS revenue
 FROM first_documents LEFT JOIN rated USING (product_id) LEFT JOIN facts USING (product_id)
 GROUP BY category, stars"""
+
+CATALOG_SUBSTITUTES = f"""
+WITH {CATALOG_STEPS},
+rated AS (SELECT product_id, avg(rating) AS avg_rating FROM flat_reviews GROUP BY 1 HAVING avg_rating >= 4)
+SELECT gone.product_id,
+       (row_number() OVER (PARTITION BY gone.product_id ORDER BY other.price DESC, other.product_id))::INT AS place,
+       gone.price::DOUBLE AS price, other.product_id AS substitute_id, other.price::DOUBLE AS substitute_price,
+       avg_rating
+FROM first_documents gone
+JOIN first_documents other ON other.category = gone.category AND other.price < gone.price AND other.stock > 0
+JOIN rated ON rated.product_id = other.product_id
+WHERE coalesce(gone.stock, 0) <= 0
+QUALIFY place <= 3"""

@@ -31,20 +31,24 @@ def fill_emails(customers: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
 def fill_remaining_emails(customers: DataFrame, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Give the rows that have neither email nor code a placeholder from their place in the feed ``raw``.
 
-    Exact copies among them are dropped first, or each would become a customer of its own. The places are
-    counted unless ``raw`` brings them along as ``row_index``.
+    Every row stays. The places are counted unless ``raw`` brings them along as ``row_index``.
     """
-    if "row_index" not in raw.columns:
-        raw = number_rows(raw.select("row_no"), ["row_no"], "row_index", start=0)
-    anonymous = (
-        dedupe_exact(customers.where(F.col("email").isNull()), "row_no")
-        .join(raw.select("row_no", "row_index"), "row_no")
-        .withColumn("email", placeholder_email(F.concat(F.lit("row"), "row_index"), rules.placeholder_domain))
-    )
-    return require_parsed(customers, ["email"]).unionByName(anonymous.drop("row_index"))
+    anonymous = _with_placeholders(customers.where(F.col("email").isNull()), raw, rules)
+    return require_parsed(customers, ["email"]).unionByName(anonymous)
 
 
 def clean_customers(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Keep the first standardized row per email or placeholder; case matters."""
+    """Keep the first standardized row per email or placeholder; case matters.
+
+    Exact copies of a row without email and code are dropped first, or each would become a customer of its own.
+    """
     customers = fill_emails(standardize_customers(raw, rules), rules)
-    return keep_first(fill_remaining_emails(customers, raw, rules), ["email"], "row_no")
+    anonymous = _with_placeholders(dedupe_exact(customers.where(F.col("email").isNull()), "row_no"), raw, rules)
+    return keep_first(require_parsed(customers, ["email"]).unionByName(anonymous), ["email"], "row_no")
+
+
+def _with_placeholders(anonymous: DataFrame, raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    if "row_index" not in raw.columns:
+        raw = number_rows(raw.select("row_no"), ["row_no"], "row_index", start=0)
+    email = placeholder_email(F.concat(F.lit("row"), "row_index"), rules.placeholder_domain)
+    return anonymous.join(raw.select("row_no", "row_index"), "row_no").withColumn("email", email).drop("row_index")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.cleaning.customers import clean_customers
 from tallyhouse.cleaning.products import clean_products, distinct_products
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
-from tallyhouse.cleaning.sales import clean_sales
+from tallyhouse.cleaning.sales import clean_sales, judge_sales
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.tables import Feeds
@@ -28,14 +28,25 @@ def clean_feeds(raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> Feeds:
     return Feeds(customers, products, materialize(clean_sales(raw.sales, customers, products, rules)))
 
 
-def screen_feeds(raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> Feeds:
-    """Clean the sales, but keep only the code of each surviving master row.
+def judge_feeds(raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> Feeds:
+    """Clean the masters, and plan, without computing it yet, ``judge_sales`` against them."""
+    customers, products = clean_masters(raw.customers, raw.products, rules)
+    return Feeds(customers, products, judge_sales(raw.sales, customers, products, rules))
+
+
+def surviving_codes(raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> list[DataFrame]:
+    """Keep only the code of each customer and product row that survives cleaning.
 
     Audits need no more than that, and it spares them the imputation of prices.
     """
-    customers, products = side_by_side(
+    return side_by_side(
         raw.customers.sparkSession,
         lambda: materialize(clean_customers(raw.customers, rules).select("customer_id")),
         lambda: materialize(distinct_products(raw.products, rules).select("product_id")),
     )
+
+
+def screen_feeds(raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> Feeds:
+    """Clean the sales against the ``surviving_codes`` of the masters."""
+    customers, products = surviving_codes(raw, rules)
     return Feeds(customers, products, clean_sales(raw.sales, customers, products, rules))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tallyhouse.functions.numbers import line_subtotal
 from tallyhouse.functions.text import missing_as_null, present, trimmed
-from tallyhouse.operators.columns import coerce_numbers, require_parsed, standardize_dates
+from tallyhouse.operators.columns import all_present, coerce_numbers, require_parsed, standardize_dates
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.schemas import SALE_FIELDS
@@ -62,6 +62,26 @@ def clean_sales(
     return filter_foreign_keys(priced, {"customer_id": customers, "product_id": products}, census=sales)
 
 
+def judge_sales(
+    raw: DataFrame, customers: DataFrame, products: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Give each transaction's first row with its number of ``copies``, and whether it ``is_valid``.
+
+    The valid rows are those of ``clean_sales``. Keeping the others lets one pass serve a load and its counters.
+    """
+    sales = require_parsed(identify_sales(raw), ["transaction_id"])
+    first = F.min_by(F.struct(*sales.drop("transaction_id").columns), "row_no")
+    counted = sales.groupBy("transaction_id").agg(first.alias("first"), F.count("*").alias("copies"))
+    judged = type_sales(counted.select("transaction_id", "first.*", "copies"), rules)
+    masters = {"customer_id": customers, "product_id": products}
+    for code, master in masters.items():
+        known = master.select(code).distinct().withColumn(f"known_{code}", F.lit(True))
+        judged = lookup_join(judged, known, [code], "left", spread_by="row_no", census=sales)
+    marks = [f"known_{code}" for code in masters]
+    verdict = {"subtotal": line_subtotal("quantity", "unit_price"), "is_valid": all_present([*SALE_VALUES, *marks])}
+    return judged.withColumns(verdict).drop(*marks)
+
+
 def derive_order_items(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """List the distinct readable lines of a feed whose transactions have several, each with its subtotal."""
     return price_sales(identify_sales(raw), rules).drop("row_no").distinct()

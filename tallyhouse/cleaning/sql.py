@@ -126,12 +126,11 @@ SELECT row_no, {number("quantity")}::DOUBLE AS quantity, {number("unit_price")}:
 FROM sales_raw"""
 
 FILL_EMAILS = f"""
-WITH {CUSTOMER_STEPS},
-filled AS (
-    SELECT row_no, c.customer_id,
-           coalesce({present("c.email")}, 'unknown+' || {present("c.customer_id")} || '@example.com', a.email) AS email
-    FROM standard_customers c LEFT JOIN addressed_customers a USING (row_no))
-SELECT * FROM filled WHERE email IS NOT NULL"""
+WITH {CUSTOMER_STEPS}
+SELECT row_no, customer_id,
+       coalesce(nullif({trimmed("email")}, ''),
+                'unknown+' || coalesce(nullif({trimmed("customer_id")}, ''), 'row' || place) || '@example.com') AS email
+FROM standard_customers"""
 
 DEDUPE_EXACT = f"""
 SELECT min(row_no) AS row_no, {", ".join(f"{value(name)} AS {name}" for name in SALE_FIELDS)}

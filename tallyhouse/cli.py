@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import is_dataclass
 from datetime import date
 from typing import Literal, get_args, get_origin
 
@@ -24,6 +25,10 @@ OPTION_HELP = {
     "store": "folder of the store",
     "reports": "folder of the store that the reports go to",
     "free_form_dates": "also read dates with month names, times of day or two-digit years",
+    "category_aliases": "rename a category, as OLD=NEW with OLD in any case; may be repeated",
+    "more_sales": "a further sales table of the data folder, which follows sales_raw; may be repeated",
+    "target": "a new folder for the stores of this run",
+    "export": "a new folder to export the catalog to, as JSON",
     "keep_rejects": "publish the dropped sales rows next to the report",
     "one_record_per_line": "promise that no field holds a line break, so that large files can be split",
     "json_lines": "each line holds one document, so that large files can be split",
@@ -45,12 +50,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"tallyhouse {command.__name__}")
     try:
         with scratch_scope(spark):
-            result = command(spark, **options)
+            result = command(spark, **_arguments(command, options))
             if output:
                 result.write.parquet(output)
             elif result is not None:
                 result.show(SHOWN_ROWS, SHOWN_WIDTH)
-    except (ConstraintViolation, FileNotFoundError, ValueError) as problem:
+    except (ConstraintViolation, FileExistsError, FileNotFoundError, ValueError) as problem:
         sys.exit(f"tallyhouse: {problem}")
 
 
@@ -62,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
         text, signature = inspect.getdoc(command), inspect.signature(command)
         subparser = subcommands.add_parser(_dashed(command.__name__), help=text.splitlines()[0], description=text)
         subparser.set_defaults(command=command)
-        for parameter in list(signature.parameters.values())[1:]:
+        for parameter in _options(command):
             _add_argument(subparser, parameter)
         if signature.return_annotation is not None:
             subparser.add_argument("--output", help="a new folder to write the result to, as Parquet")
@@ -70,10 +75,42 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    return [parameter for name, parameter in inspect.signature(function).parameters.items() if name != "spark"]
+
+
+def _options(command: Callable) -> Iterator[inspect.Parameter]:
+    """List a command's parameters. One that is a dataclass of settings stands for an option per field."""
+    for parameter in _parameters(command):
+        if is_dataclass(parameter.annotation):
+            yield from (field.replace(kind=field.KEYWORD_ONLY) for field in _parameters(parameter.annotation))
+        else:
+            yield parameter
+
+
+def _arguments(function: Callable, options: Mapping[str, object]) -> dict[str, object]:
+    kinds = {parameter.name: parameter.annotation for parameter in _parameters(function)}
+    return {
+        name: kind(**_arguments(kind, options)) if is_dataclass(kind) else options[name] for name, kind in kinds.items()
+    }
+
+
+class _AddPair(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None):
+        key, sign, value = values.partition("=")
+        if not sign:
+            parser.error(f"{option_string} takes OLD=NEW")
+        setattr(namespace, self.dest, {**getattr(namespace, self.dest), key: value})
+
+
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, option, text = parameter.annotation, f"--{_dashed(parameter.name)}", OPTION_HELP.get(parameter.name)
     if parameter.kind is not parameter.KEYWORD_ONLY:
         parser.add_argument(parameter.name, choices=get_args(kind) if get_origin(kind) is Literal else None)
+    elif get_origin(kind) is Mapping:
+        parser.add_argument(option, action=_AddPair, default={}, help=text)
+    elif get_origin(kind) is Sequence:
+        parser.add_argument(option, action="append", default=[], help=text)
     elif kind is bool:
         parser.add_argument(option, action="store_true", help=text)
     else:

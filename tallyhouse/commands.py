@@ -8,13 +8,13 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.catalog.collection import Review
+from tallyhouse.catalog.collection import Review, whole_documents
 from tallyhouse.cleaning.feeds import clean_masters
-from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
-from tallyhouse.plans import catalog, etl, warehouse
-from tallyhouse.schemas import CUSTOMERS_RAW, PRODUCT_CATALOG, PRODUCTS_RAW, REVIEW_EVENTS
+from tallyhouse.cleaning.rules import CleaningRules
+from tallyhouse.plans import catalog, etl, full_run, warehouse
+from tallyhouse.plans.thresholds import CatalogThresholds, ShopThresholds
+from tallyhouse.schemas import CATALOG_PAGES, CUSTOMERS_RAW, PRODUCT_CATALOG, PRODUCTS_RAW, REVIEW_EVENTS
 from tallyhouse.shop.loading import import_tables
-from tallyhouse.shop.reports import REPORT_YEAR
 from tallyhouse.sources.feeds import read_csv_feeds
 from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.sources.tables import SHOP_TABLES, read_table, read_tables
@@ -38,14 +38,11 @@ def load_shop(
     feeds: str,
     store: str,
     reports: str,
-    country_code: str = DEFAULT_RULES.country_code,
-    placeholder_domain: str = DEFAULT_RULES.placeholder_domain,
-    free_form_dates: bool = False,
+    rules: CleaningRules,
     keep_rejects: bool = False,
     one_record_per_line: bool = False,
 ) -> DataFrame:
     """Clean three CSV feeds, merge them into the shop tables, and publish the quality report."""
-    rules = CleaningRules(country_code, placeholder_domain, free_form_dates)
     return etl.run_etl(spark, feeds, store, reports, rules, keep_rejects, multi_line=not one_record_per_line)
 
 
@@ -56,9 +53,9 @@ def import_shop(spark: SparkSession, *, data: str, store: str) -> DataFrame:
     return load.row_counts()
 
 
-def report_shop(spark: SparkSession, *, store: str, reports: str, year: int = REPORT_YEAR) -> DataFrame:
+def report_shop(spark: SparkSession, *, store: str, reports: str, limits: ShopThresholds) -> DataFrame:
     """Publish the three business reports from the shop tables."""
-    return etl.publish_business_reports(_loaded(spark, store), Store(spark, reports), year).row_counts()
+    return etl.publish_business_reports(_loaded(spark, store), Store(spark, reports), limits).row_counts()
 
 
 def rebuild_warehouse(spark: SparkSession, *, staging: str, store: str, strict: bool = False) -> DataFrame:
@@ -74,9 +71,12 @@ def refresh_warehouse(
     return refreshed.read(warehouse.LOAD_LOG).where(f"load_no = {refreshed.version}")
 
 
-def load_warehouse(spark: SparkSession, *, feeds: str, store: str) -> DataFrame:
+def load_warehouse(
+    spark: SparkSession, *, feeds: str, store: str, rules: CleaningRules, one_record_per_line: bool = False
+) -> DataFrame:
     """Clean three CSV feeds, stage them, and upsert them into the star schema."""
-    return warehouse.feeds_to_warehouse(read_csv_feeds(spark, feeds), Store(spark, store)).row_counts()
+    raw = read_csv_feeds(spark, feeds, multi_line=not one_record_per_line)
+    return warehouse.feeds_to_warehouse(raw, Store(spark, store), rules=rules).row_counts()
 
 
 def report_warehouse(spark: SparkSession, *, store: str, reports: str) -> DataFrame:
@@ -101,9 +101,30 @@ def add_reviews(spark: SparkSession, *, data: str, store: str) -> None:
     catalog.store_review_events(Store(spark, store), read_table(spark, data, REVIEW_EVENTS))
 
 
-def report_catalog(spark: SparkSession, *, store: str, reports: str) -> DataFrame:
+def refresh_catalog(spark: SparkSession, *, data: str, store: str, export: str, rules: CleaningRules) -> DataFrame:
+    """Merge the products_raw table into the stored catalog, export that as JSON, and count the changes."""
+    changes = catalog.feeds_to_catalog(Store(spark, store), read_table(spark, data, PRODUCTS_RAW), export, rules)
+    return changes.groupBy("action").count()
+
+
+def report_catalog(spark: SparkSession, *, store: str, reports: str, limits: CatalogThresholds) -> DataFrame:
     """Publish the search, rating and price reports from the stored catalog."""
-    return catalog.publish_catalog_reports(_loaded(spark, store), Store(spark, reports)).row_counts()
+    pages = _loaded(spark, store).read(CATALOG_PAGES)
+    return Store(spark, reports).publish(catalog.catalog_reports(pages, limits)).row_counts()
+
+
+def run_all(
+    spark: SparkSession,
+    *,
+    data: str,
+    target: str,
+    more_sales: Sequence[str],
+    rules: CleaningRules,
+    shop_limits: ShopThresholds,
+    catalog_limits: CatalogThresholds,
+) -> DataFrame:
+    """Load shop, warehouse and order stream under one set of rules, publish the reports, and show their totals."""
+    return full_run.run_all(spark, data, target, more_sales, rules, shop_limits, catalog_limits)
 
 
 def stream(
@@ -116,11 +137,13 @@ def stream(
     sales_inbox: str | None = None,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    rules: CleaningRules,
 ) -> None:
     """Keep a store current from an inbox of Parquet files, once or at an interval such as "1 minute".
 
     The streams orders, daily-revenue and ratings read their fixed tables from --data. The stream
-    verified-reviews takes reviews from --inbox and sales from --sales-inbox.
+    verified-reviews takes reviews from --inbox and sales from --sales-inbox. The cleaning rules apply to
+    the streams of raw rows, orders and customers.
     """
     if name in ("orders", "daily-revenue", "ratings") and not data:
         raise ValueError(f"The stream {name} needs --data.")
@@ -129,9 +152,9 @@ def stream(
     target, pace = Store(spark, store), Pace(interval, files_per_batch)
     starters = {
         "orders": lambda: stream_orders(
-            inbox, target, *clean_masters(*read_tables(spark, data, CUSTOMERS_RAW, PRODUCTS_RAW)), pace=pace
+            inbox, target, *clean_masters(*read_tables(spark, data, CUSTOMERS_RAW, PRODUCTS_RAW), rules), rules, pace
         ),
-        "customers": lambda: stream_customers(inbox, target, pace=pace),
+        "customers": lambda: stream_customers(inbox, target, rules, pace),
         "facts": lambda: stream_facts(inbox, target, pace),
         "daily-revenue": lambda: stream_daily_revenue(inbox, target, read_products(spark, data), pace),
         "staging-quality": lambda: stream_staging_quality(inbox, target, pace),
@@ -152,7 +175,10 @@ def compact(spark: SparkSession, *, store: str) -> DataFrame:
 
 def sql(spark: SparkSession, statement: str, *, store: str) -> DataFrame:
     """Run a Spark SQL statement over the tables of a store."""
-    _loaded(spark, store).create_views()
+    stored = _loaded(spark, store)
+    stored.create_views()
+    if CATALOG_PAGES.name in stored.table_names:
+        whole_documents(stored.read(CATALOG_PAGES)).createOrReplaceTempView(PRODUCT_CATALOG.name)
     return spark.sql(statement)
 
 
@@ -193,7 +219,9 @@ COMMANDS = (
     import_catalog,
     add_review,
     add_reviews,
+    refresh_catalog,
     report_catalog,
+    run_all,
     stream,
     compact,
     sql,

@@ -16,7 +16,7 @@ from tallyhouse.schemas import (
     SHOP_ORDERS,
 )
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.warehouse.star import read_facts, read_products
+from tallyhouse.warehouse.star import read_facts, read_facts_and_products
 
 MID_YEAR = date(2024, 7, 1)
 FESTIVE_SEASON = date(2024, 10, 1)
@@ -46,7 +46,7 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units per category over the eight festive weeks of 2024, forecast and actual."""
-    forecast = demand.forecast_demand(read_facts(spark, data_dir), read_products(spark, data_dir), FESTIVE_SEASON)
+    forecast = demand.forecast_demand(*read_facts_and_products(spark, data_dir), FESTIVE_SEASON)
     return decimals_as_doubles(forecast)
 
 

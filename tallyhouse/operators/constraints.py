@@ -61,11 +61,12 @@ def enforce(
     The ``stored`` rows are only probed for the written keys. Those that have a new version, with the same
     natural and surrogate key, in ``replaced`` can't clash.
     """
-    rules = [*map(not_null, (*table.identity, *table.required)), *(unique(*columns) for columns in table.unique)]
+    keys = [columns for columns in table.unique if not (table.ids_generated and columns == (table.surrogate,))]
+    rules = [*map(not_null, (*table.identity, *table.required)), *(unique(*columns) for columns in keys)]
     if not rules:
         return
     findings = _check_columns(table.name, written, rules)
-    for columns in table.unique if stored is not None else ():
+    for columns in keys if stored is not None else ():
         taken = narrow_to(stored, written, columns).join(written, list(columns), "semi")
         if replaced is not None:
             taken = taken.join(replaced, table.identity, "anti")

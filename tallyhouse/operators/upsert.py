@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.operators.joins import narrow_to
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import Table
 
 INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
@@ -37,21 +38,19 @@ def collapse_batch(batch: DataFrame, key: Sequence[str], updated: Sequence[str],
 def merge(
     table: Table, stored: DataFrame, batch: DataFrame, order_by: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Show each batch row as it will be stored, with its surrogate key and the ``action`` it takes.
+    """Show each batch row as it will be stored, with its surrogate key, its ``action`` and its ``previous`` values.
 
     ``batch`` has one row per natural key. A match keeps its surrogate key and the columns in ``keep``, and
     takes everything else from the batch, nulls included. New rows are numbered in ``order_by`` order.
     """
     attributes = [name for name in table.columns if name not in table.key]
     relevant = narrow_to(table.conform(stored), batch, table.key)
-    old = relevant.select(*table.key, F.struct(*attributes).alias("_old"))
-    matched = F.col("_old").isNotNull()
-    # New rows sort first and so take the numbers that follow the stored ones; matches discard theirs.
-    joined = batch.join(old, list(table.key), "left")
-    numbered = assign_keys(joined, stored, table.surrogate, [matched, *order_by])
-    kept = {
-        name: F.when(matched, F.col("_old")[name]).otherwise(F.col(name)) for name in (table.surrogate, *keep)
-    }
-    same = F.struct(*(F.col(name).cast(table.columns[name]) for name in attributes)) == F.col("_old")
-    action = F.when(~matched, INSERT).when(same, UNCHANGED).otherwise(UPDATE)
-    return numbered.withColumns(kept).withColumn("action", action).drop("_old")
+    joined = batch.join(relevant.select(*table.key, F.struct(*attributes).alias("previous")), list(table.key), "left")
+    if stored.isEmpty():
+        return number_rows(joined, order_by, table.surrogate).withColumn("action", F.lit(INSERT))
+    joined, previous = materialize(joined), F.col("previous")
+    inserts = assign_keys(joined.where(previous.isNull()), stored, table.surrogate, order_by)
+    matches = joined.where(previous.isNotNull()).withColumns({name: previous[name] for name in (table.surrogate, *keep)})
+    same = F.struct(*(F.col(name).cast(table.columns[name]) for name in attributes)) == previous
+    action = F.when(previous.isNull(), INSERT).when(same, UNCHANGED).otherwise(UPDATE)
+    return inserts.unionByName(matches).withColumn("action", action)

@@ -1,55 +1,82 @@
 """From JSON documents to the stored catalog, its updates and its reports."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.catalog import collection, reports
-from tallyhouse.catalog.collection import Review
-from tallyhouse.schemas import CATALOG_PAGES
-from tallyhouse.sources.documents import read_catalog
+from tallyhouse.catalog import collection, refresh, reports
+from tallyhouse.catalog.collection import Review, whole_documents
+from tallyhouse.cleaning.products import clean_products
+from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
+from tallyhouse.operators.joins import lookup_join, narrow_to
+from tallyhouse.plans.thresholds import CatalogThresholds
+from tallyhouse.runtime.scratch import materialize, scratch_scope
+from tallyhouse.schemas import CATALOG_PAGES, Table
+from tallyhouse.sources.documents import read_catalog, write_catalog
 from tallyhouse.sources.store import Snapshot, Store
 
-_REPORTS = {
-    "catalog_find": reports.find_products,
-    "catalog_top_rated": reports.top_rated,
-    "catalog_category_prices": reports.category_prices,
-}
-_LAST_EVENT = "last review event"
+APPENDED_EVENTS = Table("appended_events", {"event_id": "bigint"})
+CATALOG_CHANGES = Table("catalog_changes", {"doc_no": "bigint", "action": "string"})
+
+
+def store_documents(store: Store, documents: DataFrame) -> None:
+    """Replace the stored catalog, and forget which review events the old one had taken in."""
+    with store.load() as load:
+        load.replace(CATALOG_PAGES, collection.paged(documents))
+        if APPENDED_EVENTS.name in load.table_names:
+            load.replace(APPENDED_EVENTS, APPENDED_EVENTS.empty(store.spark))
 
 
 def import_catalog(store: Store, json_path: str, json_lines: bool = False) -> DataFrame:
     """Replace the stored catalog with the documents in the JSON files, and return it."""
-    with store.load() as load:
-        load.replace(CATALOG_PAGES, collection.paged(read_catalog(store.spark, json_path, json_lines)))
-        load.marks.pop(_LAST_EVENT, None)
-    return load.read(CATALOG_PAGES)
+    with scratch_scope(store.spark):
+        store_documents(store, read_catalog(store.spark, json_path, json_lines))
+    return whole_documents(store.read(CATALOG_PAGES))
 
 
 def store_review(store: Store, product_id: str, review: Review) -> DataFrame:
-    """Add one review to the stored catalog, rewriting at most one document, and return the catalog."""
+    """Add one review to the stored catalog, rewriting at most one page, and return the catalog."""
     with store.load() as load:
         load.upsert(CATALOG_PAGES, collection.page_with_new_review(load.read(CATALOG_PAGES), product_id, review))
-    return load.read(CATALOG_PAGES)
+    return whole_documents(load.read(CATALOG_PAGES))
 
 
 def store_review_events(store: Store, events: DataFrame) -> DataFrame:
-    """Append the review events above the highest ``event_id`` appended so far, and return the catalog."""
+    """Append the review events that are not in the catalog yet, however late they come, and return the catalog.
+
+    An event for an unknown product is not remembered, so it is appended if it comes again once the product is there.
+    """
+    with store.load() as load:
+        pages, seen = load.read(CATALOG_PAGES), narrow_to(load.read(APPENDED_EVENTS), events, ["event_id"])
+        unseen = events.dropDuplicates(["event_id"]).join(seen, "event_id", "anti")
+        products = narrow_to(pages.select("product_id"), events, ["product_id"]).distinct()
+        due = materialize(lookup_join(unseen, products, ["product_id"], "semi", spread_by="event_id", census=events))
+        load.upsert(CATALOG_PAGES, collection.pages_with_new_reviews(pages, due))
+        load.append(APPENDED_EVENTS, due)
+    return whole_documents(load.read(CATALOG_PAGES))
+
+
+def feeds_to_catalog(
+    store: Store, raw_products: DataFrame, export_dir: str, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Merge the cleaned product feed into the stored catalog, export all of it as JSON, and return what changed.
+
+    The catalog is published only after the export is complete.
+    """
     with store.load() as load:
-        if _LAST_EVENT in load.marks:
-            events = events.where(F.col("event_id") > load.marks[_LAST_EVENT])
-        last_event = events.agg(F.max("event_id")).first()[0]
-        if last_event is not None:
-            load.upsert(CATALOG_PAGES, collection.pages_with_new_reviews(load.read(CATALOG_PAGES), events))
-            load.marks[_LAST_EVENT] = last_event
-    return load.read(CATALOG_PAGES)
+        pages = load.read(CATALOG_PAGES)
+        changes = refresh.feed_changes(pages, clean_products(raw_products, rules))
+        load.replace(CATALOG_PAGES, refresh.apply_changes(pages, changes))
+        load.replace(CATALOG_CHANGES, changes)
+        write_catalog(whole_documents(load.read(CATALOG_PAGES)), export_dir)
+    return load.read(CATALOG_CHANGES)
 
 
-def publish_catalog_reports(stored: Snapshot, report_store: Store, names: Iterable[str] = tuple(_REPORTS)) -> Snapshot:
-    """Publish the named reports, by default all three, from the same load of the catalog."""
-    catalog = stored.read(CATALOG_PAGES)
-    return report_store.publish({name: _REPORTS[name](catalog) for name in names})
+def catalog_reports(catalog: DataFrame, limits: CatalogThresholds = CatalogThresholds()) -> dict[str, DataFrame]:
+    """Give the search, rating and price reports by name."""
+    return {
+        "catalog_find": reports.find_products(catalog, limits.search_category, limits.price_below),
+        "catalog_top_rated": reports.top_rated(catalog, limits.min_rating),
+        "catalog_category_prices": reports.category_prices(catalog),
+    }
 
 
 def run_catalog_job(
@@ -61,7 +88,9 @@ def run_catalog_job(
     """
     store, report_store = Store(spark, store_dir), Store(spark, report_dir)
     import_catalog(store, json_path)
-    publish_catalog_reports(store.snapshot(), report_store, ["catalog_find", "catalog_top_rated"])
-    updated = store_review(store, product_id, review)
-    published = publish_catalog_reports(store.snapshot(), report_store, ["catalog_category_prices"])
+    before = catalog_reports(store.read(CATALOG_PAGES))
+    report_store.publish({name: before[name] for name in ("catalog_find", "catalog_top_rated")})
+    store_review(store, product_id, review)
+    updated = store.read(CATALOG_PAGES)
+    published = report_store.publish({"catalog_category_prices": reports.category_prices(updated)})
     return reports.category_overview(updated, published.read("catalog_top_rated"))

@@ -2,19 +2,21 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cleaning.feeds import clean_feeds
+from tallyhouse.cleaning.feeds import judge_feeds
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
-from tallyhouse.quality.report import publish_report, quality_report
+from tallyhouse.plans.thresholds import ShopThresholds
+from tallyhouse.quality.report import QUALITY_REPORT, quality_report, write_report
 from tallyhouse.quality.sales import REJECTED_SALES, rejected_sales
 from tallyhouse.runtime.parallel import side_by_side
-from tallyhouse.runtime.scratch import materialize, scratch_scope
-from tallyhouse.schemas import SHOP_ORDERS
+from tallyhouse.schemas import SHOP_ORDERS, Table
 from tallyhouse.shop import loading, reports
 from tallyhouse.sources.feeds import read_csv_feeds
-from tallyhouse.sources.store import Snapshot, Store
+from tallyhouse.sources.store import Load, Snapshot, Store
 from tallyhouse.sources.tables import SHOP_TABLES, Feeds
 
 log = logging.getLogger(__name__)
@@ -39,46 +41,59 @@ def run_etl(
     ``keep_rejects``, the dropped sales rows are published next to the report. For ``multi_line``, see
     ``read_feed``.
     """
-    report_store = Store(spark, report_dir)
-    with scratch_scope(spark):
+    store, report_store = Store(spark, store_dir), Store(spark, report_dir)
+    with report_store.load() as report, nullcontext(report) if store.root == report_store.root else store.load() as shop:
         raw = read_csv_feeds(spark, feed_dir, multi_line)
-        clean = clean_feeds(raw, rules)
-        _, counters = side_by_side(
-            spark,
-            lambda: load_shop(Store(spark, store_dir), clean, on_progress),
-            lambda: materialize(quality_report(raw, clean, rules)),
-        )
-        if keep_rejects:
-            report_store.publish({REJECTED_SALES: rejected_sales(raw, clean, rules)})
-        return publish_report(report_store, counters)
-
-
-def load_shop(store: Store, clean: Feeds, on_progress: Callable[[str], None] = log.info) -> Snapshot:
-    """Upsert the masters and append the new orders with their lines, publishing all four tables at once."""
+        judged = judge_feeds(raw, rules)
+
+        def account_for(sales: DataFrame) -> None:
+            write_report(report, quality_report(raw, judged._replace(sales=sales), rules))
+            if keep_rejects:
+                rejects = rejected_sales(raw, judged._replace(sales=sales.where("is_valid")), rules)
+                report.replace(Table.like(REJECTED_SALES, rejects), rejects)
+
+        _write_shop(shop, judged, on_progress, account_for)
+    return report.read(QUALITY_REPORT)
+
+
+def load_shop(store: Store, raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> Snapshot:
+    """Clean feeds, upsert the masters and append the new orders with their lines, publishing all at once."""
     with store.load() as load:
-        customers, products, new_sales = side_by_side(
-            store.spark,
-            lambda: loading.upsert_customers(load, clean.customers),
-            lambda: loading.upsert_products(load, clean.products),
-            lambda: loading.number_new_sales(clean.sales, load.read(SHOP_ORDERS)),
-        )
-        on_progress(MASTERS_WRITTEN)
-        side_by_side(
-            store.spark,
-            lambda: loading.append_orders(load, new_sales, customers),
-            lambda: loading.append_order_items(load, new_sales, products),
-        )
-        on_progress(ORDERS_WRITTEN)
+        _write_shop(load, judge_feeds(raw, rules), log.info)
     return store.snapshot(load.version)
 
 
-def publish_business_reports(shop: Snapshot, report_store: Store, year: int = reports.REPORT_YEAR) -> Snapshot:
+def publish_business_reports(
+    shop: Snapshot, report_store: Store, limits: ShopThresholds = ShopThresholds()
+) -> Snapshot:
     """Publish the three business reports, all from the same load of the shop."""
     customers, products, orders, order_items = map(shop.read, SHOP_TABLES)
+    history = reports.customer_purchase_history(customers, orders, order_items, limits.min_orders, limits.spent_over)
     return report_store.publish(
         {
-            "customer_purchase_history": reports.customer_purchase_history(customers, orders, order_items),
-            "category_sales": reports.category_sales(products, order_items),
-            "monthly_sales_trend": reports.monthly_sales_trend(orders, order_items, year),
+            "customer_purchase_history": history,
+            "category_sales": reports.category_sales(products, order_items, limits.revenue_over),
+            "monthly_sales_trend": reports.monthly_sales_trend(orders, order_items, limits.year),
         }
     )
+
+
+def _write_shop(
+    load: Load, judged: Feeds, on_progress: Callable[[str], None], *meanwhile: Callable[[DataFrame], None]
+) -> None:
+    """The sales are cleaned on their way into the table that numbers them, which ``meanwhile`` may read too."""
+    customers, products, sales = side_by_side(
+        load.spark,
+        lambda: loading.upsert_customers(load, judged.customers),
+        lambda: loading.upsert_products(load, judged.products),
+        lambda: loading.number_judged_sales(judged.sales, load.read(SHOP_ORDERS)),
+    )
+    on_progress(MASTERS_WRITTEN)
+    new_sales = sales.where("order_id IS NOT NULL")
+    side_by_side(
+        load.spark,
+        lambda: loading.append_orders(load, new_sales, customers),
+        lambda: loading.append_order_items(load, new_sales, products),
+        *(partial(step, sales) for step in meanwhile),
+    )
+    on_progress(ORDERS_WRITTEN)

@@ -6,12 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning.feeds import clean_feeds
+from tallyhouse.cleaning.rules import CleaningRules
 from tallyhouse.operators.columns import decimals_as_doubles
-from tallyhouse.plans import etl, warehouse
+from tallyhouse.operators.upsert import INSERT, UPDATE
+from tallyhouse.plans import catalog, etl, full_run, warehouse
+from tallyhouse.plans.thresholds import CatalogThresholds, ShopThresholds
 from tallyhouse.runtime.scratch import new_folder
+from tallyhouse.schemas import BRANCH_SALES_RAW, PRODUCT_CATALOG, PRODUCTS_RAW
+from tallyhouse.sources.documents import read_catalog
 from tallyhouse.sources.store import Snapshot, Store
-from tallyhouse.sources.tables import read_raw_feeds
+from tallyhouse.sources.tables import read_raw_feeds, read_tables
 from tallyhouse.warehouse.queries import BACKFILL_END
 from tallyhouse.warehouse.views import wide_facts
 
@@ -46,7 +50,7 @@ def feeds_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feeds_to_business_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main figures of the three business reports, published from a shop loaded from the raw feeds."""
-    shop = etl.load_shop(Store.scratch(spark), clean_feeds(read_raw_feeds(spark, data_dir)))
+    shop = etl.load_shop(Store.scratch(spark), read_raw_feeds(spark, data_dir))
     published = etl.publish_business_reports(shop, Store.scratch(spark))
     figures = {
         "customer_purchase_history": ("'customers'", "email", "total_orders", "total_spent", "NULL"),
@@ -71,6 +75,33 @@ def staging_to_warehouse_reports(spark: SparkSession, data_dir: str) -> DataFram
     return _stack(published, named, ("report", "label", "item_count", "revenue"))
 
 
+def feeds_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document of a catalog refreshed from the product feed, as exported, with what the refresh did to it."""
+    store, export_dir = Store.scratch(spark), new_folder(spark, "export")
+    documents, raw_products = read_tables(spark, data_dir, PRODUCT_CATALOG, PRODUCTS_RAW)
+    catalog.store_documents(store, documents)
+    changes = catalog.feeds_to_catalog(store, raw_products, export_dir)
+    sizes = {"spec_count": F.array_size(F.map_keys("specs")), "review_count": F.array_size("reviews")}
+    exported = read_catalog(spark, export_dir).withColumns({name: size.cast("bigint") for name, size in sizes.items()})
+    action = F.when(F.col("action") == INSERT, "inserted").when(F.col("action") == UPDATE, "updated")
+    described = exported.drop("specs", "reviews").join(changes, "doc_no", "left")
+    return decimals_as_doubles(described.withColumn("action", action.otherwise("unchanged")))
+
+
+def run_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals of all three loads and four reports, with the branches' sales, their dates and stricter limits."""
+    overview = full_run.run_all(
+        spark,
+        data_dir,
+        new_folder(spark, "run"),
+        [BRANCH_SALES_RAW.name],
+        CleaningRules(free_form_dates=True, category_aliases={"Men'S Wear": "Fashion"}),
+        ShopThresholds(min_orders=3, spent_over=20_000, revenue_over=500_000),
+        CatalogThresholds(search_category="Fashion", price_below=3000, min_rating=4.5),
+    )
+    return decimals_as_doubles(overview)
+
+
 def _stack(published: Snapshot, figures: Mapping[str, Sequence[str]], columns: Sequence[str]) -> DataFrame:
     parts = (published.read(report).select(*map(F.expr, selected)) for report, selected in figures.items())
     return decimals_as_doubles(reduce(DataFrame.union, parts).toDF(*columns))

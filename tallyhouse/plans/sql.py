@@ -1,6 +1,7 @@
 """What the trial runs of whole jobs return, in DuckDB's SQL. The tests compare each with its statement."""
 
-from tallyhouse.cleaning.sql import FEED_STEPS
+from tallyhouse.catalog.sql import CATALOG_STEPS
+from tallyhouse.cleaning.sql import FEED_STEPS, PRODUCT_STEPS
 from tallyhouse.functions.sql import FULL_NAME
 from tallyhouse.shop.sql import REVENUE, load_steps
 from tallyhouse.warehouse import sql as warehouse
@@ -76,3 +77,19 @@ UNION ALL SELECT 'category_revenue', category, num_products, total_revenue FROM
 UNION ALL SELECT 'price_band_revenue', price_band, num_products, revenue FROM ({warehouse.PRICE_BAND_REVENUE})
 UNION ALL SELECT 'year_to_date_revenue', year || ' ' || month_name, NULL, cumulative_revenue
 FROM ({warehouse.YEAR_TO_DATE_REVENUE})"""
+
+FEEDS_TO_CATALOG = f"""
+WITH {PRODUCT_STEPS}, {CATALOG_STEPS},
+feed AS (FROM clean_products WHERE product_id IS NOT NULL QUALIFY row_no = max(row_no) OVER (PARTITION BY product_id)),
+updates AS (
+    SELECT doc_no, feed.price AS new_price, stock_quantity, true AS changed
+    FROM feed JOIN first_documents old USING (product_id)
+    WHERE feed.price IS DISTINCT FROM old.price OR stock_quantity IS DISTINCT FROM stock)
+SELECT doc_no, product_id, name, category, if(changed, new_price, price)::DOUBLE AS price,
+       if(changed, stock_quantity, stock) AS stock, cardinality(specs)::BIGINT AS spec_count,
+       len(reviews) AS review_count, if(changed, 'updated', 'unchanged') AS action
+FROM product_catalog LEFT JOIN updates USING (doc_no)
+UNION ALL
+SELECT (SELECT coalesce(max(doc_no), 0) FROM product_catalog) + row_number() OVER (ORDER BY row_no),
+       product_id, product_name, category, price::DOUBLE, stock_quantity, NULL, NULL, 'inserted'
+FROM feed ANTI JOIN first_documents USING (product_id)"""

@@ -30,6 +30,9 @@ LOAD_LOG = Table(
         "finished_at": "timestamp",
     },
 )
+STAR_TABLES = (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)
+
+_TOTALS_LOGGED = "load whose logged totals still hold"
 
 
 def rebuild_warehouse(spark: SparkSession, staging_dir: str, warehouse_dir: str, strict: bool = False) -> Snapshot:
@@ -46,15 +49,21 @@ def rebuild_warehouse(spark: SparkSession, staging_dir: str, warehouse_dir: str,
 def refresh_warehouse(
     spark: SparkSession, staging_dir: str, warehouse_dir: str, before: date | None = None, strict: bool = False
 ) -> Snapshot:
-    """Upsert the batches dated after the last one loaded, and log what that did in ``load_log``.
+    """Upsert the staging rows that no earlier load took, and log what that did in ``load_log``.
 
-    A batch is taken once, so it must be complete by then; ``before`` holds back the batches from that day on.
+    Rows are told apart by ``load_seq``, which must grow as they arrive, so a late file for a night that is already
+    loaded is taken too. ``before`` holds back the batches from that day on, for a later load to take.
     """
     store = Store(spark, warehouse_dir)
     with store.load() as load:
+        opening = [_totals_so_far(load, table) for table in STAR_TABLES]
         merged = load_star(load, _take_new_batches(load, staging_dir, before, strict))
-        entries = (_log_entry(load, name, rows) for name, rows in merged.items())
-        load.append(LOAD_LOG, reduce(DataFrame.union, entries))
+        changes = (_differences(name, rows) for name, rows in merged.items())
+        figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*changes, *opening])
+        entries = figures.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in figures.columns[1:]))
+        stamp = {"load_no": F.lit(load.version), "finished_at": F.current_timestamp()}
+        load.append(LOAD_LOG, entries.withColumns(stamp))
+        load.marks[_TOTALS_LOGGED] = load.version
     return store.snapshot(load.version)
 
 
@@ -66,18 +75,19 @@ def feeds_to_warehouse(
         staged = stage_feeds(clean_feeds(raw, rules), batch_date or date.today())
         side_by_side(store.spark, *(partial(load.replace, *pair) for pair in zip(STAGED_TABLES, staged)))
         load_star(load, Feeds(*map(load.read, STAGED_TABLES)))
+        load.marks.pop(_TOTALS_LOGGED, None)
     return store.snapshot(load.version)
 
 
 def publish_warehouse_reports(warehouse: Snapshot, report_store: Store) -> Snapshot:
     """Publish the five warehouse reports, all from the same load of the warehouse."""
-    facts, customers, products, days = map(warehouse.read, (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE))
+    facts, customers, products = map(warehouse.read, (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT))
     return report_store.publish(
         {
             "sales_kpis": reports.sales_kpis(facts),
             "top_customers": reports.top_customers(facts, customers),
             "category_revenue": reports.category_revenue(facts, products),
-            "year_to_date_revenue": reports.year_to_date_revenue(facts, days),
+            "year_to_date_revenue": reports.year_to_date_revenue(facts),
             "price_band_revenue": reports.price_band_revenue(facts, products),
         }
     )
@@ -85,14 +95,17 @@ def publish_warehouse_reports(warehouse: Snapshot, report_store: Store) -> Snaps
 
 def _take_new_batches(load: Load, staging_dir: str, before: date | None, strict: bool) -> Feeds:
     def take(table: Table) -> DataFrame:
-        rows, mark = read_table(load.spark, staging_dir, table), f"last batch of {table.name}"
-        if mark in load.marks:
-            rows = rows.where(F.col("batch_date") > date.fromisoformat(load.marks[mark]))
+        # Each bookmark stands for the rows up to a ``load_seq`` and a ``batch_date``. One that a later bookmark
+        # covers is dropped, so there is usually just one.
+        rows, mark = read_table(load.spark, staging_dir, table), f"loaded from {table.name}"
+        bookmarks = load.marks.get(mark, [])
+        for last_seq, last_day in bookmarks:
+            rows = rows.where((F.col("load_seq") > last_seq) | (F.col("batch_date") > date.fromisoformat(last_day)))
         if before:
             rows = rows.where(F.col("batch_date") < before)
-        last_batch = rows.agg(F.max("batch_date")).first()[0]
-        if last_batch:
-            load.marks[mark] = last_batch.isoformat()
+        seq, day = rows.agg(F.max("load_seq"), F.max("batch_date").cast("string")).first()
+        if seq is not None:
+            load.marks[mark] = [old for old in bookmarks if old[0] > seq or old[1] > day] + [[seq, day]]
         return rows
 
     staged = Feeds(*side_by_side(load.spark, *(partial(take, table) for table in STAGED_TABLES)))
@@ -105,17 +118,23 @@ def _take_new_batches(load: Load, staging_dir: str, before: date | None, strict:
     return staged
 
 
-def _log_entry(load: Load, table_name: str, merged: DataFrame) -> DataFrame:
-    stored = load.read(table_name)
-    revenue = total("amount") if table_name == FACT_SALES.name else F.lit(None)
-    afterwards = stored.agg(F.struct(F.count("*").alias("total_rows"), revenue.alias("revenue"))).scalar()
+def _totals_so_far(load: Load, table: Table) -> DataFrame:
+    """Take a table's size and revenue from the last log. Only after an unlogged load are they counted."""
+    if _TOTALS_LOGGED in load.marks:
+        is_latest = (F.col("load_no") == load.marks[_TOTALS_LOGGED]) & (F.col("table_name") == table.name)
+        return load.read(LOAD_LOG).where(is_latest).select("table_name", "total_rows", "revenue")
+    revenue = total("amount") if table is FACT_SALES else F.lit(None)
+    counted = F.count("*").alias("total_rows"), revenue.alias("revenue")
+    return load.read(table).agg(F.lit(table.name).alias("table_name"), *counted)
+
+
+def _differences(table_name: str, merged: DataFrame) -> DataFrame:
     inserted = F.col("action") == INSERT
-    entry = merged.agg(F.count_if(inserted).alias("inserted"), F.count_if(~inserted).alias("matched")).withColumns(
-        {
-            "load_no": F.lit(load.version),
-            "table_name": F.lit(table_name),
-            "afterwards": afterwards,
-            "finished_at": F.current_timestamp(),
-        }
+    revenue = total("amount") - total("previous.amount") if table_name == FACT_SALES.name else F.lit(None)
+    return merged.agg(
+        F.lit(table_name).alias("table_name"),
+        F.count_if(inserted).alias("inserted"),
+        F.count_if(~inserted).alias("matched"),
+        F.count_if(inserted).alias("total_rows"),
+        revenue.alias("revenue"),
     )
-    return LOAD_LOG.conform(entry.select("*", "afterwards.*"))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,41 @@ def profile_feed(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def field_dependencies(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Measure for every ordered pair of fields how far the ``determinant`` fixes the ``dependent``.
+
+    Only rows that have both values count, trimmed and compared as text. ``violating_rows`` is the fewest rows whose
+    removal would leave each value of the determinant with one value of the dependent. Value pairs are counted once
+    for both directions, and every step totals before it shuffles, so a filler value is no hot key.
+    """
+    cell = {name: F.struct(F.lit(place).alias("field"), F.col(name).alias("value")) for place, name in enumerate(fields)}
+    pairs = (F.struct(cell[one].alias("a"), cell[other].alias("b")) for one, other in combinations(fields, 2))
+    counted = (
+        raw.select(*(present(name).alias(name) for name in fields))
+        .select(F.inline(F.array(*pairs)))
+        .where("a.value IS NOT NULL AND b.value IS NOT NULL")
+        .groupBy("a", "b")
+        .count()
+    )
+    directed = counted.select("count", F.stack(F.lit(2), "a", "b.field", "b", "a.field").alias("given", "other"))
+    values = directed.groupBy("given", "other").agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
+    # A pair gets its row even if no feed row has both fields.
+    every_pair = F.array(*(F.struct(F.lit(a), F.lit(b)) for a, b in permutations(range(len(fields)), 2)))
+    seeds = raw.sparkSession.range(1).select(F.inline(every_pair), F.lit(None), F.lit(None))
+    names, rows, agreeing = F.lit(list(fields)), F.col("rows"), F.col("agreeing")
+    return (
+        values.select("given.field", "other", rows, agreeing)
+        .union(seeds)
+        .groupBy(names[F.col("field")].alias("determinant"), names[F.col("other")].alias("dependent"))
+        .agg(
+            total(rows).alias("checked_rows"),
+            F.count(rows).alias("determinant_values"),
+            F.count_if(rows > agreeing).alias("conflicting_values"),
+            total(rows - agreeing).alias("violating_rows"),
+        )
+    )
+
+
 def heavy_keys(raw: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
     """Find the codes on at least ``share`` of the rows, in one pass and without shuffling the codes.
 

@@ -1,26 +1,47 @@
 """Quality reports and audits over a data folder."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.customers import clean_customers
-from tallyhouse.cleaning.feeds import screen_feeds
+from tallyhouse.cleaning.feeds import screen_feeds, surviving_codes
+from tallyhouse.cleaning.sales import judge_sales
 from tallyhouse.operators.columns import decimals_as_doubles
 from tallyhouse.operators.constraints import audit
 from tallyhouse.quality import profile, reconciliation, report, sales
-from tallyhouse.schemas import CUSTOMERS_RAW, SALES_RAW, SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS
+from tallyhouse.schemas import (
+    CUSTOMERS_RAW,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT_SALES,
+    SALES_RAW,
+    SHOP_CUSTOMERS,
+    SHOP_ORDER_ITEMS,
+    SHOP_ORDERS,
+)
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import RAW_TABLES, SHOP_TABLES, STAGED_TABLES, read_raw_feeds, read_table, read_tables
-from tallyhouse.warehouse.star import read_customers, read_facts, read_products
+from tallyhouse.sources.tables import (
+    RAW_TABLES,
+    SHOP_TABLES,
+    STAGED_TABLES,
+    Feeds,
+    read_raw_feeds,
+    read_table,
+    read_tables,
+)
+from tallyhouse.warehouse.star import read_star
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters of what cleaning read, removed, filled and kept in each feed."""
     raw = read_raw_feeds(spark, data_dir)
-    counters = report.quality_report(raw, screen_feeds(raw))
-    return report.publish_report(Store.scratch(spark), counters).drop("created_at")
+    codes = surviving_codes(raw)
+    with Store.scratch(spark).load() as load:
+        report.write_report(load, report.quality_report(raw, Feeds(*codes, judge_sales(raw.sales, *codes))))
+    return load.read(report.QUALITY_REPORT).drop("created_at")
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +52,12 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, padding, unreadable values and cardinality of every field of the three feeds."""
-    profiles = []
-    for table in RAW_TABLES:
-        feed = read_table(spark, data_dir, table).drop("row_no")
-        profiles.append(profile.profile_feed(feed, feed.columns).select(F.lit(table.name).alias("feed"), "*"))
-    return reduce(DataFrame.union, profiles)
+    return _for_each_feed(spark, data_dir, profile.profile_feed)
+
+
+def feed_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each field of a feed determines each other one."""
+    return _for_each_feed(spark, data_dir, profile.field_dependencies)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +102,13 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and products that sales name but the dimensions lack."""
-    star = (read(spark, data_dir) for read in (read_facts, read_customers, read_products))
+    star = read_star(spark, data_dir, FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT)
     return decimals_as_doubles(reconciliation.orphan_facts(*star))
+
+
+def _for_each_feed(spark: SparkSession, data_dir: str, examine: Callable[[DataFrame, list], DataFrame]) -> DataFrame:
+    findings = []
+    for table, raw in zip(RAW_TABLES, read_raw_feeds(spark, data_dir)):
+        feed = raw.drop("row_no")
+        findings.append(examine(feed, feed.columns).select(F.lit(table.name).alias("feed"), "*"))
+    return reduce(DataFrame.union, findings)

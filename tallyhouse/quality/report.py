@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning.customers import standardize_customers
 from tallyhouse.cleaning.products import standardize_products
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
-from tallyhouse.cleaning.sales import identify_sales
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import non_blank
-from tallyhouse.schemas import CUSTOMER_FIELDS
-from tallyhouse.sources.store import Store
+from tallyhouse.schemas import CUSTOMER_FIELDS, Table
+from tallyhouse.sources.store import Load
 from tallyhouse.sources.tables import Feeds
 
 QUALITY_REPORT = "quality_report"
@@ -43,9 +42,11 @@ _METRICS = {
 }
 
 
-def quality_report(raw: Feeds, clean: Feeds, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def quality_report(raw: Feeds, judged: Feeds, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Count what cleaning read, removed, filled and kept, as ``section``, ``metric`` and ``value``.
 
+    ``judged`` comes from ``judge_feeds``, so the sales are counted from the dedupe that cleans them.
+
     Two long-standing counters overstate, and stay so that reports remain comparable over time.
     ``customers_missing_emails_filled`` counts a null email twice, and ``sales_fk_missing_dropped`` includes
     repeats. ``customers_missing_emails_actual`` and ``sales_invalid_dropped`` are the plain counts.
@@ -53,8 +54,12 @@ def quality_report(raw: Feeds, clean: Feeds, rules: CleaningRules = DEFAULT_RULE
     tallies = [
         _customer_tally(raw.customers, rules),
         _product_tally(raw.products),
-        _sale_tally(raw.sales),
-        *(rows.agg(F.count("*").alias(f"clean_{feed}")) for feed, rows in clean._asdict().items()),
+        raw.sales.agg(F.count("*").alias("sale_rows")),
+        judged.customers.agg(F.count("*").alias("clean_customers")),
+        judged.products.agg(F.count("*").alias("clean_products")),
+        judged.sales.agg(
+            F.count_if("is_valid").alias("clean_sales"), F.sum(F.col("copies") - 1).alias("repeated_sales")
+        ),
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
     metrics = (
@@ -65,10 +70,10 @@ def quality_report(raw: Feeds, clean: Feeds, rules: CleaningRules = DEFAULT_RULE
     return stacked.agg(*(total(name).alias(name) for name in stacked.columns)).select(F.inline(F.array(*metrics)))
 
 
-def publish_report(reports: Store, report: DataFrame) -> DataFrame:
-    """Store the counters with their time of creation, and read them back."""
+def write_report(load: Load, report: DataFrame) -> None:
+    """Add the counters, with their time of creation, to a load of the report store."""
     stamped = report.withColumn("created_at", F.current_timestamp())
-    return reports.publish({QUALITY_REPORT: stamped}).read(QUALITY_REPORT)
+    load.replace(Table.like(QUALITY_REPORT, stamped), stamped)
 
 
 def _customer_tally(raw: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -87,8 +92,3 @@ def _product_tally(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("price").isNull()).alias("without_price"),
         F.count_if(F.col("stock_quantity").isNull()).alias("without_stock"),
     )
-
-
-def _sale_tally(raw: DataFrame) -> DataFrame:
-    repeated = F.count("transaction_id") - F.count_distinct("transaction_id")
-    return identify_sales(raw).agg(F.count("*").alias("sale_rows"), repeated.alias("repeated_sales"))

@@ -1,5 +1,7 @@
 """What the quality queries return, in DuckDB's SQL. The tests compare each query with its statement."""
 
+from itertools import permutations
+
 from tallyhouse.cleaning.sql import CUSTOMER_STEPS, FEED_STEPS, SALE_STEPS
 from tallyhouse.functions.sql import date, exact_product, median, number, phone, present, trimmed, value
 from tallyhouse.operators.constraints import Rule
@@ -164,3 +166,18 @@ SELECT dimension, missing_id, count(*) AS sale_count, sum(amount)::DOUBLE AS rev
        min(date_id) AS first_day, max(date_id) AS last_day
 FROM orphans
 GROUP BY ALL"""
+
+
+def _dependency(feed: str, determinant: str, dependent: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, '{determinant}' AS determinant, '{dependent}' AS dependent,
+       coalesce(sum(n), 0)::BIGINT AS checked_rows, count(*) AS determinant_values,
+       count(*) FILTER (kinds > 1) AS conflicting_values, coalesce(sum(n - most), 0)::BIGINT AS violating_rows
+FROM (SELECT sum(n) AS n, max(n) AS most, count(*) AS kinds
+      FROM (SELECT {present(determinant)} AS a, {present(dependent)} AS b, count(*) AS n FROM {feed} GROUP BY ALL)
+      WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY a)"""
+
+
+FEED_DEPENDENCIES = " UNION ALL ".join(
+    _dependency(table.name, *pair) for table in RAW_TABLES for pair in permutations(list(table.columns)[1:], 2)
+)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ class Table:
     key: tuple[str, ...] = ()
     surrogate: str | None = None
     required: tuple[str, ...] = ()
+    ids_generated: bool = False
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> Table:
@@ -49,6 +50,10 @@ class Table:
         """The columns that stay the same through all versions of a row."""
         return list(dict.fromkeys(name for columns in self.unique for name in columns))
 
+    def with_generated_ids(self) -> Table:
+        """Declare that the surrogates being written come from ``assign_keys``, so that they need no check."""
+        return replace(self, ids_generated=True)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select this table's columns from ``rows``, in its order and with its types."""
         return rows.selectExpr(*(f"cast(`{name}` AS {kind}) `{name}`" for name, kind in self.columns.items()))
@@ -86,6 +91,7 @@ SALE_FIELDS = (
 CUSTOMERS_RAW = Table("customers_raw", {"row_no": "bigint", **text_columns(*CUSTOMER_FIELDS)})
 PRODUCTS_RAW = Table("products_raw", {"row_no": "bigint", **text_columns(*PRODUCT_FIELDS)})
 SALES_RAW = Table("sales_raw", {"row_no": "bigint", **text_columns(*SALE_FIELDS)})
+BRANCH_SALES_RAW = Table("branch_sales_raw", SALES_RAW.columns)
 
 # Shop: the normalized tables.
 
@@ -211,12 +217,13 @@ PRODUCT_CATALOG = Table(
         "doc_no": "bigint",
         **text_columns("product_id", "name", "category"),
         "price": NUMBER,
-        "stock": "int",
+        "stock": "bigint",
         "specs": "map<string,string>",
         "reviews": f"array<struct<{ddl(REVIEW_COLUMNS)}>>",
     },
 )
+# How a store keeps the catalog, see ``catalog.collection``.
 CATALOG_PAGES = Table(
-    PRODUCT_CATALOG.name, {**PRODUCT_CATALOG.columns, "review_offset": "bigint"}, key=("doc_no", "review_offset")
+    "catalog_pages", {**PRODUCT_CATALOG.columns, "review_offset": "bigint"}, key=("doc_no", "review_offset")
 )
 REVIEW_EVENTS = Table("review_events", {"event_id": "bigint", "product_id": "string", **REVIEW_COLUMNS})

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import whole_units
 from tallyhouse.operators.columns import fill_defaults, require_values
@@ -78,6 +79,15 @@ def number_new_sales(sales: DataFrame, stored_orders: DataFrame) -> DataFrame:
     return assign_keys(unseen, stored_orders, "order_id", ["transaction_id"])
 
 
+def number_judged_sales(judged: DataFrame, stored_orders: DataFrame) -> DataFrame:
+    """Do what ``number_new_sales`` does for the valid rows of ``judge_sales``, leaving the others a null id."""
+    seen = narrow_to(stored_orders.select("transaction_id"), judged, ["transaction_id"]).distinct()
+    marked = judged.join(seen.withColumn("is_stored", F.lit(True)), "transaction_id", "left")
+    is_new = F.col("is_valid") & F.col("is_stored").isNull()
+    numbered = assign_keys(marked, stored_orders, "order_id", [~is_new, "transaction_id"])
+    return numbered.withColumn("order_id", F.when(is_new, F.col("order_id")))
+
+
 def as_orders(sales: DataFrame) -> DataFrame:
     """Name and default the columns of one-line sales as an order header has them."""
     renamed = sales.withColumnsRenamed({"transaction_date": "order_date", "subtotal": "total_amount"})
@@ -86,7 +96,7 @@ def as_orders(sales: DataFrame) -> DataFrame:
 
 def append_orders(load: Load, new_sales: DataFrame, merged_customers: DataFrame) -> None:
     """Append one order header per numbered sale."""
-    load.append(SHOP_ORDERS, as_orders(resolve_customers(new_sales, merged_customers)))
+    load.append(SHOP_ORDERS.with_generated_ids(), as_orders(resolve_customers(new_sales, merged_customers)))
 
 
 def append_order_items(load: Load, new_sales: DataFrame, merged_products: DataFrame) -> None:
@@ -94,7 +104,8 @@ def append_order_items(load: Load, new_sales: DataFrame, merged_products: DataFr
     lines = resolve_products(new_sales, merged_products).select(
         "row_no", "order_id", "product_id", whole_units("quantity").alias("quantity"), "unit_price", "subtotal"
     )
-    load.append(SHOP_ORDER_ITEMS, assign_keys(lines, load.read(SHOP_ORDER_ITEMS), "order_item_id", ["row_no"]))
+    numbered = assign_keys(lines, load.read(SHOP_ORDER_ITEMS), "order_item_id", ["row_no"])
+    load.append(SHOP_ORDER_ITEMS.with_generated_ids(), numbered)
 
 
 def _resolve(sales: DataFrame, surrogate: str, by_code: DataFrame) -> DataFrame:

@@ -5,15 +5,18 @@ huge order, a best seller or a walk-in account reaches the join as a single row.
 """
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_name, month_start
 from tallyhouse.functions.text import trimmed
+from tallyhouse.operators.joins import narrow_to
 from tallyhouse.shop.loading import DEFAULT_STATUS
 
 REPORT_YEAR = 2024
+MIN_ORDERS, SPENT_OVER, REVENUE_OVER = 2, 5000, 10000
 
 
 def line_revenue() -> Column:
@@ -27,7 +30,11 @@ def order_status() -> Column:
 
 
 def customer_purchase_history(
-    customers: DataFrame, orders: DataFrame, order_items: DataFrame, min_orders: int = 2, spent_over: int = 5000
+    customers: DataFrame,
+    orders: DataFrame,
+    order_items: DataFrame,
+    min_orders: int = MIN_ORDERS,
+    spent_over: Decimal | int = SPENT_OVER,
 ) -> DataFrame:
     """List the repeat customers who spent more than a limit, biggest spender first."""
     spending = (
@@ -44,7 +51,9 @@ def customer_purchase_history(
     )
 
 
-def category_sales(products: DataFrame, order_items: DataFrame, revenue_over: int = 10000) -> DataFrame:
+def category_sales(
+    products: DataFrame, order_items: DataFrame, revenue_over: Decimal | int = REVENUE_OVER
+) -> DataFrame:
     """Show products sold, units and revenue of the categories that earned more than a limit, best first."""
     sold = order_items.groupBy("product_id").agg(
         F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue")
@@ -64,9 +73,10 @@ def category_sales(products: DataFrame, order_items: DataFrame, revenue_over: in
 
 def monthly_sales_trend(orders: DataFrame, order_items: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Show orders, revenue and revenue since January for each month of one year that has any."""
+    placed = orders.where(F.col("order_date").between(date(year, 1, 1), date(year, 12, 31)))
+    lines = narrow_to(order_items, placed.select("order_id"), ["order_id"])
     months = (
-        orders.where(F.col("order_date").between(date(year, 1, 1), date(year, 12, 31)))
-        .join(_order_revenue(order_items), "order_id")
+        placed.join(_order_revenue(lines), "order_id")
         .groupBy(month_start("order_date").alias("month"))
         .agg(F.count("*").alias("total_orders"), F.sum("revenue").alias("monthly_revenue"))
     )

@@ -14,7 +14,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import enforce
 from tallyhouse.operators.dedupe import keep_last
-from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.operators.joins import fits_broadcast, split_by_keys
 from tallyhouse.operators.upsert import INSERT, UNCHANGED
 from tallyhouse.runtime import files
 from tallyhouse.runtime.parallel import side_by_side
@@ -85,11 +85,11 @@ class Snapshot:
         changes = self._scan({**entry.columns, **_CHANGE_COLUMNS}, entry.changes)
         older, changed = rows.withColumn("_change_no", F.lit(-1)), changes.select(*entry.identity)
         if fits_broadcast(changed):
-            untouched = older.join(F.broadcast(changed), entry.identity, "anti")
-            latest = untouched.unionByName(keep_last(changes, entry.identity, "_change_no"), allowMissingColumns=True)
+            untouched, versions = older.join(F.broadcast(changed), entry.identity, "anti"), changes
         else:
-            # In this form the optimizer applies a reader's filter on the keys before the shuffle.
-            latest = keep_last(older.unionByName(changes, allowMissingColumns=True), entry.identity, "_change_no")
+            touched, untouched = split_by_keys(older, changed, entry.identity)
+            versions = touched.unionByName(changes, allowMissingColumns=True)
+        latest = untouched.unionByName(keep_last(versions, entry.identity, "_change_no"), allowMissingColumns=True)
         return (latest.where("_deleted IS NOT TRUE") if entry.has_deletions else latest).select(*entry.columns)
 
     def create_views(self) -> None:
@@ -164,7 +164,8 @@ class Load(Snapshot):
 
     def write_merge(self, table: Table, merged: DataFrame) -> DataFrame:
         """Upsert those rows of a ``merge`` that are new or changed, and hand all of them on."""
-        self.upsert(table, merged.where(F.col("action") != UNCHANGED), is_new=F.col("action") == INSERT)
+        changed = merged.where(F.col("action") != UNCHANGED)
+        self.upsert(table.with_generated_ids(), changed, is_new=F.col("action") == INSERT)
         return merged
 
     def compact(self, name: str) -> None:
@@ -185,18 +186,20 @@ class Load(Snapshot):
     def _add_rows(self, name: str, folder: str) -> None:
         entry = self._tables[name]
         entry.row_writes += 1
-        entry.rows = self._merged(name, entry.columns, [*entry.rows, folder], entry.row_writes)
+        entry.rows = self._merged(name, [*entry.rows, folder], entry.row_writes, partial(self._scan, entry.columns))
 
     def _add_changes(self, name: str, folder: str) -> None:
         entry = self._tables[name]
+
+        def last_versions(folders: list[str]) -> DataFrame:
+            return keep_last(self._scan({**entry.columns, **_CHANGE_COLUMNS}, folders), entry.identity, "_change_no")
+
         entry.change_writes += 1
-        columns = {**entry.columns, **_CHANGE_COLUMNS}
-        entry.changes = self._merged(name, columns, [*entry.changes, folder], entry.change_writes)
+        entry.changes = self._merged(name, [*entry.changes, folder], entry.change_writes, last_versions)
 
-    def _merged(self, name: str, columns: Mapping[str, str], folders: list[str], writes: int) -> list[str]:
+    def _merged(self, name: str, folders: list[str], writes: int, read: Callable[[list[str]], DataFrame]) -> list[str]:
         while writes % FOLDERS_PER_MERGE == 0:
-            kept, latest = folders[:-FOLDERS_PER_MERGE], folders[-FOLDERS_PER_MERGE:]
-            folders = [*kept, self._write(name, self._scan(columns, latest))]
+            folders = [*folders[:-FOLDERS_PER_MERGE], self._write(name, read(folders[-FOLDERS_PER_MERGE:]))]
             writes //= FOLDERS_PER_MERGE
         return folders
 

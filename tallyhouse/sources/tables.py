@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
+from tallyhouse.catalog.collection import whole_documents
 from tallyhouse.schemas import Table
 from tallyhouse.sources.store import Store
 
@@ -32,6 +33,8 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     def read(table: Table) -> DataFrame:
         if table.name in stored.table_names:
             return stored.read(table)
+        if table is schemas.PRODUCT_CATALOG and schemas.CATALOG_PAGES.name in stored.table_names:
+            return whole_documents(stored.read(schemas.CATALOG_PAGES))
         return spark.read.parquet(f"{data_dir}/{table.name}.parquet").select(*table.columns)
 
     return [read(table) for table in tables]

@@ -22,7 +22,7 @@ from tallyhouse.schemas import (
 from tallyhouse.sources.store import Load, Store
 from tallyhouse.sources.tables import read_raw_feeds, read_staging, read_table
 from tallyhouse.warehouse import gate, loading, reports, staging
-from tallyhouse.warehouse.star import read_customers, read_days, read_facts, read_products
+from tallyhouse.warehouse.star import read_facts, read_facts_and_products, read_star
 
 # Batches before this day are loaded as a backfill, and the later ones are upserted on top of it.
 BACKFILL_END = date(2024, 10, 1)
@@ -35,23 +35,23 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest spenders."""
-    return decimals_as_doubles(reports.top_customers(read_facts(spark, data_dir), read_customers(spark, data_dir)))
+    return decimals_as_doubles(reports.top_customers(*read_star(spark, data_dir, FACT_SALES, DIM_CUSTOMER)))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products sold, quantity and revenue per category."""
-    report = reports.category_revenue(read_facts(spark, data_dir), read_products(spark, data_dir))
+    report = reports.category_revenue(*read_facts_and_products(spark, data_dir))
     return decimals_as_doubles(report)
 
 
 def year_to_date_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue with a running total per year."""
-    return decimals_as_doubles(reports.year_to_date_revenue(read_facts(spark, data_dir), read_days(spark, data_dir)))
+    return decimals_as_doubles(reports.year_to_date_revenue(read_facts(spark, data_dir)))
 
 
 def price_band_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products sold and revenue per band of list price."""
-    report = reports.price_band_revenue(read_facts(spark, data_dir), read_products(spark, data_dir))
+    report = reports.price_band_revenue(*read_facts_and_products(spark, data_dir))
     return decimals_as_doubles(report)
 
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.warehouse.staging import with_calendar
+
 # Each band's label and the list price at which the next one begins.
 PRICE_BANDS = (("< 1k", 1000), ("1k–5k", 5000), ("5k–10k", 10000), (">= 10k", None))
 
@@ -49,12 +51,12 @@ def category_revenue(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
     )
 
 
-def year_to_date_revenue(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
+def year_to_date_revenue(facts: DataFrame) -> DataFrame:
     """Show each month's revenue with a running total that starts again every January."""
     months = (
         facts.groupBy("date_id")
         .agg(F.sum("amount").alias("revenue"))
-        .join(dim_date, "date_id")
+        .transform(with_calendar)
         .groupBy("year", "month", "month_name")
         .agg(F.sum("revenue").alias("monthly_revenue"))
     )

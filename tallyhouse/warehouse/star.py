@@ -1,7 +1,5 @@
 """The four star tables of a data folder, whether it holds a loaded warehouse or only its staging."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import (
@@ -18,29 +16,35 @@ from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table
 from tallyhouse.warehouse.staging import current_customers, current_facts, current_products, sale_days
 
+_DERIVATIONS = {
+    FACT_SALES.name: (STAGED_SALES, current_facts),
+    DIM_PRODUCT.name: (STAGED_PRODUCTS, current_products),
+    DIM_CUSTOMER.name: (STAGED_CUSTOMERS, current_customers),
+    DIM_DATE.name: (STAGED_SALES, sale_days),
+}
 
-def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the facts of a warehouse, or derive them from a staging folder without loading one."""
-    return _stored_or_derived(spark, data_dir, FACT_SALES, STAGED_SALES, current_facts)
 
+def read_star(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Read star tables, all from the same load of a warehouse, or derive them from staging without loading one."""
+    stored = Store(spark, data_dir).snapshot()
 
-def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the product dimension of a warehouse, or derive it from a staging folder."""
-    return _stored_or_derived(spark, data_dir, DIM_PRODUCT, STAGED_PRODUCTS, current_products)
+    def read(table: Table) -> DataFrame:
+        staged, derive = _DERIVATIONS[table.name]
+        return stored.read(table) if table.name in stored.table_names else derive(read_table(spark, data_dir, staged))
 
+    return [read(table) for table in tables]
 
-def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the customer dimension of a warehouse, or derive it from a staging folder."""
-    return _stored_or_derived(spark, data_dir, DIM_CUSTOMER, STAGED_CUSTOMERS, current_customers)
+
+def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the facts alone."""
+    return read_star(spark, data_dir, FACT_SALES)[0]
 
 
-def read_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the date dimension of a warehouse, or derive it from a staging folder."""
-    return _stored_or_derived(spark, data_dir, DIM_DATE, STAGED_SALES, sale_days)
+def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the product dimension alone."""
+    return read_star(spark, data_dir, DIM_PRODUCT)[0]
 
 
-def _stored_or_derived(
-    spark: SparkSession, data_dir: str, table: Table, staged: Table, derive: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    stored = Store(spark, data_dir).snapshot()
-    return stored.read(table) if table.name in stored.table_names else derive(read_table(spark, data_dir, staged))
+def read_facts_and_products(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Read the facts and the product dimension of one load."""
+    return read_star(spark, data_dir, FACT_SALES, DIM_PRODUCT)

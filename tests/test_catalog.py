@@ -11,9 +11,11 @@ from tallyhouse.catalog.collection import Review
 from tallyhouse.plans import catalog as job
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import CATALOG_PAGES, PRODUCT_CATALOG, REVIEW_EVENTS
+from tallyhouse.sources.documents import read_catalog
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import read_tables
+from tallyhouse.sources.tables import read_table, read_tables
 from tests.helpers import frame, tuples
+from tests.sample_feeds import raw_feeds
 
 REVIEW = Review("C7", 1, "Fell apart", datetime(2024, 3, 10, 2, 30))
 DOCUMENTS = [
@@ -55,6 +57,47 @@ def test_review_events_are_stored_once_however_often_the_job_runs(spark, tmp_pat
     assert tuples(reviews, "review_no", "rating") == [(1, None), (2, 1), (3, 2), (4, 3)]
 
 
+def test_a_late_event_with_a_lower_id_is_appended(spark, tmp_path, documents):
+    store = Store(spark, tmp_path / "store")
+    job.import_catalog(store, documents)
+    events = frame(spark, REVIEW_EVENTS, [(event, "P2", "C1", event, None, None) for event in (2, 3, 4)])
+    job.store_review_events(store, events.where("event_id = 3"))
+    ratings = job.store_review_events(store, events).where("product_id = 'P2'").select("reviews.rating")
+    assert ratings.first()[0] == [None, 3, 2, 4]
+
+
+def test_a_broken_export_fails_and_leaves_the_old_catalog(spark, tmp_path, documents):
+    store, one = Store(spark, tmp_path / "store"), '{"name": "a"}'
+    job.import_catalog(store, documents)
+    # Deliberately corrupted: two arrays, an early end, a lost start, trailing text, and lines without the flag.
+    for text in (f"[{one}][{one}]", f"[{one}],{one}]", f"{one},{one}]", f"[{one}] x", f"[{one}]}}", f"{one}\n{one}"):
+        (tmp_path / "broken.json").write_text(text)
+        with pytest.raises(Exception, match="(?i)malformed"):
+            job.import_catalog(store, str(tmp_path / "broken.json"))
+    assert tuples(read_table(spark, store.root, PRODUCT_CATALOG), "name") == [("first",), ("second",), ("unrated",)]
+
+
+def test_a_document_is_still_one_row_after_more_appends_than_a_page_holds(spark, tmp_path, documents):
+    store, count = Store(spark, tmp_path / "store"), collection.PAGE_SIZE + 5
+    job.import_catalog(store, documents)
+    values = "id", "'P1'", "NULL", "id", "NULL", "NULL"
+    events = REVIEW_EVENTS.conform(spark.range(count).selectExpr(*values).toDF(*REVIEW_EVENTS.columns))
+    for catalog in (job.store_review_events(store, events), read_table(spark, store.root, PRODUCT_CATALOG)):
+        summaries = tuples(reports.document_summaries(catalog), "doc_no", "name", "review_count")
+        assert summaries == [(1, "first", count), (2, "second", 1), (3, "unrated", 1)]
+        assert catalog.where("doc_no = 1").select("reviews.rating").first()[0] == list(range(count))
+
+
+def test_merging_the_product_feed_again_changes_nothing(spark, tmp_path, documents):
+    store, products = Store(spark, tmp_path / "store"), raw_feeds(spark).products
+    job.import_catalog(store, documents)
+    first, second = (tuples(job.feeds_to_catalog(store, products, str(tmp_path / name))) for name in ("a", "b"))
+    assert (first, second) == ([(1, "update"), (4, "insert"), (5, "insert")], [])
+    exported = read_catalog(spark, str(tmp_path / "b")).orderBy("doc_no").collect()
+    assert exported == read_table(spark, store.root, PRODUCT_CATALOG).orderBy("doc_no").collect()
+    assert [(row.name, row.price) for row in exported[:2]] == [("first", 9000), ("second", 50000)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_long_lists_continue_on_further_pages_without_changing_any_report(spark, odd_dir):
     catalog, events = read_tables(spark, odd_dir, PRODUCT_CATALOG, REVIEW_EVENTS)

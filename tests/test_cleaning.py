@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.cleaning.customers import clean_customers
-from tallyhouse.cleaning.feeds import clean_feeds
+from tallyhouse.cleaning.feeds import clean_feeds, judge_feeds
 from tallyhouse.cleaning.products import distinct_products
 from tallyhouse.cleaning.rules import CleaningRules
 from tallyhouse.cleaning.sales import derive_order_items, derive_orders
@@ -65,8 +65,8 @@ def test_every_other_row_is_rejected_with_its_raw_fields(raw, clean):
     ]
 
 
-def test_quality_counters(raw, clean):
-    assert dict(tuples(quality_report(raw, clean), "metric", "value")) == {
+def test_quality_counters(raw):
+    assert dict(tuples(quality_report(raw, judge_feeds(raw)), "metric", "value")) == {
         "customers_processed": 7,
         "customers_exact_dupes_removed": 2,
         "customers_missing_emails_filled": 3,

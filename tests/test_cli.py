@@ -3,9 +3,13 @@
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.schemas import PRODUCT_CATALOG, SALES_RAW
 from tallyhouse.sources.store import Store
-from tests.helpers import tuples
-from tests.sample_feeds import write_feeds
+from tallyhouse.sources.tables import RAW_TABLES
+from tests.helpers import feed, frame, tuples
+from tests.sample_feeds import SALES, raw_feeds, write_feeds
+
+LOOSELY_DATED = ("T7", "C2", "P3", "2", "3", "5th March 2024", None)
 
 
 @pytest.fixture
@@ -13,7 +17,7 @@ def run(spark, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
 
     def run(*words, **options):
-        cli.main([*words, *(f"--{name}={value}" for name, value in options.items())])
+        cli.main([*words, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
         return capsys.readouterr().out
 
     return run
@@ -28,6 +32,36 @@ def test_feeds_to_reports_to_own_sql(spark, run, tmp_path):
     assert "days_of_cover" in run("query", "stock_cover", data=store)
 
 
+def test_shop_and_warehouse_keep_the_same_sales_under_the_same_rules(spark, run, tmp_path):
+    shared = {"feeds": write_feeds(tmp_path / "feeds", sales=[*SALES, LOOSELY_DATED]), "category_aliases": "TOYS=Games"}
+    run("load-shop", "--free-form-dates", store=tmp_path / "shop", reports=tmp_path / "shop", **shared)
+    run("load-warehouse", "--free-form-dates", store=tmp_path / "star", **shared)
+    shop, star = Store(spark, tmp_path / "shop"), Store(spark, tmp_path / "star")
+    kept = [("T10",), ("T6",), ("T7",), ("T9",)]
+    assert tuples(shop.read("shop_orders"), "transaction_id") == tuples(star.read("fact_sales"), "sale_id") == kept
+    assert all(("Games",) in tuples(rows, "category") for rows in (shop.read("shop_products"), star.read("dim_product")))
+
+
+def test_one_run_applies_its_rules_to_all_loads_and_its_limits_to_the_reports(spark, run, tmp_path):
+    rated = [(n, f"P{n}", "Ball", "Games", 10 * n, 1, None, [(None, n, None, None)]) for n in (1, 2, 3)]
+    tables = {table.name: rows for table, rows in zip(RAW_TABLES, raw_feeds(spark))}
+    tables["branch"] = feed(spark, SALES_RAW, [("T9", *LOOSELY_DATED[1:]), LOOSELY_DATED])
+    for name, rows in {**tables, PRODUCT_CATALOG.name: frame(spark, PRODUCT_CATALOG, rated)}.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    folders = {"data": tmp_path, "target": tmp_path / "run", "output": tmp_path / "out"}
+    limits = {"min_orders": 1, "spent_over": 6, "revenue_over": 0, "price_below": 30, "min_rating": 2}
+    named = {"more_sales": "branch", "category_aliases": "toys=Games", "search_category": "Games"}
+    run("run-all", "--free-form-dates", **folders, **limits, **named)
+    sold = [("Games", 1, 26100), ("Home-Decor", 2, 6.12), ("Unknown", 1, -5)]
+    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [
+        ("catalog_find", None, 2, 30),
+        ("catalog_top_rated", None, 2, 5),
+        ("category_sales", None, 2, 18006.125),
+        ("customer_purchase_history", None, 2, 18001.125),
+        *((job, *row) for job in ("feeds_to_warehouse", "run_etl", "stream_load_orders") for row in sold),
+    ]
+
+
 def test_refresh_compact_and_report_a_warehouse(spark, run, small_dir, tmp_path):
     store = Store(spark, tmp_path / "store")
     run("refresh-warehouse", staging=small_dir, store=store.root, before="2024-01-01")
@@ -47,6 +81,7 @@ def test_import_review_and_report_a_catalog(run, tmp_path):
     run("add-review", store=store, product="P1", reviewer="C1", rating=5, comment="Boils fast")
     run("report-catalog", store=store, reports=reports)
     assert "Kettle" in run("sql", "SELECT name FROM catalog_top_rated", store=reports)
+    assert "Boils fast" in run("sql", "SELECT reviews FROM product_catalog", store=store)
     assert "Boils fast" in run("query", "catalog_reviews", data=store)
 
 

@@ -13,7 +13,7 @@ from tallyhouse.runtime.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.schemas import Table
 from tallyhouse.sources import store as store_module
 from tallyhouse.sources.store import Store
-from tests.helpers import frame, plan_of, tuples
+from tests.helpers import frame, shuffled_rows, tuples
 
 ITEMS = Table("items", {"id": "bigint", "key": "string", "note": "string"}, ("key",), "id", required=("note",))
 FIRST_ROWS = [(1, "a", "first"), (2, "b", "first")]
@@ -98,14 +98,28 @@ def test_small_additions_are_merged_without_touching_the_first_rows(spark, store
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_probing_a_table_with_many_changes_does_not_shuffle_all_of_it(spark, store):
-    batch = frame(spark, ITEMS, [(1, "a", "second")])
+def test_reading_or_probing_a_table_with_many_changes_shuffles_only_the_changed_rows(spark, store):
+    def items(count, note):
+        return spark.range(count).select("id", F.col("id").cast("string").alias("key"), F.lit(note).alias("note"))
+
+    with store.load() as load:
+        load.replace(ITEMS, items(20_000, "old"))
+        load.upsert(ITEMS, items(200, "new"))
+    table, found = store.read(ITEMS), []
+    probes = (narrow_to(table, items(5, ""), [column]).where("id < 5") for column in ("key", "id"))
+    for rows in (table, *probes):
+        summary = rows.agg(F.max("id"), F.count_if(F.col("note") == "new"), F.count("*"))
+        assert shuffled_rows(spark, lambda: found.extend(tuples(summary))) < 1000
+    assert found == [(19_999, 200, 20_000), (4, 5, 5), (4, 5, 5)]
+
+
+def test_superseded_versions_are_dropped_when_change_folders_merge(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
     with store.load() as load:
-        load.upsert(ITEMS, batch)
-    assert "hashpartitioning(key" not in plan_of(store.read(ITEMS).agg(F.max("id")))
-    for column in ("key", "id"):
-        plan = plan_of(narrow_to(store.read(ITEMS), batch, [column]))
-        assert plan.index("hashpartitioning(key") < plan.index("LeftSemi")
+        for version in "wxyz":
+            load.upsert(ITEMS, frame(spark, ITEMS, [(1, "a", version)]))
+    on_disk = spark.read.schema(ITEMS.ddl).parquet(*store.read(ITEMS).inputFiles())
+    assert tuples(on_disk) == [FIRST_ROWS[0], (1, "a", "z"), FIRST_ROWS[1]]
 
 
 def test_the_slower_of_two_loads_fails(spark, store):

@@ -61,6 +61,19 @@ def test_refreshes_take_each_batch_once_even_after_a_failure(spark, staging_dir,
     assert tuples(log, "load_no", "inserted", "matched", "revenue") == [(1, 2, 0, 10), (2, 0, 1, 7), (3, 0, 0, 7)]
 
 
+def test_late_and_overtaken_rows_are_loaded_once(spark, tmp_path):
+    def refresh_after(*deliveries, before=None):
+        sales = [(seq, day, f"S{seq}", "C1", "P1", datetime(2024, 3, 1), None, Decimal(seq)) for seq, day in deliveries]
+        for table, rows in zip(STAGED_TABLES, ([], [], sales)):
+            frame(spark, table, rows).write.parquet(f"{tmp_path}/{table.name}.parquet", "append")
+        star = warehouse.refresh_warehouse(spark, str(tmp_path), tmp_path / "star", before)
+        log = star.read(warehouse.LOAD_LOG).where(f"table_name = 'fact_sales' AND load_no = {star.version}")
+        return tuples(log, "inserted", "matched", "total_rows", "revenue")
+
+    assert refresh_after((1, MONDAY), (2, TUESDAY), (4, MONDAY), before=TUESDAY) == [(2, 0, 2, 5)]
+    assert refresh_after((8, MONDAY)) == [(2, 0, 4, 15)]
+
+
 def test_a_rebuild_forgets_the_past_and_repeating_its_load_changes_nothing(spark, staging_dir, tmp_path):
     store = Store(spark, tmp_path)
     store.publish({"leftover": spark.range(1)})
