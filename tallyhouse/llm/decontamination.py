@@ -2,7 +2,7 @@
 
 Documents and items are reduced to templates, and windows of those are joined by hash. Matches at the same offset
 between a document and an item form an alignment. It counts if its slots are consistent: one value of the item
-answers to one value of the document, and the other way round. "Tom has 3 pens and gives Sue 1, so Tom has..."
+answers to one value of the document, and vice versa. "Tom has 3 pens and gives Sue 1, so Tom has..."
 may become "Ravi ... Mia ... Ravi", but "Ravi ... Mia ... Mia" is another question.
 
 Only capitals reveal a name, so every window is also joined with its slots left filled, which catches copies whose

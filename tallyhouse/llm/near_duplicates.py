@@ -60,7 +60,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     The first document of each component is kept; see ``documents`` for the order of null and equal ids. A text of
     fewer words than a shingle is one shingle. A null or blank text has none and is linked with nothing. Long texts
-    are compared whole, repeated rows get the same result, and other columns are ignored.
+    are compared whole, repeated rows get the same result, other columns are ignored, and an empty table gives no rows.
     """
     return _groups(docs, similarity).drop("doc")
 
@@ -139,9 +139,8 @@ def _with_leader(nodes: DataFrame, followers: DataFrame) -> DataFrame:
 def _remaining_links(members: DataFrame, sets: DataFrame, followers: DataFrame, similarity: Similarity) -> DataFrame:
     """List the pairs of leaders whose groups are linked."""
     labelled = settle(_with_leader(members, followers))
-    mixed = labelled.groupBy("bucket").agg(F.count("*").alias("size"), (F.min("leader") < F.max("leader")).alias("open"))
-    still_open = settle(mixed.where("open"))
-    undecided = lookup_join(labelled, still_open, ["bucket"], "semi", spread_by="node", census=still_open, weight="size")
+    mixed = settle(labelled.groupBy("bucket").agg(F.count("*").alias("size"), _is_mixed()).where("mixed"))
+    undecided = lookup_join(labelled, mixed, ["bucket"], "semi", spread_by="node", census=mixed, weight="size")
     contenders = settle(sets.join(undecided.select("node", "leader").distinct(), "node"))
     links = _verified(_sharing_rare_shingles(contenders, similarity), sets, similarity).select("leader", "other_leader")
     # A leader may itself follow a heavier one.
@@ -149,6 +148,10 @@ def _remaining_links(members: DataFrame, sets: DataFrame, followers: DataFrame,
     return links.union(chained).distinct()
 
 
+def _is_mixed() -> Column:
+    return (F.min("leader") < F.max("leader")).alias("mixed")
+
+
 def _sharing_rare_shingles(contenders: DataFrame, similarity: Similarity) -> DataFrame:
     """List all pairs of different leaders that can reach the threshold.
 
@@ -157,9 +160,8 @@ def _sharing_rare_shingles(contenders: DataFrame, similarity: Similarity) -> Dat
     """
     size = F.size("shingles").cast("bigint").alias("size")
     tokens = contenders.select("node", "leader", size, F.explode("shingles").alias("shingle"))
-    spread = (F.min("leader") < F.max("leader")).alias("spread")
-    counted = tokens.groupBy("shingle").agg(F.count("*").alias("n"), F.min("size").alias("smallest"), spread)
-    counts = settle(counted.where("spread").drop("spread"))
+    counted = tokens.groupBy("shingle").agg(F.count("*").alias("n"), F.min("size").alias("smallest"), _is_mixed())
+    counts = settle(counted.where("mixed").drop("mixed"))
     usable = lookup_join(tokens, counts, ["shingle"], spread_by="node", census=counts, weight="n")
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle")).cast("bigint")
     # The best case is a partner that is as small as the shingles left allow, and holds them all.

@@ -1,6 +1,6 @@
 """A static range asymmetric numeral system (Duda, 2013) with interleaved states (Giesen, 2014).
 
-Consecutive symbols go round ``LANES`` 64-bit states that share one stream of 32-bit words. After at most
+Consecutive symbols take turns on ``LANES`` 64-bit states that share one stream of 32-bit words. After at most
 ``CHECKPOINT_SYMBOLS`` symbols comes a checkpoint, which records the states and the place in the stream. Decoding
 can start at any checkpoint, and here starts at all of them at once, as the rows of an array.
 

@@ -42,7 +42,8 @@ WITH {_SPLIT}, {_runs(20)}, judged AS (
 ), totals AS (
     SELECT doc_id, count(*) FILTER (removed) AS n_removed, count(*) FILTER (opens) AS n_spans,
         string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS kept
-    FROM (SELECT *, removed AND NOT lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM covered)
+    FROM (SELECT *, removed AND NOT lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens
+          FROM covered)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_removed, 0) AS n_removed, sha256(coalesce(kept, '')) AS kept_sha256,

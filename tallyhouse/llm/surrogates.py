@@ -15,7 +15,11 @@ from tallyhouse.llm.entities import GIVEN_NAMES, NAME_KINDS, iban_remainder
 ATTEMPTS_PER_LENGTH = 8
 
 # The consonants and vowels from which names and mailboxes are invented, by script.
-SOUNDS = {"LATIN": ("bcdfghjklmnprstvz", "aeiou"), "CYRILLIC": ("бвгдзклмнпрст", "аеиоу"), "GREEK": ("γδθκλμνπρστ", "αεηιο")}
+SOUNDS = {
+    "LATIN": ("bcdfghjklmnprstvz", "aeiou"),
+    "CYRILLIC": ("бвгдзклмнпрст", "аеиоу"),
+    "GREEK": ("γδθκλμνπρστ", "αεηιο"),
+}
 # Endings that show the gender of an invented given name.
 GIVEN_ENDINGS = {
     "female_name": {"LATIN": "na", "CYRILLIC": "на", "GREEK": "νη", "DEVANAGARI": "िता", "ARABIC": "ة"},

@@ -28,7 +28,8 @@ def run(spark, tmp_path):
 
 def test_junk_copies_and_leaks_go_and_personal_data_is_replaced(run):
     clean = [(n, prose(n, 200)) for n in range(30)]
-    dropped = [(40, prose(40, 200).upper()), (41, clean[1][1]), (42, clean[2][1] + " More."), (43, f"{prose(43, 99)} {ITEM}")]
+    dropped = [(40, prose(40, 200).upper()), (41, clean[1][1]), (42, clean[2][1] + " More.")]
+    dropped.append((43, f"{prose(43, 99)} {ITEM}"))
     # The name and the address are made up for this test.
     private = (44, f"{prose(44, 200)} Ask Dr. Zorvan at zorvan@mail.example")
     result = run([*clean, *dropped, private, *odd_rows()])
@@ -41,5 +42,11 @@ def test_junk_copies_and_leaks_go_and_personal_data_is_replaced(run):
     assert [row.n_chars for row in result] == [len(text) for _, text in texts]
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_benchmark_leaks, corpus_pipeline.hide_personal_data])
+def test_later_stages_pass_odd_rows_unchanged(spark, small_dir, stage):
+    docs = corpus(spark, [(*row, None, None, None) for row in odd_rows()], DOCUMENTS)
+    same_rows(stage(spark, docs, small_dir).collect(), docs.collect())
+
+
 def test_an_empty_table_passes_through_every_stage(run):
     assert run([]) == []

@@ -8,7 +8,9 @@ from tests.llm.corpora import collect_carried, corpus, odd_rows, prose, same_row
 
 ITEMS = "item_id long, text string"
 # All questions here are made up for the test.
-QUESTION = "{0} walks {2} {4} to school and {1} walks {3} {4} to the park. How much farther does {5} walk than {6} does?"
+QUESTION = (
+    "{0} walks {2} {4} to school and {1} walks {3} {4} to the park. How much farther does {5} walk than {6} does?"
+)
 ORIGINAL = QUESTION.format("Tom", "Sue", 7, 3, "miles", "Tom", "Sue")
 PASSAGE = prose("item", 60)
 BENCHMARK = [

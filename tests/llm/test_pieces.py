@@ -21,7 +21,7 @@ FRAGMENTS = [*"aeth \n.=é日🙂\U00020000▁1", "tion", "inter", "ing", " " *
 TANGLES = [(n, "".join(Random(n).choices(FRAGMENTS, k=3 * n))) for n in range(60)] + [(60, " " * 200), (61, "ab" * 99)]
 
 
-@pytest.mark.parametrize(("rows", "chunk_chars"), [(TANGLES, 3), (TANGLES, 37), (odd_rows(), 300)], ids=["3", "37", "odd"])
+@pytest.mark.parametrize(("rows", "chunk_chars"), [(TANGLES, 3), (TANGLES, 37), (odd_rows(), 300)])
 def test_chunked_bpe_equals_the_library(spark, rows, chunk_chars):
     encoded = collect_carried(encode_pieces(corpus(spark, rows), PATH, chunk_chars))
     expected = [(doc_id, None if text is None else LIBRARY.encode(text)) for doc_id, text in rows]

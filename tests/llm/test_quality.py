@@ -63,7 +63,9 @@ def test_junk_is_rejected_for_its_reason_and_prose_is_kept(judged):
 
 
 def test_short_texts_small_references_and_unknown_languages_are_not_compared(judged):
-    measured = {row.doc_id: (row.character_distance is not None, row.word_distance is not None, row.kept) for row in judged}
+    measured = {
+        row.doc_id: (row.character_distance is not None, row.word_distance is not None, row.kept) for row in judged
+    }
     assert [measured[doc_id] for doc_id in (9003, 300, 301)] == [(0, 0, 0), (1, 0, 1), (0, 0, 1)]
 
 

@@ -20,6 +20,7 @@ PATH = vocabulary_path(queries.BYTE_TOKENIZER)
 DEFINITION = Path(PATH.removeprefix("file://")).read_bytes()
 LIBRARY, ENCODER = Tokenizer.from_buffer(DEFINITION), Encoder(DEFINITION)
 LIBRARY.encode_special_tokens = True
+FRAGMENTS = [*" \n\t\r.,'!1aZé日\u00a0\u2003\u0085\x1c\x7f", "'s", "'ll", "  ", "the"]
 ROWS = [*((40 - n, prose(n, 20 * n)) for n in range(50)), (60, "a<|endoftext|>b"), *odd_rows()]
 
 
@@ -35,9 +36,10 @@ def folder(spark, tmp_path_factory):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*" \n\t\r.,'!1aZé日\u00a0\u2003\u0085\x1c\x7f", "'s", "'ll", "  ", "the"])).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_encoding_word_by_word_changes_no_id(text):
-    assert np.frombuffer(ENCODER.encode([b'before ', text.encode(), b'after'])[1], ENCODER.typecode).tolist() == ids_of(text)
+    _, encoded, _ = ENCODER.encode([b"before ", text.encode(), b"after"])
+    assert np.frombuffer(encoded, ENCODER.typecode).tolist() == ids_of(text)
 
 
 @pytest.mark.parametrize("count", [1, 31, 33, rans.CHECKPOINT_SYMBOLS, rans.CHECKPOINT_SYMBOLS + 1, 200_000])

@@ -33,8 +33,8 @@ def test_edges_of_intervals_patterns_and_odd_rows(spark):
         *[("a", None, "block", 0, None), ("a", "ok.example", None, 0, None), ("a", "ok.example", "block", None, None)],
     ]
     expected = [
-        *(("http://bad.example/", day, listed, int(listed)) for day, listed in {9: False, 10: True, 19: True}.items()),
-        *(("http://bad.example/", day, listed, int(listed)) for day, listed in {20: False, 30: True, 40: False}.items()),
+        *(("http://bad.example/", day, True, 1) for day in (10, 19, 30)),
+        *(("http://bad.example/", day, False, 0) for day in (9, 20, 40)),
         *[(" HTTPS://user@WWW.bad.example.:8080?q=/docs", 16, True, 1)] * 2,
         ("bad.example/docs/a#top", 14, True, 1),
         ("bad.example//docs/a", 16, False, 2),
@@ -64,7 +64,11 @@ def test_random_histories_equal_a_replay_of_the_log(spark, as_if_large):
         ):
             if since <= day and f".{pattern}/" in f".{url}/":
                 state[name, pattern] = action if expiry is None or day < expiry else "remove"
-        active = [(key[1].count("."), key[1].count("/"), act == "block") for key, act in state.items() if act != "remove"]
+        active = [
+            (pattern.count("."), pattern.count("/"), action == "block")
+            for (_, pattern), action in state.items()
+            if action != "remove"
+        ]
         return url, day, max(active, default=[False])[-1], len(active)
 
     same_rows(judge(spark, entries, captures), [replay(*capture) for capture in captures])

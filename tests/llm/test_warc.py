@@ -33,10 +33,12 @@ def record(record_type, record_id, *fields, block=""):
 def test_every_page_comes_back_with_its_payload(spark, tmp_path, as_if_large):
     pages = [*PAGES, PAGES[0], PAGES[11], (None, "http://e.example/", "é" * 500)]
     folder = str(tmp_path / "with space")
-    assert sum(row.n_pages for row in write_archives(corpus(spark, pages, SCHEMA), folder, F.timestamp_seconds(F.lit(7))).collect()) == len(pages)
+    manifest = write_archives(corpus(spark, pages, SCHEMA), folder, F.timestamp_seconds(F.lit(7)))
+    assert sum(row.n_pages for row in manifest.collect()) == len(pages)
     captures, loose = assemble_captures(read_records(spark, folder))
     page_id = field_value(F.col("metadata"), "page-id").cast("long")
-    described = [page_id, F.md5("original.payload"), "response.record_type", F.size("requests"), F.unix_seconds("response.date")]
+    fetched = F.unix_seconds("response.date")
+    described = [page_id, F.md5("original.payload"), "response.record_type", F.size("requests"), fetched]
     expected = [
         (page, hashlib.md5((html or "").encode()).hexdigest(), "revisit" if (page or 0) < 11 else "response", 1, 7)
         for page, _, html in pages
@@ -59,7 +61,8 @@ def test_ties_are_followed_in_both_directions_and_across_files(spark, tmp_path,
     (tmp_path / "a.warc").write_bytes(b"".join(first))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
     captures, loose = assemble_captures(read_records(spark, str(tmp_path)))
-    found = captures.select("capture_id", "requests.record_id", "metadata.record_id", "original.payload", "original.fields")
+    nested = "requests.record_id", "metadata.record_id", "original.payload", "original.fields"
+    found = captures.select("capture_id", *nested)
     assert sorted(map(tuple, found.collect())) == [
         ("<r1>", ["<q1>"], ["<m1>"], b"body", [("server", "one two")]),
         ("<r2>", ["<q2>"], [], b"body", [("server", "one two")]),
