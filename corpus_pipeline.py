@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 the last return the columns they were given, whatever those are. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.decontamination import drop_contaminated
@@ -12,8 +14,10 @@ from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.personal_data import anonymize
 from tallyhouse.llm.pieces import encode_pieces
 from tallyhouse.llm.quality import keep_good_documents
-from tallyhouse.llm.queries import PIECE_MODEL, read_corpus_table, surrogate_secret
+from tallyhouse.llm.queries import PIECE_MODEL, SECRET_SETTING, TRIAL_SECRET, read_corpus_table, surrogate_secret
 from tallyhouse.llm.vocabularies import vocabulary_path
+from tallyhouse.runtime.scratch import scratch_scope
+from tallyhouse.runtime.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +60,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline under ``spark-submit``, and remove its intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    folders = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    if surrogate_secret(spark) == TRIAL_SECRET:
+        parser.error(f"set {SECRET_SETTING} to a private value")
+    with scratch_scope(spark):
+        run(spark, folders.data).write.parquet(folders.output)
+
+
+if __name__ == "__main__":
+    main()
