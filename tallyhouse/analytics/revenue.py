@@ -75,7 +75,8 @@ def revenue_bridge(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
         .where(F.col("year").isin([year for year in years if year - 1 in years]))
         .join(dim_product.select("product_id", "category"), "product_id", "left")
     )
-    old_units, old, new_units, new = (or_zero(f"{at}.{of}") for at in ("previous", "sold") for of in ("quantity", "amount"))
+    old_units, old = or_zero("previous.quantity"), or_zero("previous.amount")
+    new_units, new = or_zero("sold.quantity"), or_zero("sold.amount")
     was_sold, is_sold = old_units > 0, new_units > 0
     volume = ratio(new_units - old_units, old_units) * old
     effects = {

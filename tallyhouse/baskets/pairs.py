@@ -35,8 +35,8 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
         .agg(F.count_if(~is_large).alias("baskets"))
     )
     for side, partner in (PAIR, reversed(PAIR)):
-        census = searched.withColumnRenamed("product_id", side)
-        candidates = lookup_join(candidates, frequent.toDF(side, f"large_{side}"), [side], spread_by=partner, census=census)
+        census, counts = searched.withColumnRenamed("product_id", side), frequent.toDF(side, f"large_{side}")
+        candidates = lookup_join(candidates, counts, [side], spread_by=partner, census=census)
     hopeful = materialize(candidates.where(f"baskets + least(large_product_a, large_product_b) >= {min_baskets}"))
     counted = hopeful.select(*PAIR, "baskets").union(_shared_large_baskets(hopeful, large.select(*MEMBERSHIP)))
     return counted.groupBy(*PAIR).agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)
@@ -64,5 +64,5 @@ def _shared_large_baskets(candidates: DataFrame, large: DataFrame) -> DataFrame:
     rarer = F.when(F.col("large_product_a") <= F.col("large_product_b"), F.array(*PAIR)).otherwise(F.array(*PAIR[::-1]))
     sought = candidates.select(*PAIR, rarer[0].alias("product_id"), rarer[1].alias("partner"))
     probes = materialize(tiled_join(sought, large, ["product_id"], "partner", "order_id"))
-    found = lookup_join(probes, large.toDF("order_id", "partner"), ["order_id", "partner"], "semi", spread_by="product_id")
-    return found.select(*PAIR, F.lit(1))
+    partners = large.toDF("order_id", "partner")
+    return lookup_join(probes, partners, partners.columns, "semi", spread_by="product_id").select(*PAIR, F.lit(1))

@@ -17,8 +17,8 @@ def feed_changes(pages: DataFrame, products: DataFrame) -> DataFrame:
     Of feed rows that share a code the last counts, and of documents that share it the first is updated. New
     documents are numbered after the stored ones, in feed order.
     """
-    feed = product_by_code(products, "product_id").withColumnsRenamed({"product_name": "name", "stock_quantity": "stock"})
-    old = F.col("old")
+    renamed = products.withColumnsRenamed({"product_name": "name", "stock_quantity": "stock"})
+    feed, old = product_by_code(renamed, "product_id"), F.col("old")
     stored = first_documents(pages).select("product_id", F.struct("doc_no", "price", "stock").alias("old"))
     same = old.isNotNull() & old["price"].eqNullSafe(F.col("price")) & old["stock"].eqNullSafe(F.col("stock"))
     changed = materialize(feed.join(stored, "product_id", "left").where(~same))

@@ -50,7 +50,8 @@ def merge(
         return number_rows(joined, order_by, table.surrogate).withColumn("action", F.lit(INSERT))
     joined, previous = materialize(joined), F.col("previous")
     inserts = assign_keys(joined.where(previous.isNull()), stored, table.surrogate, order_by)
-    matches = joined.where(previous.isNotNull()).withColumns({name: previous[name] for name in (table.surrogate, *keep)})
+    kept = {name: previous[name] for name in (table.surrogate, *keep)}
+    matches = joined.where(previous.isNotNull()).withColumns(kept)
     same = F.struct(*(F.col(name).cast(table.columns[name]) for name in attributes)) == previous
     action = F.when(previous.isNull(), INSERT).when(same, UNCHANGED).otherwise(UPDATE)
     return inserts.unionByName(matches).withColumn("action", action)

@@ -42,7 +42,8 @@ def run_etl(
     ``read_feed``.
     """
     store, report_store = Store(spark, store_dir), Store(spark, report_dir)
-    with report_store.load() as report, nullcontext(report) if store.root == report_store.root else store.load() as shop:
+    one_store = store.root == report_store.root
+    with report_store.load() as report, nullcontext(report) if one_store else store.load() as shop:
         raw = read_csv_feeds(spark, feed_dir, multi_line)
         judged = judge_feeds(raw, rules)
 

@@ -63,7 +63,7 @@ def field_dependencies(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     removal would leave each value of the determinant with one value of the dependent. Value pairs are counted once
     for both directions, and every step totals before it shuffles, so a filler value is no hot key.
     """
-    cell = {name: F.struct(F.lit(place).alias("field"), F.col(name).alias("value")) for place, name in enumerate(fields)}
+    cell = {name: F.struct(F.lit(at).alias("field"), F.col(name).alias("value")) for at, name in enumerate(fields)}
     pairs = (F.struct(cell[one].alias("a"), cell[other].alias("b")) for one, other in combinations(fields, 2))
     counted = (
         raw.select(*(present(name).alias(name) for name in fields))

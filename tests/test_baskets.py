@@ -36,7 +36,7 @@ def test_the_huge_basket_links_all_its_products(contents):
 
 
 def test_overlapping_huge_baskets_cost_linear_work(spark):
-    lines = spark.range(2 * RANGE).selectExpr(f"id div {RANGE} AS order_id", f"id % {RANGE} + 1000 * order_id product_id")
+    lines = spark.range(2 * RANGE).selectExpr("id % 2 AS order_id", "id div 2 + 1000 * (id % 2) AS product_id")
     contents, found = basket_contents(lines), []
     moved = shuffled_rows(spark, lambda: found.extend(tuples(neighbour_counts(contents).groupBy("neighbours").count())))
     assert found == [(RANGE - 1, 2000), (RANGE + 999, RANGE - 1000)] and moved < 10 * RANGE

@@ -39,7 +39,8 @@ def test_shop_and_warehouse_keep_the_same_sales_under_the_same_rules(spark, run,
     shop, star = Store(spark, tmp_path / "shop"), Store(spark, tmp_path / "star")
     kept = [("T10",), ("T6",), ("T7",), ("T9",)]
     assert tuples(shop.read("shop_orders"), "transaction_id") == tuples(star.read("fact_sales"), "sale_id") == kept
-    assert all(("Games",) in tuples(rows, "category") for rows in (shop.read("shop_products"), star.read("dim_product")))
+    for products in (shop.read("shop_products"), star.read("dim_product")):
+        assert ("Games",) in tuples(products, "category")
 
 
 def test_one_run_applies_its_rules_to_all_loads_and_its_limits_to_the_reports(spark, run, tmp_path):

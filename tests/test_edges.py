@@ -34,7 +34,8 @@ def sale(seq, sale_id=None, customer="C", product="P", day=DAY, quantity=1, amou
 def test_equal_customers_get_equal_scores(run):
     sales = [sale(n, customer=name, amount=amount) for n, (name, amount) in enumerate(zip("ABCDE", (1, 5, 5, 5, 4)))]
     sales += [sale(8, customer="E", amount=5), sale(9, "S0", "A", day=DAY - timedelta(1))]
-    scores = tuples(run(analytics.customer_rfm_segments, staged_sales=sales), "customer_id", "r_score", "f_score", "m_score")
+    segments = run(analytics.customer_rfm_segments, staged_sales=sales)
+    scores = tuples(segments, "customer_id", "r_score", "f_score", "m_score")
     assert scores == [("A", 1, 1, 1), ("B", 2, 1, 2), ("C", 2, 1, 2), ("D", 2, 1, 2), ("E", 2, 5, 5)]
 
 
@@ -88,7 +89,8 @@ def test_a_cent_is_a_mismatch(run):
     orders = [(n, 1, DAY, 5, None, None) for n in (1, 2, 3)]
     lines = [(1, 1, 1, 1, 5, 5), (2, 2, 1, 1, 5, Decimal("4.99")), (3, 4, 1, 1, 2, 2)]
     issues = run(quality.order_total_reconciliation, shop_orders=orders, shop_order_items=lines)
-    assert tuples(issues, "order_id", "issue", "difference") == [(2, "mismatch", 0.01), (3, "no_lines", 5), (4, "no_header", -2)]
+    expected = [(2, "mismatch", 0.01), (3, "no_lines", 5), (4, "no_header", -2)]
+    assert tuples(issues, "order_id", "issue", "difference") == expected
 
 
 def test_a_superseded_sale_leaves_no_orphan(run):
@@ -132,13 +134,14 @@ def test_dependencies_count_the_fewest_rows_to_remove(run):
 
 
 def test_substitutes_are_strictly_cheaper_in_stock_and_well_rated(run):
-    shelf = [("gone", 9, None, 1), ("same", 9, 1, 5), ("poor", 8, 1, 3), ("b", 7, 1, 4), ("a", 7, 1, 5), ("out", 6, 0, 5)]
-    shelf += [("c", 0, 1, 4), ("d", -1, 1, 4)]
+    shelf = [("gone", 9, None, 1), ("same", 9, 1, 5), ("poor", 8, 1, 3), ("b", 7, 1, 4), ("a", 7, 1, 5)]
+    shelf += [("out", 6, 0, 5), ("c", 0, 1, 4), ("d", -1, 1, 4)]
     documents = [
         (n, code, None, "Toys", price, stock, None, [(None, stars, None, None)])
         for n, (code, price, stock, stars) in enumerate(shelf)
     ]
-    offered = tuples(run(catalog.catalog_substitutes, product_catalog=documents), "product_id", "place", "substitute_id")
+    found = run(catalog.catalog_substitutes, product_catalog=documents)
+    offered = tuples(found, "product_id", "place", "substitute_id")
     assert offered == [("gone", 1, "a"), ("gone", 2, "b"), ("gone", 3, "c"), ("out", 1, "c"), ("out", 2, "d")]
 
 

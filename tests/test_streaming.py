@@ -189,8 +189,9 @@ def test_twenty_batches_keep_new_sessions_out_of_the_change_log_and_fold_the_res
 def test_a_batch_of_new_sales_reads_no_stored_contributions(spark, odd_dir, inbox, store, monkeypatch):
     read, tables_read = Load.read, []
     monkeypatch.setattr(Load, "read", lambda load, table: tables_read.append(table) or read(load, table))
-    staged, products = frame(spark, STAGED_SALES, [sale(n, f"S{n}", NOON) for n in (1, 2)]), read_products(spark, odd_dir)
-    deliver(inbox, lambda: warehouse.stream_daily_revenue(inbox, store, products), staged, "load_seq = 1", "load_seq = 2")
+    staged = frame(spark, STAGED_SALES, [sale(n, f"S{n}", NOON) for n in (1, 2)])
+    products, deliveries = read_products(spark, odd_dir), ("load_seq = 1", "load_seq = 2")
+    deliver(inbox, lambda: warehouse.stream_daily_revenue(inbox, store, products), staged, *deliveries)
     assert tuples(store.read(warehouse.DAILY_REVENUE), "sale_count") == [(2,)]
     assert warehouse.DAILY_REVENUE in tables_read and warehouse.REVENUE_CONTRIBUTIONS not in tables_read
 
