@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning.feeds import clean_masters
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tallyhouse.functions.numbers import total
+from tallyhouse.operators.columns import decimals_as_doubles
 from tallyhouse.plans import catalog, etl, warehouse
 from tallyhouse.plans.thresholds import CatalogThresholds, ShopThresholds
 from tallyhouse.runtime import files
@@ -73,7 +74,9 @@ def run_all(
     }
     for name, column in _REPORT_TOTALS.items():
         overview[name] = published.read(name).agg(F.lit(None).alias("category"), *_figures(column))
-    return reduce(DataFrame.union, (rows.select(F.lit(job).alias("job"), "*") for job, rows in overview.items()))
+    # As doubles, since a union of wide decimals would round them all to the fewest places.
+    parts = (decimals_as_doubles(rows).select(F.lit(job).alias("job"), "*") for job, rows in overview.items())
+    return reduce(DataFrame.union, parts)
 
 
 def _followed_by(feed: DataFrame, later: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def feeds_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of all three loads and four reports, with the branches' sales, their dates and stricter limits."""
-    overview = full_run.run_all(
+    return full_run.run_all(
         spark,
         data_dir,
         new_folder(spark, "run"),
@@ -99,7 +99,6 @@ def run_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
         ShopThresholds(min_orders=3, spent_over=20_000, revenue_over=500_000),
         CatalogThresholds(search_category="Fashion", price_below=3000, min_rating=4.5),
     )
-    return decimals_as_doubles(overview)
 
 
 def _stack(published: Snapshot, figures: Mapping[str, Sequence[str]], columns: Sequence[str]) -> DataFrame:

@@ -24,6 +24,12 @@ CSV_OPTIONS = {"escape": '"', "encoding": "UTF-8", "unescapedQuoteHandling": "RA
 
 # An odd number of quotes in a row opens or closes a field, or is a stray inside an unquoted one.
 _ODD_QUOTES = r'(?<!")(?:"")*+"(?!")'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"[ \t]*+|[^",\r][^,\r]*+)?'
+# A line starts with a field, or with the rest of a quoted one from the line before.
+_FIRST_FIELD = rf'(?:{_QUOTED_TEXT}"[ \t]*+|{_FIELD})'
+_MAY_END_CLOSED = rf"^{_FIRST_FIELD}(?:[,\r]{_FIELD})*+\z"
+_MAY_END_OPEN = rf'^(?:{_FIRST_FIELD}[,\r](?:{_FIELD}[,\r])*+)?"{_QUOTED_TEXT}\z'
 
 
 def read_feed(spark: SparkSession, path: str, fields: Sequence[str], multi_line: bool = True) -> DataFrame:
@@ -75,7 +81,7 @@ def read_csv_feeds(spark: SparkSession, feed_dir: str, multi_line: bool = True)
 def _inspect_files(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """List the files by the line end of their header, and fail if one ends inside a quoted field.
 
-    That is so if its last odd run of quotes starts a field and either has text after it or lacks a partner.
+    The last line with an odd run of quotes shows that. If it can be read either way, the number of quotes decides.
     """
     line, place = F.col("value"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", line, place.alias("place"))
@@ -84,8 +90,8 @@ def _inspect_files(spark: SparkSession, path: str) -> dict[str, list[str]]:
         F.max_by(line, F.when(line.rlike(_ODD_QUOTES), F.col("place"))).alias("last"),
         F.sum(F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
     )
-    before, after = (F.regexp_extract("last", f"(?s)^(.*){_ODD_QUOTES}(.*)", group) for group in (1, 2))
-    is_open = before.rlike(r"(?:^|[,\r])\z") & (after.rlike(r"^[ \t]*+[^,\r]") | (F.col("quotes") % 2 == 1))
+    last = F.col("last")
+    is_open = last.rlike(_MAY_END_OPEN) & (~last.rlike(_MAY_END_CLOSED) | (F.col("quotes") % 2 == 1))
     header = F.col("header")
     line_end = F.when(header.rlike(r"\r(?!\z)"), "\r").when(header.endswith("\r"), "\r\n").otherwise("\n")
     by_line_end = {}
