@@ -92,7 +92,22 @@ class PieceLattice:
 
     def _whole(self, word: bytes) -> bytes:
         text = word.decode()
-        return self._spell(_best(self._sweep(text, (0, 0), len(text))[len(text)]))
+        path = self._only_path(text) if self._is_bpe else _best(self._sweep(text, (0, 0), len(text))[len(text)])
+        return self._spell(path)
+
+    def _only_path(self, text: str) -> tuple:
+        """Find the one path of a BPE lattice depth first, longest piece first, which leaves most states unvisited."""
+        known, reach, may_follow = self._ids, self._finder.longest_prefix, self._may_follow
+        path, start, limit = (0.0, "", None), 0, self.longest
+        while start < len(text):
+            for end in range(min(start + (reach(text[start:limit]) or 1), limit), start, -1):
+                piece = text[start:end]
+                if (piece in known or end == start + 1) and may_follow(path[1], piece):
+                    path, start, limit = (0.0, piece, path), end, end + self.longest
+                    break
+            else:
+                path, start, limit = path[2], start - len(path[1]), start - 1
+        return path
 
     def _sweep(self, text: str, entry: State, stop: int) -> dict[int, list[tuple]]:
         """Find the best path to each piece that starts before ``stop``, by its end: ``(score, piece, path before)``."""
@@ -122,11 +137,11 @@ class PieceLattice:
         return self._plain.encode(before + piece) == self._ids.get(before, []) + self._ids[piece]
 
     def _spell(self, path: tuple) -> bytes:
-        backwards = array("i")
+        backwards = []
         while path[2]:
-            backwards.extend(reversed(self._ids.get(path[1]) or self._plain.encode(path[1])))
+            backwards += self._ids.get(path[1]) or self._plain.encode(path[1])[::-1]
             path = path[2]
-        return backwards[::-1].tobytes()
+        return array("i", backwards[::-1]).tobytes()
 
     def _sure_cuts(self, data: bytes) -> np.ndarray:
         codes = np.frombuffer(data, np.uint8)
