@@ -5,6 +5,7 @@ Each mention gets an identity, the part of it that says who or what is meant. ``
 """
 
 import ipaddress
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,7 +22,8 @@ GIVEN_NAMES = {
     "male_name": """Ahmed Alejandro Andreas Antonio Carlos Charles Christopher Daniel David Diego François George Hans
         Jacques James Javier John Jorge José Joseph Juan Jürgen Klaus Luis Matthew Michael Miguel Nicolas Oliver Paul
         Peter Philippe Pierre Rahul Richard Robert Stefan Thomas William Wolfgang Александр Алексей Андрей Владимир
-        Дмитрий Иван Михаил Сергей Γεώργιος Δημήτριος Ιωάννης Νικόλαος अमित राजेश राहुल सुरेश أحمد خالد محمد يوسف""".split(),
+        Дмитрий Иван Михаил Сергей Γεώργιος Δημήτριος Ιωάννης Νικόλαος अमित राजेश राहुल सुरेश
+        أحمد خالد محمد يوسف""".split(),
 }
 # Forms of address, with the kind of given name that follows them.
 TITLES = {
@@ -35,7 +37,7 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # The named group is the part to replace. What stands around it, like a country code or a key's label, stays.
 _PATTERNS = (
     r"(?<![\w.%+-])(?P<email>[\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,})",
-    r"(?i:token|secret|passw(?:or)?d|(?:api|access)[_-]?key)[\"']?\s?[:=]\s?[\"']?"
+    r"(?i:token|secret|passw(?:or)?d|(?:api|access)[_-]?key)[\"']?[ \t]*[:=][ \t]*[\"']?"
     r"(?P<secret>(?=[\w+/-]*[0-9])[\w+/-]{8,}+)",
     r"\b(?:AKIA|ASIA|gh[pousr]_|xox[abp]-|sk[-_])(?P<secret>(?=[\w-]*[0-9A-Z])[\w-]{16,}+)",
     r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
@@ -56,6 +58,7 @@ _FOLLOWERS = regex.compile(rf"(?: (?:\p{{Lu}}\. )?({_NAME_WORD})){{0,2}}")
 
 # Patterns for a quick look, in RE2 syntax. A text without the clue has no mention of that family.
 _STRUCTURED_CLUE = r"\p{Nd}|@|:\w|AKIA|ASIA|gh._|xox.-|sk[-_]"
+_CLUE_TO_LINE_END = re.compile("(?:{}).*".format(_STRUCTURED_CLUE.replace(r"\p{Nd}", r"\d")))
 _NAME_CLUE = rf"(?:{'|'.join([*_KIND_OF_GIVEN, *TITLES])})(?:\PL|$)"
 
 
@@ -91,11 +94,13 @@ def _without_overlaps(candidates: list[Mention]) -> list[Mention]:
 
 
 def _structured(text: str) -> Iterator[Mention]:
-    for match in _STRUCTURED.finditer(text):
-        kind, spelled = next((kind, spelled) for kind, spelled in match.groupdict().items() if spelled)
-        identity = _identity(kind, spelled)
-        if identity:
-            yield Mention(*match.span(kind), kind, identity)
+    # No pattern spans lines, so only lines with a clue are searched.
+    for clue in _CLUE_TO_LINE_END.finditer(text):
+        for match in _STRUCTURED.finditer(text, text.rfind("\n", 0, clue.start()) + 1, clue.end()):
+            kind, spelled = next((kind, spelled) for kind, spelled in match.groupdict().items() if spelled)
+            identity = _identity(kind, spelled)
+            if identity:
+                yield Mention(*match.span(kind), kind, identity)
 
 
 def _identity(kind: str, spelled: str) -> str | None:
