@@ -35,11 +35,6 @@ def hash_words(texts: Sequence[bytes]) -> list[np.ndarray]:
     return np.split(hashes, np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts])))[:-1]
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """Hash each word."""
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """Combine every ``width`` consecutive hashes into one. Fewer than that give none."""
     return np.correlate(hashes, seeds(width)) if 0 < width <= len(hashes) else hashes[:0]

@@ -17,19 +17,18 @@ stream its visitors, and a shard that a third of the corpus visits is simply sen
 """
 
 import pickle
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import carried, fields_of, keyed_texts, settle, unpacked, utf8, with_findings
-from tallyhouse.llm.hashing import window_hashes, word_hashes
+from tallyhouse.llm.hashing import hash_words, window_hashes, word_spans
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
-from tallyhouse.llm.workers import row_function
+from tallyhouse.llm.workers import batch_function, row_function
 from tallyhouse.operators.joins import each_below, lookup_join
 from tallyhouse.operators.ordering import number_rows
 
@@ -40,6 +39,7 @@ BROADCAST_BYTES = 1 << 25
 _SPANS = "array<struct<start: int, end: int>>"
 # A word's position in the corpus is its passage's number followed by this many bits for its place there.
 _PLACE_BITS = 16
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
 
 
 def remove_repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -72,13 +72,14 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
 def _suspect_passages(texts: DataFrame, width: int) -> DataFrame:
     """Cut out all windows whose anchor occurs twice, as passages numbered in corpus order."""
     spark = texts.sparkSession
-    anchors = row_function(spark, lambda text: _anchors(text.split(), width)[0].view(np.int64), "array<bigint>")
-    placed = texts.select("doc.*", F.posexplode(anchors("text")).alias("anchor_no", "anchor"))
+    anchors = batch_function(spark, partial(_anchors, width=width), "struct<anchor: array<long>, windows: array<long>>")
+    anchored = texts.select("doc.*", fields_of(anchors("text")))
+    placed = anchored.select("rank", "text_hash", F.inline(F.arrays_zip("anchor", "windows")))
     # A lone anchor brings its own address out of the count, so nothing is joined back on a possibly hot key.
-    address = (F.min(name).alias(name) for name in ("rank", "text_hash", "anchor_no"))
+    address = (F.min(name).alias(name) for name in ("rank", "text_hash", "windows"))
     lone = placed.groupBy("anchor").agg(F.count("*").alias("n"), *address).where("n = 1")
     by_document = lone.repartition("rank", "text_hash").groupBy("rank", "text_hash")
-    cleared = settle(by_document.agg(F.sort_array(F.collect_list("anchor_no")).alias("lone")))
+    cleared = settle(by_document.agg(F.sort_array(F.collect_list("windows")).alias("lone")))
 
     joined = texts.join(cleared.select(F.struct("rank", "text_hash").alias("doc"), "lone"), "doc", "left")
     extract = row_function(spark, partial(_passages, width=width), "array<struct<start: int, words: binary>>")
@@ -87,17 +88,24 @@ def _suspect_passages(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _routes(passages: DataFrame, width: int) -> DataFrame:
-    """Pair each ``passage`` with every ``source`` that is the first to hold one of its repeated windows."""
-    fingerprints = row_function(
-        passages.sparkSession,
-        lambda words: window_hashes(word_hashes(words.split()), width).view(np.int64),
-        "array<bigint>",
-    )
-    windows = passages.select("passage", F.explode(fingerprints("words")).alias("fingerprint"))
-    counted = windows.groupBy("fingerprint").agg(F.min("passage").alias("source"), F.count("*").alias("n"))
+    """Pair each ``passage`` with every ``source`` that had one of its windows, from ``first`` to ``last``, first."""
+
+    def fingerprint(texts: pa.Array) -> list[np.ndarray]:
+        return [window_hashes(words, width).view(np.int64) for words in hash_words(texts.to_pylist())]
+
+    fingerprints = batch_function(passages.sparkSession, fingerprint, "array<bigint>")
+    placed = passages.select("passage", F.posexplode(fingerprints("words")).alias("place", "fingerprint"))
+    windows = placed.select("fingerprint", (F.shiftleft("passage", _PLACE_BITS) + F.col("place")).alias("position"))
+    counted = windows.groupBy("fingerprint").agg(F.min("position").alias("earliest"), F.count("*").alias("n"))
     sources = settle(counted.where("n > 1"))
-    routed = lookup_join(windows, sources, ["fingerprint"], spread_by="passage", census=sources, weight="n")
-    return settle(routed.select("passage", "source").distinct())
+    routed = lookup_join(windows, sources, ["fingerprint"], spread_by="position", census=sources, weight="n")
+    ends = F.shiftright("position", _PLACE_BITS).alias("passage"), F.shiftright("earliest", _PLACE_BITS).alias("source")
+    place = F.col("position").bitwiseAND(_PLACE_MASK)
+    return settle(routed.where("position > earliest").groupBy(*ends).agg(*_extent(place, place)))
+
+
+def _extent(first: Column, last: Column) -> tuple[Column, Column]:
+    return F.min(first).alias("first"), F.max(last).alias("last")
 
 
 def _automata(passages: DataFrame, routes: DataFrame) -> DataFrame:
@@ -110,13 +118,15 @@ def _automata(passages: DataFrame, routes: DataFrame) -> DataFrame:
 
 def _stream(passages: DataFrame, routes: DataFrame, automata: DataFrame, width: int) -> DataFrame:
     """Run each passage through the shards on its routes, and gather the matched ``spans`` of each ``doc``."""
-    visits = routes.select("passage", F.expr(f"source div {SHARD_PASSAGES}").alias("shard")).distinct()
+    by_shard = routes.groupBy("passage", F.expr(f"source div {SHARD_PASSAGES}").alias("shard"))
+    visits = by_shard.agg(*_extent(F.col("first"), F.col("last")))
+    text = F.struct("passage", "start", "words", "first", "last").alias("text")
     demand = settle(visits.groupBy("shard").agg(F.ceil(F.count("*") / BUNDLE_PASSAGES).alias("n_bundles")))
     bundles = (
         lookup_join(visits, demand, ["shard"], spread_by="passage")
         .join(passages, "passage")
         .groupBy("shard", F.pmod(F.xxhash64("passage"), F.col("n_bundles")).alias("bundle"))
-        .agg(F.collect_list(F.struct("doc", F.struct("passage", "start", "words").alias("text"))).alias("visitors"))
+        .agg(F.collect_list(F.struct("doc", text)).alias("visitors"))
     )
     if (automata.agg(F.sum(F.length("automaton"))).first()[0] or 0) <= BROADCAST_BYTES:
         supplied = bundles.join(F.broadcast(automata), "shard")
@@ -129,27 +139,29 @@ def _stream(passages: DataFrame, routes: DataFrame, automata: DataFrame, width:
     return found.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
-def _anchors(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Give the anchors in order, one for each place that is chosen, and each window's index into them."""
-    if len(words) < width:
-        return np.empty(0, np.uint64), np.empty(0, np.intp)
+def _anchors(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Give each text's anchors, and the windows that each stands for: the first of them above their number."""
     phrase = max(2 * width // 5, 1)
-    phrases = window_hashes(word_hashes(words), phrase)
-    places = sliding_window_view(phrases, width - phrase + 1).argmin(axis=1) + np.arange(len(words) - width + 1)
-    is_new = np.concatenate(([True], places[1:] != places[:-1]))
-    return phrases[places[is_new]], is_new.cumsum() - 1
+    for words in hash_words(texts.to_pylist()):
+        phrases = window_hashes(words, phrase).view(np.int64)
+        # With its place in the lower half, the minimum over a window also says which phrase has it.
+        smallest, reach = phrases >> 32 << 32 | np.arange(len(phrases)), 1
+        while step := min(reach, width - phrase + 1 - reach):
+            smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
+        changes = np.ones(len(smallest) + 1, bool)
+        changes[1:-1] = smallest[1:] != smallest[:-1]
+        bounds = np.flatnonzero(changes)
+        yield phrases[smallest[bounds[:-1]] & 0xFFFFFFFF], bounds[:-1] << _PLACE_BITS | bounds[1:] - bounds[:-1]
 
 
 def _passages(text: bytes, lone: np.ndarray | None, width: int) -> list[tuple[int, bytes]]:
-    words = text.split()
-    anchors, anchor_of_window = _anchors(words, width)
-    is_suspect = np.ones(len(anchors), bool)
-    if lone is not None:
-        is_suspect[lone] = False
-    runs = np.flatnonzero(np.diff(is_suspect[anchor_of_window], prepend=False, append=False)).reshape(-1, 2)
+    words, lone = text.split(), np.empty(0, np.int64) if lone is None else lone
+    gap_starts = np.concatenate(([0], (lone >> _PLACE_BITS) + (lone & _PLACE_MASK)))
+    gap_stops = np.concatenate((lone >> _PLACE_BITS, [len(words) - width + 1]))
+    is_gap = gap_starts < gap_stops
     return [
         (start, b" ".join(words[start : min(start + PASSAGE_WINDOWS, stop) + width - 1]))
-        for first, stop in runs.tolist()
+        for first, stop in zip(gap_starts[is_gap].tolist(), gap_stops[is_gap].tolist())
         for start in range(first, stop, PASSAGE_WINDOWS)
     ]
 
@@ -161,9 +173,9 @@ def _build(members: list[dict]) -> bytes:
 def _match(stored: bytes, visitors: list[dict], width: int) -> list[list[tuple[int, int]]]:
     automaton = pickle.loads(stored)
 
-    def spans(passage: int, start: int, words: bytes) -> list[tuple[int, int]]:
-        lengths = automaton.matching_statistics(passage << _PLACE_BITS, words.split())
-        return _merged((end - length, end) for end, length in enumerate(lengths, start + 1) if length >= width)
+    def spans(passage: int, start: int, words: bytes, first: int, last: int) -> list[tuple[int, int]]:
+        lengths = automaton.matching_statistics((passage << _PLACE_BITS) + first, words.split()[first : last + width])
+        return _merged((end - length, end) for end, length in enumerate(lengths, start + first + 1) if length >= width)
 
     return [spans(**visitor) for visitor in visitors]
 
@@ -172,10 +184,9 @@ def _cut(text: bytes | None, spans: list[dict] | None) -> tuple:
     if not spans:
         return None, [], 0
     merged = _merged(sorted((span["start"], span["end"]) for span in spans))
-    words = re.findall(rb"\S+\s*", text)
-    for start, end in merged:
-        words[start:end] = [b""] * (end - start)
-    return re.match(rb"\s*", text)[0] + b"".join(words), merged, sum(end - start for start, end in merged)
+    offsets = [0, *np.append(word_spans(text)[0], len(text))[np.ravel(merged)].tolist(), len(text)]
+    rest = b"".join(text[start:end] for start, end in zip(offsets[::2], offsets[1::2]))
+    return rest, merged, sum(end - start for start, end in merged)
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
