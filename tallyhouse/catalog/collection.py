@@ -81,7 +81,7 @@ def list_sum(values: Column) -> Column:
 
 def add_reviews(catalog: DataFrame, events: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Return the whole catalog with the events appended, see ``pages_with_new_reviews``."""
-    return _append(catalog, events, page_size, "left")
+    return _append(catalog, _additions(_reviewed(catalog, events), events, page_size), "left")
 
 
 def pages_with_new_reviews(catalog: DataFrame, events: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -90,19 +90,24 @@ def pages_with_new_reviews(catalog: DataFrame, events: DataFrame, page_size: int
     Each ``event_id`` is appended once, in that order, to the first document of its product. Events for an
     unknown product change nothing.
     """
-    return _append(catalog, events, page_size, "inner")
+    return _append(catalog, _additions(_reviewed(catalog, events), events, page_size), "inner")
 
 
 def page_with_new_review(catalog: DataFrame, product_id: str, review: Review) -> DataFrame:
     """Return the one row that changes when a review is added to a product, or none for an unknown product."""
     values = {**review._asdict(), "review_ts": review.review_ts.isoformat(), "product_id": product_id}
     event = catalog.sparkSession.range(1).toDF("event_id").withColumns({k: F.lit(v) for k, v in values.items()})
-    return pages_with_new_reviews(catalog.where(F.col("product_id") == product_id), REVIEW_EVENTS.conform(event))
+    pages = paged(catalog).where(F.col("product_id") == product_id)
+    return _append(pages, _additions(pages, REVIEW_EVENTS.conform(event), PAGE_SIZE), "inner")
 
 
-def _append(catalog: DataFrame, events: DataFrame, page_size: int, how: str) -> DataFrame:
+def _reviewed(catalog: DataFrame, events: DataFrame) -> DataFrame:
+    return narrow_to(paged(catalog), events.select("product_id"), ["product_id"])
+
+
+def _append(catalog: DataFrame, additions: DataFrame, how: str) -> DataFrame:
     # Written first, so that the catalog need not be shuffled if the additions turn out small enough to broadcast.
-    additions = materialize(_additions(paged(catalog), events, page_size))
+    additions = materialize(additions)
     continued = additions.where(~F.col("new_page")).select(*CATALOG_PAGES.key, F.col("reviews").alias("added"))
     reviews = F.coalesce(F.concat("reviews", "added"), "reviews", "added")
     extended = paged(catalog).join(continued, list(CATALOG_PAGES.key), how).withColumn("reviews", reviews)
@@ -112,8 +117,7 @@ def _append(catalog: DataFrame, events: DataFrame, page_size: int, how: str) ->
 def _additions(pages: DataFrame, events: DataFrame, page_size: int) -> DataFrame:
     last_page = F.struct("doc_no", "review_offset", (F.col("review_offset") + review_count()).alias("length"))
     targets = (
-        narrow_to(pages, events.select("product_id"), ["product_id"])
-        .groupBy("product_id")
+        pages.groupBy("product_id")
         .agg(F.min_by(last_page, F.struct("doc_no", -F.col("review_offset"))).alias("page"))
         .select("product_id", "page.*")
     )
