@@ -12,7 +12,7 @@ from tallyhouse.llm.pieces import decode_pieces, encode_pieces
 from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.repeated_spans import remove_repeated_spans
 from tallyhouse.llm.vocabularies import vocabulary_path
-from tallyhouse.operators.joins import sparse_left_join
+from tallyhouse.operators.joins import sparse_left_join, split_by_keys
 from tallyhouse.runtime.scratch import new_folder
 
 BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -106,8 +106,8 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
             F.get("requests", 0)["start_line"].alias("request_line"),
         )
     )
-    revisited = pages.select(F.col("capture_id").alias("target"), F.col("page_id").alias("refers_to")).distinct()
-    originals = settle(revisited.join(pages.select("target").distinct(), "target"))
+    responses = pages.select(F.col("capture_id").alias("target"), F.col("page_id").alias("refers_to"))
+    originals = settle(split_by_keys(responses, pages, ["target"])[0].distinct())
     return sparse_left_join(pages, originals, ["target"], spread_by="capture_id").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri", "request_line"
     )

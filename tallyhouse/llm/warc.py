@@ -23,7 +23,7 @@ from tallyhouse.llm.documents import settle, utf8
 from tallyhouse.llm.warc_records import format_record, parse_fields, parse_records
 from tallyhouse.llm.workers import map_partitions
 from tallyhouse.operators.dedupe import top_per_group
-from tallyhouse.operators.joins import lookup_join, sparse_left_join
+from tallyhouse.operators.joins import lookup_join, sparse_left_join, split_by_keys
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
 # A capture's row nests this many records at most. Any more are returned as loose records.
@@ -103,21 +103,21 @@ def assemble_captures(records: DataFrame) -> Assembly:
     distinct = companions.groupBy("record_id").agg(F.min_by(whole, place).alias("record"))
 
     owned = distinct.join(_owners(records, captures, companions), "record_id")
-    nested = settle(top_per_group(owned, ["capture_id"], ["record.file", "record.record_no"], NESTED_RECORDS))
+    nested = top_per_group(owned, ["capture_id"], ["record.file", "record.record_no"], NESTED_RECORDS)
     in_order = F.array_sort(F.collect_list(F.struct("place", "record")), lambda a, b: a["place"] - b["place"])
     parts = nested.groupBy("capture_id").agg(in_order["record"].alias("parts"))
 
     is_revisit = F.col("response.record_type") == "revisit"
-    linked = captures.join(parts, "capture_id", "left").withColumn("target", F.col("response.refers_to"))
-    targets = records.where("record_type = 'revisit'").select(F.col("refers_to").alias("record_id")).distinct()
-    holders = records.where("record_type != 'revisit'").join(targets, "record_id", "semi")
+    linked = captures.withColumn("target", F.col("response.refers_to"))
+    targets = records.where("record_type = 'revisit'").select(F.col("refers_to").alias("record_id"))
+    holders, _ = split_by_keys(records.where("record_type != 'revisit'"), targets, ["record_id"])
     originals = holders.groupBy(F.col("record_id").alias("target")).agg(F.min_by(whole, place).alias("original"))
-    resolved = sparse_left_join(settle(linked), settle(originals), ["target"], spread_by="capture_id")
+    resolved = sparse_left_join(linked, settle(originals), ["target"], spread_by="capture_id")
 
     def of_type(record_type: str) -> Column:
         return F.filter(F.coalesce("parts", F.array()), lambda part: part["record_type"] == record_type)
 
-    rows = resolved.select(
+    rows = resolved.join(parts, "capture_id", "left").select(
         "capture_id",
         "response",
         of_type("request").alias("requests"),
