@@ -11,6 +11,8 @@ A document of one chunk is a single sweep of the lattice, where it lies. A longe
 Chunks end anywhere, also inside a word, and the ids are those of encoding the document in one piece.
 """
 
+import json
+from base64 import b64encode
 from functools import partial
 
 import numpy as np
@@ -20,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from tallyhouse.llm.documents import carried, document_key, fields_of, packed, settle, unpacked, utf8
+from tallyhouse.llm.documents import carried, document_key, fields_of, let, packed, settle, unpacked, utf8
 from tallyhouse.llm.piece_lattice import PieceLattice
-from tallyhouse.llm.vocabularies import broadcast_vocabulary
-from tallyhouse.llm.workers import batch_function, concatenate, resident, row_function
+from tallyhouse.llm.vocabularies import broadcast_vocabulary, read_vocabulary
+from tallyhouse.llm.workers import batch_function, resident, row_function
 
 _SPACE = "▁"
 
@@ -56,12 +58,21 @@ def decode_pieces(spark: SparkSession, ids: Column, model_path: str) -> Column:
 
     Bytes that spell no character become U+FFFD. U+2581 in the original text comes back as a space, as in the library.
     """
-    model = broadcast_vocabulary(spark, model_path)
+    model = ModelProto.FromString(read_vocabulary(spark, model_path))
+    # A byte piece is no valid text by itself, so the table of surfaces is handed to Spark as binary.
+    coded = json.dumps([b64encode(_surface(piece, model)).decode() for piece in model.pieces])
+    table = F.from_json(F.lit(coded), "array<binary>").cast("array<string>")
+    controls = [number for number, piece in enumerate(model.pieces) if piece.type == piece.CONTROL]
+    unmarked = [number for number, piece in enumerate(model.pieces) if piece.type in (piece.BYTE, piece.UNKNOWN)]
 
-    def decode(own: np.ndarray | None) -> str | None:
-        return None if own is None else resident(_Decoder, model.value).decode(own)
+    def decode(own: Column, surfaces: Column) -> Column:
+        spelled = F.transform(own, lambda one: F.coalesce(F.get(surfaces, one), F.raise_error("No such piece id.")))
+        first = F.when(F.get(own, 0).isin(controls), F.filter(own, lambda one: ~one.isin(controls))).otherwise(own)
+        is_prefixed = ~F.get(first, 0).isin(unmarked) & F.lit(model.normalizer_spec.add_dummy_prefix)
+        text = F.make_valid_utf8(F.array_join(spelled, ""))
+        return let(text, lambda whole: F.substr(whole, F.when(is_prefixed & whole.startswith(" "), 2).otherwise(1)))
 
-    return row_function(spark, decode, "string")(ids)
+    return let(table, lambda surfaces: let(ids, lambda own: decode(own, surfaces)))
 
 
 def boundary_states(matrices: list[list[list[float]]]) -> list[tuple[int, int]]:
@@ -119,22 +130,8 @@ def _lattice(model: Broadcast) -> PieceLattice:
     return resident(PieceLattice, model.value)
 
 
-class _Decoder:
-    def __init__(self, model_file: bytes):
-        model, kinds = ModelProto.FromString(model_file), ModelProto.SentencePiece
-
-        def surface(piece: ModelProto.SentencePiece) -> bytes:
-            if piece.type == kinds.BYTE:
-                return bytes([int(piece.piece[1:-1], 16)])
-            special = {kinds.CONTROL: "", kinds.UNKNOWN: model.trainer_spec.unk_surface}
-            return special.get(piece.type, piece.piece.replace(_SPACE, " ")).encode()
-
-        self._surfaces = pa.array(map(surface, model.pieces), pa.large_binary())
-        self._is_visible = np.array([piece.type != kinds.CONTROL for piece in model.pieces])
-        has_prefix = model.normalizer_spec.add_dummy_prefix
-        self._opens_with_prefix = np.array([has_prefix and piece.piece[0] == _SPACE for piece in model.pieces])
-
-    def decode(self, ids: np.ndarray) -> str:
-        (data,) = concatenate(self._surfaces.take(ids), [0, len(ids)])
-        skipped = len(ids) and int(self._opens_with_prefix[ids[self._is_visible[ids].argmax()]])
-        return data[skipped:].decode(errors="replace")
+def _surface(piece: ModelProto.SentencePiece, model: ModelProto) -> bytes:
+    if piece.type == piece.BYTE:
+        return bytes([int(piece.piece[1:-1], 16)])
+    special = {piece.CONTROL: "", piece.UNKNOWN: model.trainer_spec.unk_surface}
+    return special.get(piece.type, piece.piece.replace(_SPACE, " ")).encode()

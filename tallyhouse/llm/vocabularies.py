@@ -16,9 +16,14 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return f"{folder}/{name}" if folder else f"file://{Path(os.environ['TOKENIZER_DIR'], name).absolute()}"
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """Broadcast the bytes of a tokenizer file, so that the executors need no copy of their own."""
+def read_vocabulary(spark: SparkSession, path: str) -> bytes:
+    """Read a tokenizer file, after checking that it is small enough to send to every executor."""
     file_system, location = files.locate(spark, path)
     if file_system.getFileStatus(location).getLen() > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer file.")
-    return spark.sparkContext.broadcast(files.read_bytes(spark, path))
+    return files.read_bytes(spark, path)
+
+
+def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
+    """Broadcast the bytes of a tokenizer file, so that the executors need no copy of their own."""
+    return spark.sparkContext.broadcast(read_vocabulary(spark, path))

@@ -110,12 +110,8 @@ class Memo(dict):
         stretches = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
         distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
         results = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary()).take(stretches.indices)
-        return concatenate(results, list(accumulate(map(len, ends), initial=0)))
-
-
-def concatenate(parts: pa.LargeBinaryArray, bounds: list[int]) -> list[bytes]:
-    """Join the parts between each two neighbouring bounds."""
-    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, parts), pa.scalar(b"", parts.type)).to_pylist()
+        per_text = pa.LargeListArray.from_arrays(list(accumulate(map(len, ends), initial=0)), results)
+        return pc.binary_join(per_text, pa.scalar(b"", results.type)).to_pylist()
 
 
 def _values(column: pa.Array) -> Iterable:
