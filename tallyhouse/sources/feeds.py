@@ -22,14 +22,12 @@ from tallyhouse.sources.tables import RAW_TABLES, Feeds
 
 CSV_OPTIONS = {"escape": '"', "encoding": "UTF-8", "unescapedQuoteHandling": "RAISE_ERROR"}
 
-# An odd number of quotes in a row opens or closes a field, or is a stray inside an unquoted one.
-_ODD_QUOTES = r'(?<!")(?:"")*+"(?!")'
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"[ \t]*+|[^",\r][^,\r]*+)?'
-# A line starts with a field, or with the rest of a quoted one from the line before.
-_FIRST_FIELD = rf'(?:{_QUOTED_TEXT}"[ \t]*+|{_FIELD})'
-_MAY_END_CLOSED = rf"^{_FIRST_FIELD}(?:[,\r]{_FIELD})*+\z"
-_MAY_END_OPEN = rf'^(?:{_FIRST_FIELD}[,\r](?:{_FIELD}[,\r])*+)?"{_QUOTED_TEXT}\z'
+_UNFINISHED_FIELDS = rf'(?:{_FIELD}[,\r])*+"{_QUOTED_TEXT}'
+# Lines that end inside a quoted field: if they start outside one, and if they start inside one.
+_OPENS = rf"^{_UNFINISHED_FIELDS}\z"
+_STAYS_OPEN = rf'^{_QUOTED_TEXT}(?:"[ \t]*+[,\r]{_UNFINISHED_FIELDS})?\z'
 
 
 def read_feed(spark: SparkSession, path: str, fields: Sequence[str], multi_line: bool = True) -> DataFrame:
@@ -79,25 +77,38 @@ def read_csv_feeds(spark: SparkSession, feed_dir: str, multi_line: bool = True)
 
 
 def _inspect_files(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """List the files by the line end of their header, and fail if one ends inside a quoted field.
-
-    The last line with an odd run of quotes shows that. If it can be read either way, the number of quotes decides.
-    """
+    """List the files by the line end of their header, and fail if one ends inside a quoted field."""
     line, place = F.col("value"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", line, place.alias("place"))
+    lines = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        line,
+        place.alias("place"),
+        (line.contains('"') & line.rlike(_OPENS)).alias("opens"),
+        (line.contains('"') & ~line.rlike(_STAYS_OPEN)).alias("closes"),
+    )
     per_file = lines.groupBy("file_path").agg(
         F.min_by(line, "place").alias("header"),
-        F.max_by(line, F.when(line.rlike(_ODD_QUOTES), F.col("place"))).alias("last"),
-        F.sum(F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
+        F.max_by("opens", F.when(F.col("opens") | F.col("closes"), F.col("place"))).alias("may_end_open"),
     )
-    last = F.col("last")
-    is_open = last.rlike(_MAY_END_OPEN) & (~last.rlike(_MAY_END_CLOSED) | (F.col("quotes") % 2 == 1))
     header = F.col("header")
     line_end = F.when(header.rlike(r"\r(?!\z)"), "\r").when(header.endswith("\r"), "\r\n").otherwise("\n")
-    by_line_end = {}
     # One row per file, like the listing that Spark holds to plan the scan.
-    for file, ends_open, ending in per_file.select("file_path", is_open, line_end).collect():
-        if ends_open:
-            raise ValueError(f"A quote in {file} is never closed.")
+    inspected = per_file.select("file_path", line_end, "may_end_open").collect()
+    if any(file.may_end_open for file in inspected) and (left_open := _files_left_open(lines).first()):
+        raise ValueError(f"A quote in {left_open.file_path} is never closed.")
+    by_line_end = {}
+    for file, ending, _ in inspected:
         by_line_end.setdefault(ending, []).append(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(file)))
     return by_line_end
+
+
+def _files_left_open(lines: DataFrame) -> DataFrame:
+    """Find the files that end inside a quoted field.
+
+    A line that only ``opens`` or only ``closes`` ends the same way whatever came before it. One that does both, like
+    a lone quote, flips the state. So it is enough to count the opening lines from the last certain one on.
+    """
+    certain = lines.where("opens != closes").groupBy("file_path").agg(F.max("place").alias("since"))
+    # The broadcast is no larger than the list of files.
+    opening = lines.where("opens").join(F.broadcast(certain), "file_path", "left")
+    return opening.where("since IS NULL OR place >= since").groupBy("file_path").count().where("count % 2 = 1")

@@ -52,6 +52,27 @@ def test_an_unclosed_quote_is_an_error(spark, tmp_path, records):
         read_feed(spark, str(tmp_path), ["a", "b"])
 
 
+@pytest.mark.parametrize("n_strays", [0, 1, 2])
+def test_stray_quotes_neither_hide_an_open_quote_nor_feign_one(spark, tmp_path, n_strays):
+    whole = b"a,b\n" + b'5" nail,x\n' * n_strays + b'1,"ends\n"\n"\n","\n"\n'
+    (tmp_path / "1.csv").write_bytes(whole)
+    expected = [('5" nail', "x")] * n_strays + [("1", "ends\n"), ("\n", "\n")]
+    assert tuples(read_feed(spark, str(tmp_path), ["a", "b"])) == [(index, *row) for index, row in enumerate(expected)]
+    (tmp_path / "2.csv").write_bytes(whole + b'2,"\n3,y\n')
+    with pytest.raises(ValueError, match="2.csv is never closed"):
+        read_feed(spark, str(tmp_path), ["a", "b"])
+
+
+def test_quotes_are_followed_across_the_splits_of_a_file(spark, tmp_path):
+    whole = b'a,b\n5" nail,x\n' + b'1,"\n"\n' * 100
+    (tmp_path / "whole.csv").write_bytes(whole)
+    (tmp_path / "cut.csv").write_bytes(whole[:-2])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        assert read_feed(spark, str(tmp_path / "whole.csv"), ["a", "b"]).count() == 101
+        with pytest.raises(ValueError, match="never closed"):
+            read_feed(spark, str(tmp_path / "cut.csv"), ["a", "b"])
+
+
 def test_an_absent_feed_or_column_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_feed(spark, str(tmp_path / "absent.csv"), ["a"])
