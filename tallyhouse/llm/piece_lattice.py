@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from operator import itemgetter
+from sys import intern
 
 import numpy as np
 from ahocorasick import Automaton
@@ -102,7 +103,8 @@ class PieceLattice:
         while start < len(text):
             for end in range(min(start + (reach(text[start:limit]) or 1), limit), start, -1):
                 piece = text[start:end]
-                if (piece in known or end == start + 1) and may_follow(path[1], piece):
+                # Interned, a piece is stored once for all the remembered pairs that it is part of.
+                if (piece in known or end == start + 1) and may_follow(path[1], piece := intern(piece)):
                     path, start, limit = (0.0, piece, path), end, end + self.longest
                     break
             else:

@@ -1,10 +1,10 @@
 """Running small Python functions on the executors, over Arrow batches of bounded size."""
 
+import gc
 import io
 import uuid
 import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -26,6 +26,7 @@ MEMO_ENTRIES, MEMO_KEY_BYTES = 690_000, 32
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_applications: set[str] = set()
+_residents: dict[tuple, object] = {}
 
 
 def batch_function(spark: SparkSession, function: Callable[..., Iterable], result: str) -> Callable[..., Column]:
@@ -35,7 +36,10 @@ def batch_function(spark: SparkSession, function: Callable[..., Iterable], resul
     arrow_type = to_arrow_type(spark_type)
 
     def each_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(function(*columns)), arrow_type)
+        values = pa.array(list(function(*columns)), arrow_type)
+        # Workers outlive their tasks, and Arrow would keep the memory of the largest batch for good.
+        pa.default_memory_pool().release_unused()
+        return values
 
     return F.arrow_udf(each_batch, spark_type)
 
@@ -72,10 +76,15 @@ def bunches[Item](items: Iterable[Item], weigh: Callable[[Item], int], limit: in
         yield bunch
 
 
-@lru_cache(maxsize=1)
 def resident[Model](build: Callable[..., Model], *arguments: Hashable) -> Model:
     """Keep a model and its memo between the tasks of a worker. Only the latest stays, which bounds memory."""
-    return build(*arguments)
+    key = (build, *arguments)
+    if key not in _residents:
+        _residents.clear()
+        # A model and the memos of its methods refer to each other, so dropping it does not free it.
+        gc.collect()
+        _residents[key] = build(*arguments)
+    return _residents[key]
 
 
 class Memo(dict):
