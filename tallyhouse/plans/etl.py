@@ -82,14 +82,17 @@ def publish_business_reports(
 def _write_shop(
     load: Load, judged: Feeds, on_progress: Callable[[str], None], *meanwhile: Callable[[DataFrame], None]
 ) -> None:
-    """The sales are cleaned on their way into the table that numbers them, which ``meanwhile`` may read too."""
-    customers, products, sales = side_by_side(
+    """The sales are cleaned on their way into the table that numbers them, which ``meanwhile`` may read too.
+
+    They wait for the masters, so that a load that ends there has not sorted the far larger feed in vain.
+    """
+    customers, products = side_by_side(
         load.spark,
         lambda: loading.upsert_customers(load, judged.customers),
         lambda: loading.upsert_products(load, judged.products),
-        lambda: loading.number_judged_sales(judged.sales, load.read(SHOP_ORDERS)),
     )
     on_progress(MASTERS_WRITTEN)
+    sales = loading.number_judged_sales(judged.sales, load.read(SHOP_ORDERS))
     new_sales = sales.where("order_id IS NOT NULL")
     side_by_side(
         load.spark,

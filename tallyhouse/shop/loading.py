@@ -10,12 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import whole_units
+from tallyhouse.functions.numbers import line_subtotal, whole_units
 from tallyhouse.operators.columns import fill_defaults, require_values
 from tallyhouse.operators.dedupe import keep_first, keep_last
-from tallyhouse.operators.joins import lookup_join, narrow_to
+from tallyhouse.operators.joins import lookup_join, narrow_to, sparse_left_join
 from tallyhouse.operators.upsert import assign_keys, merge
 from tallyhouse.runtime.parallel import side_by_side
+from tallyhouse.runtime.scratch import BULK_CODEC, materialize
 from tallyhouse.schemas import SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS, Table
 from tallyhouse.sources.store import Load
 from tallyhouse.sources.tables import read_table
@@ -81,11 +82,16 @@ def number_new_sales(sales: DataFrame, stored_orders: DataFrame) -> DataFrame:
 
 def number_judged_sales(judged: DataFrame, stored_orders: DataFrame) -> DataFrame:
     """Do what ``number_new_sales`` does for the valid rows of ``judge_sales``, leaving the others a null id."""
+    # Written down first, or the filters and the sort's sample would each parse the feed again.
+    judged = materialize(judged.drop("subtotal"), codec=BULK_CODEC)
     seen = narrow_to(stored_orders.select("transaction_id"), judged, ["transaction_id"]).distinct()
-    marked = judged.join(seen.withColumn("is_stored", F.lit(True)), "transaction_id", "left")
+    if stored_orders.isEmpty():
+        marked = judged.withColumn("is_stored", F.lit(None).cast("boolean"))
+    else:
+        marked = sparse_left_join(judged, seen.withColumn("is_stored", F.lit(True)), ["transaction_id"])
     is_new = F.col("is_valid") & F.col("is_stored").isNull()
     numbered = assign_keys(marked, stored_orders, "order_id", [~is_new, "transaction_id"])
-    return numbered.withColumn("order_id", F.when(is_new, F.col("order_id")))
+    return _with_subtotal(numbered).withColumn("order_id", F.when(is_new, F.col("order_id")))
 
 
 def as_orders(sales: DataFrame) -> DataFrame:
@@ -101,11 +107,15 @@ def append_orders(load: Load, new_sales: DataFrame, merged_customers: DataFrame)
 
 def append_order_items(load: Load, new_sales: DataFrame, merged_products: DataFrame) -> None:
     """Append one line per numbered sale, in feed order. The quantity is cut, but the subtotal is not."""
-    lines = resolve_products(new_sales, merged_products).select(
-        "row_no", "order_id", "product_id", whole_units("quantity").alias("quantity"), "unit_price", "subtotal"
-    )
-    numbered = assign_keys(lines, load.read(SHOP_ORDER_ITEMS), "order_item_id", ["row_no"])
-    load.append(SHOP_ORDER_ITEMS.with_generated_ids(), numbered)
+    resolved = resolve_products(new_sales, merged_products)
+    lines = resolved.select("row_no", "order_id", "product_id", "quantity", "unit_price")
+    numbered = _with_subtotal(assign_keys(lines, load.read(SHOP_ORDER_ITEMS), "order_item_id", ["row_no"]))
+    load.append(SHOP_ORDER_ITEMS.with_generated_ids(), numbered.withColumn("quantity", whole_units("quantity")))
+
+
+def _with_subtotal(sales: DataFrame) -> DataFrame:
+    # The widest number of a sale is cheaper to work out again than to carry through a sort.
+    return sales.withColumn("subtotal", line_subtotal("quantity", "unit_price"))
 
 
 def _resolve(sales: DataFrame, surrogate: str, by_code: DataFrame) -> DataFrame:

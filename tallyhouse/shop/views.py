@@ -13,7 +13,7 @@ def order_lines(shop: Snapshot) -> DataFrame:
     """Give every line with its order, its customer's email and its product's name, category and list price."""
     lines = lookup_join(
         _lines_with_products(shop),
-        _orders_with_customers(shop),
+        _with_customers(shop.read(SHOP_ORDERS), shop),
         ["order_id"],
         "left",
         spread_by="order_item_id",
@@ -33,12 +33,13 @@ def order_summaries(shop: Snapshot) -> DataFrame:
     )
     order = ("order_id", "transaction_id", "customer_id", "order_date", "status", "total_amount", "email", "city")
     figures = (or_zero(name).alias(name) for name in ("line_count", "list_value"))
-    return _orders_with_customers(shop).join(totals, "order_id", "left").select(*order, *figures)
+    # Email and city are joined last, so that they are not shuffled with every order.
+    return _with_customers(shop.read(SHOP_ORDERS).join(totals, "order_id", "left"), shop).select(*order, *figures)
 
 
-def _orders_with_customers(shop: Snapshot) -> DataFrame:
+def _with_customers(orders: DataFrame, shop: Snapshot) -> DataFrame:
     customers = shop.read(SHOP_CUSTOMERS).select("customer_id", "email", "city")
-    return lookup_join(shop.read(SHOP_ORDERS), customers, ["customer_id"], "left", spread_by="order_id")
+    return lookup_join(orders, customers, ["customer_id"], "left", spread_by="order_id", census=shop.read(SHOP_ORDERS))
 
 
 def _lines_with_products(shop: Snapshot) -> DataFrame:

@@ -23,6 +23,8 @@ def spark():
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.maxMetadataStringLength": "1000",
+        # Some tests add up the metrics of their stages, which Spark would start to forget after a thousand.
+        "spark.ui.retainedStages": "1000000",
         "spark.driver.memory": "6g",
         # Tiny tables never repay the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators import joins
 from tallyhouse.schemas import Table
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def frame(spark, schema, rows):
     """Build a DataFrame from tuples, for a declared table or a schema string."""
@@ -46,6 +48,11 @@ def plan_of(rows):
 
 def shuffled_rows(spark, action):
     """Run ``action`` and count the rows that its shuffles wrote."""
+    return sum(stage_figures(spark, action, "shuffleWriteRecords"))
+
+
+def stage_figures(spark, action, metric):
+    """Run ``action`` and list a metric, such as ``outputBytes``, of each of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -55,7 +62,7 @@ def shuffled_rows(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [getattr(store.lastStageAttempt(stage), metric)() for stage in stages]
 
 
 @contextmanager
