@@ -7,7 +7,7 @@ from tallyhouse.cleaning.products import clean_products, distinct_products
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tallyhouse.cleaning.sales import clean_sales, judge_sales
 from tallyhouse.runtime.parallel import side_by_side
-from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.scratch import BULK_CODEC, materialize
 from tallyhouse.sources.tables import Feeds
 
 
@@ -25,7 +25,8 @@ def clean_masters(
 def clean_feeds(raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> Feeds:
     """Clean all three feeds, each computed once, for jobs that read them many times."""
     customers, products = clean_masters(raw.customers, raw.products, rules)
-    return Feeds(customers, products, materialize(clean_sales(raw.sales, customers, products, rules)))
+    sales = clean_sales(raw.sales, customers, products, rules)
+    return Feeds(customers, products, materialize(sales, codec=BULK_CODEC))
 
 
 def judge_feeds(raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> Feeds:

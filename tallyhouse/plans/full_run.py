@@ -14,7 +14,7 @@ from tallyhouse.plans import catalog, etl, warehouse
 from tallyhouse.plans.thresholds import CatalogThresholds, ShopThresholds
 from tallyhouse.runtime import files
 from tallyhouse.runtime.parallel import side_by_side
-from tallyhouse.runtime.scratch import scratch_scope
+from tallyhouse.runtime.scratch import BULK_CODEC, scratch_scope
 from tallyhouse.runtime.session import temporary_defaults
 from tallyhouse.schemas import (
     DIM_PRODUCT,
@@ -87,7 +87,7 @@ def _followed_by(feed: DataFrame, later: DataFrame) -> DataFrame:
 def _stream_sales(raw: Feeds, target_dir: str, rules: CleaningRules) -> DataFrame:
     spark, inbox = raw.sales.sparkSession, f"{target_dir}/inbox"
     store = Store(spark, f"{target_dir}/orders")
-    raw.sales.write.parquet(inbox)
+    raw.sales.write.parquet(inbox, compression=BULK_CODEC)
     with scratch_scope(spark):
         masters = clean_masters(raw.customers, raw.products, rules)
         # Stream state is not coalesced adaptively, so an untuned session would keep 200 stores on a few cores.

@@ -9,6 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.columns import require_values
+from tallyhouse.operators.joins import set_aside
+
 _HISTORY = ("_times_seen", "_highest")
 
 
@@ -24,8 +27,10 @@ def arrived_rows(batch: DataFrame) -> DataFrame:
 
 
 def first_arrivals(batch: DataFrame, key: str, order_by: str) -> DataFrame:
-    """Keep the first row of each key that no earlier batch had."""
-    return _one_per_key(batch, key, order_by, F.min_by).where("is_new").drop("is_new", "is_newest")
+    """Keep the first row of each key that no earlier batch had. Keys seen only once stay out of the shuffle."""
+    repeated, single, _ = set_aside(batch, {key: batch.where(F.col("_times_seen") > 1).select(key)})
+    first = _one_per_key(repeated, key, order_by, F.min_by).where("is_new").drop("is_new", "is_newest")
+    return first.unionByName(require_values(arrived_rows(single), [order_by]))
 
 
 def newest_versions(batch: DataFrame, key: str, order_by: str) -> DataFrame:

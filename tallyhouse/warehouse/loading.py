@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.dedupe import repeated_keys
+from tallyhouse.operators.joins import set_aside
 from tallyhouse.operators.upsert import merge
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, QUARANTINED_SALES, Table
@@ -60,12 +62,20 @@ def _sort_out_sales(load: Load, staged_sales: DataFrame) -> DataFrame:
     """
     facts, _ = side_by_side(
         load.spark,
-        lambda: _merge(load, FACT_SALES, staging.current_facts(staged_sales), ["date_id", "sale_id"]),
+        lambda: _merge(load, FACT_SALES, _current_facts(load, staged_sales), ["date_id", "sale_id"]),
         lambda: load.upsert(QUARANTINED_SALES, staging.quarantined_sales(staged_sales)),
     )
     return facts
 
 
+def _current_facts(load: Load, staged_sales: DataFrame) -> DataFrame:
+    """Without stored facts to meet, only the sales that have several versions need a shuffle by their id."""
+    if FACT_SALES.name in load.table_names:
+        return staging.current_facts(staged_sales)
+    repeated, single, _ = set_aside(staged_sales, {"sale_id": repeated_keys(staged_sales, ["sale_id"])})
+    return staging.current_facts(repeated).unionByName(staging.sale_versions(single))
+
+
 def _merge(load: Load, table: Table, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     batch = rows.select(*(name for name in table.columns if name != table.surrogate))
     return merge(table, load.read(table), batch, order_by)
