@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from tallyhouse.functions.contacts import standard_phone
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.numbers import parse_number, total
 from tallyhouse.functions.text import missing_as_null, non_blank, present
+from tallyhouse.operators.columns import require_values
 from tallyhouse.runtime.scratch import materialize
 
 # The tasks' sketches are merged into this many rather than one, so that no task receives them all.
@@ -62,25 +64,36 @@ def field_dependencies(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     Only rows that have both values count, trimmed and compared as text. ``violating_rows`` is the fewest rows whose
     removal would leave each value of the determinant with one value of the dependent. Value pairs are counted once
     for both directions, and every step totals before it shuffles, so a filler value is no hot key.
+
+    Each pair of fields is counted on its own, which keeps a task's table of counts small. Only the value pairs that
+    repeat go any further: a value without one agrees with just one of its rows.
     """
-    cell = {name: F.struct(F.lit(at).alias("field"), F.col(name).alias("value")) for at, name in enumerate(fields)}
-    pairs = (F.struct(cell[one].alias("a"), cell[other].alias("b")) for one, other in combinations(fields, 2))
-    counted = (
-        raw.select(*(present(name).alias(name) for name in fields))
-        .select(F.inline(F.array(*pairs)))
-        .where("a.value IS NOT NULL AND b.value IS NOT NULL")
-        .groupBy("a", "b")
-        .count()
+    cells = materialize(raw.select(*(present(name).alias(f"field_{at}") for at, name in enumerate(fields))))
+    uses = cells.select(
+        F.posexplode(F.array(*cells.columns)).alias("field", "value"),
+        *(F.col(name).isNotNull().alias(name) for name in cells.columns),
+        F.lit(None).cast("int").alias("other"),
+        F.lit(None).cast("bigint").alias("count"),
+    )
+    repeats = [_repeated_pairs(cells, *pair) for pair in combinations(range(len(fields)), 2)]
+    if repeats:
+        uses = uses.unionByName(reduce(DataFrame.union, repeats), allowMissingColumns=True)
+    tallies = (
+        F.struct(
+            F.lit(at).alias("other"),
+            F.count_if(name).alias("rows"),
+            F.max(F.when(F.col("other") == at, F.col("count")).otherwise(1)).alias("agreeing"),
+        )
+        for at, name in enumerate(cells.columns)
     )
-    directed = counted.select("count", F.stack(F.lit(2), "a", "b.field", "b", "a.field").alias("given", "other"))
-    values = directed.groupBy("given", "other").agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
+    tallied = require_values(uses, ["value"]).groupBy("field", "value").agg(F.array(*tallies).alias("tallies"))
+    values = tallied.select("field", F.inline("tallies")).where("field != other AND rows > 0")
     # A pair gets its row even if no feed row has both fields.
     every_pair = F.array(*(F.struct(F.lit(a), F.lit(b)) for a, b in permutations(range(len(fields)), 2)))
     seeds = raw.sparkSession.range(1).select(F.inline(every_pair), F.lit(None), F.lit(None))
     names, rows, agreeing = F.lit(list(fields)), F.col("rows"), F.col("agreeing")
     return (
-        values.select("given.field", "other", rows, agreeing)
-        .union(seeds)
+        values.union(seeds)
         .groupBy(names[F.col("field")].alias("determinant"), names[F.col("other")].alias("dependent"))
         .agg(
             total(rows).alias("checked_rows"),
@@ -117,3 +130,11 @@ def heavy_keys(raw: DataFrame, columns: Sequence[str], share: float = 0.005) ->
         .agg(F.sum("count").alias("estimated_rows"))
         .where(F.col("code").isNotNull() & (F.col("estimated_rows") >= limit))
     )
+
+
+def _repeated_pairs(cells: DataFrame, one: int, other: int) -> DataFrame:
+    """Count the value pairs that two columns have more than once, and list each from both its sides."""
+    a, b = cells.columns[one], cells.columns[other]
+    repeated = require_values(cells, [a, b]).groupBy(a, b).count().where("count > 1")
+    sides = f"stack(2, {one}, {a}, {other}, {other}, {b}, {one}) AS (field, value, other)"
+    return repeated.selectExpr(sides, "count")
