@@ -22,6 +22,7 @@ from tallyhouse.sources.tables import RAW_TABLES, Feeds
 
 CSV_OPTIONS = {"escape": '"', "encoding": "UTF-8", "unescapedQuoteHandling": "RAISE_ERROR"}
 
+_LINE_ENDS = ("\r", "\r\n", "\n")
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"[ \t]*+|[^",\r][^,\r]*+)?'
 _UNFINISHED_FIELDS = rf'(?:{_FIELD}[,\r])*+"{_QUOTED_TEXT}'
@@ -78,27 +79,31 @@ def read_csv_feeds(spark: SparkSession, feed_dir: str, multi_line: bool = True)
 
 def _inspect_files(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """List the files by the line end of their header, and fail if one ends inside a quoted field."""
-    line, place = F.col("value"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    line = F.col("value")
+    place = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line"))
     lines = spark.read.text(path, lineSep="\n").select(
         "_metadata.file_path",
-        line,
+        F.when(~line.contains("\r"), 2).when(line.rlike(r"\r(?!\z)"), 0).otherwise(1).alias("line_end"),
         place.alias("place"),
         (line.contains('"') & line.rlike(_OPENS)).alias("opens"),
         (line.contains('"') & ~line.rlike(_STAYS_OPEN)).alias("closes"),
     )
-    per_file = lines.groupBy("file_path").agg(
-        F.min_by(line, "place").alias("header"),
-        F.max_by("opens", F.when(F.col("opens") | F.col("closes"), F.col("place"))).alias("may_end_open"),
+    # Within a split only numbers and flags are aggregated. For a text or a struct, Spark would sort all lines.
+    per_split = lines.groupBy("file_path", F.col("place.split").alias("split")).agg(
+        F.min_by("line_end", "place.line").alias("line_end"),
+        F.max_by("opens", F.when(F.col("opens") | F.col("closes"), F.col("place.line"))).alias("opens"),
+    )
+    per_file = per_split.groupBy("file_path").agg(
+        F.min_by("line_end", "split"),
+        F.max_by("opens", F.when(F.col("opens").isNotNull(), F.col("split"))).alias("may_end_open"),
     )
-    header = F.col("header")
-    line_end = F.when(header.rlike(r"\r(?!\z)"), "\r").when(header.endswith("\r"), "\r\n").otherwise("\n")
     # One row per file, like the listing that Spark holds to plan the scan.
-    inspected = per_file.select("file_path", line_end, "may_end_open").collect()
+    inspected = per_file.collect()
     if any(file.may_end_open for file in inspected) and (left_open := _files_left_open(lines).first()):
         raise ValueError(f"A quote in {left_open.file_path} is never closed.")
     by_line_end = {}
     for file, ending, _ in inspected:
-        by_line_end.setdefault(ending, []).append(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(file)))
+        by_line_end.setdefault(_LINE_ENDS[ending], []).append(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(file)))
     return by_line_end
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.scratch import BULK_CODEC, materialize
 
 
 def number_in_file_order(records: DataFrame, name: str) -> DataFrame:
@@ -16,7 +16,7 @@ def number_in_file_order(records: DataFrame, name: str) -> DataFrame:
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     split = {"_file": path, "_offset": F.col("_metadata.file_block_start")}
     place = {"_source": F.lit(name), **split, "_record": F.monotonically_increasing_id()}
-    located = materialize(records.withColumns(place).drop("_metadata"))
+    located = materialize(records.withColumns(place).drop("_metadata"), codec=BULK_CODEC)
     sizes = located.groupBy("_source", *split).agg(F.min("_record").alias("first"), F.count("*").alias("size"))
     # One row per file split, so the window and the broadcast are no longer than the list that Spark plans with.
     # The window is one group on purpose; the constant key only spares the log Spark's warning about that.
