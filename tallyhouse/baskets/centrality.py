@@ -65,14 +65,9 @@ def neighbour_counts(shared: DataFrame) -> DataFrame:
     Products that lie in exactly the same huge baskets have the same partners there, so they are counted as one
     group, and only groups are paired. The same is done for each smaller class of baskets with finer groups, leaving
     out the pairs that a larger class has counted. Two overlapping wholesale orders thus make three groups.
+    Pairs far outnumber everything else, so each is kept in one direction only, the lower group first.
     """
-    size = F.col("basket_size")
-
-    def signature(floor: int) -> Column:
-        return F.struct(*(F.bit_xor(F.when(size > floor, F.xxhash64(F.lit(seed), "order_id"))) for seed in (1, 2)))
-
-    signatures = (signature(floor).alias(name) for name, floor in SIZE_CLASSES.items())
-    products = materialize(shared.groupBy("product_id").agg(*signatures))
+    size, products = F.col("basket_size"), _product_groups(shared)
     members = lookup_join(shared, products, ["product_id"], spread_by="order_id")
     size_class = F.coalesce(*(F.when(size > floor, name) for name, floor in SIZE_CLASSES.items()))
     counted, totals = {}, []
@@ -80,13 +75,32 @@ def neighbour_counts(shared: DataFrame) -> DataFrame:
         groups, others = [*counted, name], [f"other_{group}" for group in (*counted, name)]
         present = materialize(members.where(size_class == name).select("order_id", *groups).distinct())
         met = tiled_join(present, present.toDF("order_id", *others), ["order_id"], name, others[-1])
-        pairs = fresh = materialize(met.drop("order_id").distinct())
+        lower = (F.least(group, other).alias(group) for group, other in zip(groups, others))
+        higher = (F.greatest(group, other).alias(other) for group, other in zip(groups, others))
+        pairs = fresh = materialize(met.where(F.col(name) <= F.col(others[-1])).select(*lower, *higher).distinct())
         for larger, earlier in counted.items():
             fresh = lookup_join(fresh, earlier, [larger, f"other_{larger}"], "anti", spread_by=name, census=pairs)
         counted[name] = pairs
         sizes = products.groupBy(F.col(name).alias(others[-1])).count()
-        partners = lookup_join(fresh, sizes, others[-1:], spread_by=name, census=pairs).groupBy(name)
+        one_way = materialize(fresh.select(name, others[-1]))
+        both_ways = one_way.union(one_way.where(F.col(name) != F.col(others[-1])).select(others[-1], name))
+        partners = lookup_join(both_ways, sizes, others[-1:], spread_by=name).groupBy(name)
         per_group = partners.agg(F.sum("count").alias("count"))
         totals.append(lookup_join(products, per_group, [name], spread_by="product_id").select("product_id", "count"))
     # Every product was counted once as its own partner.
     return reduce(DataFrame.union, totals).groupBy("product_id").agg((F.sum("count") - 1).alias("neighbours"))
+
+
+def _product_groups(shared: DataFrame) -> DataFrame:
+    """Give each product its group in every size class. A group goes by the id of its lowest product."""
+
+    def signature(floor: int) -> Column:
+        counts = F.col("basket_size") > floor
+        return F.struct(*(F.bit_xor(F.when(counts, F.xxhash64(F.lit(seed), "order_id"))) for seed in (1, 2)))
+
+    signatures = (signature(floor).alias(f"{name}_signature") for name, floor in SIZE_CLASSES.items())
+    products = signed = materialize(shared.groupBy("product_id").agg(*signatures))
+    for name in SIZE_CLASSES:
+        groups = signed.groupBy(f"{name}_signature").agg(F.min("product_id").alias(name))
+        products = lookup_join(products, groups, [f"{name}_signature"], spread_by="product_id", census=signed)
+    return materialize(products.select("product_id", *SIZE_CLASSES))

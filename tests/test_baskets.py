@@ -7,7 +7,7 @@ from tallyhouse.baskets.bundles import frequent_sets
 from tallyhouse.baskets.centrality import copurchase_rank, neighbour_counts
 from tallyhouse.baskets.contents import basket_contents
 from tallyhouse.baskets.pairs import products_bought_together
-from tests.helpers import frame, shuffled_rows, tuples
+from tests.helpers import frame, shuffled_rows, stage_figures, tuples
 
 RANGE = 50_000
 
@@ -49,3 +49,19 @@ def test_many_huge_baskets_below_the_threshold_cost_linear_work(spark):
     found = []
     moved = shuffled_rows(spark, lambda: found.extend(tuples(frequent_sets(contents, 21, 0), "products", "baskets")))
     assert found == [("1,2", 21)] and moved < 5 * 20 * RANGE
+
+
+def test_the_pairs_of_small_baskets_are_held_in_one_direction_only(spark):
+    baskets, size = 300, 20
+    lines = spark.range(baskets * size).selectExpr(f"id div {size} AS order_id", f"id - id div {size} AS product_id")
+    # An order of its own puts each product into a group of its own.
+    singles = spark.range(2 * baskets * size).selectExpr("-1 - id div 2", "if(id % 2 = 0, id div 2, -1 - id)")
+    contents, found = basket_contents(lines.union(singles)), []
+
+    def count():
+        found.extend(tuples(neighbour_counts(contents).groupBy("neighbours").count()))
+
+    held = stage_figures(spark, count, "outputRecords")
+    hinges = baskets - 1
+    assert found == [(1, baskets * size + hinges), (size, baskets * size - 2 * hinges), (2 * size - 1, hinges)]
+    assert max(held) < 0.7 * baskets * size * size
