@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.cleaning.customers import clean_customers
 from tallyhouse.cleaning.products import clean_products, distinct_products
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
-from tallyhouse.cleaning.sales import clean_sales, judge_sales
+from tallyhouse.cleaning.sales import Triage, clean_sales, judge_sales
 from tallyhouse.runtime.parallel import side_by_side
 from tallyhouse.runtime.scratch import BULK_CODEC, materialize
 from tallyhouse.sources.tables import Feeds
@@ -22,17 +22,22 @@ def clean_masters(
     )
 
 
-def clean_feeds(raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> Feeds:
-    """Clean all three feeds, each computed once, for jobs that read them many times."""
-    customers, products = clean_masters(raw.customers, raw.products, rules)
-    sales = clean_sales(raw.sales, customers, products, rules)
-    return Feeds(customers, products, materialize(sales, codec=BULK_CODEC))
+def clean_feeds(
+    raw: Feeds, rules: CleaningRules = DEFAULT_RULES, triage: Triage | None = None, read_once: bool = False
+) -> Feeds:
+    """Clean all three feeds, each computed once, starting from their ``triage`` under the same rules if given.
+
+    The sales are written down for jobs that read them many times, which ``read_once`` spares the others.
+    """
+    customers, products = triage.masters if triage else clean_masters(raw.customers, raw.products, rules)
+    sales = clean_sales(raw.sales, customers, products, rules, triage)
+    return Feeds(customers, products, sales if read_once else materialize(sales, codec=BULK_CODEC))
 
 
-def judge_feeds(raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> Feeds:
-    """Clean the masters, and plan, without computing it yet, ``judge_sales`` against them."""
-    customers, products = clean_masters(raw.customers, raw.products, rules)
-    return Feeds(customers, products, judge_sales(raw.sales, customers, products, rules))
+def judge_feeds(raw: Feeds, rules: CleaningRules = DEFAULT_RULES, triage: Triage | None = None) -> Feeds:
+    """Clean the masters, or take those of ``triage``, and plan ``judge_sales`` against them."""
+    customers, products = triage.masters if triage else clean_masters(raw.customers, raw.products, rules)
+    return Feeds(customers, products, judge_sales(raw.sales, customers, products, rules, triage))
 
 
 def surviving_codes(raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> list[DataFrame]:

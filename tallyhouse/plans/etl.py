@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cleaning.feeds import judge_feeds
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
+from tallyhouse.cleaning.sales import CodeCounts, Triage
 from tallyhouse.plans.thresholds import ShopThresholds
 from tallyhouse.quality.report import QUALITY_REPORT, quality_report, write_report
 from tallyhouse.quality.sales import REJECTED_SALES, rejected_sales
@@ -57,10 +58,13 @@ def run_etl(
     return report.read(QUALITY_REPORT)
 
 
-def load_shop(store: Store, raw: Feeds, rules: CleaningRules = DEFAULT_RULES) -> Snapshot:
-    """Clean feeds, upsert the masters and append the new orders with their lines, publishing all at once."""
+def load_shop(store: Store, raw: Feeds, rules: CleaningRules = DEFAULT_RULES, triage: Triage | None = None) -> Snapshot:
+    """Clean feeds, upsert the masters and append the new orders with their lines, publishing all at once.
+
+    Loads of the same feeds under the same rules may share one ``triage``.
+    """
     with store.load() as load:
-        _write_shop(load, judge_feeds(raw, rules), log.info)
+        _write_shop(load, judge_feeds(raw, rules, triage), log.info, counts=triage.code_counts if triage else None)
     return store.snapshot(load.version)
 
 
@@ -80,7 +84,11 @@ def publish_business_reports(
 
 
 def _write_shop(
-    load: Load, judged: Feeds, on_progress: Callable[[str], None], *meanwhile: Callable[[DataFrame], None]
+    load: Load,
+    judged: Feeds,
+    on_progress: Callable[[str], None],
+    *meanwhile: Callable[[DataFrame], None],
+    counts: CodeCounts | None = None,
 ) -> None:
     """The sales are cleaned on their way into the table that numbers them, which ``meanwhile`` may read too.
 
@@ -96,8 +104,8 @@ def _write_shop(
     new_sales = sales.where("order_id IS NOT NULL")
     side_by_side(
         load.spark,
-        lambda: loading.append_orders(load, new_sales, customers),
-        lambda: loading.append_order_items(load, new_sales, products),
+        lambda: loading.append_orders(load, new_sales, customers, counts),
+        lambda: loading.append_order_items(load, new_sales, products, counts),
         *(partial(step, sales) for step in meanwhile),
     )
     on_progress(ORDERS_WRITTEN)

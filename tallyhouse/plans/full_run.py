@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.feeds import clean_masters
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
+from tallyhouse.cleaning.sales import Triage, triage_sales
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.columns import decimals_as_doubles
 from tallyhouse.plans import catalog, etl, warehouse
@@ -57,12 +58,15 @@ def run_all(
     raw = read_raw_feeds(spark, data_dir)
     further = (read_table(spark, data_dir, Table(name, SALES_RAW.columns)) for name in more_sales)
     raw = raw._replace(sales=reduce(_followed_by, further, raw.sales))
-    shop, star, orders = side_by_side(
-        spark,
-        lambda: etl.load_shop(Store(spark, f"{target_dir}/shop"), raw, rules),
-        lambda: warehouse.feeds_to_warehouse(raw, Store(spark, f"{target_dir}/warehouse"), rules=rules),
-        lambda: _stream_sales(raw, target_dir, rules),
-    )
+    shop_store, star_store = Store(spark, f"{target_dir}/shop"), Store(spark, f"{target_dir}/warehouse")
+    with scratch_scope(spark):
+        triage = triage_sales(raw.sales, *clean_masters(raw.customers, raw.products, rules))
+        shop, star, orders = side_by_side(
+            spark,
+            lambda: etl.load_shop(shop_store, raw, rules, triage),
+            lambda: warehouse.feeds_to_warehouse(raw, star_store, rules=rules, triage=triage),
+            lambda: _stream_sales(raw, target_dir, rules, triage),
+        )
     reports = Store(spark, f"{target_dir}/reports")
     etl.publish_business_reports(shop, reports, shop_limits)
     published = reports.publish(catalog.catalog_reports(read_table(spark, data_dir, PRODUCT_CATALOG), catalog_limits))
@@ -84,15 +88,14 @@ def _followed_by(feed: DataFrame, later: DataFrame) -> DataFrame:
     return feed.union(later.withColumn("row_no", F.col("row_no") + gap))
 
 
-def _stream_sales(raw: Feeds, target_dir: str, rules: CleaningRules) -> DataFrame:
+def _stream_sales(raw: Feeds, target_dir: str, rules: CleaningRules, triage: Triage) -> DataFrame:
     spark, inbox = raw.sales.sparkSession, f"{target_dir}/inbox"
     store = Store(spark, f"{target_dir}/orders")
     raw.sales.write.parquet(inbox, compression=BULK_CODEC)
     with scratch_scope(spark):
-        masters = clean_masters(raw.customers, raw.products, rules)
         # Stream state is not coalesced adaptively, so an untuned session would keep 200 stores on a few cores.
         with temporary_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
-            running = stream_orders(inbox, store, *masters, rules)
+            running = stream_orders(inbox, store, *triage.masters, rules, counts=triage.code_counts)
         running.awaitTermination()
     return store.read(STREAMED_ORDERS)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.feeds import clean_feeds
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
+from tallyhouse.cleaning.sales import Triage
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.upsert import INSERT
@@ -68,11 +69,18 @@ def refresh_warehouse(
 
 
 def feeds_to_warehouse(
-    raw: Feeds, store: Store, batch_date: date | None = None, rules: CleaningRules = DEFAULT_RULES
+    raw: Feeds,
+    store: Store,
+    batch_date: date | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+    triage: Triage | None = None,
 ) -> Snapshot:
-    """Clean the raw feeds, keep them as the store's staging tables, and upsert the star schema from those."""
+    """Clean the raw feeds, keep them as the store's staging tables, and upsert the star schema from those.
+
+    Loads of the same feeds under the same rules may share one ``triage``.
+    """
     with store.load() as load:
-        staged = stage_feeds(clean_feeds(raw, rules), batch_date or date.today())
+        staged = stage_feeds(clean_feeds(raw, rules, triage, read_once=True), batch_date or date.today())
         side_by_side(store.spark, *(partial(load.replace, *pair) for pair in zip(STAGED_TABLES, staged)))
         load_star(load, Feeds(*map(load.read, STAGED_TABLES)))
         load.marks.pop(_TOTALS_LOGGED, None)

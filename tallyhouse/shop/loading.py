@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cleaning.sales import CodeCounts
 from tallyhouse.functions.numbers import line_subtotal, whole_units
 from tallyhouse.operators.columns import fill_defaults, require_values
 from tallyhouse.operators.dedupe import keep_first, keep_last
@@ -63,14 +64,14 @@ def product_by_code(products: DataFrame, code: str) -> DataFrame:
     return keep_last(require_values(products, [code]), [code], "row_no")
 
 
-def resolve_customers(sales: DataFrame, merged_customers: DataFrame) -> DataFrame:
-    """Replace each sale's customer code by the shop id."""
-    return _resolve(sales, "customer_id", customer_by_code(merged_customers, "code"))
+def resolve_customers(sales: DataFrame, merged_customers: DataFrame, counts: CodeCounts | None = None) -> DataFrame:
+    """Replace each sale's customer code by the shop id. The feed's ``counts`` spare a search for hot codes."""
+    return _resolve(sales, "customer_id", customer_by_code(merged_customers, "code"), counts)
 
 
-def resolve_products(sales: DataFrame, merged_products: DataFrame) -> DataFrame:
-    """Replace each sale's product code by the shop id."""
-    return _resolve(sales, "product_id", product_by_code(merged_products, "code"))
+def resolve_products(sales: DataFrame, merged_products: DataFrame, counts: CodeCounts | None = None) -> DataFrame:
+    """Replace each sale's product code by the shop id. The feed's ``counts`` spare a search for hot codes."""
+    return _resolve(sales, "product_id", product_by_code(merged_products, "code"), counts)
 
 
 def number_new_sales(sales: DataFrame, stored_orders: DataFrame) -> DataFrame:
@@ -100,14 +101,18 @@ def as_orders(sales: DataFrame) -> DataFrame:
     return fill_defaults(renamed, {"status": DEFAULT_STATUS})
 
 
-def append_orders(load: Load, new_sales: DataFrame, merged_customers: DataFrame) -> None:
+def append_orders(
+    load: Load, new_sales: DataFrame, merged_customers: DataFrame, counts: CodeCounts | None = None
+) -> None:
     """Append one order header per numbered sale."""
-    load.append(SHOP_ORDERS.with_generated_ids(), as_orders(resolve_customers(new_sales, merged_customers)))
+    load.append(SHOP_ORDERS.with_generated_ids(), as_orders(resolve_customers(new_sales, merged_customers, counts)))
 
 
-def append_order_items(load: Load, new_sales: DataFrame, merged_products: DataFrame) -> None:
+def append_order_items(
+    load: Load, new_sales: DataFrame, merged_products: DataFrame, counts: CodeCounts | None = None
+) -> None:
     """Append one line per numbered sale, in feed order. The quantity is cut, but the subtotal is not."""
-    resolved = resolve_products(new_sales, merged_products)
+    resolved = resolve_products(new_sales, merged_products, counts)
     lines = resolved.select("row_no", "order_id", "product_id", "quantity", "unit_price")
     numbered = _with_subtotal(assign_keys(lines, load.read(SHOP_ORDER_ITEMS), "order_item_id", ["row_no"]))
     load.append(SHOP_ORDER_ITEMS.with_generated_ids(), numbered.withColumn("quantity", whole_units("quantity")))
@@ -118,6 +123,7 @@ def _with_subtotal(sales: DataFrame) -> DataFrame:
     return sales.withColumn("subtotal", line_subtotal("quantity", "unit_price"))
 
 
-def _resolve(sales: DataFrame, surrogate: str, by_code: DataFrame) -> DataFrame:
-    coded = sales.withColumnRenamed(surrogate, "code")
-    return lookup_join(coded, by_code.select("code", surrogate), ["code"], spread_by="row_no").drop("code")
+def _resolve(sales: DataFrame, surrogate: str, by_code: DataFrame, counts: CodeCounts | None) -> DataFrame:
+    coded, ids = sales.withColumnRenamed(surrogate, "code"), by_code.select("code", surrogate)
+    census, weight = (counts[surrogate].withColumnRenamed(surrogate, "code"), "count") if counts else (coded, None)
+    return lookup_join(coded, ids, ["code"], spread_by="row_no", census=census, weight=weight).drop("code")

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.cleaning.customers import fill_emails, standardize_customers
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
-from tallyhouse.cleaning.sales import identify_sales, price_sales
+from tallyhouse.cleaning.sales import CodeCounts, identify_sales, price_sales
 from tallyhouse.functions.text import present
 from tallyhouse.operators.columns import require_parsed
 from tallyhouse.operators.joins import lookup_join, narrow_to
@@ -37,8 +37,12 @@ def stream_orders(
     products: DataFrame,
     rules: CleaningRules = DEFAULT_RULES,
     pace: Pace = CATCH_UP,
+    counts: CodeCounts | None = None,
 ) -> StreamingQuery:
-    """Append each transaction's first raw row as an order, if it is valid against the cleaned masters."""
+    """Append each transaction's first raw row as an order, if it is valid against the cleaned masters.
+
+    If the codes of the whole inbox have been counted, those ``counts`` spare each batch its search for hot ones.
+    """
     masters = {
         "customer_id": materialize(loading.customer_by_code(customers, "customer_id").select("customer_id", "email")),
         "product_id": materialize(
@@ -49,7 +53,9 @@ def stream_orders(
     def apply(load: Load, sales: DataFrame) -> None:
         valid = price_sales(first_arrivals(sales, "transaction_id", "row_no"), rules)
         for code, master in masters.items():
-            valid = lookup_join(valid, narrow_to(master, sales, [code]), [code], spread_by="row_no", census=sales)
+            census, weight = (counts[code], "count") if counts else (sales, None)
+            relevant = narrow_to(master, sales, [code])
+            valid = lookup_join(valid, relevant, [code], spread_by="row_no", census=census, weight=weight)
         load.append(STREAMED_ORDERS, loading.as_orders(valid))
 
     arrivals = require_parsed(identify_sales(read_arrivals(store.spark, inbox, SALES_RAW, pace)), ["transaction_id"])
