Triage the sales of run_etl_incremental once, after the masters

Symptom: run_etl_incremental read 92.7 million rows for 1.8 million sales. A load that ended after its masters had already searched all sales and thrown the result away.
Evidence: The event log shows 14.8 million rows read for that search in the stopped load. The rerun listed the customer and product codes in two scans, and counted them in two more to find the hot ones.
Fix: A shop load now triages its sales only once the masters are written. One count of the codes serves the search for unmatched ones and both joins to the shop ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2900 -> 2450 s, shuffle 6.87 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 6.44 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 14920 -> 10923 s, shuffle 47.47 -> 45.97 GB, spill 0.16 -> 0.17 GB, read 43.73 -> 39.01 GB, longest task 60 -> 41 s, peak JVM execution memory of a task 1078 -> 1078 MB; with hot keys, at 1 GB of input CPU 2771 -> 2540 s, shuffle 6.76 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 6.26 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -7,9 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cleaning.feeds import judge_feeds
+from tallyhouse.cleaning.feeds import clean_masters, judge_feeds
 from tallyhouse.cleaning.rules import DEFAULT_RULES, CleaningRules
-from tallyhouse.cleaning.sales import CodeCounts, Triage
+from tallyhouse.cleaning.sales import Triage, triage_sales
 from tallyhouse.plans.thresholds import ShopThresholds
 from tallyhouse.quality.report import QUALITY_REPORT, quality_report, write_report
 from tallyhouse.quality.sales import REJECTED_SALES, rejected_sales
@@ -46,15 +46,14 @@ def run_etl(
     one_store = store.root == report_store.root
     with report_store.load() as report, nullcontext(report) if one_store else store.load() as shop:
         raw = read_csv_feeds(spark, feed_dir, multi_line)
-        judged = judge_feeds(raw, rules)
 
-        def account_for(sales: DataFrame) -> None:
-            write_report(report, quality_report(raw, judged._replace(sales=sales), rules))
+        def account_for(judged: Feeds) -> None:
+            write_report(report, quality_report(raw, judged, rules))
             if keep_rejects:
-                rejects = rejected_sales(raw, judged._replace(sales=sales.where("is_valid")), rules)
+                rejects = rejected_sales(raw, judged._replace(sales=judged.sales.where("is_valid")), rules)
                 report.replace(Table.like(REJECTED_SALES, rejects), rejects)
 
-        _write_shop(shop, judged, on_progress, account_for)
+        _write_shop(shop, raw, rules, on_progress, account_for)
     return report.read(QUALITY_REPORT)
 
 
@@ -64,7 +63,7 @@ def load_shop(store: Store, raw: Feeds, rules: CleaningRules = DEFAULT_RULES, tr
     Loads of the same feeds under the same rules may share one ``triage``.
     """
     with store.load() as load:
-        _write_shop(load, judge_feeds(raw, rules, triage), log.info, counts=triage.code_counts if triage else None)
+        _write_shop(load, raw, rules, log.info, triage=triage)
     return store.snapshot(load.version)
 
 
@@ -85,27 +84,31 @@ def publish_business_reports(
 
 def _write_shop(
     load: Load,
-    judged: Feeds,
+    raw: Feeds,
+    rules: CleaningRules,
     on_progress: Callable[[str], None],
-    *meanwhile: Callable[[DataFrame], None],
-    counts: CodeCounts | None = None,
+    *meanwhile: Callable[[Feeds], None],
+    triage: Triage | None = None,
 ) -> None:
     """The sales are cleaned on their way into the table that numbers them, which ``meanwhile`` may read too.
 
-    They wait for the masters, so that a load that ends there has not sorted the far larger feed in vain.
+    They wait for the masters, so that a load that ends there has not searched or sorted the far larger feed in vain.
     """
+    clean_customers, clean_products = triage.masters if triage else clean_masters(raw.customers, raw.products, rules)
     customers, products = side_by_side(
         load.spark,
-        lambda: loading.upsert_customers(load, judged.customers),
-        lambda: loading.upsert_products(load, judged.products),
+        lambda: loading.upsert_customers(load, clean_customers),
+        lambda: loading.upsert_products(load, clean_products),
     )
     on_progress(MASTERS_WRITTEN)
+    triage = triage or triage_sales(raw.sales, clean_customers, clean_products)
+    judged = judge_feeds(raw, rules, triage)
     sales = loading.number_judged_sales(judged.sales, load.read(SHOP_ORDERS))
     new_sales = sales.where("order_id IS NOT NULL")
     side_by_side(
         load.spark,
-        lambda: loading.append_orders(load, new_sales, customers, counts),
-        lambda: loading.append_order_items(load, new_sales, products, counts),
-        *(partial(step, sales) for step in meanwhile),
+        lambda: loading.append_orders(load, new_sales, customers, triage.code_counts),
+        lambda: loading.append_order_items(load, new_sales, products, triage.code_counts),
+        *(partial(step, judged._replace(sales=sales)) for step in meanwhile),
     )
     on_progress(ORDERS_WRITTEN)

@@ -11,8 +11,8 @@ from tallyhouse.schemas import SHOP_CUSTOMERS, SHOP_ORDERS, SHOP_PRODUCTS
 from tallyhouse.shop import views
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import SHOP_TABLES
-from tests.helpers import tuples, write_csv
-from tests.sample_feeds import write_feeds
+from tests.helpers import NO_BROADCASTS, settings, tuples, write_csv
+from tests.sample_feeds import SALES, write_feeds
 
 
 @pytest.fixture
@@ -75,6 +75,21 @@ def test_later_loads_keep_ids_survive_a_stop_and_never_double(tmp_path, store, r
     assert contents(store) == after
 
 
+def test_a_rerun_after_a_stop_accounts_for_repeated_blank_and_codeless_sales(spark, tmp_path, store, run):
+    def stop(step):
+        raise InterruptedError(step)
+
+    odd = [("",) * 7, ("T7", "", "N/A", "1", "5", "2024-01-01", ""), ("", "C9", "P9", "1", "5", "2024-01-01", "")]
+    feed_dir = write_feeds(tmp_path / "feeds", sales=[*SALES, *odd, *SALES])
+    with settings(spark, NO_BROADCASTS):
+        with pytest.raises(InterruptedError, match=etl.MASTERS_WRITTEN):
+            run(feed_dir, on_progress=stop)
+        counters = dict(tuples(run(feed_dir), "metric", "value"))
+    orders = tuples(store.read(SHOP_ORDERS), "order_id", "transaction_id", "customer_id")
+    assert orders == [(1, "T10", 2), (2, "T6", 1), (3, "T9", 1)]
+    assert [counters[f"sales_{name}"] for name in ("processed", "dupes_removed", "invalid_dropped")] == [23, 11, 9]
+
+
 def test_the_largest_readable_numbers_load_exactly(tmp_path, store, run):
     largest = "99999999999999.9999"
     run(write_feeds(tmp_path / "feeds", sales=[("T1", "C1", "P1", largest, largest, "0001-01-01", "")]))

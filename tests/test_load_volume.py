@@ -42,3 +42,17 @@ def test_a_load_that_ends_after_the_masters_has_not_sorted_the_sales(spark, tmp_
     with pytest.raises(InterruptedError, match=etl.MASTERS_WRITTEN):
         etl.run_etl(spark, feed_dir, str(tmp_path / "store"), str(tmp_path / "reports"), on_progress=stop)
     assert not numbered
+
+
+def test_a_load_that_ends_after_the_masters_has_not_searched_the_sales(spark, tmp_path):
+    def stop(step):
+        raise InterruptedError(step)
+
+    def load():
+        with pytest.raises(InterruptedError, match=etl.MASTERS_WRITTEN):
+            etl.run_etl(spark, feed_dir, str(tmp_path / "store"), str(tmp_path / "reports"), on_progress=stop)
+
+    sales = [(f"T{n}", "C1", "P1", "1", "1", "2024-01-01", "") for n in range(GOOD_SALES)]
+    feed_dir = write_feeds(tmp_path / "feeds", sales=sales)
+    with settings(spark, NO_BROADCASTS):
+        assert shuffled_rows(spark, load) < GOOD_SALES / 10
