@@ -22,5 +22,6 @@ def number_in_file_order(records: DataFrame, name: str) -> DataFrame:
     # The window is one group on purpose; the constant key only spares the log Spark's warning about that.
     through = F.sum("size").over(Window.partitionBy("_source").orderBy(*split))
     shifts = sizes.select(*split, (through - F.col("size") - F.col("first")).alias("_shift"))
-    shifted = located.join(F.broadcast(shifts), list(split))
+    # Written down, or every use of the result would scan and count all records again.
+    shifted = located.join(F.broadcast(materialize(shifts)), list(split))
     return shifted.select((F.col("_record") + F.col("_shift")).alias(name), *records.drop("_metadata").columns)

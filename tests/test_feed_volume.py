@@ -3,7 +3,7 @@
 import gzip
 
 from tallyhouse.sources.feeds import read_feed
-from tests.helpers import stage_figures, tuples
+from tests.helpers import stage_figures, tuples, write_csv
 
 
 def test_the_lines_of_a_feed_are_inspected_without_holding_them(spark, tmp_path):
@@ -13,3 +13,14 @@ def test_the_lines_of_a_feed_are_inspected_without_holding_them(spark, tmp_path)
     held = stage_figures(spark, lambda: read.append(read_feed(spark, str(path), ["code"])), "peakExecutionMemory")
     assert tuples(read[0].selectExpr("count(*)", "count_if(row_index = code)")) == [(200_000, 200_000)]
     assert max(held) < len(text) / 2
+
+
+def test_each_use_of_a_feed_reads_its_records_once(spark, tmp_path):
+    files = {"a": [(n % 10, "x") for n in range(1000)], "b": [], "c": [("", "N/A"), (1, "x"), (1, "x")]}
+    for name, rows in files.items():
+        write_csv(tmp_path / f"{name}.csv", ["code", "note"], rows)
+    feed, found = read_feed(spark, str(tmp_path), ["code", "note"]), []
+    read = stage_figures(spark, lambda: found.extend(tuples(feed)), "inputRecords")
+    expected = [(str(n % 10), "x") for n in range(1000)] + [(None, None), ("1", "x"), ("1", "x")]
+    assert found == [(index, *row) for index, row in enumerate(expected)]
+    assert sum(read) <= len(expected) + len(files)
